@@ -70,20 +70,27 @@ def contrast_rates(
     ``samples`` is the whole cohort, so that a sample without a row counts as missing. Here
     ``is_marker`` also requires coverage of the target tissue.
     """
+    labelled = with_sample_columns(rates.where(is_autosome()), rule.kept(samples))
+    means = side_means(labelled, keys, rule)
+    return with_covered_difference(means, len(rule.targets(samples)), rule)
+
+
+def side_means(labelled: DataFrame, keys: Sequence[str], rule: MarkerRule) -> DataFrame:
+    """The number and mean of the rates with the target's ``label``, and of all the others."""
     is_target = F.col("label") == rule.target
     target_rate = F.when(is_target, F.col("meth_rate"))
     other_rate = F.when(~is_target, F.col("meth_rate"))
-    means = (
-        with_sample_columns(rates.where(is_autosome()), rule.kept(samples))
-        .groupBy(*keys)
-        .agg(
-            F.count(target_rate).alias("n_target"),
-            F.count(other_rate).alias("n_other"),
-            F.avg(target_rate).alias("target_mean"),
-            F.avg(other_rate).alias("other_mean"),
-        )
+    return labelled.groupBy(*keys).agg(
+        F.count(target_rate).alias("n_target"),
+        F.count(other_rate).alias("n_other"),
+        F.avg(target_rate).alias("target_mean"),
+        F.avg(other_rate).alias("other_mean"),
     )
-    covered = rule.is_covered(F.col("n_target"), len(rule.targets(samples)))
+
+
+def with_covered_difference(means: DataFrame, n_targets: int, rule: MarkerRule) -> DataFrame:
+    """:func:`with_difference`, where a marker also needs enough of ``n_targets`` samples."""
+    covered = rule.is_covered(F.col("n_target"), n_targets)
     return with_difference(means, rule).withColumn("is_marker", F.col("is_marker") & covered)
 
 

@@ -71,6 +71,11 @@ class Files:
                 found.append(DataFile(child_path, uri, status.getLen()))
         return sorted(found)
 
+    def children(self, folder: str) -> set[str]:
+        """The names of a folder's files and subfolders."""
+        system, location = self._locate(folder)
+        return {status.getPath().getName() for status in system.listStatus(location)}
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         system, location = self._locate(path)

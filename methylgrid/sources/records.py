@@ -23,6 +23,7 @@ from methylgrid.functions.text import (
 )
 from methylgrid.options import check_mode
 from methylgrid.sources.lines import read_lines
+from methylgrid.sources.sheets import SampleSheet
 
 ACCEPTED = "ok"
 HEADER = "header"
@@ -136,6 +137,17 @@ def read_sites(spark: SparkSession, paths: Iterable[str], mode: str = "rate") ->
     return accepted(parse_lines(read_lines(spark, paths, "site file"), SITES[check_mode(mode)]))
 
 
+def parse_cohort(spark: SparkSession, sheet: SampleSheet, mode: str = "rate") -> DataFrame:
+    """Every line of a sheet's site files, parsed and tagged with its ``sample_id``, in one scan."""
+    lines = sheet.tag(read_lines(spark, sheet.paths.values(), "site file"))
+    return parse_lines(lines.select("sample_id", "line_text"), SITES[check_mode(mode)])
+
+
+def read_cohort(spark: SparkSession, sheet: SampleSheet, mode: str = "rate") -> DataFrame:
+    """The sites of all usable samples on a sheet."""
+    return accepted(parse_cohort(spark, sheet, mode))
+
+
 def read_matches(spark: SparkSession, paths: Iterable[str], mode: str = "rate") -> DataFrame:
     """Site values with their regions and ``file_path``, from files that are already matched."""
     lines = read_lines(spark, paths, "matched-site file")

@@ -59,6 +59,12 @@ def with_status(sheets: DataFrame) -> DataFrame:
     return sheets.withColumn("status", status)
 
 
+def usable_rows(sheet: DataFrame) -> DataFrame:
+    """``sample_id`` and ``file_path`` of one sheet's usable rows."""
+    usable = with_status(sheet).where(F.col("status") == "ok")
+    return usable.select("sample_id", F.col("bedgraph_file_path").alias("file_path"))
+
+
 def check_sheets(sheets: DataFrame) -> DataFrame:
     """Judge each sheet's rows, number the usable ones and flag names that clash as columns."""
     usable = F.col("status") == "ok"

@@ -18,7 +18,8 @@ from methylgrid.runtime import local_table
 from methylgrid.sources.files import Files
 from methylgrid.sources.sheets import SampleSheet, write_sample_sheet
 
-_FOLDER = "name"
+# Per-sample outputs are partitioned by this column, which holds a safe form of the sample's name.
+FOLDER_COLUMN = "name"
 _SITE_VALUES = ("meth_rate", "meth_count", "unmeth_count")
 
 
@@ -40,27 +41,33 @@ def write_matched_sites(matched: DataFrame, folder: str) -> None:
         site = tab_line(*SITE, *values, missing="NA")
     extra = ["extra"] if "extra" in matched.columns else []
     lines = matched.select(
-        folder_name("sample_id").alias(_FOLDER), F.concat_ws("\t", site, *REGION, *extra)
+        folder_name("sample_id").alias(FOLDER_COLUMN), F.concat_ws("\t", site, *REGION, *extra)
     )
-    lines.write.partitionBy(_FOLDER).text(folder)
+    lines.write.partitionBy(FOLDER_COLUMN).text(folder)
 
 
 def write_region_rates(rates: DataFrame, folder: str, source: str = "sample_id") -> None:
     """Write each source's rates as four-column bedGraph in region order; missing is empty."""
     lines = rates.select(
-        folder_name(source).alias(_FOLDER),
+        folder_name(source).alias(FOLDER_COLUMN),
         *REGION,
         tab_line(*REGION, "meth_rate", missing="").alias("line"),
     )
-    lines.orderBy(_FOLDER, *REGION).select(_FOLDER, "line").write.partitionBy(_FOLDER).text(folder)
+    in_order = lines.orderBy(FOLDER_COLUMN, *REGION).select(FOLDER_COLUMN, "line")
+    in_order.write.partitionBy(FOLDER_COLUMN).text(folder)
 
 
-def output_paths(spark: SparkSession, folder: str, sources: Sequence[str]) -> dict[str, str]:
-    """Where a per-sample writer that was given ``folder`` puts each source's lines."""
-    prefix = f"{Files(spark).absolute(folder)}/{_FOLDER}="
+def subfolders(spark: SparkSession, sources: Sequence[str]) -> dict[str, str]:
+    """The subfolder in which a per-sample writer puts each source's rows."""
     names = local_table(spark, ((source,) for source in sources), "source string")
-    folders = dict(names.select("source", folder_name("source")).collect())
-    return {source: prefix + folders[source] for source in sources}
+    safe = dict(names.select("source", folder_name("source")).collect())
+    return {source: f"{FOLDER_COLUMN}={safe[source]}" for source in sources}
+
+
+def output_paths(spark: SparkSession, folder: str, sources: Sequence[str]) -> dict[str, str]:
+    """The absolute path of each source's output under ``folder``."""
+    parent = Files(spark).absolute(folder)
+    return {source: f"{parent}/{name}" for source, name in subfolders(spark, sources).items()}
 
 
 def publish_rates(rates: DataFrame, samples: Sequence[str], folder: str) -> SampleSheet:

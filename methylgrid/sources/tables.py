@@ -44,6 +44,11 @@ def stream_table(
     return reader.parquet(pattern)
 
 
+def read_sites_and_regions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The cohort's site calls and its list of regions."""
+    return read_table(spark, data_dir, "site_calls"), read_table(spark, data_dir, "dmr_regions")
+
+
 def read_sheet(spark: SparkSession, data_dir: str, sheet_name: str) -> DataFrame:
     """The rows of one sample sheet."""
     return read_table(spark, data_dir, "sample_sheets").where(F.col("sheet_name") == sheet_name)
