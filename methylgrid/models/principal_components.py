@@ -16,6 +16,8 @@ from methylgrid.runtime import local_table, materialize
 _SCHEMA = "sample_id string, component int, label string, score double, variance_share double"
 # A singular value this small against the largest is rounding noise.
 _NEGLIGIBLE = 1e-6
+# Asked for every component, Spark makes one pass for the Gram matrix; asked for few, it iterates.
+_ONE_PASS_SAMPLES = 1024
 
 
 def principal_components(matrix: RegionMatrix, n_components: int = 3) -> DataFrame:
@@ -37,10 +39,11 @@ def principal_components(matrix: RegionMatrix, n_components: int = 3) -> DataFra
         return local_table(spark, [], _SCHEMA)
 
     vectors = MLUtils.convertVectorColumnsFromML(centred.select(array_to_vector("values").alias("v")))
-    wanted = min(n_components, len(matrix.samples))
+    n_samples = len(matrix.samples)
+    wanted = n_samples if n_samples <= _ONE_PASS_SAMPLES else n_components
     decomposition = RowMatrix(vectors).computeSVD(wanted, rCond=_NEGLIGIBLE)
     rows = []
-    for index, length in enumerate(decomposition.s.toArray().tolist()):
+    for index, length in enumerate(decomposition.s.toArray()[:n_components].tolist()):
         axis = decomposition.V.toArray()[:, index]
         scores = axis * length * (1 if axis[abs(axis).argmax()] > 0 else -1)
         rows += [

@@ -26,6 +26,7 @@ _MAX_BINS = 64
 _SALTS = (4, 64, 1024)
 # The low bits of a bin key hold its level, and whether the site is the pair's longer member.
 _LANES = 8
+_UNUSED_BIN = 1
 _ROW_BYTES = 80
 
 
@@ -65,9 +66,8 @@ def overlap_join(sites: DataFrame, regions: DataFrame, *, keep_invalid: bool = F
     binned_regions = _bin_regions(regions)
 
     usable = sites if keep_invalid else valid_sites(sites)
-    site_bins = F.when(is_valid(SITE), _site_bins(sorted(level_bytes)))
-    explode = F.explode_outer if keep_invalid else F.explode
-    binned_sites = _with_reach(usable, SITE, "_site").withColumn("_site_bin", explode(site_bins))
+    bins = F.when(is_valid(SITE), _site_bins(sorted(level_bytes))).otherwise(F.lit([_UNUSED_BIN]))
+    binned_sites = _with_reach(usable, SITE, "_site").withColumn("_site_bin", F.explode(bins))
 
     matches = (
         "chrom = _region_chrom AND _site_bin = _region_bin"
