@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from methylgrid.clustering.cells import draw_profiles, home_cell, sample_size
-from methylgrid.functions.arrays import array_sum, literal_array
+from methylgrid.functions.arrays import literal_array, sum_of_squares
 from methylgrid.functions.intervals import REGION, REGION_SCHEMA
 from methylgrid.operators.matrix import RegionMatrix
 from methylgrid.operators.vectors import closest
@@ -77,7 +77,7 @@ def group_patterns(
 
 def _distance_to(centres: np.ndarray) -> Column:
     centre = literal_array(centres.tolist(), "array<double>")[F.col("group_id")]
-    return F.sqrt(array_sum(F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))))
+    return F.sqrt(sum_of_squares(F.zip_with("profile", centre, lambda a, b: a - b)))
 
 
 def _group_means(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,9 +14,19 @@ def literal_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def bind(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row.
+
+    The optimizer inlines a column's expression even into the body of a lambda, where it would be
+    computed again for every element and make a row's cost quadratic in its samples.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def pick(values: Column, positions: Iterable[int]) -> Column:
     """The elements at the given zero-based positions, in that order; null beyond the end."""
-    return F.transform(literal_array(positions, "int"), lambda at: F.get(values, at))
+    wanted = literal_array(positions, "int")
+    return bind(values, lambda row: F.transform(wanted, lambda at: F.get(row, at)))
 
 
 def array_sum(values: Column | str) -> Column:
@@ -29,6 +39,21 @@ def array_mean(values: Column | str) -> Column:
     return F.try_divide(array_sum(values), F.size(values))
 
 
-def fill_nulls(values: Column | str, filler: Column) -> Column:
-    """The array with ``filler`` in place of each null."""
-    return F.transform(values, lambda value: F.coalesce(value, filler))
+def fill_with_mean(values: Column | str) -> Column:
+    """The array with the mean of its present values in place of each null, or 0 without any."""
+    mean = F.coalesce(array_mean(F.array_compact(values)), F.lit(0.0))
+    return bind(mean, lambda filler: F.transform(values, lambda value: F.coalesce(value, filler)))
+
+
+def deviations(values: Column | str) -> Column:
+    """Each element less the mean of the present ones, and 0 in place of each null."""
+
+    def subtract(mean: Column) -> Column:
+        return F.transform(values, lambda value: F.coalesce(value - mean, F.lit(0.0)))
+
+    return bind(array_mean(F.array_compact(values)), subtract)
+
+
+def sum_of_squares(values: Column | str) -> Column:
+    """The squared length of an array without nulls."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value * value)

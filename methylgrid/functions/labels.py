@@ -40,5 +40,8 @@ def folder_name(name: Column | str) -> Column:
 
     The hash keeps names apart that differ only in case or in characters that had to be replaced.
     """
-    readable = F.right(F.regexp_replace(name, "[^A-Za-z0-9_.]+", "-"), F.lit(80))
-    return F.concat_ws("-", readable, F.hex(F.xxhash64(name)))
+    # This runs for every written row, where a regular expression would cost more than the write.
+    readable = F.url_encode(F.substring_index(name, "/", -1))
+    for unsafe in "%+*":
+        readable = F.replace(readable, F.lit(unsafe), F.lit("-"))
+    return F.concat_ws("-", F.substring(readable, 1, 80), F.hex(F.xxhash64(name)))

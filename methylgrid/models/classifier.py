@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from methylgrid.functions.arrays import array_mean, fill_nulls, literal_array
+from methylgrid.functions.arrays import deviations, fill_with_mean, literal_array, sum_of_squares
 from methylgrid.functions.intervals import REGION, REGION_SCHEMA
 from methylgrid.operators.matrix import RegionMatrix
 from methylgrid.sources.files import Files, escape_glob
@@ -35,12 +35,9 @@ class TissueClassifier:
         if not matrix.samples:
             raise ValueError("There are no samples to learn tissues from.")
         tissues = matrix.tissue_means()
-        overall = F.coalesce(array_mean(F.array_compact("rates")), F.lit(0.0))
-        variance = array_mean(F.transform("means", lambda mean: (mean - F.col("overall")) ** 2))
-        centroids = (
-            tissues.rows.withColumn("overall", overall)
-            .withColumn("means", fill_nulls("rates", F.col("overall")))
-            .select(*REGION, "means", variance.alias("weight"))
+        variance = sum_of_squares(deviations("rates")) / len(tissues.samples)
+        centroids = tissues.rows.select(
+            *REGION, fill_with_mean("rates").alias("means"), variance.alias("weight")
         )
         return cls(centroids, tissues.samples)
 

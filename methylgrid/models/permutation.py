@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from methylgrid.functions.intervals import REGION
+from methylgrid.functions.intervals import REGION, REGION_SCHEMA
 from methylgrid.operators.markers import with_contrast
 from methylgrid.operators.matrix import RegionMatrix
 from methylgrid.operators.vectors import slabs, to_matrix
@@ -24,26 +25,36 @@ def permutation_test(
     result independent of partitioning.
     """
 
-    @F.arrow_udf("double")
-    def p_values(values: pa.Array, n_targets: pa.Array, observed: pa.Array) -> pa.Array:
-        shapes = np.column_stack([n_targets, values.value_lengths()])
-        to_reach = observed.to_numpy() - THRESHOLD_MARGIN
-        reached = np.zeros(len(values))
-        for n_target, n_values in np.unique(shapes, axis=0):
-            rows = np.flatnonzero((shapes == (n_target, n_values)).all(axis=1))
-            block = to_matrix(values.take(rows))
-            contrast = np.where(np.arange(n_values) < n_target, 1 / n_target, -1 / (n_values - n_target))
-            generator = np.random.default_rng([seed, n_target, n_values])
-            for run in slabs(n_shuffles, n_values):
-                shuffled = generator.permuted(np.tile(contrast, (run.stop - run.start, 1)), axis=1)
-                for part in slabs(len(rows), len(shuffled)):
-                    hits = np.abs(block[part] @ shuffled.T) >= to_reach[rows[part], None]
-                    reached[rows[part]] += np.count_nonzero(hits, axis=1)
-        # The observed labelling counts as one of the shuffles, so no p-value is 0.
-        return pa.array((reached + 1) / (n_shuffles + 1))
-
-    contrasts = with_contrast(matrix, rule).rows.where("n_target > 0 AND n_other > 0")
-    values = matrix.values_of(rule.kept(matrix.samples))
-    return contrasts.select(
-        *REGION, "abs_diff", p_values(values, "n_target", "abs_diff").alias("p_value")
+    def add_p_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.column_stack([batch["n_target"], batch["n_other"]])
+            to_reach = batch["abs_diff"].to_numpy() - THRESHOLD_MARGIN
+            # The observed labelling counts as one of the shuffles, so no p-value is 0.
+            reached = np.ones(len(batch))
+            for n_target, n_other in np.unique(sizes, axis=0):
+                rows = np.flatnonzero((sizes == (n_target, n_other)).all(axis=1))
+                values = to_matrix(batch["values"].take(rows))
+                for contrasts in _shuffled_contrasts(n_target, n_other, n_shuffles, seed):
+                    for part in slabs(len(rows), len(contrasts)):
+                        hits = np.abs(values[part] @ contrasts.T) >= to_reach[rows[part], None]
+                        reached[rows[part]] += np.count_nonzero(hits, axis=1)
+            p_values = pa.array(reached / (n_shuffles + 1))
+            yield batch.select([*REGION, "abs_diff"]).append_column("p_value", p_values)
+
+    present = matrix.values_of(rule.kept(matrix.samples)).alias("values")
+    return (
+        with_contrast(matrix, rule)
+        .rows.where("n_target > 0 AND n_other > 0")
+        .select(*REGION, "abs_diff", "n_target", "n_other", present)
+        .mapInArrow(add_p_values, f"{REGION_SCHEMA}, abs_diff double, p_value double")
     )
+
+
+def _shuffled_contrasts(
+    n_target: int, n_other: int, n_shuffles: int, seed: int
+) -> Iterator[np.ndarray]:
+    """Batches of weights whose product with a region's values is a shuffled difference of means."""
+    weights = np.repeat([1 / n_target, -1 / n_other], [n_target, n_other])
+    generator = np.random.default_rng([seed, n_target, n_other])
+    for run in slabs(n_shuffles, len(weights)):
+        yield generator.permuted(np.tile(weights, (run.stop - run.start, 1)), axis=1)

@@ -8,7 +8,7 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from methylgrid.functions.arrays import array_mean, array_sum
+from methylgrid.functions.arrays import deviations, sum_of_squares
 from methylgrid.functions.labels import label_of
 from methylgrid.operators.matrix import RegionMatrix
 from methylgrid.runtime import local_table, materialize
@@ -28,13 +28,9 @@ def principal_components(matrix: RegionMatrix, n_components: int = 3) -> DataFra
     sample and component. A component's largest score is positive.
     """
     spark = matrix.rows.sparkSession
-    deviations = F.transform("rates", lambda rate: F.coalesce(rate - F.col("mean"), F.lit(0.0)))
-    centred = materialize(
-        matrix.rows.where(F.array_min("rates") < F.array_max("rates"))
-        .withColumn("mean", array_mean(F.array_compact("rates")))
-        .select(deviations.alias("values"))
-    )
-    variation = centred.agg(F.sum(array_sum(F.transform("values", lambda v: v * v)))).first()[0]
+    varying = matrix.rows.where(F.array_min("rates") < F.array_max("rates"))
+    centred = materialize(varying.select(deviations("rates").alias("values")))
+    variation = centred.agg(F.sum(sum_of_squares("values"))).first()[0]
     if not variation:
         return local_table(spark, [], _SCHEMA)
 

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from methylgrid.functions.arrays import array_mean, fill_nulls, literal_array, pick
+from methylgrid.functions.arrays import array_mean, bind, literal_array, pick
 from methylgrid.functions.intervals import REGION, is_valid
 from methylgrid.functions.labels import label_of, samples_by_tissue
 from methylgrid.functions.rates import finite
@@ -97,16 +97,19 @@ class RegionMatrix:
         """A matrix with one column per label, in label order: the mean of its present values."""
         tissues = samples_by_tissue(self.samples)
         members = [[self._positions[sample] for sample in group] for group in tissues.values()]
-        values = F.transform(
-            literal_array(members, "array<int>"),
-            lambda group: F.array_compact(F.transform(group, lambda at: F.col("rates")[at])),
-        )
-        means = F.transform(values, lambda present: array_mean(present))
+        groups = literal_array(members, "array<int>")
+
+        def present_by_tissue(rates: Column) -> Column:
+            return F.transform(
+                groups, lambda group: F.array_compact(F.transform(group, lambda at: rates[at]))
+            )
+
+        means = F.transform(bind("rates", present_by_tissue), lambda values: array_mean(values))
         return RegionMatrix(self.rows.withColumn("rates", means), tuple(tissues))
 
     def profiles(self) -> DataFrame:
         """The rows with a ``profile`` for measuring distances, in which missing cells are 0."""
-        return self.rows.withColumn("profile", fill_nulls("rates", F.lit(0.0)))
+        return self.rows.withColumn("profile", F.expr("transform(rates, r -> coalesce(r, 0D))"))
 
     def cells(self) -> DataFrame:
         """One row per region and sample, missing cells included.

@@ -24,7 +24,8 @@ def centred_sums(x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
     product = x_values @ y_values.T - n * mean_a * mean_b
 
     # Nearly constant pairs are redone in two passes, so that a constant is recognised as one.
-    flat = np.argwhere((spread_a < CANCELLATION * squares_a) | (spread_b < CANCELLATION * squares_b))
+    is_flat = (spread_a < CANCELLATION * squares_a) | (spread_b < CANCELLATION * squares_b)
+    flat = np.argwhere(is_flat & (n > 1))
     for part in slabs(len(flat), x.shape[1]):
         i, j = flat[part].T
         both = x_seen[i] * y_seen[j]

@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from methylgrid.functions.arrays import array_mean, fill_nulls, literal_array
+from methylgrid.functions.arrays import fill_with_mean, literal_array
 from methylgrid.functions.intervals import REGION
 from methylgrid.functions.labels import tissue_label
 from methylgrid.operators.matrix import RegionMatrix, with_sample_columns
 from methylgrid.operators.moments import CONSTANT_WITHIN, centred_sums, squared_differences
-from methylgrid.operators.tiles import TILE, all_chunks, copy_to_tiles, count_chunks, deal
+from methylgrid.operators.tiles import TILE, all_chunks, copy_to_tiles, count_chunks, deal, group_tiles
 from methylgrid.options import DEFAULT_RULE, THRESHOLD_MARGIN, MarkerRule
 from methylgrid.runtime import MAX_SAMPLES, collect_bounded, local_table
 
@@ -77,7 +77,7 @@ def pair_sums(
     )
     schema = "a int, b int, " + ", ".join(f"{name} double" for name in figures)
     tiles = copy_to_tiles(sliced, all_chunks(n_chunks)).drop("chunk")
-    return tiles.groupBy("slice", *TILE).applyInArrow(sum_tile, schema)
+    return group_tiles(tiles, n_chunks, n_slices).applyInArrow(sum_tile, schema)
 
 
 def correlate_samples(
@@ -146,8 +146,7 @@ def nearest_samples(rates: DataFrame) -> DataFrame:
 
 def sample_distances(matrix: RegionMatrix) -> DataFrame:
     """Euclidean ``distance`` between columns ``a < b``; a missing cell takes its region's mean."""
-    rows = matrix.rows.withColumn("mean", array_mean(F.array_compact("rates")))
-    filled = rows.withColumn("rates", fill_nulls("rates", F.coalesce("mean", F.lit(0.0))))
+    filled = matrix.rows.withColumn("rates", fill_with_mean("rates"))
     parts = _column_sums(RegionMatrix(filled, matrix.samples), squared_differences)
     return parts.groupBy("a", "b").agg(F.sqrt(F.sum("squares")).alias("distance"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from methylgrid.functions.arrays import literal_array
 from methylgrid.functions.labels import tissue_label
 from methylgrid.functions.rates import finite
 from methylgrid.operators.overlap import valid_sites
-from methylgrid.operators.tiles import TILE, all_chunks, copy_to_tiles, count_chunks, deal
+from methylgrid.operators.tiles import TILE, all_chunks, copy_to_tiles, deal
 from methylgrid.runtime import materialize
 
 # Sketch sizes as powers of two. Each gives a standard error of at most 0.8%.
@@ -57,7 +58,7 @@ def distinct_positions(sites: DataFrame) -> DataFrame:
     )
 
 
-def shared_positions(sites: DataFrame, chunk_size: int = 64) -> DataFrame:
+def shared_positions(sites: DataFrame) -> DataFrame:
     """The estimated ``jaccard`` overlap of the positions of each pair of samples.
 
     Sites are read once, into one sketch per sample. Sketches meet in tiles after the shuffle, so
@@ -65,7 +66,7 @@ def shared_positions(sites: DataFrame, chunk_size: int = 64) -> DataFrame:
     """
     sketch = F.theta_sketch_agg(F.xxhash64("chrom", "site_start"), _OVERLAP_BITS)
     sketches = materialize(valid_sites(sites).groupBy("sample_id").agg(sketch.alias("sketch")))
-    n_chunks = count_chunks(sketches.count(), chunk_size)
+    n_chunks = max(1, math.isqrt(sketches.count()))
     chunked = sketches.withColumn("chunk", deal(["sample_id"], n_chunks))
     tiles = copy_to_tiles(chunked, all_chunks(n_chunks))
     left, right = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 TILE = ("chunk_a", "chunk_b")
@@ -39,3 +39,19 @@ def copy_to_tiles(rows: DataFrame, partners: Column) -> DataFrame:
         )
         .drop("_partner")
     )
+
+
+def group_tiles(tiles: DataFrame, n_chunks: int, n_slices: int = 1) -> GroupedData:
+    """Group rows by tile, and by their ``slice`` if there are several, and deal out the groups.
+
+    A tile is little data and much arithmetic, so Spark's own sizing of tasks by bytes would put
+    many in one task, and hashing a few of them would leave cores idle.
+    """
+    number = F.expr("chunk_b * (chunk_b + 1L) div 2 + chunk_a") * n_slices
+    group = (number + F.col("slice") if n_slices > 1 else number).cast("int")
+    spark = tiles.sparkSession
+    n_tasks = min(
+        n_chunks * (n_chunks + 1) // 2 * n_slices,
+        max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))),
+    )
+    return tiles.withColumn("_group", group).repartitionById(n_tasks, "_group").groupBy("_group")

@@ -13,6 +13,8 @@ COMMON_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs come back to more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -31,6 +33,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": str(256 << 10),
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})

@@ -106,7 +106,7 @@ def test_shared_positions_are_close_to_the_true_overlap(spark, study):
 
 
 def test_full_sketches_meet_once_per_pair_across_tiles(many_positions):
-    found = sorted(rows_of(shared_positions(many_positions, chunk_size=2)))
+    found = sorted(rows_of(shared_positions(many_positions)))
     assert [(a[-1], b[-1]) for a, b, _ in found] == list(combinations("01234", 2))
     for a, b, estimate in found:
         shift = int(b[-1]) - int(a[-1])
