@@ -26,8 +26,8 @@ def total(count: Column | str) -> Column:
 
 
 def mean_rate() -> Column:
-    """Aggregate: the unweighted mean of the finite site rates, on whatever scale they have."""
-    return F.avg(finite())
+    """Aggregate over tallies: the unweighted mean of the finite site rates, on their own scale."""
+    return F.try_divide(F.sum("rate_sum"), F.sum("n_rates"))
 
 
 def methylated_share(methylated: Column, unmethylated: Column) -> Column:

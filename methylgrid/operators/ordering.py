@@ -69,6 +69,10 @@ class SlicedWindow:
         """The rows with every column added so far."""
         return self.sliced.drop(_SLICE)
 
+    def derive(self, **values: Column) -> SlicedWindow:
+        """Add columns and store the result, so that a further aggregate repeats no earlier one."""
+        return replace(self, sliced=materialize(self.sliced.withColumns(values)))
+
     def max_before(self, **values: Column) -> SlicedWindow:
         """Add the greatest of each value among the group's earlier rows; null for the first."""
         return self._before(values, F.max, F.greatest)

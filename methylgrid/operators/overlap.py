@@ -1,7 +1,7 @@
 """The interval join between measured sites and regions of interest.
 
 Spark would join on the chromosome alone and test every pair. Here both sides are cut into bins
-and joined on ``(chrom, bin)``. Bins come in three widths, and a pair meets at the width that
+and joined on the bin. Bins come in three widths, and a pair meets at the width that
 suits its longer member, so no record becomes more than about 70 rows, be it a whole chromosome.
 A pair that shares several bins is kept only in the first, which needs no ``distinct`` and so
 leaves repeated records intact.
@@ -9,7 +9,7 @@ leaves repeated records intact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from methylgrid.functions.intervals import REGION, SITE, is_valid
@@ -28,6 +28,16 @@ _SALTS = (4, 64, 1024)
 _LANES = 8
 _UNUSED_BIN = 1
 _ROW_BYTES = 80
+_CROWDED_BIN = 128
+
+# A single bigint key probes three times as fast as a string and a bigint. BETWEEN rules out two
+# chromosomes with one hash; an equality would be made part of the key again.
+_MATCHES = (
+    "xxhash64(chrom) ^ _site_bin = xxhash64(_region_chrom) ^ _region_bin"
+    " AND _site_first <= _region_last AND _region_first <= _site_last"
+    " AND greatest(_site_first, _region_first) >= _bin_start"
+    " AND chrom BETWEEN _region_chrom AND _region_chrom"
+)
 
 
 def valid_sites(sites: DataFrame) -> DataFrame:
@@ -56,35 +66,45 @@ def overlap_join(sites: DataFrame, regions: DataFrame, *, keep_invalid: bool = F
     Nothing is deduplicated, and invalid intervals match nothing. With ``keep_invalid``, invalid
     sites pass through with null region columns, so that one scan can both match and account for
     its input. ``sites`` may be a stream.
-
-    The regions are measured first. If their bins fit the broadcast budget, the sites are never
-    shuffled; otherwise the join is salted so that a crowded bin spreads over many tasks.
     """
-    region_columns = [name for name in regions.columns if name != "chrom"]
-    regions = _with_reach(regions.where(is_valid(REGION)), REGION, "_region")
-    level_bytes = _binned_bytes(regions, region_columns)
-    binned_regions = _bin_regions(regions)
-
-    usable = sites if keep_invalid else valid_sites(sites)
-    bins = F.when(is_valid(SITE), _site_bins(sorted(level_bytes))).otherwise(F.lit([_UNUSED_BIN]))
-    binned_sites = _with_reach(usable, SITE, "_site").withColumn("_site_bin", F.explode(bins))
-
-    matches = (
-        "chrom = _region_chrom AND _site_bin = _region_bin"
-        " AND _site_first <= _region_last AND _region_first <= _site_last"
-        " AND greatest(_site_first, _region_first) >= _bin_start"
-    )
-    budget = int(sites.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if sum(level_bytes.values()) <= budget:
-        binned_regions = F.broadcast(binned_regions)
-    else:
-        binned_sites, binned_regions = _salted(binned_sites, binned_regions)
-        matches += " AND _site_salt = _region_salt"
+    return BinnedRegions(regions).join(sites, keep_invalid=keep_invalid)
+
+
+class BinnedRegions:
+    """A region list cut into bins, and measured by one small job to choose how it is joined."""
+
+    def __init__(self, regions: DataFrame) -> None:
+        self._columns = [name for name in regions.columns if name != "chrom"]
+        regions = _with_reach(regions.where(is_valid(REGION)), REGION, "_region")
+        self._rows = _bin_regions(regions)
+        self._levels = _measure_levels(regions, self._columns)
+
+    @property
+    def is_crowded(self) -> bool:
+        """Whether so many regions pile up somewhere that each site there is costly."""
+        return any(level.fullest_bin > _CROWDED_BIN for level in self._levels)
 
-    joined = binned_sites.join(binned_regions, F.expr(matches), "left" if keep_invalid else "inner")
-    if keep_invalid:
-        joined = joined.where(F.col("_region_bin").isNotNull() | ~is_valid(SITE))
-    return joined.select(*sites.columns, *region_columns)
+    def join(self, sites: DataFrame, *, keep_invalid: bool = False) -> DataFrame:
+        """The pairs of :func:`overlap_join`.
+
+        If the bins fit the broadcast budget, the sites are never shuffled. Otherwise the join is
+        salted, so that a bin with a large share of the sites spreads over many tasks.
+        """
+        bins = F.when(is_valid(SITE), _site_bins([level.number for level in self._levels]))
+        left = _with_reach(sites if keep_invalid else valid_sites(sites), SITE, "_site")
+        left = left.withColumn("_site_bin", F.explode(bins.otherwise(F.lit([_UNUSED_BIN]))))
+
+        budget = sites.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        if sum(level.n_bytes for level in self._levels) <= int(budget):
+            right, condition = F.broadcast(self._rows), _MATCHES
+        else:
+            left, right = _salted(left, self._rows)
+            condition = f"{_MATCHES} AND _site_salt = _region_salt"
+
+        joined = left.join(right, F.expr(condition), "left" if keep_invalid else "inner")
+        if keep_invalid:
+            joined = joined.where(F.col("_region_bin").isNotNull() | ~is_valid(SITE))
+        return joined.select(*sites.columns, *self._columns)
 
 
 def _with_reach(rows: DataFrame, interval: tuple[str, str, str], side: str) -> DataFrame:
@@ -103,13 +123,14 @@ def _with_reach(rows: DataFrame, interval: tuple[str, str, str], side: str) -> D
     )
 
 
+def _bin_key(base: str, level: int, long_site: bool = False) -> str:
+    """SQL for the key of the bin that holds ``base``."""
+    return f"shiftright({base}, {_BIN_BITS[level]}) * {_LANES} + {2 * level + long_site}"
+
+
 def _bin_keys(side: str, comparison: str, level: int, long_site: bool) -> str:
     """SQL for the keys of a record's bins at ``level``, if its own level compares as given."""
-    lane = 2 * level + long_site
-    first, last = (
-        f"shiftright({side}_{edge}, {_BIN_BITS[level]}) * {_LANES} + {lane}"
-        for edge in ("first", "last")
-    )
+    first, last = (_bin_key(f"{side}_{edge}", level, long_site) for edge in ("first", "last"))
     return f"IF({side}_level {comparison} {level}, sequence({first}, {last}, {_LANES}), array())"
 
 
@@ -117,7 +138,10 @@ def _site_bins(region_levels: list[int]) -> Column:
     """Bins in which a site finds regions at least as long as itself, and then shorter ones."""
     longer = [_bin_keys("_site", "<=", level, False) for level in region_levels]
     shorter = [_bin_keys("_site", "=", level, True) for level in _LEVELS[1:]]
-    return F.expr(f"concat({', '.join(longer + shorter)})")
+    # Nearly every site lies within one fine bin, and then has just one key per level.
+    in_one_bin = f"{_bin_key('_site_first', 0)} = {_bin_key('_site_last', 0)}"
+    single = ", ".join(_bin_key("_site_first", level) for level in region_levels)
+    return F.expr(f"IF({in_one_bin}, array({single}), concat({', '.join(longer + shorter)}))")
 
 
 def _region_bins() -> Column:
@@ -140,11 +164,15 @@ def _bin_regions(regions: DataFrame) -> DataFrame:
     )
 
 
-def _binned_bytes(regions: DataFrame, columns: list[str]) -> dict[int, int]:
-    """The size of the regions after binning, for each level that has any."""
+def _measure_levels(regions: DataFrame, columns: list[str]) -> list[Row]:
+    """For each level in use: its size once binned, and about how many regions start in one bin."""
     row_bytes = F.octet_length(F.struct("chrom", *columns).cast("string")) + _ROW_BYTES
-    size = F.sum(F.size(_region_bins()).cast("bigint") * row_bytes)
-    return dict(regions.groupBy("_region_level").agg(size).collect())
+    first_bin = f"xxhash64(chrom, shiftright(_region_first, array{_BIN_BITS}[_region_level]))"
+    levels = regions.groupBy(F.col("_region_level").alias("number")).agg(
+        F.sum(F.size(_region_bins()).cast("bigint") * row_bytes).alias("n_bytes"),
+        F.expr(f"nvl(get(approx_top_k({first_bin}, 1), 0).count, 0) AS fullest_bin"),
+    )
+    return sorted(levels.collect())
 
 
 def _salted(sites: DataFrame, regions: DataFrame) -> tuple[DataFrame, DataFrame]:

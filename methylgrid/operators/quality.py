@@ -9,13 +9,14 @@ from methylgrid.functions.intervals import REGION, SITE, is_autosome, is_valid
 from methylgrid.functions.rates import depth, finite
 from methylgrid.operators.ordering import SlicedWindow
 from methylgrid.operators.overlap import (
+    BinnedRegions,
     distinct_regions,
     first_base,
     last_base,
     overlap_join,
     valid_sites,
 )
-from methylgrid.operators.rates import match_sites
+from methylgrid.operators.rates import match_sites, match_tallies
 from methylgrid.runtime import materialize
 
 
@@ -54,9 +55,9 @@ def _on_target(sites: DataFrame, regions: DataFrame) -> DataFrame:
     reached = materialize(in_order.max_before(reach=last_base(*REGION[1:])).rows)
     is_first_match = F.coalesce(F.col("reach") < first_base(*SITE[1:]), F.lit(True))
     return (
-        overlap_join(sites, reached)
+        match_tallies(sites, BinnedRegions(reached))
         .groupBy("sample_id", *REGION)
-        .agg(F.count_if(is_first_match).alias("n_sites"))
+        .agg(F.sum(F.when(is_first_match, F.col("n_sites"))).alias("n_sites"))
         .groupBy("sample_id")
         .agg(F.sum("n_sites").alias("n_on_target"), F.count("*").alias("n_regions"))
     )
@@ -69,7 +70,7 @@ def region_coverage(sites: DataFrame, regions: DataFrame) -> DataFrame:
         match_sites(sites, regions)
         .groupBy(*REGION)
         .agg(
-            F.count("*").alias("n_sites"),
+            F.sum("n_sites").alias("n_sites"),
             F.count_distinct("site_start").alias("n_positions"),
             F.count_distinct("sample_id").alias("n_samples"),
             F.sum(depth()).alias("n_reads"),

@@ -1,6 +1,6 @@
 """Reduce matched sites to one methylation rate per sample and region.
 
-Every reduction is a plain aggregate, so each task shrinks its sites before anything is shuffled
+Every reduction is a sum of tallies, so each task shrinks its sites before anything is shuffled
 and a sample or region that holds most of the data costs no more than any other.
 """
 
@@ -9,28 +9,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from methylgrid.functions.intervals import REGION
+from methylgrid.functions.intervals import REGION, SITE
 from methylgrid.functions.labels import tissue_label
 from methylgrid.functions.rates import depth, finite, mean_rate, pooled_rate, total
 from methylgrid.operators.overlap import (
+    BinnedRegions,
     distinct_regions,
     first_base,
     last_base,
-    overlap_join,
     valid_sites,
 )
 from methylgrid.options import check_mode
 
+_ADDITIVE = ("n_sites", "n_rates", "rate_sum", "meth_count", "unmeth_count")
+
+
+def tally(sites: DataFrame) -> DataFrame:
+    """Sites as figures that add up: ``n_sites``, and ``n_rates`` and ``rate_sum`` for the rate."""
+    figures = {"n_sites": F.lit(1)}
+    if "meth_rate" in sites.columns:
+        figures |= {"n_rates": finite().isNotNull().cast("int"), "rate_sum": finite()}
+    return sites.withColumns(figures).drop("meth_rate")
+
+
+def match_tallies(sites: DataFrame, regions: BinnedRegions) -> DataFrame:
+    """Tallies of the sites, paired with the regions they fall in.
+
+    Where regions pile up, a sample's reports of one site are added up first. A site that is
+    repeated millions of times then meets the pile once.
+    """
+    tallies = tally(sites)
+    if regions.is_crowded:
+        sums = (F.sum(name).alias(name) for name in _ADDITIVE if name in tallies.columns)
+        tallies = tallies.groupBy("sample_id", *SITE).agg(*sums)
+    return regions.join(tallies)
+
 
 def match_sites(sites: DataFrame, regions: DataFrame) -> DataFrame:
-    """Sites paired with the regions they fall in; a region listed twice counts once."""
-    return overlap_join(sites, distinct_regions(regions))
+    """:func:`match_tallies` for a region list, in which a region listed twice counts once."""
+    return match_tallies(sites, BinnedRegions(distinct_regions(regions)))
 
 
 def mean_rates(matched: DataFrame, source: str = "sample_id") -> DataFrame:
     """``n_sites`` and their unweighted mean ``meth_rate`` per source and region."""
     return matched.groupBy(source, *REGION).agg(
-        F.count("*").alias("n_sites"), mean_rate().alias("meth_rate")
+        F.sum("n_sites").alias("n_sites"), mean_rate().alias("meth_rate")
     )
 
 
@@ -58,7 +81,7 @@ def region_rates(sites: DataFrame, regions: DataFrame, mode: str = "rate") -> Da
 def rates_in_both_modes(matched: DataFrame) -> DataFrame:
     """``n_sites``, ``mean_rate`` and ``pooled_rate`` per sample and region."""
     return matched.groupBy("sample_id", *REGION).agg(
-        F.count("*").alias("n_sites"),
+        F.sum("n_sites").alias("n_sites"),
         mean_rate().alias("mean_rate"),
         pooled_rate().alias("pooled_rate"),
     )
@@ -73,8 +96,8 @@ def well_covered_rates(
         match_sites(deep, regions)
         .groupBy("sample_id", *REGION)
         .agg(
-            F.count("*").alias("n_sites"),
-            F.avg(depth()).alias("mean_depth"),
+            F.sum("n_sites").alias("n_sites"),
+            (F.sum(depth()) / F.sum("n_sites")).alias("mean_depth"),
             mean_rate().alias("meth_rate"),
         )
         .where(F.col("n_sites") >= min_sites)
@@ -93,7 +116,7 @@ def window_rates(sites: DataFrame, width: int = 10_000) -> DataFrame:
         .withColumn("window_no", F.explode(F.sequence(first, last)))
         .withColumns({"region_start": window * width, "region_end": (window + 1) * width})
     )
-    return rates_in_both_modes(matched)
+    return rates_in_both_modes(tally(matched))
 
 
 def position_rates(sites: DataFrame) -> DataFrame:

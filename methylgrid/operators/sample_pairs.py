@@ -26,8 +26,9 @@ from methylgrid.runtime import MAX_SAMPLES, collect_bounded, local_table
 
 Kernel = Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
+# The largest matrix of a task, two chunks by one slice, takes about 32 MiB.
 SAMPLES_PER_CHUNK = 512
-_CELLS_PER_TASK = 1 << 22
+_FEATURES_PER_SLICE = 4096
 
 
 def measure_extent(rows: DataFrame, keys: Sequence[str]) -> tuple[list[str], int]:
@@ -53,12 +54,12 @@ def pair_sums(
     figures = list(kernel(np.zeros((1, 1)), np.zeros((1, 1))))
     n_chunks = count_chunks(n_samples, chunk_size)
     n_slices = max(
-        count_chunks(n_features * min(n_samples, 2 * chunk_size), _CELLS_PER_TASK),
+        count_chunks(n_features, _FEATURES_PER_SLICE),
         count_chunks(values.sparkSession.sparkContext.defaultParallelism, n_chunks**2),
     )
 
     def sum_tile(tile: pa.Table) -> pa.Table:
-        samples, row = np.unique(tile["sample_ord"], return_inverse=True)
+        samples, row = np.unique(tile["sample_ord"].to_numpy(), return_inverse=True)
         column = _number_distinct(tile.select(list(keys)))
         dense = np.full((len(samples), column.max() + 1), np.nan)
         dense[row, column] = tile["meth_rate"].to_numpy()

@@ -67,14 +67,15 @@ def segment_sites(
     continues = (position - F.col("previous.site_start") <= max_gap) & (
         F.array_max(F.map_values(changes)) <= min_change
     )
-    opened_here = F.when(~F.coalesce(continues, F.lit(False)), position)
+    opens = ~F.coalesce(continues, F.lit(False))
     stretches = (
         SlicedWindow.over(patterns, ["chrom"], ["site_start"])
         .max_before(previous=F.struct(position, "pattern"))
-        .max_before(opened_at=opened_here)
+        .derive(opened_here=F.when(opens, position))
+        .max_before(opened_at=F.col("opened_here"))
         .rows.select(
             "chrom",
-            F.coalesce(opened_here, "opened_at").alias("region_start"),
+            F.coalesce("opened_here", "opened_at").alias("region_start"),
             position,
             F.posexplode("pattern").alias("entry_no", "entry"),
         )

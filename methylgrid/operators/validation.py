@@ -12,8 +12,8 @@ from methylgrid.functions.labels import tissue_label
 from methylgrid.functions.rates import direction, finite
 from methylgrid.operators.markers import contrast_rates
 from methylgrid.operators.matrix import RegionMatrix
-from methylgrid.operators.overlap import overlap_join, valid_sites
-from methylgrid.operators.rates import region_rates
+from methylgrid.operators.overlap import BinnedRegions, valid_sites
+from methylgrid.operators.rates import match_tallies, region_rates
 from methylgrid.options import DEFAULT_RULE, MarkerRule
 from methylgrid.runtime import materialize, sample_names
 
@@ -111,9 +111,9 @@ def flank_profile(
         .otherwise(0)
     )
     per_sample = (
-        overlap_join(positions, materialize(surroundings))
+        match_tallies(positions, BinnedRegions(materialize(surroundings)))
         .groupBy("sample_id", "direction", band.alias("band"))
-        .agg(F.count("*").alias("n_pairs"), F.sum("meth_rate").alias("rate_sum"))
+        .agg(F.sum("n_rates").alias("n_pairs"), F.sum("rate_sum").alias("rate_sum"))
         .where(F.abs("band") <= n_bands)
     )
     return per_sample.groupBy(

@@ -10,7 +10,7 @@ from methylgrid.functions.rates import finite
 from methylgrid.operators.markers import side_means, with_covered_difference
 from methylgrid.operators.matrix import with_sample_columns
 from methylgrid.operators.overlap import distinct_regions, overlap_join
-from methylgrid.operators.rates import mean_rates
+from methylgrid.operators.rates import mean_rates, tally
 from methylgrid.options import DEFAULT_RULE, MarkerRule
 from methylgrid.runtime import materialize
 from methylgrid.sources.records import SITES, accepted, parse_lines
@@ -24,7 +24,7 @@ def start_file_rates(
 ) -> LiveJob:
     """Keep each ``file_path``'s mean region rates current as its bedGraph lines arrive."""
     sites = accepted(parse_lines(lines, SITES["rate"]))
-    matched = overlap_join(sites, materialize(distinct_regions(regions)))
+    matched = overlap_join(tally(sites), materialize(distinct_regions(regions)))
     return keep_aggregate(mean_rates(matched, "file_path"), ["file_path", *REGION], folder, every)
 
 

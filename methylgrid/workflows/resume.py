@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from methylgrid.functions.intervals import REGION_SCHEMA
 from methylgrid.operators.matrix import RegionMatrix
-from methylgrid.operators.overlap import distinct_regions, overlap_join
-from methylgrid.operators.rates import reduce_matches
+from methylgrid.operators.overlap import distinct_regions
+from methylgrid.operators.rates import region_rates
 from methylgrid.options import check_mode
 from methylgrid.sources.files import Files
 from methylgrid.sources.matrix_file import write_matrix
@@ -61,7 +61,7 @@ class ResumableRun:
             samples = due[start : start + samples_per_commit]
             # A literal list reaches the scan, which can then skip the other samples' files.
             theirs = sites.where(F.col("sample_id").isin(samples))
-            rates = reduce_matches(overlap_join(theirs, self._regions.read()), settings["mode"])
+            rates = region_rates(theirs, self._regions.read(), settings["mode"])
             self._rates.put(rates.hint("rebalance", "sample_id"), samples)
         if len(due) < len(pending):
             return False

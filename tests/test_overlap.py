@@ -10,10 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from methylgrid.functions.intervals import REGION_SCHEMA
-from methylgrid.operators.overlap import BROADCAST_SETTING, overlap_join
+from methylgrid.operators.overlap import BROADCAST_SETTING, BinnedRegions, overlap_join
+from methylgrid.plans import markers, quality, rates
+from methylgrid.plans.sql import load_sql
 from methylgrid.runtime import local_table
 from tests.awkward_study import INVALID_INTERVALS
-from tests.helpers import rows_of
+from tests.helpers import assert_matches_sql, rows_of
 
 SITE_SCHEMA = "chrom string, site_start bigint, site_end bigint"
 # Coordinates at and around the edges of every bin width and length class.
@@ -76,3 +78,25 @@ def test_touching_ends_match_only_when_one_side_has_no_length(spark):
         ("chr1", 100, 100, 0, 100),
         ("chr1", 100, 100, 100, 200),
     }
+
+
+def test_a_pile_of_regions_is_noticed_among_many_spread_ones(spark):
+    spread = [("chr1", start, start + 300) for start in range(0, 2_000_000, 500)]
+    pile = [("chr1", 100, end) for end in range(200, 500)]
+    assert not BinnedRegions(local_table(spark, spread, REGION_SCHEMA)).is_crowded
+    assert BinnedRegions(local_table(spark, spread + pile, REGION_SCHEMA)).is_crowded
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        rates.depth_filtered_rates,
+        markers.marker_mode_agreement,
+        markers.marker_flank_profile,
+        quality.sample_coverage_report,
+        quality.region_coverage_report,
+    ],
+)
+def test_adding_up_repeated_sites_first_changes_no_result(spark, awkward, monkeypatch, query):
+    monkeypatch.setattr(BinnedRegions, "is_crowded", True)
+    assert_matches_sql(query(spark, awkward), awkward, load_sql(query.__name__))

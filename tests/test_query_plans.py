@@ -27,7 +27,7 @@ def shuffled_columns(plan: str) -> list[str]:
 
 def test_sites_are_pruned_joined_by_bin_and_reduced_before_any_shuffle(spark, awkward, plan_of):
     plan = plan_of(rates.region_mean_rates(spark, awkward))
-    assert re.search(r"BroadcastHashJoin\nLeft keys \[2\]: \[chrom#\d+, _site_bin", plan)
+    assert re.search(r"BroadcastHashJoin\nLeft keys \[1\]: .*chrom.*_site_bin", plan)
     assert "GreaterThanOrEqual(site_start,0)" in plan
     assert not re.search("meth_count|extra|NestedLoop|Cartesian|Python|Arrow", plan)
     assert not any("site_start" in columns for columns in shuffled_columns(plan))
