@@ -11,7 +11,7 @@ from methylgrid.clustering.components import connected_components
 from methylgrid.functions.intervals import REGION, REGION_SCHEMA, region_id
 from methylgrid.operators.matrix import RegionMatrix
 from methylgrid.operators.moments import CONSTANT_WITHIN, centred_sums
-from methylgrid.operators.tiles import TILE, all_chunks, copy_to_tiles, deal
+from methylgrid.operators.tiles import TILE, all_chunks, copy_to_tiles, deal, fit_to_task
 from methylgrid.operators.vectors import to_matrix
 from methylgrid.runtime import materialize
 
@@ -29,17 +29,18 @@ def group_comethylated(
 ) -> DataFrame:
     """Each region's ``group_id``, the name of its group's first region, and ``group_size``.
 
-    Regions are linked if their starts are at most ``max_distance`` apart and their correlation over
-    at least ``min_samples`` shared samples exceeds ``min_correlation``; a group is a chain of links.
-    Links never leave their task, which reports only the local group of each region. Local groups
-    that share a region are then joined. A crowded stretch of genome is cut into tiles.
+    Regions are linked if their starts are at most ``max_distance`` apart and their correlation
+    over at least ``min_samples`` shared samples exceeds ``min_correlation``; a group is a chain of
+    links. Links never leave their task, which reports only the local group of each region. Local
+    groups that share a region are then joined. A crowded stretch of genome is cut into tiles.
     """
 
     def is_linked(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         sums = centred_sums(x, y)
         linked = sums["n"] >= min_samples
         for side in "ab":
-            linked &= sums[f"spread_{side}"] > sums["n"] * (CONSTANT_WITHIN * sums[f"mean_{side}"]) ** 2
+            noise = sums["n"] * (CONSTANT_WITHIN * sums[f"mean_{side}"]) ** 2
+            linked &= sums[f"spread_{side}"] > noise
         scale = np.sqrt(sums["spread_a"] * sums["spread_b"])
         return linked & (sums["product"] > min_correlation * scale)
 
@@ -55,6 +56,7 @@ def group_comethylated(
         regions = tile.select(list(REGION))
         return regions.append_column("local", regions.take(first).to_struct_array())
 
+    chunk_size = fit_to_task(chunk_size, len(matrix.samples))
     local = materialize(
         _tiles(matrix.rows.select(*REGION, "rates"), max_distance, chunk_size)
         .groupBy("chrom", "stretch", *TILE)
@@ -79,7 +81,8 @@ def _tiles(rows: DataFrame, max_distance: int, chunk_size: int) -> DataFrame:
         f"sequence((region_start - {max_distance:d}) div {length}, region_start div {length})"
     )
     placed = materialize(rows.withColumn("stretch", F.explode(stretches)))
-    sizes = placed.groupBy("chrom", "stretch").agg(F.ceil(F.count("*") / chunk_size).alias("n_chunks"))
+    n_chunks = F.ceil(F.count("*") / chunk_size).alias("n_chunks")
+    sizes = placed.groupBy("chrom", "stretch").agg(n_chunks)
     chunked = placed.join(sizes, ["chrom", "stretch"]).withColumn(
         "chunk", deal(REGION, F.col("n_chunks"))
     )

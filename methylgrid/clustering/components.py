@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from methylgrid.runtime import materialize
+from methylgrid.runtime import materialize, materialize_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return edges.limit(0).toDF("node", "component")
     names = edges.selectExpr("stack(2, a, a, b, b) AS (node, name)").distinct()
     for seed in count():
-        leaders = materialize(
+        leaders = materialize_table(
             edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (name, candidate)")
             .groupBy("name")
             .agg(F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("leader"))

@@ -54,12 +54,14 @@ def _with_evidence(matrix: RegionMatrix) -> DataFrame:
         return _without_own(F.sum(value), F.sum(value).over(tissue), region)
 
     # The present samples of a tissue share a weight of 1, so every tissue has an equal say.
-    weighted = matrix.cells().withColumn("weight", F.try_divide(is_present, F.count(rate).over(tissue)))
+    share = F.try_divide(is_present, F.count(rate).over(tissue))
+    weighted = matrix.cells().withColumn("weight", share)
+    n_other_tissues = F.rint(in_other_tissues(weight))
     means = weighted.withColumns(
         {
             "n_replicates": F.least(n_replicates, F.lit(_MANY_REPLICATES)),
             "replicates": F.try_divide(_without_own(F.sum(rate), rate, tissue), n_replicates),
-            "others": F.try_divide(in_other_tissues(rate * weight), F.rint(in_other_tissues(weight))),
+            "others": F.try_divide(in_other_tissues(rate * weight), n_other_tissues),
         }
     )
     consensus = F.coalesce("others", "replicates", F.lit(_UNINFORMED_RATE))

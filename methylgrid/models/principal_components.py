@@ -34,10 +34,11 @@ def principal_components(matrix: RegionMatrix, n_components: int = 3) -> DataFra
     if not variation:
         return local_table(spark, [], _SCHEMA)
 
-    vectors = MLUtils.convertVectorColumnsFromML(centred.select(array_to_vector("values").alias("v")))
+    vectors = centred.select(array_to_vector("values").alias("values"))
     n_samples = len(matrix.samples)
     wanted = n_samples if n_samples <= _ONE_PASS_SAMPLES else n_components
-    decomposition = RowMatrix(vectors).computeSVD(wanted, rCond=_NEGLIGIBLE)
+    distributed = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors))
+    decomposition = distributed.computeSVD(wanted, rCond=_NEGLIGIBLE)
     rows = []
     for index, length in enumerate(decomposition.s.toArray()[:n_components].tolist()):
         axis = decomposition.V.toArray()[:, index]

@@ -20,7 +20,14 @@ from methylgrid.functions.intervals import REGION
 from methylgrid.functions.labels import tissue_label
 from methylgrid.operators.matrix import RegionMatrix, with_sample_columns
 from methylgrid.operators.moments import CONSTANT_WITHIN, centred_sums, squared_differences
-from methylgrid.operators.tiles import TILE, all_chunks, copy_to_tiles, count_chunks, deal, group_tiles
+from methylgrid.operators.tiles import (
+    TILE,
+    all_chunks,
+    copy_to_tiles,
+    count_chunks,
+    deal,
+    group_tiles,
+)
 from methylgrid.options import DEFAULT_RULE, THRESHOLD_MARGIN, MarkerRule
 from methylgrid.runtime import MAX_SAMPLES, collect_bounded, local_table
 

@@ -31,7 +31,7 @@ def tissue_patterns(sites: DataFrame, min_tissues: float) -> DataFrame:
         .groupBy("chrom", "site_start", tissue_label().alias("label"))
         .agg((F.sum(rate * reads) / F.sum(reads)).alias("rate"), F.sum(reads).alias("reads"))
         .groupBy("chrom", "site_start")
-        .agg(F.collect_list(F.struct("label", F.struct("rate", "reads").alias("level"))).alias("pattern"))
+        .agg(F.expr("collect_list(struct(label, struct(rate, reads) AS level)) AS pattern"))
         .where(F.size("pattern") >= min_tissues)
     )
 
@@ -81,7 +81,7 @@ def segment_sites(
         )
     )
     rate, reads = F.col("entry.level.rate"), F.col("entry.level.reads")
-    per_tissue = stretches.groupBy("chrom", "region_start", F.col("entry.label").alias("label")).agg(
+    per_tissue = stretches.groupBy("chrom", "region_start", "entry.label").agg(
         F.max(position).alias("last"),
         F.count_if(F.col("entry_no") == 0).alias("n_positions"),
         (F.sum(rate * reads) / F.sum(reads)).alias("rate"),

@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 
 TILE = ("chunk_a", "chunk_b")
 
+# The profiles that one task holds at a time take at most 256 MiB.
+_VALUES_PER_TASK = 1 << 25
+
+
+def fit_to_task(chunk_size: int, width: int, n_chunks: int = 2) -> int:
+    """``chunk_size``, or less if ``n_chunks`` of profiles this wide would overfill a task."""
+    return max(1, min(chunk_size, _VALUES_PER_TASK // (n_chunks * max(width, 1))))
+
 
 def count_chunks(n_items: float, chunk_size: float) -> int:
     """How many chunks hold ``n_items``; at least one."""
@@ -31,7 +39,7 @@ def all_chunks(n_chunks: Column | int) -> Column:
 
 
 def copy_to_tiles(rows: DataFrame, partners: Column) -> DataFrame:
-    """Copy each row to the tile ``chunk_a <= chunk_b`` that its ``chunk`` forms with each partner."""
+    """Copy each row to the tile, ``chunk_a <= chunk_b``, of its ``chunk`` and each partner."""
     return (
         rows.withColumn("_partner", F.explode(partners))
         .withColumns(
@@ -50,8 +58,7 @@ def group_tiles(tiles: DataFrame, n_chunks: int, n_slices: int = 1) -> GroupedDa
     number = F.expr("chunk_b * (chunk_b + 1L) div 2 + chunk_a") * n_slices
     group = (number + F.col("slice") if n_slices > 1 else number).cast("int")
     spark = tiles.sparkSession
-    n_tasks = min(
-        n_chunks * (n_chunks + 1) // 2 * n_slices,
-        max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))),
-    )
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_groups = n_chunks * (n_chunks + 1) // 2 * n_slices
+    n_tasks = min(n_groups, max(spark.sparkContext.defaultParallelism, n_partitions))
     return tiles.withColumn("_group", group).repartitionById(n_tasks, "_group").groupBy("_group")

@@ -48,7 +48,9 @@ def compare_modes(
 ) -> DataFrame:
     """Regions that are markers by ``mean_rate`` or by ``pooled_rate``, with both contrasts."""
     by_mode = rates.selectExpr(
-        "sample_id", *REGION, "stack(2, 'rate', mean_rate, 'count', pooled_rate) AS (mode, meth_rate)"
+        "sample_id",
+        *REGION,
+        "stack(2, 'rate', mean_rate, 'count', pooled_rate) AS (mode, meth_rate)",
     )
 
     def in_mode(mode: str, name: str) -> Column:

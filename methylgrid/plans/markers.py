@@ -89,7 +89,8 @@ def export_marker_bed(
 ) -> DataFrame:
     """Write the atlas markers as BED, and return each with its name and line."""
     markers = select_markers(read_atlas(spark, data_dir), rule).rows
-    lines, _ = number_rows(markers.select(*REGION, region_id().alias("region_id")), REGION, "line_pos")
+    named = markers.select(*REGION, region_id().alias("region_id"))
+    lines, _ = number_rows(named, REGION, "line_pos")
     write_bed(lines, output_dir or fresh_folder(spark, "markers"))
     return lines
 
@@ -124,7 +125,8 @@ def tissue_pair_contrasts(
     spark: SparkSession, data_dir: str, rule: MarkerRule = DEFAULT_RULE
 ) -> DataFrame:
     """How many autosomal atlas regions separate each pair of tissues."""
-    return contrast_tissue_pairs(drop_labels(keep_autosomes(read_atlas(spark, data_dir)), rule), rule)
+    kept = drop_labels(keep_autosomes(read_atlas(spark, data_dir)), rule)
+    return contrast_tissue_pairs(kept, rule)
 
 
 def marker_blocks(spark: SparkSession, data_dir: str, rule: MarkerRule = DEFAULT_RULE) -> DataFrame:

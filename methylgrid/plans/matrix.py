@@ -16,7 +16,7 @@ from methylgrid.operators.heatmap import (
 from methylgrid.operators.markers import funnel
 from methylgrid.operators.rates import match_sites
 from methylgrid.options import DEFAULT_RULE, MarkerRule
-from methylgrid.runtime import local_table, sample_names
+from methylgrid.runtime import sample_names
 from methylgrid.sources.tables import read_atlas, read_sites_and_regions
 
 
@@ -55,7 +55,7 @@ def heatmap_tissue_layout(
 ) -> DataFrame:
     """The cohort's heatmap rows, with the lines between tissues and the places of their labels."""
     samples = rule.kept(sample_names(match_sites(*read_sites_and_regions(spark, data_dir))))
-    return tissue_layout(local_table(spark, ((name,) for name in samples), "sample_id string"))
+    return tissue_layout(spark, samples)
 
 
 def heatmap_summary(

@@ -9,7 +9,8 @@ SELECT s.sheet_row, s.sheet_name, s.sample_id,
 FROM sample_sheets s
 LEFT JOIN (
     SELECT *,
-           translate(sample_id, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded,
+           translate(sample_id, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                'abcdefghijklmnopqrstuvwxyz') AS folded,
            count(*) OVER (PARTITION BY sheet_name, folded) AS n_alike
     FROM usable
 ) u ON s.sheet_row = u.sheet_row

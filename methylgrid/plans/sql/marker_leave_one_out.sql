@@ -1,5 +1,7 @@
 -- uses: cleaned, markers
-WITH present AS (SELECT * FROM cleaned SEMI JOIN markers USING (region_id) WHERE meth_rate IS NOT NULL),
+WITH present AS (
+    SELECT * FROM cleaned SEMI JOIN markers USING (region_id) WHERE meth_rate IS NOT NULL
+),
 trials AS (
     SELECT rest.chrom, rest.region_start, rest.region_end,
            abs(avg(rest.meth_rate) FILTER (rest.label = 'placenta')

@@ -5,7 +5,8 @@ WITH nearest AS (
     FROM sample_rates a JOIN sample_rates b USING (chrom, region_start, region_end)
     WHERE a.sample_id <> b.sample_id AND a.meth_rate IS NOT NULL AND b.meth_rate IS NOT NULL
     GROUP BY a.sample_id, a.label, b.sample_id, b.label
-    QUALIFY row_number() OVER (PARTITION BY a.sample_id ORDER BY round(distance, 12), b.sample_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY a.sample_id ORDER BY round(distance, 12), b.sample_id) = 1
 )
 SELECT *, label <> nearest_label AND count(*) OVER (PARTITION BY label) > 1 AS suspect
 FROM nearest

@@ -4,6 +4,6 @@ SELECT sample_id, label, chrom, region_start, region_end,
        avg(meth_rate) AS meth_rate,
        sum(meth)::BIGINT AS meth_total,
        sum(unmeth)::BIGINT AS unmeth_total,
-       CASE WHEN sum(meth + unmeth) > 0 THEN sum(meth) / sum(meth + unmeth) ELSE 0 END AS pooled_rate
+       if(sum(meth + unmeth) > 0, sum(meth) / sum(meth + unmeth), 0) AS pooled_rate
 FROM matches
 GROUP BY ALL

@@ -15,7 +15,8 @@ WITH split_lines AS (
                THEN try_cast(x AS DOUBLE) END) AS n,
            list_transform(f, lambda x: list_contains([
                '', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None',
-               'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'], x)) AS absent
+               'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'
+           ], x)) AS absent
     FROM split_lines
 )
 SELECT layout, file_path, line_no, line_text, f, n,

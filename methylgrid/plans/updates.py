@@ -18,7 +18,6 @@ from methylgrid.sources.sheets import SampleSheet
 from methylgrid.sources.tables import read_atlas, read_sheet, read_sites_and_regions, read_table
 from methylgrid.stores.matrix import MatrixStore
 from methylgrid.stores.rates import ReadTotalStore, RegionRateStore
-from methylgrid.streaming.calls import each_call_once
 from methylgrid.workflows.resume import ResumableRun
 
 
@@ -64,7 +63,8 @@ def merge_top_up_counts(
     sites, regions = read_sites_and_regions(spark, data_dir)
     store = ReadTotalStore(spark, output_dir or fresh_folder(spark, "read-totals"))
     store.add(sites, regions, "cohort")
-    store.add(each_call_once(read_table(spark, data_dir, "call_feed")), regions, "top-up")
+    calls = read_table(spark, data_dir, "call_feed").drop("called_at", "sent_at")
+    store.add(calls.distinct(), regions, "top-up")
     change = (
         F.when(F.col("last_delivery") != "top-up", "kept")
         .when(F.col("first_delivery") == "top-up", "inserted")
@@ -75,25 +75,17 @@ def merge_top_up_counts(
     )
 
 
-def resume_cohort_matrix(
+def finish_cohort_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Finish a stopped run's matrix; ``reused`` marks the samples that it had already published.
-
-    Given a folder without a run, this first does half the samples, as a time-limited job would.
-    """
-    folder = output_dir or fresh_folder(spark, "cohort-run")
+    """Begin or continue a cohort run; ``reused`` marks the samples it had already published."""
     sites, regions = read_sites_and_regions(spark, data_dir)
-    stopped = ResumableRun(spark, folder)
-    if not stopped.has_begun():
-        samples = sample_names(sites)
-        stopped.begin(samples, regions)
-        stopped.advance(sites, max_samples=len(samples) // 2)
-
-    restarted = ResumableRun(spark, folder)
-    finished = set(restarted.finished_samples())
-    restarted.advance(sites)
-    matrix = restarted.matrix()
+    run = ResumableRun(spark, output_dir or fresh_folder(spark, "cohort-run"))
+    if not run.has_begun():
+        run.begin(sample_names(sites), regions)
+    finished = set(run.finished_samples())
+    run.advance(sites)
+    matrix = run.matrix()
     reused = literal_array((sample in finished for sample in matrix.samples), "boolean")
     return matrix.cells().select(
         "sample_id", *REGION, "meth_rate", reused[F.col("sample_ord")].alias("reused")

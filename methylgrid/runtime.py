@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,12 +20,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_SAMPLES = 1_000_000
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to every executor, that holds checkpoints and unnamed outputs."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="methylgrid-")
     if context.getCheckpointDir() is None:
@@ -41,14 +49,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_columns(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, for large results whose readers need few columns."""
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table that goes when the application ends.
+
+    Readers skip the columns they don't need, and the optimizer sees the true size. A checkpoint
+    keeps the estimate instead, whose very digits multiply in a loop of joins until planning stalls.
+    """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "table")
+    folder = fresh_folder(spark, "scratch")
     rows.write.parquet(folder)
+    written = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """The results of independent actions whose jobs run side by side, so no cores wait."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inherit(action)) for action in actions]
+        return [action.result() for action in running]
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All of ``rows``, or an error if there are more than ``limit``; never a part of them."""
     found = rows.take(limit + 1)

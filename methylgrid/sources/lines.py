@@ -42,6 +42,12 @@ def read_lines(spark: SparkSession, paths: Iterable[str], what: str = "file") ->
     return scan_lines(spark, listing)
 
 
+def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of ``file_path`` and ``line_text`` from each file that is moved into ``folder``."""
+    text = spark.readStream.text(escape_glob(folder), lineSep="\n")
+    return text.selectExpr("_metadata.file_path", "value AS line_text")
+
+
 def scan_lines(spark: SparkSession, listing: Listing) -> DataFrame:
     """``file_path`` and ``line_text`` of files that are known to exist."""
     files = sorted({file for listed in listing.values() for file in listed if file.size})

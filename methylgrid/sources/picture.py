@@ -1,0 +1,114 @@
+"""Draw a heatmap as SVG from a raster whose size does not depend on the matrix's."""
+
+from __future__ import annotations
+
+import base64
+import struct
+import zlib
+from html import escape
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from methylgrid.functions.colours import (
+    HIGH_COLOUR,
+    LOW_COLOUR,
+    MISSING_COLOUR,
+    PALETTE,
+    colour_number,
+)
+from methylgrid.functions.labels import samples_by_tissue
+from methylgrid.operators.heatmap import strip_of
+from methylgrid.operators.matrix import RegionMatrix
+from methylgrid.sources.files import Files
+
+MAX_WIDTH, MAX_HEIGHT = 2048, 512
+
+_PAGE_WIDTH, _PAGE_HEIGHT = 1500, 1000
+_LEFT, _TOP, _WIDTH, _HEIGHT = 220, 70, 1140, 900
+_LINE_HEIGHT = 18
+
+
+def write_picture(matrix: RegionMatrix, n_regions: int, title: str, path: str) -> None:
+    """Draw a matrix whose samples are in tissue order and whose regions have a ``col_pos``."""
+    image = base64.b64encode(_png(rasterise(matrix, n_regions))).decode()
+    shapes = [
+        '<svg xmlns="http://www.w3.org/2000/svg" xmlns:xlink="http://www.w3.org/1999/xlink"'
+        f' width="{_PAGE_WIDTH}" height="{_PAGE_HEIGHT}" font-family="sans-serif">',
+        f'<rect width="{_PAGE_WIDTH}" height="{_PAGE_HEIGHT}" fill="white"/>',
+        _text(_LEFT + _WIDTH / 2, _TOP / 2, title, "middle", size=24),
+        f'<image x="{_LEFT}" y="{_TOP}" width="{_WIDTH}" height="{_HEIGHT}"'
+        ' preserveAspectRatio="none" image-rendering="optimizeSpeed"'
+        f' style="image-rendering:pixelated" xlink:href="data:image/png;base64,{image}"/>',
+        *_tissue_marks(matrix.samples),
+        *_legend(),
+        "</svg>",
+    ]
+    Files(matrix.rows.sparkSession).write_bytes(path, "\n".join(shapes).encode())
+
+
+def rasterise(matrix: RegionMatrix, n_regions: int) -> np.ndarray:
+    """Rows of RGB pixels. Where there are more cells than pixels, Spark averages them."""
+    n_samples = len(matrix.samples)
+    width, height = min(max(n_regions, 1), MAX_WIDTH), min(n_samples, MAX_HEIGHT)
+    pixels = (
+        matrix.cells()
+        .groupBy(strip_of("sample_ord", n_samples, height), strip_of("col_pos", n_regions, width))
+        .agg(colour_number(F.avg("meth_rate")))
+    )
+    y, x, colour = (column.to_numpy() for column in pixels.toArrow().columns)
+    rgb = np.array([list(bytes.fromhex(code[1:])) for code in PALETTE], np.uint8)
+    raster = np.full((height, width, 3), 255, np.uint8)
+    raster[y, x] = rgb[colour]
+    return raster
+
+
+def _png(raster: np.ndarray) -> bytes:
+    # Some viewers blur an image that they enlarge, which would smear one sample into the next.
+    raster = raster.repeat(MAX_HEIGHT // raster.shape[0], 0).repeat(MAX_WIDTH // raster.shape[1], 1)
+    height, width, _ = raster.shape
+    chunks = (
+        b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0),
+        b"IDAT" + zlib.compress(b"".join(b"\0" + row.tobytes() for row in raster)),
+        b"IEND",
+    )
+    return b"\x89PNG\r\n\x1a\n" + b"".join(
+        struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk))
+        for chunk in chunks
+    )
+
+
+def _text(x: float, middle: float, content: str, anchor: str, size: int = 16) -> str:
+    return (
+        f'<text x="{x:.1f}" y="{middle + size / 3:.1f}" font-size="{size}" text-anchor="{anchor}">'
+        f"{escape(content)}</text>"
+    )
+
+
+def _tissue_marks(samples: tuple[str, ...]) -> list[str]:
+    """A line between tissues, and each label that has room beside the middle of its rows."""
+    shapes, top, last_label = [], float(_TOP), 0.0
+    for label, members in samples_by_tissue(samples).items():
+        height = _HEIGHT * len(members) / len(samples)
+        if top > _TOP:
+            line = f"M{_LEFT} {top:.1f}h{_WIDTH}"
+            shapes.append(f'<path d="{line}" stroke="black" stroke-width="2"/>')
+        if top + height / 2 - last_label >= _LINE_HEIGHT:
+            last_label = top + height / 2
+            shapes.append(_text(_LEFT - 10, last_label, label, "end"))
+        top += height
+    return shapes
+
+
+def _legend() -> list[str]:
+    x, top, height = _LEFT + _WIDTH + 24, _TOP + 30, 400
+    return [
+        '<linearGradient id="scale" x1="0" y1="1" x2="0" y2="0">'
+        f'<stop offset="0" stop-color="{LOW_COLOUR}"/>'
+        f'<stop offset="1" stop-color="{HIGH_COLOUR}"/></linearGradient>',
+        _text(x, _TOP + 8, "Rate", "start"),
+        f'<rect x="{x}" y="{top}" width="20" height="{height}" fill="url(#scale)"/>',
+        *(_text(x + 28, top + height * (1 - rate), str(rate), "start") for rate in (0, 0.5, 1)),
+        f'<rect x="{x}" y="{top + height + 30}" width="20" height="20" fill="{MISSING_COLOUR}"/>',
+        _text(x + 28, top + height + 40, "missing", "start"),
+    ]

@@ -30,6 +30,9 @@ HEADER = "header"
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_INTERVAL = "bad_interval"
 
+# For each sample or file, its number of lines by status.
+LineCounts = dict[str, dict[str, int]]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -126,6 +129,27 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return faulty.withColumnRenamed("status", "reason")
 
 
+def count_lines(parsed: DataFrame, source: str) -> LineCounts:
+    """The number of lines of each status, for each listed sample or file.
+
+    A row is one line, unless it says in ``n_lines`` how many it stands for.
+    """
+    tally = F.sum("n_lines") if "n_lines" in parsed.columns else F.count("*")
+    counts: LineCounts = {}
+    for name, status, n_lines in sorted(parsed.groupBy(source, "status").agg(tally).collect()):
+        counts.setdefault(name, {})[status] = n_lines
+    return counts
+
+
+def dropped_lines(counts: LineCounts) -> LineCounts:
+    """Only the faults, and only the sources that have any."""
+    faults = {
+        name: {status: n for status, n in by_status.items() if status not in (ACCEPTED, HEADER)}
+        for name, by_status in counts.items()
+    }
+    return {name: found for name, found in faults.items() if found}
+
+
 def read_regions(spark: SparkSession, path: str) -> DataFrame:
     """A BED file's regions, repeats included, with any further fields in ``extra``."""
     lines = read_lines(spark, [path], "BED file").select("line_text")

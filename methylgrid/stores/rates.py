@@ -31,8 +31,10 @@ class RegionRateStore:
     def refresh(self, sites: DataFrame, regions: DataFrame) -> None:
         """Switch to ``regions``: compute new regions, drop withdrawn ones and keep the rest."""
         stored, listed = self._table.read(), materialize(distinct_regions(regions))
-        added = materialize(listed.join(stored.where("sample_id IS NULL"), list(REGION), "left_anti"))
-        computed = region_rates(sites, added, self._mode).unionByName(added, allowMissingColumns=True)
+        old_list = stored.where("sample_id IS NULL")
+        added = materialize(listed.join(old_list, list(REGION), "left_anti"))
+        rates = region_rates(sites, added, self._mode)
+        computed = rates.unionByName(added, allowMissingColumns=True)
         kept = stored.join(listed, list(REGION), "left_semi").withColumn("is_new", F.lit(False))
         self._table.replace(kept.unionByName(computed.withColumn("is_new", F.lit(True))))
 

@@ -17,17 +17,12 @@ from methylgrid.operators.overlap import distinct_regions, overlap_join
 from methylgrid.runtime import materialize, sample_names
 from methylgrid.sources.tables import SCHEMAS
 from methylgrid.stores.tables import StoredTable
-from methylgrid.streaming.jobs import LiveJob, batch_change, keep_aggregate, start
+from methylgrid.streaming.jobs import LiveJob, batch_change, drop_copies, keep_aggregate, start
 
 _CELL = ["sample_id", *REGION]
 _CELL_SCHEMA = f"sample_id string, {REGION_SCHEMA}"
 
 
-def each_call_once(calls: DataFrame) -> DataFrame:
-    """The calls without their redelivered copies."""
-    return calls.dropDuplicates(["call_id"])
-
-
 def route_calls(calls: DataFrame, max_delay_seconds: float = 3600) -> DataFrame:
     """Add ``delay_seconds`` and a ``route``: ``invalid``, ``untimed``, ``late`` or ``accepted``."""
     # Subtracting zoneless times directly keeps the session's time zone out of the result.
@@ -48,8 +43,9 @@ def start_intake(calls: DataFrame, folder: str, every: str | None = None) -> Liv
     """
     spark = calls.sparkSession
     table = F.when(F.col("route") == "accepted", "sites").otherwise("set_aside")
-    routed = route_calls(each_call_once(calls)).withColumn("table", table)
-    writer = routed.writeStream.format("parquet").partitionBy("table").option("path", f"{folder}/calls")
+    routed = route_calls(drop_copies(calls, ["call_id"])).withColumn("table", table)
+    writer = routed.writeStream.format("parquet").partitionBy("table")
+    writer = writer.option("path", f"{folder}/calls")
     return LiveJob(start(spark, writer, folder, every), lambda: read_intake(spark, folder))
 
 
@@ -64,7 +60,7 @@ def start_region_rates(
     calls: DataFrame, regions: DataFrame, folder: str, every: str | None = None
 ) -> LiveJob:
     """Keep calls, read totals and the pooled rate of each sample and region current."""
-    cells = _match(each_call_once(calls), regions).groupBy(_CELL)
+    cells = _match(drop_copies(calls, ["call_id"]), regions).groupBy(_CELL)
     rates = cells.agg(
         F.count("*").alias("n_calls"),
         total("meth_count").alias("meth_total"),
@@ -161,7 +157,7 @@ def first_reach(log: DataFrame, min_reads: int) -> DataFrame:
 
 
 def _timed(calls: DataFrame) -> DataFrame:
-    return each_call_once(calls.where(F.col("called_at").isNotNull()))
+    return drop_copies(calls.where(F.col("called_at").isNotNull()), ["call_id"])
 
 
 def _match(calls: DataFrame, regions: DataFrame) -> DataFrame:

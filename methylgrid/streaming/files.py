@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from methylgrid.functions.intervals import REGION, REGION_SCHEMA, is_autosome
 from methylgrid.functions.rates import finite
@@ -16,7 +15,7 @@ from methylgrid.runtime import materialize
 from methylgrid.sources.records import SITES, accepted, parse_lines
 from methylgrid.sources.sheets import SampleSheet
 from methylgrid.stores.tables import Change, StoredTable
-from methylgrid.streaming.jobs import LiveJob, keep_aggregate
+from methylgrid.streaming.jobs import LiveJob, drop_copies, keep_aggregate
 
 
 def start_file_rates(
@@ -45,7 +44,7 @@ def start_marker_set(
         f"{folder}/markers",
         f"{REGION_SCHEMA}, target_mean double, other_mean double, abs_diff double",
     )
-    distinct = records.dropDuplicates(["file_path", *REGION]).withColumn("meth_rate", finite())
+    distinct = drop_copies(records, ["file_path", *REGION]).withColumn("meth_rate", finite())
     rates = with_sample_columns(manifest.tag(distinct), rule.kept(manifest.samples))
     # A record counts towards its region and, under a key with no region, towards its sample.
     keys = [*REGION, "sample_id"]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from methylgrid.runtime import is_local
 from methylgrid.stores.tables import Change, StoredTable
 
 # Results are exact however late a row comes, so state has no watermark and must not live in the
@@ -39,9 +42,13 @@ def start(
 ) -> StreamingQuery:
     """Run at an interval such as ``"1 minute"``, or without one until no input is left."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State is never coalesced, and one machine gains nothing from 200 stores.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/progress")
     finally:
@@ -49,6 +56,22 @@ def start(
             spark.conf.unset(name)
 
 
+def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key, however long after it the copies come.
+
+    Spark would send every copy of a row to the one task that remembers its key, so each batch of
+    rows is thinned out where it is read.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({key: batch[key] for key in keys} | {"row": np.arange(len(batch))})
+            first = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(first["row_min"].to_numpy())
+
+    return stream.mapInArrow(first_of_each, stream.schema).dropDuplicates(list(keys))
+
+
 def batch_change(batch_id: int) -> Change:
     """Identifies a micro-batch to the tables it writes, so that a replay changes nothing."""
     return Change("stream", batch_id)

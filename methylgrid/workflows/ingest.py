@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from methylgrid.runtime import materialize_columns
+from methylgrid.runtime import materialize_table
 from methylgrid.sources.records import ACCEPTED, HEADER, accepted, parse_cohort
 from methylgrid.sources.sheets import SampleSheet
 from methylgrid.stores.tables import SampleTable
 
-_SITE_SCHEMA = "sample_id string, chrom string, site_start bigint, site_end bigint, meth_rate double"
+_SCHEMA = "sample_id string, chrom string, site_start bigint, site_end bigint, meth_rate double"
 
 
 def site_table(spark: SparkSession, folder: str) -> SampleTable:
     """The table of sites that :func:`ingest_sites` fills."""
-    return SampleTable(spark, folder, _SITE_SCHEMA)
+    return SampleTable(spark, folder, _SCHEMA)
 
 
 def ingest_sites(spark: SparkSession, sheet_path: str, table_folder: str) -> DataFrame:
@@ -26,7 +26,7 @@ def ingest_sites(spark: SparkSession, sheet_path: str, table_folder: str) -> Dat
     ``n_skipped`` headers, ``n_rejected``, ``n_loaded`` and the loaded sites' ``mean_rate``.
     """
     sheet = SampleSheet.read(spark, sheet_path)
-    parsed = materialize_columns(parse_cohort(spark, sheet).drop("line_text"))
+    parsed = materialize_table(parse_cohort(spark, sheet).drop("line_text"))
     site_table(spark, table_folder).put(accepted(parsed), sheet.samples)
 
     status = F.col("status")

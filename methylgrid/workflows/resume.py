@@ -30,9 +30,8 @@ class ResumableRun:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._files, self._folder = Files(spark), output_dir
         self._regions = StoredTable(spark, f"{output_dir}/regions", REGION_SCHEMA)
-        self._rates = SampleTable(
-            spark, f"{output_dir}/region_rates", f"sample_id string, {REGION_SCHEMA}, meth_rate double"
-        )
+        schema = f"sample_id string, {REGION_SCHEMA}, meth_rate double"
+        self._rates = SampleTable(spark, f"{output_dir}/region_rates", schema)
 
     def has_begun(self) -> bool:
         """Whether the folder holds a run."""
@@ -53,7 +52,7 @@ class ResumableRun:
     def advance(
         self, sites: DataFrame, max_samples: int | None = None, samples_per_commit: int = 512
     ) -> bool:
-        """Finish up to ``max_samples`` more samples, or all. Returns whether the run is complete."""
+        """Finish up to ``max_samples`` more samples, or all; true once the run is complete."""
         settings, finished = self._read("run.json"), set(self.finished_samples())
         pending = [sample for sample in settings["samples"] if sample not in finished]
         due = pending[:max_samples]

@@ -27,7 +27,7 @@ SAMPLES = [
 # Unlike names in rows or in a matrix file, table columns cannot differ only in case.
 ATLAS_COLUMNS = [sample.replace("Placenta_1", "Placenta_0") for sample in reversed(SAMPLES)]
 REGIONS = [
-    *((chrom, start, start + 200) for chrom in ("chr1", "chr10", "chr2") for start in (900, 2100, 3301)),
+    *((chrom, at, at + 200) for chrom in ("chr1", "chr10", "chr2") for at in (900, 2100, 3301)),
     ("chr1", 0, 0),
     ("chr1", 950, 1000),
     ("chr1", 1100, 1100),
@@ -42,7 +42,13 @@ REGIONS = [
     ("HLA-A", 10, 20),
     ("Chr1", 900, 1100),
 ]
-INVALID_INTERVALS = [(None, 1, 2), ("chr1", None, 950), ("chr1", 950, None), ("chr1", -1, 990), ("chr1", 990, 950)]
+INVALID_INTERVALS = [
+    (None, 1, 2),
+    ("chr1", None, 950),
+    ("chr1", 950, None),
+    ("chr1", -1, 990),
+    ("chr1", 990, 950),
+]
 ODD_RATES = [None, math.nan, math.inf, -math.inf]
 
 # Deliberately damaged text, invented for these tests.
@@ -97,7 +103,8 @@ def write_awkward_study(folder: Path) -> None:
     for name, (columns, rows) in tables.items():
         chance.shuffle(rows)
         records = [dict(zip(columns, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
 
 
 def _rate(chance: random.Random, sample: str, region_no: int) -> float:
@@ -107,11 +114,22 @@ def _rate(chance: random.Random, sample: str, region_no: int) -> float:
     return round(abs(is_high - chance.uniform(0, 0.08)), 6)
 
 
+def _cell(chance: random.Random, sample: str, region_no: int) -> float | None:
+    return _rate(chance, sample, region_no) if chance.random() > 0.05 else chance.choice(ODD_RATES)
+
+
 def _sheets() -> list[tuple]:
     rows = [("cohort", "liver_1", None), ("cohort", "", "/c/x"), ("cohort", None, "/c/y")]
-    rows += [("cohort", name, f"/c/{at}") for at, name in enumerate([*SAMPLES[::-1], "no_data_1", "off_1"])]
+    cohort = [*SAMPLES[::-1], "no_data_1", "off_1"]
+    rows += [("cohort", name, f"/c/{at}") for at, name in enumerate(cohort)]
     rows += [("cohort", "heart", "/c/again")]
-    delivered = {"liver_1": "/d/a b", "œ_1": "/d/six", "copy": "/d/six", "none": "/d/0", "off": "/d/off"}
+    delivered = {
+        "liver_1": "/d/a b",
+        "œ_1": "/d/six",
+        "copy": "/d/six",
+        "none": "/d/0",
+        "off": "/d/off",
+    }
     rows += [("delivery", name, path) for name, path in delivered.items()]
     rows += [("rates", name, f"/r/{name}") for name in ["new_1", "absent_1", *SAMPLES[7:]]]
     rows += [("rates", "twin_1", "/r/liver_1"), ("rates", "liver_1", "/r/heart")]
@@ -135,13 +153,22 @@ def _sites(chance: random.Random) -> list[tuple]:
                 meth = round(rate * reads)
                 rows.append((sample, chrom, position, position + 1, rate, meth, reads - meth))
     spans = [
-        *(("chr1", 899, 900), ("chr1", 900, 900), ("chr1", 0, 0), ("chr1", 1, 2), ("chr1", 1101, 1101)),
-        *(("chr2", 10_000, 10_000), ("chr2", 1000, 330_000), ("chr10", 0, 70_000_000)),
-        *(("chr3", 2**51, 2**51 + 1), ("chr1 ", 950, 951), *INVALID_INTERVALS),
+        ("chr1", 899, 900),
+        ("chr1", 900, 900),
+        ("chr1", 0, 0),
+        ("chr1", 1, 2),
+        ("chr1", 1101, 1101),
+        ("chr2", 10_000, 10_000),
+        ("chr2", 1000, 330_000),
+        ("chr10", 0, 70_000_000),
+        ("chr3", 2**51, 2**51 + 1),
+        ("chr1 ", 950, 951),
+        *INVALID_INTERVALS,
     ]
     rows += [("heart", *interval, 0.5, 5, 5) for interval in spans]
     rows += [("liver_2", "chrX", 200, 201, rate, None, 4) for rate in ODD_RATES]
-    rows += [("no_rates_1", "chr1", 960, 961, math.nan, 0, 0), ("no_rates_1", "chr2", 960, 961, None, -1, None)]
+    rows += [("no_rates_1", "chr1", 960, 961, math.nan, 0, 0)]
+    rows += [("no_rates_1", "chr2", 960, 961, None, -1, None)]
     rows += [("off_1", "1", 950, 951, 80.0, 8, 2), ("only_invalid_1", None, 1, 2, 0.5, 1, 1)]
     rows += [("constant_1", "chr1", at, at + 1, 0.1, 1, 9) for at in (905, 905, 905, 906, 907)]
     return rows + chance.sample(rows, 40)
@@ -149,7 +176,7 @@ def _sites(chance: random.Random) -> list[tuple]:
 
 def _site_lines(chance: random.Random) -> list[tuple]:
     def plain() -> list[str]:
-        return [f"{chrom}\t{start}\t{start + 2}\t{chance.random():.3f}" for chrom, start, _ in REGIONS]
+        return [f"{chrom}\t{at}\t{at + 2}\t{chance.random():.3f}" for chrom, at, _ in REGIONS]
 
     odd = [f"{interval}\t0.25" for interval in ODD_INTERVALS]
     odd += [f"chr2\t950\t951\t{number}" for number in ODD_NUMBERS]
@@ -176,7 +203,8 @@ def _matched_lines() -> list[tuple]:
         lines = [f"chr1\t950\t951\t0.25{counts}\t{interval}\tname" for interval in ODD_INTERVALS]
         for at, number in enumerate(ODD_NUMBERS):
             values = f"junk\t{number}\t0" if counts else number
-            lines += [f"NA\t1\t2\t{values}\tchr2\t{at}\t99", f"x\t{number}\t2\t1{counts}\tchr3\t{at}\t99\r"]
+            lines += [f"NA\t1\t2\t{values}\tchr2\t{at}\t99"]
+            lines += [f"x\t{number}\t2\t1{counts}\tchr3\t{at}\t99\r"]
         files[f"/m/{layout}", layout] = [*HEADER_LINES, *lines, *lines[:4]]
         files[f"/m/{layout} junk", layout] = ["junk"]
     return [(*file, at, line) for file, lines in files.items() for at, line in enumerate(lines)]
@@ -184,7 +212,7 @@ def _matched_lines() -> list[tuple]:
 
 def _records(chance: random.Random) -> list[tuple]:
     rows = [
-        (f"/r/{sample}", *interval, _rate(chance, sample, at) if chance.random() > 0.05 else chance.choice(ODD_RATES))
+        (f"/r/{sample}", *interval, _cell(chance, sample, at))
         for sample in [*SAMPLES[7:], "unlisted"]
         for at, interval in enumerate([*REGIONS, ("chr1", 901, 1100), ("chr5", 1, 2)])
         if chance.random() > 0.05
@@ -194,10 +222,7 @@ def _records(chance: random.Random) -> list[tuple]:
 
 def _atlas(chance: random.Random) -> list[tuple]:
     def cells(number: int) -> list[float | None]:
-        return [
-            _rate(chance, sample, number) if chance.random() > 0.05 else chance.choice(ODD_RATES)
-            for sample in reversed(SAMPLES)
-        ]
+        return [_cell(chance, sample, number) for sample in reversed(SAMPLES)]
 
     def by_side(placenta: float | None, other: float | None) -> list[float | None]:
         return [placenta if sample in PLACENTAS else other for sample in reversed(SAMPLES)]
@@ -205,7 +230,11 @@ def _atlas(chance: random.Random) -> list[tuple]:
     rows = [(*interval, *cells(number)) for number, interval in enumerate(REGIONS)]
     lone_other = [0.0, *by_side(1.0, None)[1:]]
     special = [
-        *(by_side(None, None), by_side(1.0, None), lone_other, by_side(0.9, 0.1), by_side(0.1, 0.1)),
+        by_side(None, None),
+        by_side(1.0, None),
+        lone_other,
+        by_side(0.9, 0.1),
+        by_side(0.1, 0.1),
         *[by_side(0.0, 0.95)] * 4,
     ]
     rows += [("chr5", 100 * at, 100 * at + 50, *values) for at, values in enumerate(special)]

@@ -54,12 +54,15 @@ def test_each_line_gets_the_first_status_that_applies(spark):
         "chr1\t1\t2\t" + "1" * 100_000 + "x": "bad_rate",
     }
     text = local_table(spark, ([line] for line in statuses), "line_text string")
-    assert dict(parse_lines(text, SITES["rate"]).select("line_text", "status").collect()) == statuses
+    parsed = parse_lines(text, SITES["rate"])
+    assert dict(parsed.select("line_text", "status").collect()) == statuses
 
 
 def test_files_with_odd_names_folders_and_gzip_are_read_in_one_scan(spark, tmp_path):
     names = ["a b.bg", "a%20b.bg.gz", "[x]{y}*?.bg", "œ#1+.bg", "folder/part-0"]
-    paths = [write_lines(tmp_path / name, ["#", f"chr1\t{at}\t9\t0.5"]) for at, name in enumerate(names)]
+    paths = [
+        write_lines(tmp_path / name, ["#", f"chr1\t{at}\t9\t0.5"]) for at, name in enumerate(names)
+    ]
     paths[-1] = str(tmp_path / "folder")
     write_lines(tmp_path / "folder" / "_SUCCESS", ["chr1\t0\t1\t1"])
     found = read_sites(spark, [*paths, write_lines(tmp_path / "empty.bg", [])])
@@ -84,19 +87,23 @@ def test_files_that_would_silently_read_as_empty_are_errors(spark, tmp_path):
 def test_samples_may_share_a_file_in_either_mode(spark, tmp_path):
     path = write_lines(tmp_path / "six.bg", ["chr1\t1\t2\t75\t3\t1"])
     sheet = SampleSheet({"a": path, "b": path})
-    assert_same_rows(read_cohort(spark, sheet), [(s, "chr1", 1, 2, 75.0) for s in "ab"])
-    assert_same_rows(read_cohort(spark, sheet, "count"), [(s, "chr1", 1, 2, 3.0, 1.0) for s in "ab"])
+    for mode, values in {"rate": (75.0,), "count": (3.0, 1.0)}.items():
+        expected = [(sample, "chr1", 1, 2, *values) for sample in "ab"]
+        assert_same_rows(read_cohort(spark, sheet, mode), expected)
 
 
 def test_a_sheet_keeps_names_and_order_and_ignores_other_columns(spark, tmp_path):
     paths = {name: f"/data/{name}" for name in ODD_NAMES}
     write_sample_sheet(spark, paths, str(tmp_path / "sheet.csv"))
-    assert list(SampleSheet.read(spark, str(tmp_path / "sheet.csv")).paths.items()) == list(paths.items())
+    sheet = SampleSheet.read(spark, str(tmp_path / "sheet.csv"))
+    assert list(sheet.paths.items()) == list(paths.items())
 
-    exported = ["﻿bedgraph_file_path,note,sample\r", "/x,-,b\r", ",-,a\r", "/y,-,b\r", "/z,-,a\r"]
+    header = "\ufeffbedgraph_file_path,note,sample\r"
+    exported = [header, "/x,-,b\r", ",-,a\r", "/y,-,b\r", "/z,-,a\r"]
     sheet = SampleSheet.read(spark, write_lines(tmp_path / "exported.csv", exported))
     assert list(sheet.paths.items()) == [("b", "/x"), ("a", "/z")]
-    assert [(row["sheet_row"], row["status"]) for row in sheet.unusable] == [(2, "no_path"), (3, "repeated_name")]
+    statuses = {row["sheet_row"]: row["status"] for row in sheet.unusable}
+    assert statuses == {2: "no_path", 3: "repeated_name"}
 
 
 def test_unusable_rate_files_skip_their_samples_whole(spark, tmp_path):
@@ -114,7 +121,8 @@ def test_unusable_rate_files_skip_their_samples_whole(spark, tmp_path):
         "cut": str(tmp_path / "cut off.gz"),
         "false": str(tmp_path / "false.gz"),
     }
-    found, skipped = read_region_rates(spark, SampleSheet(manifest))
+    found, skipped, dropped = read_region_rates(spark, SampleSheet(manifest))
+    assert dropped == {manifest[name]: {"too_few_fields": 1} for name in ("good", "commas")}
     assert_same_rows(found, [("good", "chr1", 1, 2, 0.5), ("good", "chr1", 3, 4, None)])
     assert skipped == {"gone": "missing", "empty": "empty", "comments": "empty"} | dict.fromkeys(
         ["commas", "cut", "false"], "unreadable"
@@ -132,11 +140,13 @@ def test_a_matrix_survives_its_file_exactly(spark, many_slices, tmp_path):
     assert [int(line.split("\t")[1]) for line in body] == list(range(0, 400, 10))
     for path in (str(tmp_path / "matrix"), write_lines(tmp_path / "one.tsv.gz", [header, *body])):
         found = read_matrix(spark, path)
-        assert (found.samples, sorted(rows_of(found.rows))) == (matrix.samples, rows_of(matrix.rows))
+        assert found.samples == matrix.samples
+        assert sorted(rows_of(found.rows)) == rows_of(matrix.rows)
 
 
 def test_a_hand_edited_matrix_is_read_by_its_header(spark, tmp_path):
-    text = ["a\tend\tchr\tstart\tb\r", "inf\t2e1\tchr1\t10.0\t.5\r", "x\t9\tchr2\t1", "", "x\t9\tchr2\t1"]
+    short = "x\t9\tchr2\t1"
+    text = ["a\tend\tchr\tstart\tb\r", "inf\t2e1\tchr1\t10.0\t.5\r", short, "", short]
     found = read_matrix(spark, write_lines(tmp_path / "matrix.tsv", text))
     assert found.samples == ("a", "b")
     assert_same_rows(found.rows, [("chr1", 10, 20, [None, 0.5]), ("chr2", 1, 9, [None, None])])
@@ -166,7 +176,8 @@ def test_the_wide_cohort_matrix_holds_every_region_and_rate(spark, realistic):
     assert_same_rows([(*key, rate) for key, rate in wide.stack().items()], present)
 
 
-def test_published_rates_are_sorted_and_rebuild_the_same_rates(spark, many_slices, awkward, tmp_path):
+@pytest.mark.usefixtures("many_slices")
+def test_published_rates_are_sorted_and_rebuild_the_same_rates(spark, awkward, tmp_path):
     figures = rates.publish_region_rates(spark, awkward, str(tmp_path))
     manifest = SampleSheet.read(spark, str(tmp_path / "manifest.csv"))
     means = connect(awkward).sql(load_sql("region_mean_rates"))
@@ -177,8 +188,8 @@ def test_published_rates_are_sorted_and_rebuild_the_same_rates(spark, many_slice
         fields = [line.split("\t") for line in written_lines(path)]
         regions = [(chrom, int(start), int(end)) for chrom, start, end, _ in fields]
         assert regions and regions == sorted(regions)
-    found, skipped = read_region_rates(spark, manifest)
-    assert not skipped
+    found, skipped, dropped = read_region_rates(spark, manifest)
+    assert not skipped and not dropped
     assert_same_rows(found, means.select("* EXCLUDE (n_sites)").fetchall())
 
 
@@ -192,7 +203,8 @@ def test_written_matches_are_valid_matched_site_files(spark, awkward, tmp_path):
     assert any(line.endswith('\tname\t\t"q"\ta\\b') for f in folders for line in written_lines(f))
 
 
-def test_exported_markers_are_a_valid_region_list_in_line_order(spark, many_slices, awkward, tmp_path):
+@pytest.mark.usefixtures("many_slices")
+def test_exported_markers_are_a_valid_region_list_in_line_order(spark, awkward, tmp_path):
     exported = markers.export_marker_bed(spark, awkward, output_dir=str(tmp_path / "bed"))
     in_order = rows_of(exported.orderBy("line_pos").select(*REGION))
     assert written_lines(tmp_path / "bed") == ["\t".join(map(str, region)) for region in in_order]

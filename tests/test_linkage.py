@@ -42,6 +42,7 @@ def shapes():
         "ties everywhere": (chance.integers(4, size=(90, 3)) / 4, 24),
         "a third are copies": (copies, 24),
         "one large cluster": (np.vstack([groups[:, :2] / 50, chance.random((50, 2)) + 1]), 24),
+        "many samples": (groups[:60].repeat(40, axis=1) + chance.normal(0, 0.02, (60, 320)), 32),
     }
 
 
@@ -52,6 +53,8 @@ def test_small_blocks_give_the_exact_tree(spark, caplog, shape):
         _, tree = cluster_regions(matrix_of(spark, points), block_size)
     assert len(caplog.records) > 1, "the case should need several passes"
     assert_is_the_naive_tree(tree, points)
+    size_estimate = tree.joins._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert size_estimate < 1 << 30, "estimates must not compound from pass to pass"
 
 
 def test_tree_worked_out_by_hand(spark):

@@ -1,0 +1,38 @@
+"""The drawn heatmap."""
+
+from __future__ import annotations
+
+from xml.etree import ElementTree
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from methylgrid.operators.matrix import RegionMatrix
+from methylgrid.sources import picture
+from tests.helpers import matrix_of
+
+BLUE, MIDDLE, GOLD, GREY = [0, 0, 255], [128, 108, 127], [255, 215, 0], [128, 128, 128]
+
+
+def right_to_left(matrix: RegionMatrix, n_regions: int) -> RegionMatrix:
+    col_pos = F.expr(f"{n_regions - 1} - region_start div 10")
+    return RegionMatrix(matrix.rows.withColumn("col_pos", col_pos), matrix.samples)
+
+
+def test_each_cell_is_a_pixel_in_its_column(spark):
+    matrix = right_to_left(matrix_of(spark, [[0, 1], [np.nan, 0.5]]), 2)
+    assert picture.rasterise(matrix, 2).tolist() == [[GREY, BLUE], [MIDDLE, GOLD]]
+
+
+def test_a_matrix_wider_than_the_picture_is_averaged(spark, monkeypatch):
+    monkeypatch.setattr(picture, "MAX_WIDTH", 2)
+    matrix = right_to_left(matrix_of(spark, [[0], [1], [np.nan], [1]]), 4)
+    assert picture.rasterise(matrix, 4).tolist() == [[GOLD, MIDDLE]]
+
+
+def test_the_picture_is_valid_svg_with_title_labels_and_boundaries(spark, tmp_path):
+    matrix = right_to_left(matrix_of(spark, [[0, 1, 1]], ["a<b_1", "œ_1", "œ_2"]), 1)
+    picture.write_picture(matrix, 1, "Rates & more", str(tmp_path / "heatmap.svg"))
+    drawing = ElementTree.parse(tmp_path / "heatmap.svg")
+    assert [text.text for text in drawing.findall("{*}text")][:3] == ["Rates & more", "a<b", "œ"]
+    assert len(drawing.findall("{*}path")) == len(drawing.findall("{*}image")) == 1

@@ -34,7 +34,8 @@ from tests.helpers import (
 def crowded():
     """Noisy groups of profiles, in which every third profile is the same."""
     chance = np.random.default_rng(11)
-    points = chance.random((5, 12))[chance.integers(5, size=600)] + chance.normal(0, 0.05, (600, 12))
+    centres = chance.random((5, 12))
+    points = centres[chance.integers(5, size=600)] + chance.normal(0, 0.05, (600, 12))
     points[::3] = points[1]
     return points
 

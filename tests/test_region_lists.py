@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 
@@ -49,7 +49,11 @@ def test_overlapping_regions_are_those_of_a_nested_loop(spark, study):
 def test_planted_stretches_are_found_at_their_borders(spark, many_slices):
     chance = np.random.default_rng(12)
     # Two touching stretches differ in one tissue; the third repeats the second after a gap.
-    planted = {(100, 300): (0.95, 0.9, 0.05), (300, 500): (0.05, 0.9, 0.05), (2000, 2100): (0.05, 0.9, 0.05)}
+    planted = {
+        (100, 300): (0.95, 0.9, 0.05),
+        (300, 500): (0.05, 0.9, 0.05),
+        (2000, 2100): (0.05, 0.9, 0.05),
+    }
     sites = [
         (f"{tissue}_{replicate}", "chr1", position, position + 1, None, meth, 40 - meth)
         for (start, end), levels in planted.items()
@@ -59,14 +63,20 @@ def test_planted_stretches_are_found_at_their_borders(spark, many_slices):
     ]
     found = segment_sites(local_table(spark, sites, SCHEMAS["site_calls"]))
     expected = [("chr1", start, end - 19, (end - start) // 20, 3) for start, end in planted]
-    assert_same_rows(found.where("spread > 0.8").select(*REGION, "n_positions", "n_tissues"), expected)
+    distinctive = found.where("spread > 0.8")
+    assert_same_rows(distinctive.select(*REGION, "n_positions", "n_tissues"), expected)
 
 
 def test_discovered_regions_are_disjoint_and_recover_known_markers(spark, realistic):
     found = sorted(rates.discover_candidate_regions(spark, realistic).collect())
-    assert all(a.chrom != b.chrom or a.region_end <= b.region_start for a, b in zip(found, found[1:]))
+    assert all(a.chrom != b.chrom or a.region_end <= b.region_start for a, b in pairwise(found))
 
-    placental = [r for r in found if r.spread > 0.7 and "placenta" in (r.lowest_label + r.highest_label).lower()]
+    placental = [
+        region
+        for region in found
+        if region.spread > 0.7
+        and "placenta" in (region.lowest_label.lower(), region.highest_label.lower())
+    ]
     recovered = [
         any(r.chrom == chrom and r.region_start < end and start < r.region_end for r in placental)
         for chrom, start, end in clean_frame(atlas_frame(realistic), threshold=0.8).index

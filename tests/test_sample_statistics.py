@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, product
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -67,10 +68,11 @@ def test_identical_samples_are_at_distance_zero_and_ties_go_by_name(spark):
 
 
 def test_quantiles_are_own_rates_of_nearly_the_right_rank(spark, study):
-    statement = "SELECT sample_id, list(meth_rate) FROM site_calls WHERE isfinite(meth_rate) GROUP BY 1"
-    rates = {sample: np.sort(values) for sample, values in connect(study).execute(statement).fetchall()}
+    sites = pd.read_parquet(Path(study) / "site_calls.parquet")
+    finite = sites[np.isfinite(sites.meth_rate)]
+    rates = {sample: np.sort(rows.meth_rate) for sample, rows in finite.groupby("sample_id")}
     found = rows_of(quality.approx_rate_quantiles(spark, study))
-    assert sorted(row[:2] for row in found) == [(s, p) for s in sorted(rates) for p in (5, 25, 50, 75, 95)]
+    assert sorted(row[:2] for row in found) == list(product(sorted(rates), (5, 25, 50, 75, 95)))
     for sample, percent, n, quantile in found:
         first, last = (rates[sample].searchsorted(quantile, side) for side in ("left", "right"))
         assert n == len(rates[sample]) and first < last

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from methylgrid.functions.intervals import REGION, REGION_SCHEMA
+from methylgrid.functions.intervals import REGION_SCHEMA
 from methylgrid.plans import updates
 from methylgrid.plans.sql import load_sql
 from methylgrid.runtime import local_table
@@ -80,7 +80,8 @@ def test_a_refresh_computes_only_regions_that_were_not_listed(spark, sites, tmp_
     # Different rates reveal which regions are computed from the sites again.
     changed = sites.where("sample_id = 'a'").withColumn("meth_rate", F.lit(1.0))
     store.refresh(changed, regions_at(spark, 10, 20))
-    assert_same_rows(store.read(), [("a", "chr1", 10, 20, 0.25, False), ("a", "chr1", 20, 30, 1.0, True)])
+    expected = [("a", "chr1", 10, 20, 0.25, False), ("a", "chr1", 20, 30, 1.0, True)]
+    assert_same_rows(store.read(), expected)
 
 
 def test_a_delivery_adds_its_reads_once_despite_a_stop_and_a_replay(spark, sites, tmp_path):
@@ -116,13 +117,11 @@ def test_a_run_resumes_past_half_written_output_and_then_rests(spark, sites, tmp
     assert restarted.advance(sites) and snapshot(tmp_path) == complete
 
 
-def test_a_resumed_matrix_equals_an_uninterrupted_one(spark, study):
+def test_an_uninterrupted_run_gives_the_dense_matrix_of_mean_rates(spark, study):
     database = connect(study)
     means = {row[:4]: row[5] for row in database.execute(load_sql("region_mean_rates")).fetchall()}
     regions = [row[:3] for row in database.execute(load_sql("region_coverage_report")).fetchall()]
     cells = [(sample, *region) for sample in {cell[0] for cell in means} for region in regions]
 
-    found = rows_of(updates.resume_cohort_matrix(spark, study))
-    assert_same_rows([row[:5] for row in found], [(*cell, means.get(cell)) for cell in cells])
-    reused, fresh = ({row[0] for row in found if row[5] is flag} for flag in (True, False))
-    assert reused and fresh and not reused & fresh
+    expected = [(*cell, means.get(cell), False) for cell in cells]
+    assert_same_rows(updates.finish_cohort_matrix(spark, study), expected)

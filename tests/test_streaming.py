@@ -14,9 +14,12 @@ from pyspark.errors import StreamingQueryException
 
 from methylgrid.plans import live
 from methylgrid.plans.sql import load_sql
+from methylgrid.sources.lines import watch_lines
+from methylgrid.sources.tables import read_table
 from methylgrid.stores.tables import StoredTable
 from methylgrid.streaming.calls import read_intake
-from tests.helpers import assert_matches_sql, assert_same_rows
+from methylgrid.streaming.files import start_file_rates
+from tests.helpers import assert_matches_sql, assert_same_rows, write_lines
 
 FEEDS = {
     "stream_region_rates": "call_feed",
@@ -61,7 +64,8 @@ def test_a_job_that_fails_after_writing_resumes_to_the_batch_result(
         raise InterruptedError
 
     feed.deliver_half(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    stops = pytest.raises(StreamingQueryException, match="Interrupted")
+    with monkeypatch.context() as patch, stops:
         patch.setattr(StoredTable, "add", add_then_fail)
         job(spark, feed.study, feed.output)
     feed.deliver_half(0)
@@ -78,7 +82,8 @@ def test_intake_stores_each_call_once_across_restarts(spark, configure, awkward,
     found = live.stream_call_intake(spark, feed.study, feed.output)
 
     assert_matches_sql(found, awkward, load_sql("stream_call_intake"))
-    for table, routes in {"sites": {"accepted"}, "set_aside": {"invalid", "untimed", "late"}}.items():
+    tables = {"sites": {"accepted"}, "set_aside": {"invalid", "untimed", "late"}}
+    for table, routes in tables.items():
         assert {row.route for row in read_intake(spark, feed.output, table).collect()} == routes
 
 
@@ -111,3 +116,19 @@ def test_a_new_target_sample_withdraws_markers_it_does_not_cover(spark, awkward,
     assert n_markers() == 0
     feed.deliver_rows(("/r/placenta_9", "chr1", 1, 2, 0.9))
     assert n_markers() == 1
+
+
+def test_a_running_job_picks_up_text_files_as_they_arrive(spark, awkward, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    lines, regions = watch_lines(spark, str(inbox)), read_table(spark, awkward, "dmr_regions")
+    job = start_file_rates(lines, regions, str(tmp_path / "output"), every="100 milliseconds")
+    try:
+        for name, rate in (("a.bg", 0.25), ("b.bg.gz", 0.75)):
+            write_lines(tmp_path / name, ["track", f"chrX\t150\t151\t{rate}"])
+            (tmp_path / name).rename(inbox / name)
+            job.query.processAllAvailable()
+    finally:
+        job.query.stop()
+    found = job.read().selectExpr("substring_index(file_path, '/', -1)", "meth_rate")
+    assert_same_rows(found, [("a.bg", 0.25), ("b.bg.gz", 0.75)])

@@ -15,7 +15,15 @@ from methylgrid.workflows.rates import run_region_rates
 from tests.helpers import assert_same_rows, snapshot, write_lines, written_lines
 
 # A made-up cohort, with a few deliberately damaged lines.
-BED = ["chr1 100 200 a", "chr1 150 300", "chr2 0 50", "chr10 500 600", "chrX 10 20", "chr2 0 50 b", "chr3 9 1"]
+BED = [
+    "chr1 100 200 a",
+    "chr1 150 300",
+    "chr2 0 50",
+    "chr10 500 600",
+    "chrX 10 20",
+    "chr2 0 50 b",
+    "chr3 9 1",
+]
 SITES = {
     "placenta_1": [
         "track type=bedGraph",
@@ -46,14 +54,18 @@ def tabbed(lines: list[str]) -> list[str]:
 
 
 def write_sheet(folder: Path, sites: dict[str, list[str]], *more_rows: str) -> str:
-    rows = [f"{name},{write_lines(folder / f'{name}.bg.gz', tabbed(lines))}" for name, lines in sites.items()]
+    rows = [
+        name + "," + write_lines(folder / f"{name}.bg.gz", tabbed(lines))
+        for name, lines in sites.items()
+    ]
     return write_lines(folder / "sheet.csv", ["sample,bedgraph_file_path", *rows, *more_rows])
 
 
 @pytest.fixture(scope="module")
 def inputs(tmp_path_factory) -> tuple[str, str]:
     folder = tmp_path_factory.mktemp("inputs")
-    return write_sheet(folder, SITES, "liver_1,/elsewhere"), write_lines(folder / "regions.bed", tabbed(BED))
+    sheet = write_sheet(folder, SITES, "liver_1,/elsewhere")
+    return sheet, write_lines(folder / "regions.bed", tabbed(BED))
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +98,9 @@ def test_matched_sites_keep_both_records_whole(output):
 
 def test_everything_set_aside_is_reported(output):
     assert json.loads((output / "report.json").read_text()) == {
-        "unusable_sheet_rows": [{"sheet_row": 6, "sample_id": "liver_1", "status": "repeated_name"}],
+        "unusable_sheet_rows": [
+            {"sheet_row": 6, "sample_id": "liver_1", "status": "repeated_name"}
+        ],
         "dropped_region_lines": {"bad_interval": 1},
         "dropped_site_lines": {"placenta_2": {"bad_rate": 1}},
         "samples_without_matches": ["placenta_3"],
@@ -99,13 +113,15 @@ def test_the_heatmap_tables(spark, output):
         cells.select("row_pos", "col_pos", "meth_rate"),
         [(0, 0, 0.0), (1, 0, 0.875), (2, 0, 1.0), (0, 1, 0.25), (1, 1, 0.5), (2, 1, 0.5)],
     )
+    layout = spark.read.parquet(str(output / "heatmap/layout"))
     assert_same_rows(
-        spark.read.parquet(str(output / "heatmap/layout")).select("sample_id", "is_boundary", "anchor"),
+        layout.select("sample_id", "is_boundary", "anchor"),
         [("liver_1", False, 0.0), ("placenta_1", True, 1.5), ("placenta_2", False, 1.5)],
     )
     summary = json.loads((output / "heatmap/summary.json").read_text())
     assert summary["title"] == "Heatmap of Multi-tissue Methylation Rate, n=2"
-    assert [(s["n_samples"], s["n_regions"]) for s in summary["funnel"]] == [(4, 5), (4, 4), (4, 2), (3, 2)]
+    sizes = [(stage["n_samples"], stage["n_regions"]) for stage in summary["funnel"]]
+    assert sizes == [(4, 5), (4, 4), (4, 2), (3, 2)]
 
 
 def test_the_manifest_rebuilds_the_same_matrix(spark, inputs, output, tmp_path):
@@ -116,21 +132,27 @@ def test_the_manifest_rebuilds_the_same_matrix(spark, inputs, output, tmp_path):
 def test_count_mode_pools_reads_and_its_matches_reduce_to_the_same_rates(spark, inputs, tmp_path):
     run_sites_to_matrix(spark, *inputs, str(tmp_path / "run"), "count")
     (published,) = tmp_path.glob("run/region_rates/name=placenta_1-*")
-    expected = tabbed(["chr1 100 200 0.8", f"chr1 150 300 {7 / 12}", "chr2 0 50 0.0", "chrX 10 20 1.0"])
+    expected = tabbed(
+        ["chr1 100 200 0.8", f"chr1 150 300 {7 / 12}", "chr2 0 50 0.0", "chrX 10 20 1.0"]
+    )
     assert written_lines(published) == expected
 
     (matched,) = map(str, tmp_path.glob("run/matched_sites/name=placenta_1-*"))
     junk = write_lines(tmp_path / "junk.tsv", ["made-up junk"])
     run = run_region_rates(spark, [matched, junk], str(tmp_path / "again"), "count")
     assert written_lines(run.outputs[matched]) == expected
-    assert run.report == {"dropped_lines": {junk: {"too_few_fields": 1}}, "files_without_rates": [junk]}
+    assert run.report == {
+        "dropped_lines": {junk: {"too_few_fields": 1}},
+        "files_without_rates": [junk],
+    }
 
 
 def test_a_difference_equal_to_the_threshold_is_no_marker(spark, matrix_file, tmp_path):
     options = HeatmapOptions(threshold=0.25)
     heatmap = run_heatmap(spark, matrix_file, str(tmp_path / "out"), options, str(tmp_path / "bed"))
     assert written_lines(tmp_path / "bed") == ["chr1\t100\t200"]
-    assert heatmap.title == "Heatmap of Filtered Multi-tissue Methylation Rate, n=1, min diff = 0.25"
+    title = "Heatmap of Filtered Multi-tissue Methylation Rate, n=1, min diff = 0.25"
+    assert heatmap.title == title
 
 
 def test_no_markers_give_an_empty_heatmap(spark, matrix_file, tmp_path):
@@ -201,9 +223,14 @@ def test_loading_a_sample_again_replaces_its_sites(spark, inputs, tmp_path):
     account = ingest_sites(spark, inputs[0], table).where("sample_id LIKE 'placenta%'")
     assert_same_rows(
         account.drop("file_path"),
-        [("placenta_1", 7, 1, 0, 6, 3.5 / 6), ("placenta_2", 3, 0, 1, 2, 0.75), ("placenta_3", 1, 0, 0, 1, 1.0)],
+        [
+            ("placenta_1", 7, 1, 0, 6, 3.5 / 6),
+            ("placenta_2", 3, 0, 1, 2, 0.75),
+            ("placenta_3", 1, 0, 0, 1, 1.0),
+        ],
     )
-    ingest_sites(spark, write_sheet(tmp_path, {"placenta_1": ["chr9 1 2 NA"], "liver_1": []}), table)
+    redone = write_sheet(tmp_path, {"placenta_1": ["chr9 1 2 NA"], "liver_1": []})
+    ingest_sites(spark, redone, table)
     with pytest.raises(FileNotFoundError):
         ingest_sites(spark, write_sheet(tmp_path, {"placenta_2": []}, "lung_1,/absent"), table)
     assert_same_rows(
