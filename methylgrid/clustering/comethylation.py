@@ -11,6 +11,7 @@ from methylgrid.clustering.components import connected_components
 from methylgrid.functions.intervals import REGION, REGION_SCHEMA, region_id
 from methylgrid.operators.matrix import RegionMatrix
 from methylgrid.operators.moments import CONSTANT_WITHIN, centred_sums
+from methylgrid.operators.ordering import describe_groups
 from methylgrid.operators.tiles import TILE, all_chunks, copy_to_tiles, deal, fit_to_task
 from methylgrid.operators.vectors import to_matrix
 from methylgrid.runtime import materialize
@@ -65,13 +66,11 @@ def group_comethylated(
     homes = local.groupBy(*REGION).agg(F.min("local").alias("node"))
     bridges = local.join(homes, list(REGION)).where("local != node")
     components = connected_components(bridges.selectExpr("local AS a", "node AS b").distinct())
-    grouped = materialize(
-        homes.join(components, "node", "left")
-        .withColumn("first", F.coalesce("component", "node"))
-        .select(*REGION, region_id([f"first.{name}" for name in REGION]).alias("group_id"))
-    )
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, "group_id").select(*REGION, "group_id", "group_size")
+    joined = homes.join(components, "node", "left")
+    grouped = materialize(joined.select(*REGION, F.coalesce("component", "node").alias("group")))
+    described = describe_groups(grouped, ["group"], F.struct(*REGION), "first", "group_size")
+    group_id = region_id([f"first.{name}" for name in REGION])
+    return described.select(*REGION, group_id.alias("group_id"), "group_size")
 
 
 def _tiles(rows: DataFrame, max_distance: int, chunk_size: int) -> DataFrame:
@@ -81,12 +80,10 @@ def _tiles(rows: DataFrame, max_distance: int, chunk_size: int) -> DataFrame:
         f"sequence((region_start - {max_distance:d}) div {length}, region_start div {length})"
     )
     placed = materialize(rows.withColumn("stretch", F.explode(stretches)))
-    n_chunks = F.ceil(F.count("*") / chunk_size).alias("n_chunks")
-    sizes = placed.groupBy("chrom", "stretch").agg(n_chunks)
-    chunked = placed.join(sizes, ["chrom", "stretch"]).withColumn(
-        "chunk", deal(REGION, F.col("n_chunks"))
-    )
-    return copy_to_tiles(chunked, all_chunks(F.col("n_chunks")))
+    sized = describe_groups(placed, ["chrom", "stretch"], F.struct(*REGION), "first", "n_regions")
+    n_chunks = F.ceil(F.col("n_regions") / chunk_size)
+    tiles = copy_to_tiles(sized.withColumn("chunk", deal(REGION, n_chunks)), all_chunks(n_chunks))
+    return tiles.drop("first", "n_regions")
 
 
 def _unite(first: np.ndarray, links: np.ndarray) -> np.ndarray:

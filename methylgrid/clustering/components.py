@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from methylgrid.operators.ordering import describe_groups
 from methylgrid.runtime import materialize, materialize_table
 
 
@@ -37,5 +38,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if edges.isEmpty():
             break
-    least = names.groupBy("name").agg(F.min("node").alias("component"))
-    return names.join(least, "name").select("node", "component")
+    named = describe_groups(names, ["name"], F.col("node"), "component", "size")
+    return named.select("node", "component")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from methylgrid.functions.intervals import REGION
 from methylgrid.operators.matrix import RegionMatrix
 from methylgrid.operators.tiles import deal
-from methylgrid.runtime import materialize
+from methylgrid.runtime import materialize_table
 
 # Replicate counts from this one up share a model.
 _MANY_REPLICATES = 3
@@ -27,7 +27,7 @@ def impute_cells(matrix: RegionMatrix, n_folds: int = 5) -> DataFrame:
     coefficients are fitted on the other folds of regions. The error on present cells is therefore
     an honest measure of accuracy.
     """
-    cells = materialize(_with_evidence(matrix).withColumn("fold", deal(REGION, n_folds)))
+    cells = materialize_table(_with_evidence(matrix).withColumn("fold", deal(REGION, n_folds)))
     models = _fit(cells)
     predicted = F.col("consensus") + F.col("offset") + F.col("trust") * F.col("pull")
     return (

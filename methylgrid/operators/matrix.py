@@ -20,7 +20,13 @@ from methylgrid.functions.intervals import REGION, is_valid
 from methylgrid.functions.labels import label_of, samples_by_tissue
 from methylgrid.functions.rates import finite
 from methylgrid.operators.rates import region_rates
-from methylgrid.runtime import MAX_SAMPLES, local_table, materialize, sample_names
+from methylgrid.runtime import (
+    MAX_SAMPLES,
+    local_table,
+    materialize,
+    materialize_table,
+    sample_names,
+)
 
 
 @dataclass(frozen=True)
@@ -158,7 +164,7 @@ def align_to_regions(
     Its columns are ``samples``, even those without any rate, or else all samples that have one.
     """
     if samples is None:
-        rates = materialize(rates)
+        rates = materialize_table(rates)
         samples = sample_names(rates)
     return RegionMatrix.from_rates(rates, regions.where(is_valid(REGION)), samples)
 

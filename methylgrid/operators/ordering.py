@@ -1,4 +1,4 @@
-"""Ranks and running aggregates over groups too large for one task.
+"""Ranks, running aggregates and totals of groups too large for one task.
 
 A plain window sends a whole group, such as a chromosome, to one task. Here the rows are cut into
 consecutive slices. The window runs inside each slice, and a second window over one summary row
@@ -19,6 +19,7 @@ from methylgrid.runtime import materialize
 
 _SLICE = "_slice"
 _ROWS_PER_SLICE = 1 << 16
+_SALTS = 256
 # monotonically_increasing_id counts a partition's rows in its low 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
@@ -43,9 +44,28 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataF
     return sliced.withColumn(name, number).drop(_SLICE), starts[-1]
 
 
+def describe_groups(
+    rows: DataFrame, keys: Sequence[str], member: Column, first: str, size: str
+) -> DataFrame:
+    """Give each row its group's least ``member`` as ``first``, and its number of rows as ``size``.
+
+    ``member`` tells a group's rows apart. It salts the group, so that a large one is spread over
+    many tasks even when the figures are joined back, while a small one is not copied.
+    """
+    slice_key = [*keys, _SLICE]
+    salted = rows.withColumn(_SLICE, F.pmod(F.xxhash64(member), F.lit(_SALTS)))
+    group = Window.partitionBy(*keys)
+    figures = (
+        salted.groupBy(*slice_key)
+        .agg(F.min(member).alias(first), F.count("*").alias(size))
+        .withColumns({first: F.min(first).over(group), size: F.sum(size).over(group)})
+    )
+    return salted.join(figures, slice_key).select(*rows.columns, first, size)
+
+
 @dataclass(frozen=True)
 class SlicedWindow:
-    """Rows grouped by ``keys`` and sorted by ``order``, cut into slices of bounded size."""
+    """Rows grouped by non-null ``keys`` and sorted by ``order``, in slices of bounded size."""
 
     sliced: DataFrame
     keys: tuple[str, ...]

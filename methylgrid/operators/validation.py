@@ -15,7 +15,7 @@ from methylgrid.operators.matrix import RegionMatrix
 from methylgrid.operators.overlap import BinnedRegions, valid_sites
 from methylgrid.operators.rates import match_tallies, region_rates
 from methylgrid.options import DEFAULT_RULE, MarkerRule
-from methylgrid.runtime import materialize, sample_names
+from methylgrid.runtime import materialize, materialize_table, sample_names
 
 
 def leave_one_out(markers: RegionMatrix, rule: MarkerRule = DEFAULT_RULE) -> DataFrame:
@@ -74,7 +74,7 @@ def replicate_markers(
 ) -> DataFrame:
     """Whether each marker's signed ``diff`` shows again, as strongly, in another cohort's sites."""
     known = materialize(markers.select(*REGION, F.col("diff").alias("atlas_diff")))
-    rates = materialize(region_rates(sites, known))
+    rates = materialize_table(region_rates(sites, known))
     found = contrast_rates(rates, sample_names(rates), rule)
     return known.join(found, list(REGION), "left").select(
         *REGION,

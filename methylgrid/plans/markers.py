@@ -32,7 +32,7 @@ from methylgrid.operators.validation import (
     replicate_markers,
 )
 from methylgrid.options import DEFAULT_RULE, MarkerRule
-from methylgrid.runtime import fresh_folder, materialize, sample_names
+from methylgrid.runtime import fresh_folder, materialize, materialize_table, sample_names
 from methylgrid.sources.sinks import write_bed
 from methylgrid.sources.tables import read_atlas, read_sites_and_regions, read_table
 
@@ -49,7 +49,7 @@ def cohort_markers(
     spark: SparkSession, data_dir: str, rule: MarkerRule = DEFAULT_RULE
 ) -> DataFrame:
     """The regions that distinguish the target from the other tissues, straight from site calls."""
-    rates = materialize(region_rates(*read_sites_and_regions(spark, data_dir)))
+    rates = materialize_table(region_rates(*read_sites_and_regions(spark, data_dir)))
     contrasts = contrast_rates(rates, sample_names(rates), rule)
     return contrasts.where("is_marker").select(*REGION, *MEANS)
 
@@ -58,7 +58,7 @@ def markers_for_every_tissue(
     spark: SparkSession, data_dir: str, rule: MarkerRule = DEFAULT_RULE
 ) -> DataFrame:
     """The cohort's markers with each tissue in turn as the target."""
-    rates = materialize(region_rates(*read_sites_and_regions(spark, data_dir)))
+    rates = materialize_table(region_rates(*read_sites_and_regions(spark, data_dir)))
     contrasts = contrast_every_tissue(rates, sample_names(rates), rule)
     return contrasts.where("is_marker").select("label", *REGION, *MEANS)
 
@@ -145,7 +145,8 @@ def marker_mode_agreement(
     spark: SparkSession, data_dir: str, rule: MarkerRule = DEFAULT_RULE
 ) -> DataFrame:
     """The cohort's markers by mean rates beside those by pooled reads, from one scan."""
-    rates = materialize(rates_in_both_modes(match_sites(*read_sites_and_regions(spark, data_dir))))
+    matched = match_sites(*read_sites_and_regions(spark, data_dir))
+    rates = materialize_table(rates_in_both_modes(matched))
     return compare_modes(rates, sample_names(rates), rule)
 
 

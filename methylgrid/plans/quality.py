@@ -14,7 +14,7 @@ from methylgrid.operators.quality import (
 from methylgrid.operators.rates import position_rates, region_rates
 from methylgrid.operators.sample_pairs import correlate_samples, measure_extent, nearest_samples
 from methylgrid.operators.sketches import distinct_positions, rate_quantiles, shared_positions
-from methylgrid.runtime import materialize
+from methylgrid.runtime import materialize_table
 from methylgrid.sources.tables import read_sites_and_regions, read_table
 
 
@@ -51,7 +51,8 @@ def sample_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_swap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's nearest other, flagging those that lie closest to another tissue."""
-    return nearest_samples(materialize(region_rates(*read_sites_and_regions(spark, data_dir))))
+    rates = region_rates(*read_sites_and_regions(spark, data_dir))
+    return nearest_samples(materialize_table(rates))
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from methylgrid.operators.rates import (
     window_rates,
 )
 from methylgrid.operators.segmentation import segment_sites
-from methylgrid.runtime import fresh_folder, materialize, sample_names
+from methylgrid.runtime import fresh_folder, materialize_table, sample_names
 from methylgrid.sources.lines import read_lines
 from methylgrid.sources.matrix_file import write_matrix
 from methylgrid.sources.records import REGION_RATES, parse_lines
@@ -76,7 +76,7 @@ def cohort_count_matrix(
     """The dense matrix of pooled rates for all samples on the sheet, also written as text."""
     sheet = SampleSheet.from_rows(read_sheet(spark, data_dir, "cohort"))
     sites, regions = read_sites_and_regions(spark, data_dir)
-    matrix = cohort_matrix(sites, regions, "count", sheet.samples).materialized()
+    matrix = cohort_matrix(sites, regions, "count", sheet.samples).materialize_tabled()
     write_matrix(matrix, output_dir or fresh_folder(spark, "matrix"))
     return matrix.cells().select("sample_id", *REGION, "sample_ord", "meth_rate")
 
@@ -85,7 +85,7 @@ def publish_region_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish each sample's rates with a manifest, and return it with figures read back."""
-    rates = materialize(region_rates(*read_sites_and_regions(spark, data_dir)))
+    rates = materialize_table(region_rates(*read_sites_and_regions(spark, data_dir)))
     manifest = publish_rates(rates, sample_names(rates), output_dir or fresh_folder(spark, "rates"))
     published = parse_lines(read_lines(spark, manifest.paths.values()), REGION_RATES)
     return (

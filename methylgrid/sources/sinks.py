@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from methylgrid.functions.intervals import REGION, SITE
+from methylgrid.functions.intervals import REGION, SITE, parse_region_id
 from methylgrid.functions.labels import folder_name
 from methylgrid.functions.text import line_content, tab_line
 from methylgrid.runtime import local_table
@@ -24,8 +24,14 @@ _SITE_VALUES = ("meth_rate", "meth_count", "unmeth_count")
 
 
 def write_bed(regions: DataFrame, folder: str) -> None:
-    """Write headerless three-column BED in region order."""
-    regions.orderBy(*REGION).select(tab_line(*REGION, missing="")).write.text(folder)
+    """Write each region of a table once, as headerless three-column BED in region order.
+
+    The table may give its regions by coordinates or only by ``region_id``.
+    """
+    if not set(REGION) <= set(regions.columns):
+        regions = regions.select(F.inline(F.array(parse_region_id(F.col("region_id"))))).dropna()
+    in_order = regions.select(*REGION).distinct().orderBy(*REGION)
+    in_order.select(F.concat_ws("\t", *REGION)).write.text(folder)
 
 
 def write_matched_sites(matched: DataFrame, folder: str) -> None:

@@ -25,6 +25,7 @@ from methylgrid.sources.records import (
     read_sites,
 )
 from methylgrid.sources.sheets import SampleSheet, write_sample_sheet
+from methylgrid.sources.sinks import write_bed
 from tests.helpers import (
     assert_same_rows,
     connect,
@@ -211,3 +212,9 @@ def test_exported_markers_are_a_valid_region_list_in_line_order(spark, awkward,
     # One marker of this atlas starts below 0. It is exported as it is, and is no valid region.
     assert in_order[0] == ("chr1", -5, 950)
     assert_same_rows(read_regions(spark, str(tmp_path / "bed")).drop("extra"), in_order[1:])
+
+
+def test_region_names_alone_are_enough_for_a_bed_file(spark, tmp_path):
+    names = ["chr2-5-9", "HLA-A-10-20", "chr10-1-2", "chr2-5-9"]
+    write_bed(local_table(spark, zip(names), "region_id string"), str(tmp_path / "bed"))
+    assert written_lines(tmp_path / "bed") == ["HLA-A\t10\t20", "chr10\t1\t2", "chr2\t5\t9"]
