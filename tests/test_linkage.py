@@ -40,6 +40,7 @@ def shapes():
         "separate groups": (groups, 40),
         "one shapeless cloud": (chance.normal(size=(90, 20)) * chance.uniform(0.5, 2, (90, 1)), 32),
         "ties everywhere": (chance.integers(4, size=(90, 3)) / 4, 24),
+        "all equally far": (np.eye(14), 5),
         "a third are copies": (copies, 24),
         "one large cluster": (np.vstack([groups[:, :2] / 50, chance.random((50, 2)) + 1]), 24),
         "many samples": (groups[:60].repeat(40, axis=1) + chance.normal(0, 0.02, (60, 320)), 32),
