@@ -7,7 +7,7 @@ per slice supplies what came before it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -106,7 +106,12 @@ class SlicedWindow:
         """Add each row's position in its group, from 0."""
         return self.sum_before(**{name: F.lit(1)})
 
-    def _before(self, values: Mapping[str, Column], aggregate, combine) -> SlicedWindow:
+    def _before(
+        self,
+        values: Mapping[str, Column],
+        aggregate: Callable[[Column | str], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> SlicedWindow:
         slice_key = [*self.keys, _SLICE]
         earlier = (Window.unboundedPreceding, -1)
         earlier_rows = Window.partitionBy(*slice_key).orderBy(*self.order).rowsBetween(*earlier)

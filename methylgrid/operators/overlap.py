@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from methylgrid.functions.intervals import REGION, SITE, is_valid
-
-BROADCAST_SETTING = "spark.methylgrid.regionBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 256 << 20
+from methylgrid.runtime import broadcast_budget
 
 # Bin widths as powers of two: a kilobase, a megabase and a whole chromosome.
 _BIN_BITS = (10, 20, 63)
@@ -94,8 +92,7 @@ class BinnedRegions:
         left = _with_reach(sites if keep_invalid else valid_sites(sites), SITE, "_site")
         left = left.withColumn("_site_bin", F.explode(bins.otherwise(F.lit([_UNUSED_BIN]))))
 
-        budget = sites.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        if sum(level.n_bytes for level in self._levels) <= int(budget):
+        if sum(level.n_bytes for level in self._levels) <= broadcast_budget(sites.sparkSession):
             right, condition = F.broadcast(self._rows), _MATCHES
         else:
             left, right = _salted(left, self._rows)

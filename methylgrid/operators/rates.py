@@ -6,7 +6,7 @@ and a sample or region that holds most of the data costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from methylgrid.functions.intervals import REGION, SITE
@@ -66,10 +66,14 @@ def pooled_rates(matched: DataFrame, source: str = "sample_id") -> DataFrame:
     )
 
 
-def reduce_matches(matched: DataFrame, mode: str = "rate", source: str = "sample_id") -> DataFrame:
-    """``meth_rate`` per source and covered region, in either mode."""
-    reduce = mean_rates if check_mode(mode) == "rate" else pooled_rates
-    return reduce(matched, source).select(source, *REGION, "meth_rate")
+def rate_in(mode: str) -> Column:
+    """The aggregate over tallies that a mode stands for."""
+    return mean_rate() if check_mode(mode) == "rate" else pooled_rate()
+
+
+def reduce_matches(matched: DataFrame, mode: str = "rate") -> DataFrame:
+    """``meth_rate`` per sample and covered region, in either mode."""
+    return matched.groupBy("sample_id", *REGION).agg(rate_in(mode).alias("meth_rate"))
 
 
 def region_rates(sites: DataFrame, regions: DataFrame, mode: str = "rate") -> DataFrame:

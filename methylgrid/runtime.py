@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_SETTING = "spark.methylgrid.regionBroadcastBytes"
+_MAX_BROADCAST_BYTES = 2 << 30
 
 # Sample names are held by the application, like the header of a matrix file.
 MAX_SAMPLES = 1_000_000
@@ -71,6 +73,17 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
         return [action.result() for action in running]
 
 
+def broadcast_budget(spark: SparkSession) -> int:
+    """The bytes a broadcast may take: as set, or an eighth of the smallest heap up to 2 GiB."""
+    given = spark.conf.get(BROADCAST_SETTING, None)
+    if given is not None:
+        return int(given)
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    if not is_local(spark):
+        heap = min(heap, spark._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g") << 20)
+    return min(heap // 8, _MAX_BROADCAST_BYTES)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All of ``rows``, or an error if there are more than ``limit``; never a part of them."""
     found = rows.take(limit + 1)

@@ -35,7 +35,7 @@ from tests.helpers import (
     written_lines,
 )
 
-ODD_NAMES = ["a.1", "A.1", 'say "x", `y`', "œ /\\ ", "NA"]
+ODD_NAMES = ["a.1", "A.1", 'say "x", `y`', "œ /\\ ", "NA", "start"]
 
 
 def test_each_line_gets_the_first_status_that_applies(spark):
@@ -160,7 +160,7 @@ def test_a_matrix_needs_a_sound_header(spark, tmp_path, text):
 
 
 def test_wide_columns_and_arrays_convert_both_ways(spark):
-    matrix = matrix_of(spark, [[0.5, np.nan, 0, 1], [np.nan] * 4], ODD_NAMES[1:])
+    matrix = matrix_of(spark, [[0.5, np.nan, 0, 1, 80], [np.nan] * 5], ODD_NAMES[1:])
     assert matrix.wide().columns == [*REGION, *ODD_NAMES[1:]]
     assert_same_rows(RegionMatrix.from_wide(matrix.wide()).cells(), rows_of(matrix.cells()))
     with pytest.raises(ValueError, match="clash"):

@@ -10,10 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from methylgrid.functions.intervals import REGION_SCHEMA
-from methylgrid.operators.overlap import BROADCAST_SETTING, BinnedRegions, overlap_join
+from methylgrid.operators.overlap import BinnedRegions, overlap_join
 from methylgrid.plans import markers, quality, rates
 from methylgrid.plans.sql import load_sql
-from methylgrid.runtime import local_table
+from methylgrid.runtime import BROADCAST_SETTING, local_table
 from tests.awkward_study import INVALID_INTERVALS
 from tests.helpers import assert_matches_sql, rows_of
 

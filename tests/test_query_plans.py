@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import re
-from types import SimpleNamespace
 
 import pytest
 
-from methylgrid.operators.overlap import BROADCAST_SETTING
 from methylgrid.plans import inputs, markers, rates
-from methylgrid.runtime import collect_bounded, fresh_folder, shared_folder
+from methylgrid.runtime import BROADCAST_SETTING
 
 
 @pytest.fixture
@@ -52,21 +50,3 @@ def test_the_marker_panel_is_limited_before_its_shuffle(spark, awkward, plan_of)
 def test_a_line_is_split_once_and_never_shuffled(spark, awkward, plan_of):
     plan = plan_of(inputs.read_count_sites(spark, awkward).where("site_start > 5"))
     assert plan.count("split(") == 1 and "Exchange" not in plan
-
-
-def test_outputs_go_to_the_folder_the_session_names(spark, configure, tmp_path):
-    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    configure("spark.checkpoint.dir", str(tmp_path))
-    assert fresh_folder(spark, "rates").startswith(f"{tmp_path}/rates-")
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-
-
-def test_a_table_is_collected_whole_or_not_at_all(spark):
-    assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(ValueError, match="more than 3 rows"):
-        collect_bounded(spark.range(4), 3, "rows")

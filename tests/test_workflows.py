@@ -206,8 +206,6 @@ def test_bad_inputs_fail_before_anything_is_written(spark, inputs, tmp_path):
         run_cohort(spark, write_lines(tmp_path / "wrong.csv", ["name,file", "a,b"]), bed, out)
     with pytest.raises(ValueError, match="Unknown mode"):
         run_cohort(spark, sheet, bed, out, "median")
-    with pytest.raises(ValueError, match="twice in the matrix header"):
-        run_cohort(spark, write_sheet(tmp_path, {"start": []}), bed, out)
     assert not Path(out).exists()
 
 
@@ -237,3 +235,10 @@ def test_loading_a_sample_again_replaces_its_sites(spark, inputs, tmp_path):
         site_table(spark, table).read().groupBy("sample_id").count(),
         [("placenta_1", 1), ("placenta_2", 2), ("placenta_3", 1), ("fetal_liver_1", 1)],
     )
+
+
+def test_read_counts_can_be_loaded_too(spark, tmp_path):
+    sheet = write_sheet(tmp_path, {"liver_1": SITES["liver_1"]})
+    assert ingest_sites(spark, sheet, str(tmp_path), "count").first().mean_rate == 0.2
+    stored = site_table(spark, str(tmp_path), "count").read(["liver_1"])
+    assert_same_rows(stored.select("meth_count", "unmeth_count"), [(0.0, 4), (1.0, 3), (1.0, 1)])
