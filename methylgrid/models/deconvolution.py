@@ -11,6 +11,7 @@ from methylgrid.functions.arrays import literal_array
 from methylgrid.functions.intervals import REGION
 from methylgrid.operators.matrix import RegionMatrix
 from methylgrid.operators.vectors import to_matrix
+from methylgrid.runtime import materialize
 
 _TOLERANCE = 1e-13
 
@@ -28,29 +29,19 @@ def estimate_fractions(
     n_tissues = len(tissues.samples)
     if not n_tissues:
         raise ValueError("There are no samples to take tissue profiles from.")
-    upper = np.triu_indices(n_tissues)
 
     @F.arrow_udf("struct<fractions: array<double>, squared_error: double>")
-    def best_mixture(coefficients: pa.Array) -> pa.Array:
+    def best_mixture(forms: pa.Array) -> pa.Array:
         fits = []
-        for row in to_matrix(coefficients):
-            form = np.zeros((n_tissues, n_tissues))
-            form[upper] = form.T[upper] = row
+        for form in to_matrix(forms).reshape(-1, n_tissues, n_tissues):
             fractions = minimise_on_simplex(form)
             error = max(0.0, fractions @ form @ fractions)
             fits.append({"fractions": fractions, "squared_error": error})
         return pa.array(fits)
 
-    complete = tissues.rows.where(F.forall("rates", lambda mean: mean.isNotNull()))
-    errors = F.transform("rates", lambda mean: mean - F.col("meth_rate"))
-    products = ", ".join(f"sum(errors[{i}] * errors[{j}])" for i, j in zip(*upper, strict=True))
     return (
-        rates.where(F.col("meth_rate").isNotNull())
-        .join(complete, list(REGION))
-        .select(source, errors.alias("errors"))
-        .groupBy(source)
-        .agg(F.count("*").alias("n_regions"), F.expr(f"array({products})").alias("coefficients"))
-        .withColumn("fit", best_mixture("coefficients"))
+        materialize(_error_forms(rates, tissues, source))
+        .withColumn("fit", best_mixture("form"))
         .select("*", F.posexplode("fit.fractions").alias("tissue", "fraction"))
         .select(
             source,
@@ -62,6 +53,24 @@ def estimate_fractions(
     )
 
 
+def _error_forms(rates: DataFrame, tissues: RegionMatrix, source: str) -> DataFrame:
+    """Per source, ``n_regions`` and the summed products of the tissues' errors, row by row."""
+    complete = tissues.rows.where(tissues.n_missing() == 0)
+    errors = F.transform("rates", lambda mean: mean - F.col("meth_rate"))
+    products = ", ".join(f"sum(error * errors[{at}])" for at in range(len(tissues.samples)))
+    in_order = F.sort_array(F.collect_list(F.struct("tissue", "products")))
+    return (
+        rates.where(F.col("meth_rate").isNotNull())
+        .join(complete, list(REGION))
+        .select(source, errors.alias("errors"))
+        .select("*", F.posexplode("errors").alias("tissue", "error"))
+        .groupBy(source, "tissue")
+        .agg(F.count("*").alias("n_regions"), F.expr(f"array({products})").alias("products"))
+        .groupBy(source, "n_regions")
+        .agg(F.flatten(in_order["products"]).alias("form"))
+    )
+
+
 def minimise_on_simplex(form: np.ndarray) -> np.ndarray:
     """Non-negative weights with sum 1 that minimise ``w @ form @ w`` (Wolfe 1976)."""
     form = form / (form.diagonal().max() or 1.0)

@@ -87,6 +87,10 @@ class RegionMatrix:
         """A row's present values among the given samples."""
         return F.array_compact(self.rates_of(samples))
 
+    def n_missing(self) -> Column:
+        """How many of a row's cells are missing."""
+        return (len(self.samples) - F.size(F.array_compact("rates"))).cast("bigint")
+
     def where(self, condition: Column | str) -> RegionMatrix:
         """Only the regions that meet ``condition``."""
         return RegionMatrix(self.rows.where(condition), self.samples)

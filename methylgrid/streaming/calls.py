@@ -14,13 +14,17 @@ from methylgrid.functions.intervals import REGION, REGION_SCHEMA, SITE, is_valid
 from methylgrid.functions.rates import depth, pooled_rate, total
 from methylgrid.operators.ordering import SlicedWindow
 from methylgrid.operators.overlap import distinct_regions, overlap_join
-from methylgrid.runtime import materialize, sample_names
+from methylgrid.runtime import materialize, run_together, sample_names
 from methylgrid.sources.tables import SCHEMAS
 from methylgrid.stores.tables import StoredTable
 from methylgrid.streaming.jobs import LiveJob, batch_change, drop_copies, keep_aggregate, start
 
 _CELL = ["sample_id", *REGION]
 _CELL_SCHEMA = f"sample_id string, {REGION_SCHEMA}"
+_LOG_SCHEMA = (
+    f"{_CELL_SCHEMA}, called_at timestamp_ntz, methylated bigint, reads bigint, batch_id bigint"
+)
+_REACHED_SCHEMA = f"{_CELL_SCHEMA}, reached_at timestamp_ntz, n_reads bigint, meth_rate double"
 
 
 def route_calls(calls: DataFrame, max_delay_seconds: float = 3600) -> DataFrame:
@@ -116,22 +120,25 @@ def start_depth_reached(
     time, and the cells that a micro-batch touches are worked out again from their logs.
     """
     spark = calls.sparkSession
-    log_schema = f"{_CELL_SCHEMA}, called_at timestamp_ntz, methylated bigint, reads bigint"
-    log = StoredTable(spark, f"{folder}/reads", log_schema)
-    schema = f"{_CELL_SCHEMA}, reached_at timestamp_ntz, n_reads bigint, meth_rate double"
-    reached = StoredTable(spark, f"{folder}/table", schema, _CELL)
+    log = StoredTable(spark, f"{folder}/reads", _LOG_SCHEMA)
+    reached = StoredTable(spark, f"{folder}/table", _REACHED_SCHEMA, _CELL)
 
     def revise(matched: DataFrame, batch_id: int) -> None:
         arrived = materialize(
-            matched.groupBy(*_CELL, "called_at").agg(
-                total("meth_count").alias("methylated"), F.sum(depth()).alias("reads")
-            )
+            matched.groupBy(*_CELL, "called_at")
+            .agg(total("meth_count").alias("methylated"), F.sum(depth()).alias("reads"))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        log.add(arrived, batch_change(batch_id))
         # Naming the samples lets the scan skip the logs of all that are no longer sequenced.
-        active = log.read().where(F.col("sample_id").isin(sample_names(arrived)))
-        touched = active.join(arrived.select(_CELL).distinct(), _CELL, "left_semi")
-        reached.add(first_reach(touched, min_reads), batch_change(batch_id))
+        is_active = F.col("sample_id").isin(sample_names(arrived))
+        earlier = log.read().where(is_active & (F.col("batch_id") < batch_id))
+        touched = earlier.join(arrived.select(_CELL).distinct(), _CELL, "left_semi").union(arrived)
+        change = batch_change(batch_id)
+        run_together(
+            spark,
+            lambda: log.add(arrived, change),
+            lambda: reached.add(first_reach(touched, min_reads), change),
+        )
 
     writer = _match(_timed(calls), regions).writeStream.foreachBatch(revise)
     query = start(spark, writer, folder, every)

@@ -14,6 +14,7 @@ from methylgrid.operators.segmentation import segment_sites
 from methylgrid.plans import matrix, quality, rates
 from methylgrid.runtime import local_table
 from methylgrid.sources.tables import SCHEMAS
+from tests.awkward_study import INVALID_INTERVALS, ODD_RATES
 from tests.helpers import assert_same_rows, atlas_frame, clean_frame, connect, matrix_of, rows_of
 
 
@@ -61,6 +62,10 @@ def test_planted_stretches_are_found_at_their_borders(spark, many_slices):
         for tissue, level in zip(("liver", "lung", "heart"), levels, strict=True)
         for replicate, meth in enumerate(chance.binomial(40, level, 2).tolist())
     ]
+    sites += [("liver_0", *interval, 0.5, 20, 20) for interval in INVALID_INTERVALS]
+    # Calls that say nothing, and a position that only one tissue covers, must not cut a stretch.
+    sites += [("lung_0", "chr1", 140, 141, rate, None, None) for rate in (*ODD_RATES, 50.0)]
+    sites += [("lung_1", "chr1", 160, 161, 0.0, -1, 900), ("lung_1", "chr1", 170, 171, 0.0, 0, 40)]
     found = segment_sites(local_table(spark, sites, SCHEMAS["site_calls"]))
     expected = [("chr1", start, end - 19, (end - start) // 20, 3) for start, end in planted]
     distinctive = found.where("spread > 0.8")
