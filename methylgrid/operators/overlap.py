@@ -1,8 +1,8 @@
 """The interval join between measured sites and regions of interest.
 
 Spark would join on the chromosome alone and test every pair. Here both sides are cut into bins
-and joined on the bin. Bins come in three widths, and a pair meets at the width that
-suits its longer member, so no record becomes more than about 70 rows, be it a whole chromosome.
+and joined on the bin. Bins come in three widths, or levels, and a pair meets at the level that
+suits its longer member, so no record becomes more than about 130 rows, be it a whole chromosome.
 A pair that shares several bins is kept only in the first, which needs no ``distinct`` and so
 leaves repeated records intact.
 """
@@ -24,8 +24,11 @@ _MAX_BINS = 64
 _SALTS = (4, 64, 1024)
 # The low bits of a bin key hold its level, and whether the site is the pair's longer member.
 _LANES = 8
+# No region has this key, so invalid sites use it to pass through a left join.
 _UNUSED_BIN = 1
+# What a binned region takes in a hash table, beyond its own columns.
 _ROW_BYTES = 80
+# More regions than this, all starting in one bin, are a pile.
 _CROWDED_BIN = 128
 
 # A single bigint key probes three times as fast as a string and a bigint. BETWEEN rules out two
@@ -179,8 +182,8 @@ def _salted(sites: DataFrame, regions: DataFrame) -> tuple[DataFrame, DataFrame]
         # Long sites are rare while every region waits for them, so their bins are left alone.
         return F.expr(f"IF({key} % 2 = 1, 1, {_at_level_of(key, _SALTS)})")
 
-    spread_by = [name for name in ("sample_id", "file_path", "site_start") if name in sites.columns]
-    site_salt = F.pmod(F.hash(*spread_by), n_salts("_site_bin"))
+    # The partition number spreads even exact copies, and is the same when a task is retried.
+    site_salt = F.pmod(F.hash(F.spark_partition_id(), "site_start"), n_salts("_site_bin"))
     region_salts = F.explode(F.sequence(F.lit(0), n_salts("_region_bin") - 1))
     # The optimizer's estimate ignores the copies, so it must be told not to broadcast them.
     return (

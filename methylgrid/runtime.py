@@ -67,9 +67,8 @@ def materialize_table(rows: DataFrame) -> DataFrame:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """The results of independent actions whose jobs run side by side, so no cores wait."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

@@ -11,13 +11,10 @@ from tests.awkward_study import write_awkward_study
 
 # "awkward" is built by the tests; any other name is a folder in TEST_DATA_DIR.
 STUDIES = os.environ.get("TEST_STUDIES", "awkward,sf0.01").split(",")
-# Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
 def spark():
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", QUICK_JVM)
     session = local_session(4, {"spark.sql.shuffle.partitions": "3"})
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -112,6 +112,11 @@ def test_marker_tree_and_its_flat_clusters(spark, study):
     assert_same_rows(clusters.marker_clusters(spark, study), expected)
 
 
+def test_tree_of_all_cleaned_regions(spark, study):
+    expected = naive_linkage(all_distances(clean_frame(atlas_frame(study))))
+    assert_same_rows(clusters.region_dendrogram(spark, study), expected)
+
+
 def test_sample_tree(spark, study):
     by_sample = clean_frame(atlas_frame(study)).T
     expected = naive_linkage(all_distances(by_sample.fillna(by_sample.mean())))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from methylgrid.functions.intervals import REGION_SCHEMA
 from methylgrid.operators.overlap import BinnedRegions, overlap_join
-from methylgrid.plans import markers, quality, rates
+from methylgrid.plans import live, markers, quality, rates
 from methylgrid.plans.sql import load_sql
 from methylgrid.runtime import BROADCAST_SETTING, local_table
 from tests.awkward_study import INVALID_INTERVALS
@@ -100,3 +100,9 @@ def test_a_pile_of_regions_is_noticed_among_many_spread_ones(spark):
 def test_adding_up_repeated_sites_first_changes_no_result(spark, awkward, monkeypatch, query):
     monkeypatch.setattr(BinnedRegions, "is_crowded", True)
     assert_matches_sql(query(spark, awkward), awkward, load_sql(query.__name__))
+
+
+@pytest.mark.parametrize("query", [rates.region_pooled_rates, live.stream_region_rates])
+def test_the_salted_join_serves_tables_and_streams_alike(spark, configure, awkward, query):
+    configure(BROADCAST_SETTING, "0")
+    assert_matches_sql(query(spark, awkward), awkward, load_sql(query.__name__))

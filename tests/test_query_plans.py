@@ -34,7 +34,7 @@ def test_sites_are_pruned_joined_by_bin_and_reduced_before_any_shuffle(spark, aw
 def test_regions_beyond_the_budget_are_salted_and_not_broadcast(spark, configure, awkward, plan_of):
     configure(BROADCAST_SETTING, "100")
     plan = plan_of(rates.region_mean_rates(spark, awkward))
-    assert "Broadcast" not in plan and "_site_salt" in plan
+    assert "_site_salt" in plan and not re.search("Broadcast|meth_count", plan)
 
 
 def test_a_contrast_shuffles_only_to_drop_repeated_rows(spark, awkward, plan_of):
