@@ -46,6 +46,11 @@ class TissueClassifier:
         self.centroids.write.parquet(f"{folder}/centroids")
         Files(self.centroids.sparkSession).write_json(f"{folder}/labels.json", self.labels)
 
+    @staticmethod
+    def is_stored(spark: SparkSession, folder: str) -> bool:
+        """Whether ``folder`` holds a whole model."""
+        return Files(spark).exists(f"{folder}/labels.json")
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TissueClassifier:
         """Read a model that :meth:`save` stored."""

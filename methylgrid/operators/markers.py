@@ -162,6 +162,16 @@ def funnel(matrix: RegionMatrix, rule: MarkerRule = DEFAULT_RULE) -> DataFrame:
     return counted.select(F.inline("stages"))
 
 
+def removed_regions(matrix: RegionMatrix, rule: MarkerRule = DEFAULT_RULE) -> DataFrame:
+    """Every region that is no marker, with the ``stage`` of :func:`funnel` that removes it."""
+    stage = (
+        F.when(~is_autosome(), "autosomes")
+        .when(~covers_target(matrix, rule), "missing")
+        .when(~F.col("is_marker"), "markers")
+    )
+    return with_contrast(matrix, rule).rows.select(*REGION, stage.alias("stage")).dropna()
+
+
 def threshold_sweep(
     matrix: RegionMatrix,
     rule: MarkerRule = DEFAULT_RULE,

@@ -57,9 +57,13 @@ def classify_tissue(
     rule: MarkerRule = DEFAULT_RULE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store a tissue model of the atlas, and set its verdict beside each new sample's name."""
+    """Store a tissue model of the atlas, and set its verdict beside each new sample's name.
+
+    A model that ``output_dir`` already holds is used without training again.
+    """
     folder = output_dir or fresh_folder(spark, "tissue-model")
-    TissueClassifier.fit(drop_labels(read_atlas(spark, data_dir), rule)).save(folder)
+    if not TissueClassifier.is_stored(spark, folder):
+        TissueClassifier.fit(drop_labels(read_atlas(spark, data_dir), rule)).save(folder)
     records = distinct_records(read_table(spark, data_dir, "rate_records"))
     verdicts = TissueClassifier.load(spark, folder).predict(records, "file_path")
     named = usable_rows(read_sheet(spark, data_dir, "rates")).join(verdicts, "file_path")

@@ -1,7 +1,7 @@
 """Bring stored results up to date without computing them again from the start.
 
 Each query stores a first result in ``output_dir`` unless one is there, applies the update and
-returns what is then stored, so running it twice over one folder gives the same values.
+returns what is then stored, so running it twice over one folder gives the same rates.
 """
 
 from __future__ import annotations

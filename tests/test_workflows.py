@@ -122,6 +122,11 @@ def test_the_heatmap_tables(spark, output):
     assert summary["title"] == "Heatmap of Multi-tissue Methylation Rate, n=2"
     sizes = [(stage["n_samples"], stage["n_regions"]) for stage in summary["funnel"]]
     assert sizes == [(4, 5), (4, 4), (4, 2), (3, 2)]
+    assert summary["removed_samples"] == ["fetal_liver_1"]
+    assert_same_rows(
+        spark.read.parquet(str(output / "heatmap/removed_regions")).select("chrom", "stage"),
+        [("chrX", "autosomes"), ("chr10", "missing"), ("chr2", "missing")],
+    )
 
 
 def test_the_manifest_rebuilds_the_same_matrix(spark, inputs, output, tmp_path):
