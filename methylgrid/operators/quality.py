@@ -17,7 +17,9 @@ from methylgrid.operators.overlap import (
     valid_sites,
 )
 from methylgrid.operators.rates import match_sites, match_tallies
-from methylgrid.runtime import materialize
+from methylgrid.runtime import broadcast_budget, materialize, materialize_table
+
+_HASH_ENTRY_BYTES = 64
 
 
 def sample_coverage(sites: DataFrame, regions: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ def chromosome_names(sites: DataFrame, regions: DataFrame) -> DataFrame:
 def repeated_sites(sites: DataFrame) -> DataFrame:
     """Sites that a sample reports more than once, and whether the reports agree."""
     versions = (
-        valid_sites(sites)
+        _likely_repeats(valid_sites(sites))
         .groupBy("sample_id", *SITE, finite().alias("meth_rate"), "meth_count", "unmeth_count")
         .count()
     )
@@ -115,6 +117,19 @@ def repeated_sites(sites: DataFrame) -> DataFrame:
     )
 
 
+def _likely_repeats(sites: DataFrame) -> DataFrame:
+    """At least the repeated sites. Shuffling only hashes finds them far more cheaply than rows.
+
+    If there are too many to broadcast, all sites are returned, which aggregation handles whatever
+    their skew.
+    """
+    key = F.xxhash64("sample_id", *SITE)
+    hashes = materialize_table(sites.groupBy(key.alias("key")).count().where("count > 1"))
+    if hashes.count() * _HASH_ENTRY_BYTES > broadcast_budget(sites.sparkSession):
+        return sites
+    return sites.join(F.broadcast(hashes), key == F.col("key"), "left_semi")
+
+
 def overlapping_regions(regions: DataFrame) -> DataFrame:
     """Pairs of different regions that share bases, ``a`` before ``b``; zero-length ones aside."""
     spans = distinct_regions(regions).where("region_start < region_end")

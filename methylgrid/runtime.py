@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_SETTING = "spark.methylgrid.regionBroadcastBytes"
+BROADCAST_SETTING = "spark.methylgrid.broadcastBytes"
 _MAX_BROADCAST_BYTES = 2 << 30
 
 # Sample names are held by the application, like the header of a matrix file.

@@ -3,46 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from methylgrid.operators.rates import rate_in, tally
-from methylgrid.options import check_mode
-from methylgrid.runtime import materialize_table
-from methylgrid.sources.records import ACCEPTED, HEADER, SITES, accepted, parse_cohort
+from methylgrid.sources.records import parse_cohort
 from methylgrid.sources.sheets import SampleSheet
-from methylgrid.stores.tables import SampleTable
-
-_SITE = "sample_id string, chrom string, site_start bigint, site_end bigint"
-
-
-def site_table(spark: SparkSession, folder: str, mode: str = "rate") -> SampleTable:
-    """The table that :func:`ingest_sites` fills, with the values that ``mode`` uses."""
-    values = ", ".join(f"{name} double" for name in SITES[check_mode(mode)].numbers)
-    return SampleTable(spark, f"{folder}/{mode}", f"{_SITE}, {values}")
+from methylgrid.stores.sites import LINE_COUNTS, SiteStore
 
 
 def ingest_sites(
-    spark: SparkSession, sheet_path: str, table_folder: str, mode: str = "rate"
+    spark: SparkSession, sheet_path: str, store_folder: str, mode: str = "rate"
 ) -> DataFrame:
     """Store the sites of every usable sample on a sheet, and account for each line.
 
-    Loading a sample again replaces its rows. An absent file is an error that leaves the table as it
+    Loading a sample again replaces its rows. An absent file is an error that leaves the store as it
     was; an empty file gives a sample without rows. Returns per sample ``file_path``, ``n_lines``,
-    ``n_skipped`` headers, ``n_rejected``, ``n_loaded`` and the loaded sites' ``mean_rate``, which
-    in count mode is weighted by reads.
+    ``n_skipped`` headers, ``n_rejected``, ``n_loaded`` and the loaded sites' ``mean_rate``.
     """
-    table = site_table(spark, table_folder, mode)
+    store = SiteStore(spark, store_folder, mode)
     sheet = SampleSheet.read(spark, sheet_path)
-    parsed = materialize_table(parse_cohort(spark, sheet, mode).drop("line_text"))
-    table.put(accepted(parsed), sheet.samples)
-
-    status = F.col("status")
-    counts = {
-        "n_lines": F.count("*"),
-        "n_skipped": F.count_if(status == HEADER),
-        "n_rejected": F.count_if(~status.isin(HEADER, ACCEPTED)),
-        "n_loaded": F.count_if(status == ACCEPTED),
-    }
-    figures = [count.alias(name) for name, count in counts.items()]
-    account = tally(parsed).groupBy("sample_id").agg(*figures, rate_in(mode).alias("mean_rate"))
-    return sheet.table(spark).join(account, "sample_id", "left").fillna(0, list(counts))
+    store.load(parse_cohort(spark, sheet, mode), sheet.samples)
+    account = sheet.table(spark).join(store.account(sheet.samples), "sample_id", "left")
+    return account.fillna(0, list(LINE_COUNTS))

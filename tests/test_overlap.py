@@ -102,7 +102,9 @@ def test_adding_up_repeated_sites_first_changes_no_result(spark, awkward, monkey
     assert_matches_sql(query(spark, awkward), awkward, load_sql(query.__name__))
 
 
-@pytest.mark.parametrize("query", [rates.region_pooled_rates, live.stream_region_rates])
-def test_the_salted_join_serves_tables_and_streams_alike(spark, configure, awkward, query):
+@pytest.mark.parametrize(
+    "query", [rates.region_pooled_rates, live.stream_region_rates, quality.repeated_site_audit]
+)
+def test_results_are_the_same_without_any_broadcast_budget(spark, configure, awkward, query):
     configure(BROADCAST_SETTING, "0")
     assert_matches_sql(query(spark, awkward), awkward, load_sql(query.__name__))

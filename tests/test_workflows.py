@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from methylgrid.stores.sites import SiteStore
 from methylgrid.workflows.cohort import run_cohort, run_sites_to_matrix
 from methylgrid.workflows.heatmap import HeatmapOptions, run_heatmap
-from methylgrid.workflows.ingest import ingest_sites, site_table
+from methylgrid.workflows.ingest import ingest_sites
 from methylgrid.workflows.matrix import run_matrix
 from methylgrid.workflows.rates import run_region_rates
 from tests.helpers import assert_same_rows, snapshot, write_lines, written_lines
@@ -237,13 +238,15 @@ def test_loading_a_sample_again_replaces_its_sites(spark, inputs, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest_sites(spark, write_sheet(tmp_path, {"placenta_2": []}, "lung_1,/absent"), table)
     assert_same_rows(
-        site_table(spark, table).read().groupBy("sample_id").count(),
+        SiteStore(spark, table).sites().groupBy("sample_id").count(),
         [("placenta_1", 1), ("placenta_2", 2), ("placenta_3", 1), ("fetal_liver_1", 1)],
     )
+    rejected = [("placenta_2", *tabbed(SITES["placenta_2"][2:]), "bad_rate")]
+    assert_same_rows(SiteStore(spark, table).rejected_lines(), rejected)
 
 
 def test_read_counts_can_be_loaded_too(spark, tmp_path):
     sheet = write_sheet(tmp_path, {"liver_1": SITES["liver_1"]})
     assert ingest_sites(spark, sheet, str(tmp_path), "count").first().mean_rate == 0.2
-    stored = site_table(spark, str(tmp_path), "count").read(["liver_1"])
+    stored = SiteStore(spark, str(tmp_path), "count").sites(["liver_1"])
     assert_same_rows(stored.select("meth_count", "unmeth_count"), [(0.0, 4), (1.0, 3), (1.0, 1)])
