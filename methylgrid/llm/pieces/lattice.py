@@ -88,13 +88,9 @@ class _Lattice:
 
     def log_marginals(self) -> np.ndarray:
         """The empty string has probability 1."""
-
-        def add_up(_: np.ndarray, paths: np.ndarray) -> np.ndarray:
-            top = paths.max(axis=1)
-            return top + np.log(np.exp(paths - top[:, None]).sum(axis=1))
-
+        totals = self._sweep(lambda _, paths: np.logaddexp.reduce(paths, axis=1))
         string_nos = np.searchsorted(self.bounds, self.starts, "right") - 1
-        return np.bincount(string_nos, self._sweep(add_up), len(self.bounds) - 1)
+        return np.bincount(string_nos, totals, len(self.bounds) - 1)
 
     def _sweep(self, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
         """Each segment's score, where ``combine`` joins the paths that end at one position."""
