@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +44,11 @@ _WORDWISE_STEPS = {
         ],
     },
 }
+# Plain words are Latin-1 letters, which normalise one by one, and perhaps closing marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = ".,;:!?"
-_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]*$"
-_MEMORY_BYTES = 128 << 20
+_STEM = re.compile(f"[{_LETTERS}]+")
+_MEMORY_BYTES = 64 << 20
 # What a remembered word takes besides its own bytes and those of its ids.
 _ENTRY_BYTES = 110
 
@@ -61,14 +64,16 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._wordwise = _is_wordwise(json.loads(definition))
+        self._spellings = {ord(letter): self._spell(letter) for letter in _LETTERS if self._wordwise}
         self._known: dict[str, bytes] = {}
         self._room = _MEMORY_BYTES
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, and the bounds of each."""
         if not self._wordwise:
-            data, bounds = joined_bytes(pa.array(self._ask(texts.to_pylist()), pa.binary()))
+            data, bounds = joined_bytes(pa.array(map(self._ask, texts.to_pylist()), pa.binary()))
             return data.view(np.uint32), bounds // 4
         words = Words.split(texts)
         data, bounds = joined_bytes(self._encode_words(words.distinct).take(words.codes))
@@ -76,32 +81,37 @@ class TextEncoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Plain words share the ids of their lower-case letters, and of their closing marks."""
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        is_plain = pc.match_substring_regex(words, f"^{_STEM.pattern}[{_MARKS}]*$")
         stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, _MARKS)), words)
-        letters = "".join(chr(code) for code in range(256) if chr(code).isalpha())
-        marks = pc.if_else(is_plain, pc.utf8_ltrim(words, letters), "")
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
         return pc.binary_join_element_wise(self._recall(stems), self._recall(marks), b"")
 
     def _recall(self, strings: pa.Array) -> pa.Array:
-        coded = strings.dictionary_encode()
+        coded, known = strings.dictionary_encode(), self._known.get
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = list(map(self._known.get, distinct))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        new_words = distinct[missing].tolist()
-        for place, word, found in zip(missing, new_words, self._ask(new_words), strict=True):
-            ids[place] = found
-            if self._room > 0:
-                self._known[word] = found
-                self._room -= len(word) + len(found) + _ENTRY_BYTES
+        ids = [known(word) or self._learn(word) for word in distinct]
         return pa.array(ids, pa.binary()).take(coded.indices)
 
-    def _ask(self, strings: Sequence[str], step: int = 1_024) -> list[bytes]:
-        encode = self._tokenizer.encode_batch_fast
-        return [
-            np.array(encoding.ids, np.uint32).tobytes()
-            for start in range(0, len(strings), step)
-            for encoding in encode(strings[start : start + step], add_special_tokens=False)
-        ]
+    def _learn(self, word: str) -> bytes:
+        if _STEM.fullmatch(word):
+            # Skipping the general steps, whose outcome is known, makes this six times faster.
+            tokens = self._model.tokenize(word.translate(self._spellings))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        else:
+            ids = self._ask(word)
+        if self._room > 0:
+            self._known[word] = ids
+            self._room -= len(word) + len(ids) + _ENTRY_BYTES
+        return ids
+
+    def _ask(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _spell(self, letter: str) -> str:
+        """How a letter reaches the model."""
+        normal = self._tokenizer.normalizer.normalize_str(letter)
+        ((spelling, _),) = self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        return spelling
 
 
 def _is_wordwise(definition: dict) -> bool:
