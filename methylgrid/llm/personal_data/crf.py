@@ -1,112 +1,153 @@
 """A skip-chain conditional random field (Sutton and McCallum 2004).
 
-Neighbouring nodes share a transition potential. Distant nodes for the same word share a potential
+Neighbouring nodes share a transition potential, and distant mentions of a word share a potential
 that rewards equal labels. Those skip edges close loops, so marginals come from loopy belief
 propagation, in training as well.
+
+A word gets skip edges only if the chain alone is sure that one of its mentions is an entity, and
+they all lead to that mention. So there are fewer edges than nodes, evidence reaches any number of
+mentions at once, and the faint hints at hundreds of innocent mentions never add up to a label.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-# Evidence travels one or two edges in a sweep.
-_SWEEPS = 8
+from methylgrid.llm.arrays import run_bounds
+
+# Evidence travels one edge of each sort in a sweep.
+SWEEPS = 5
+_ANCHOR_CONFIDENCE = 0.8
 _MIN_TEXTS = 3
-_STEPS = 120
-_LEARNING_RATE = 0.5
-_SHRINKAGE = 0.05
+_LEARNING_RATE = 0.8
+_SPARSITY = 1.6
+_NO_EDGES = np.zeros((2, 0), np.int64)
+
+# The two ends of each edge of one sort, and the log potential of every pair of their labels.
+Edges = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Graph:
-    """Nodes with a column of hashed ``features`` each, and the number of the text they are in.
+    """Nodes, each with a column of hashed ``features``, its text's number and a hash of its word.
 
-    ``chain`` and ``skips`` have a column for each edge, from an earlier node to a later one. No
-    node begins or ends two edges of one sort.
+    ``chain`` has a column for each pair of neighbouring nodes.
     """
 
     features: np.ndarray
     text_nos: np.ndarray
+    words: np.ndarray
     chain: np.ndarray
-    skips: np.ndarray
 
 
 @dataclass(frozen=True)
 class SkipChainCrf:
-    """Log potentials: ``weights[label, place]`` for the sorted ``features``, then one of zeros."""
+    """Log potentials by label, where label 0 is no entity.
+
+    ``weights`` has a column for each of the sorted ``features``, and then one of zeros.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
-    agreement: float
+    agreement: np.ndarray
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label (row) at each node (column)."""
         unary = _unary(self.weights, _places(self.features, graph.features))
-        return _Messages(graph, unary, self.transitions, self.agreement).node_marginals()
+        chain = graph.chain, self.transitions
+        skips = _skip_edges(graph, Beliefs(unary, [chain]).of_nodes())
+        return Beliefs(unary, [chain, (skips, np.diag(self.agreement))]).of_nodes()
 
     @classmethod
     def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int) -> SkipChainCrf:
-        """Maximise the penalised likelihood of ``labels`` by AdaGrad."""
+        """Maximise the likelihood of ``labels``: first by the chain, then by the skip edges."""
         features = _common_features(graph)
-        places = _places(features, graph.features)
-        truth = np.eye(n_labels)[:, labels]
-        true_chain, true_skips = (truth[:, a] @ truth[:, b].T for a, b in (graph.chain, graph.skips))
-
-        shapes = (n_labels, len(features) + 1), (n_labels, n_labels), ()
-        weights, transitions, agreement = parameters = [np.zeros(shape) for shape in shapes]
-        squares = [np.full(shape, 1e-8) for shape in shapes]
-        for _ in range(_STEPS):
-            messages = _Messages(graph, _unary(weights, places), transitions, agreement)
-            chain, skips = messages.edge_marginals()
-            errors = np.tile(truth - messages.node_marginals(), len(places))
-            by_feature = np.stack([np.bincount(places.ravel(), e, len(features) + 1) for e in errors])
+        places, truth = _places(features, graph.features), np.eye(n_labels)[:, labels]
+        weights = np.zeros((n_labels, len(features) + 1))
+        transitions, agreement = np.zeros((n_labels, n_labels)), np.zeros(n_labels)
+
+        def infer(skips: np.ndarray) -> Beliefs:
+            edges = [(graph.chain, transitions), (skips, np.diag(agreement))]
+            return Beliefs(_unary(weights, places), edges)
+
+        def observed(ends: np.ndarray) -> np.ndarray:
+            return truth[:, ends[0]] @ truth[:, ends[1]].T
+
+        def chain_gradients() -> list[np.ndarray]:
+            beliefs = infer(_NO_EDGES)
+            errors = np.tile(truth - beliefs.of_nodes(), len(places))
+            by_feature = np.stack([np.bincount(places.ravel(), e, len(weights.T)) for e in errors])
             by_feature[:, -1] = 0
-            gradients = by_feature, true_chain - chain, np.trace(true_skips - skips)
-            for value, square, gradient in zip(parameters, squares, gradients, strict=True):
-                step = gradient - _SHRINKAGE * value
-                square += step**2
-                value += _LEARNING_RATE * step / np.sqrt(square)
-        return cls(features, weights, transitions, float(agreement))
-
-
-class _Messages:
-    """Sum-product messages after a fixed number of sweeps, so that no text depends on its batch."""
-
-    def __init__(
-        self, graph: Graph, unary: np.ndarray, transitions: np.ndarray, agreement: float
-    ) -> None:
-        potentials = np.exp(transitions), np.exp(agreement * np.eye(len(unary)))
-        self.beliefs = unary
+            return [by_feature, observed(graph.chain) - beliefs.of_edges()[0]]
+
+        _climb([weights, transitions], chain_gradients, steps=100)
+        skips = _skip_edges(graph, infer(_NO_EDGES).of_nodes())
+        _climb([agreement], lambda: [np.diag(observed(skips) - infer(skips).of_edges()[1])], 50)
+        return cls(features, weights, transitions, agreement)
+
+
+class Beliefs:
+    """Sum-product message passing for a fixed number of sweeps, so no text depends on its batch."""
+
+    def __init__(self, unary: np.ndarray, edges: Sequence[Edges], sweeps: int = SWEEPS) -> None:
+        self._scores = unary.astype(np.float32)
         # For each sort of edge: its ends, its potential, and the log messages into either end.
-        self.edges = [
-            (ends, potential.astype(np.float32), np.zeros((2, len(unary), len(ends.T)), np.float32))
-            for ends, potential in zip((graph.chain, graph.skips), potentials, strict=True)
+        self._edges = [
+            (ends, np.exp(scores, dtype="f4"), np.zeros((2, len(unary), len(ends.T)), np.float32))
+            for ends, scores in edges
         ]
-        for _ in range(_SWEEPS):
-            for ends, potential, into in self.edges:
+        for _ in range(sweeps):
+            for ends, potential, into in self._edges:
                 for source, target, table in ((0, 1, potential.T), (1, 0, potential)):
                     message = np.log(table @ self._without(ends[source], into[source]))
-                    for beliefs, change in zip(self.beliefs, message - into[target], strict=True):
-                        beliefs[ends[target]] += change
+                    for scores, change in zip(self._scores, message - into[target], strict=True):
+                        np.add.at(scores, ends[target], change)
                     into[target] = message
 
-    def node_marginals(self) -> np.ndarray:
-        return _softmax(self.beliefs)
+    def of_nodes(self) -> np.ndarray:
+        """The probability of each label at each node."""
+        return _softmax(self._scores)
 
-    def edge_marginals(self) -> list[np.ndarray]:
+    def of_edges(self) -> list[np.ndarray]:
         """For each sort of edge, the expected number of edges with every pair of labels."""
         sums = []
-        for ends, potential, into in self.edges:
-            earlier, later = self._without(ends[0], into[0]), self._without(ends[1], into[1])
-            totals = (earlier * (potential @ later)).sum(axis=0)
-            sums.append(potential * ((earlier / totals) @ later.T))
+        for ends, potential, into in self._edges:
+            first, second = self._without(ends[0], into[0]), self._without(ends[1], into[1])
+            totals = (first * (potential @ second)).sum(axis=0)
+            sums.append(potential * ((first / totals) @ second.T))
         return sums
 
     def _without(self, nodes: np.ndarray, messages: np.ndarray) -> np.ndarray:
-        return _softmax(self.beliefs.take(nodes, axis=1) - messages)
+        return _softmax(self._scores.take(nodes, axis=1) - messages)
+
+
+def _skip_edges(graph: Graph, marginals: np.ndarray) -> np.ndarray:
+    """Edges from the surest mention of a word in a text, if it is sure enough, to the others."""
+    confidence = marginals[1:].max(axis=0)
+    nodes = np.flatnonzero(np.isin(graph.words, graph.words[confidence >= _ANCHOR_CONFIDENCE]))
+    nodes = nodes[np.lexsort([-confidence[nodes], graph.words[nodes], graph.text_nos[nodes]])]
+    bounds = run_bounds(graph.words[nodes], graph.text_nos[nodes])
+    anchors = np.repeat(nodes[bounds[:-1]], np.diff(bounds))
+    wanted = (anchors != nodes) & (confidence[anchors] >= _ANCHOR_CONFIDENCE)
+    return np.stack([anchors[wanted], nodes[wanted]])
+
+
+def _climb(
+    parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int
+) -> None:
+    """Improve ``parameters`` in place by Adam, with an absolute penalty that zeroes chance ones."""
+    moments = [(np.zeros(value.shape), np.full(value.shape, 1e-8)) for value in parameters]
+    for rate in np.linspace(_LEARNING_RATE, 0, steps, endpoint=False):
+        for value, (mean, square), gradient in zip(parameters, moments, gradients(), strict=True):
+            mean += 0.3 * (gradient - mean)
+            square += 0.2 * (gradient**2 - square)
+            step = rate / np.sqrt(square)
+            value += step * mean
+            value -= np.clip(value, -step * _SPARSITY, step * _SPARSITY)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

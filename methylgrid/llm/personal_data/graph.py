@@ -7,6 +7,8 @@ are fixed to the label "other": they cut the chain and serve as context, but nee
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from methylgrid.llm.arrays import byte_lengths
 from methylgrid.llm.inputs import WHITE_SPACE
 from methylgrid.llm.personal_data.crf import Graph
-from methylgrid.llm.personal_data.patterns import PATTERN_KINDS, match_patterns
+from methylgrid.llm.personal_data.patterns import PATTERN_KINDS, Span, match_patterns
 from methylgrid.llm.words import Words, combine_hashes, hash_strings
 
 _PUNCTUATION = ".,;:!?\"'“”‘’«»<>[]{}*#%&$|"
@@ -27,9 +29,15 @@ _CLASSES = ("plain", "capitalised", "upper case", *PATTERN_KINDS, "masked email"
 _SHAPE_LENGTH = 24
 
 
-def build_graph(texts: pa.Array) -> tuple[Graph, np.ndarray]:
+def hyphenate(text: str, matched: Sequence[Span]) -> str:
+    """The text with hyphens for the spaces inside pattern matches, which makes each one word."""
+    spaces = {at for _, start, end in matched for at in range(start, end) if text[at] == " "}
+    return "-".join(text[a + 1 : b] for a, b in pairwise([-1, *sorted(spaces), len(text)]))
+
+
+def build_graph(texts: Sequence[str]) -> tuple[Graph, np.ndarray]:
     """The graph, and for each node the number of its word within its text."""
-    words = Words.split(texts)
+    words = Words.split(pa.array(texts, pa.string()))
     cores = pc.utf8_trim(words.distinct, _PUNCTUATION)
     classes, shapes = _classify(cores)
     places = np.flatnonzero(classes[words.codes])
@@ -57,14 +65,9 @@ def build_graph(texts: pa.Array) -> tuple[Graph, np.ndarray]:
         [near(closed, 0), near(shapes, 1)],
     )
     features = [combine_hashes(*parts, np.uint64(no)) for no, parts in enumerate(observations)]
-
     neighbours = np.flatnonzero((np.diff(places) == 1) & (np.diff(text_nos) == 0))
-    chain = np.stack([neighbours, neighbours + 1])
-    mentions = combine_hashes(text_nos, near(_identities(cores, classes > 0), 0))
-    order = np.argsort(mentions, kind="stable")
-    again = np.flatnonzero(mentions[order[1:]] == mentions[order[:-1]])
-    skips = np.stack([order[again], order[again + 1]])
-    return Graph(np.stack(features), text_nos, chain, skips), places - first
+    chain, identities = np.stack([neighbours, neighbours + 1]), _identities(cores, classes > 0)
+    return Graph(np.stack(features), text_nos, near(identities, 0), chain), places - first
 
 
 def locate_words(text: str, word_nos: np.ndarray) -> list[tuple[int, int]]:
@@ -104,9 +107,10 @@ def _describe(core: str) -> tuple[str, str]:
 
 
 def _identities(cores: pa.Array, wanted: np.ndarray) -> np.ndarray:
-    """A hash that ignores case, separators and a possessive ending, so similar words share it."""
+    """A hash that similar words share: it ignores case, separators, possessives and area codes."""
     lowered = pc.utf8_lower(cores.filter(wanted))
     bare = pc.replace_substring_regex(lowered, r"['’]s$|[-+.()/]", "")
+    bare = pc.replace_substring_regex(bare, r"^[0-9]+([0-9]{7})$", r"\1")
     identities = np.zeros(len(cores), np.uint64)
     identities[wanted] = hash_strings(bare)
     return identities

@@ -29,8 +29,10 @@ _CUES = {
 _KINDS = ("name", "name", "name", "name", "phone", "phone", "card", "email", "ip")
 _DECOY_KINDS = ("name", "name", "name", "phone", "card")
 _NEUTRAL = ("{}", "{}", "{}", "{},", "{}.", "is {}", "by {}", "in {}", "number {}")
-_PHONE_FORMATS = ("###-####", "###-###-####", "(###) ###-####", "###.###.####", "0### ######")
+_PHONE_FORMATS = ("###-####", "###-###-####", "(###) ###-####", "###.###.####", "0### #######")
 _MAX_REPEATS = 4
+# This share of texts also gets a run of capitalised words that is no name.
+_HEADING_SHARE = 0.2
 
 
 class Example(NamedTuple):
@@ -41,18 +43,21 @@ class Example(NamedTuple):
 
 
 def with_surrogates(text: str, random: Random) -> Example:
-    """``text`` with two invented pieces of personal data and three decoys between its words."""
+    """``text`` with two invented pieces of personal data and some decoys between its words."""
     mentions = []
     for kind in random.choices(_KINDS, k=2):
         value = _invent(kind, random)
         mentions.append((random.choice(_CUES[kind]), value, kind))
         mentions += _repeats(value, kind, kind, random)
-    for kind in random.choices(_DECOY_KINDS, k=3):
+    for kind in random.choices(_DECOY_KINDS, k=4):
         value = _invent(kind, random)
         # A decoy that matches a pattern is none: the pattern vouches for its repeats too.
         label = kind if match_patterns(value) else None
         mentions.append((random.choice(_NEUTRAL), value, label))
         mentions += _repeats(value, kind, label, random)
+    if random.random() < _HEADING_SHARE:
+        heading = " ".join(_invent("name", random) for _ in range(3))
+        mentions.append(("{}", heading, None))
 
     parts = [("{}", word, None) for word in text.split()]
     for mention in mentions:

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from methylgrid.llm.arrays import bounded_batches, run_bounds
 from methylgrid.llm.inputs import ids_and_texts
 from methylgrid.llm.personal_data.crf import SkipChainCrf
-from methylgrid.llm.personal_data.graph import build_graph, locate_words
+from methylgrid.llm.personal_data.graph import build_graph, hyphenate, locate_words
 from methylgrid.llm.personal_data.patterns import PATTERN_KINDS, Span, match_patterns
 from methylgrid.llm.personal_data.surrogates import Example, with_surrogates
 
 LABELS = ("other", *PATTERN_KINDS, "name")
-N_EXAMPLES = 600
+N_EXAMPLES = 1_000
 MAX_EXAMPLE_BYTES = 3_000
 MIN_CONFIDENCE = 0.8
 _SPANS_WORDS = ("card", "phone", "name")
@@ -31,12 +31,13 @@ _SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end
 
 def fit_tagger(examples: Sequence[Example]) -> SkipChainCrf:
     """Train on labelled texts. A word takes the kind of a span that overlaps it."""
-    graph, word_nos = build_graph(pa.array([text for text, _ in examples], pa.string()))
+    texts = [hyphenate(text, match_patterns(text)) for text, _ in examples]
+    graph, word_nos = build_graph(texts)
     labels = np.zeros(len(word_nos), np.int64)
     for first, stop in pairwise(run_bounds(graph.text_nos).tolist()):
-        text, spans = examples[graph.text_nos[first]]
-        starts, ends = np.array(locate_words(text, word_nos[first:stop])).T
-        for span in spans:
+        text_no = graph.text_nos[first]
+        starts, ends = np.array(locate_words(texts[text_no], word_nos[first:stop])).T
+        for span in examples[text_no].spans:
             labels[first:stop][(starts < span.end) & (span.start < ends)] = LABELS.index(span.kind)
     return SkipChainCrf.fit(graph, labels, len(LABELS))
 
@@ -79,8 +80,8 @@ def find_personal_data(
         for batch in bounded_batches(batches):
             texts = batch["text"].to_pylist()
             matched = [match_patterns(text) for text in texts]
-            spans = list(matched)
-            for text_no, word_nos, labels in _tagged_words(batch["text"], tagger, min_confidence):
+            texts, spans = list(map(hyphenate, texts, matched)), list(matched)
+            for text_no, word_nos, labels in _tagged_words(texts, tagger, min_confidence):
                 added = _new_spans(texts[text_no], word_nos, labels, matched[text_no])
                 spans[text_no] = sorted(matched[text_no] + added, key=_span_order)
             yield pa.record_batch(
@@ -100,7 +101,7 @@ def _span_order(span: Span) -> tuple[int, int, int]:
 
 
 def _tagged_words(
-    texts: pa.Array, tagger: SkipChainCrf, min_confidence: float
+    texts: Sequence[str], tagger: SkipChainCrf, min_confidence: float
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each text with tagged words: its number, their numbers and their labels."""
     graph, word_nos = build_graph(texts)
