@@ -6,16 +6,22 @@
    A tile reports, for each document, its number of links and the least document they reach, so
    that pairs never become rows.
 4. Trees that meet in a document are joined into components.
+
+Counting links takes every tile of a block, which is quadratic work in a huge family of near copies.
+Components alone need no tile whose documents are already connected, so for them most of such a
+family is compared only with a few pivots.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from methylgrid.clustering.components import connected_components
@@ -32,13 +38,19 @@ MIN_SIMILARITY = 0.8
 # A slice of a block has about this many documents, or n-grams, at most.
 SLICE_DOCUMENTS = 1 << 10
 SLICE_SHINGLES = 1 << 19
+# Beyond this many documents, pivots save more than their second pass over the texts costs.
+PIVOTED_BLOCK = 1 << 13
+PIVOTS = 1 << 8
 _TILE = ["block", "low", "high"]
 
 
 def find_near_copies(
-    docs: DataFrame, width: int = SHINGLE_WORDS, min_similarity: float = MIN_SIMILARITY
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    min_similarity: float = MIN_SIMILARITY,
+    count_links: bool = True,
 ) -> DataFrame:
-    """For each row ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """For each row ``doc_id``, ``n_shingles``, ``component_id`` and, if counted, ``n_links``.
 
     A document's set is its distinct runs of ``width`` words, with A-Z in lower case; a shorter text
     has one, of all its words. Two documents link if the Jaccard similarity of their sets is
@@ -61,7 +73,8 @@ def find_near_copies(
         )
     )
     members = assign_blocks(texts, profiles, sets.drop("digest"), width, threshold)
-    forests = materialize_table(_multiply(texts, materialize_table(members), width, threshold))
+    members, multiply = materialize_table(members), partial(_multiply, texts, width, threshold)
+    forests = multiply(members, F.lit(True)) if count_links else _connect(members, multiply)
     sets = materialize_table(
         sets.join(_join_trees(forests), "doc_id", "left").select(
             "digest",
@@ -77,14 +90,15 @@ def find_near_copies(
         F.when(is_blank, F.col("doc_id")).otherwise(F.col("component")).alias("component_id"),
         F.when(is_blank, 0).otherwise(F.col("links")).alias("n_links"),
     )
-    return ids_and_texts(docs).drop("text").join(results, "doc_id", "left")
+    rows = ids_and_texts(docs).drop("text").join(results, "doc_id", "left")
+    return rows if count_links else rows.drop("n_links")
 
 
 def drop_near_copies(
     docs: DataFrame, width: int = SHINGLE_WORDS, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """The rows, unchanged, of the first document in each component of :func:`find_near_copies`."""
-    components = find_near_copies(docs, width, min_similarity)
+    components = find_near_copies(docs, width, min_similarity, count_links=False)
     return without_ids(docs, components.where("doc_id != component_id"))
 
 
@@ -97,19 +111,43 @@ def _one_text_per_id(docs: DataFrame) -> DataFrame:
     return without_ids(texts, repeated).unionByName(greatest)
 
 
-def _multiply(texts: DataFrame, members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The ``root`` and number of ``links`` of each ``doc_id``, in every tile where it has any."""
-    load = F.greatest(F.count("*") / SLICE_DOCUMENTS, F.sum("n_shingles") / SLICE_SHINGLES)
-    blocks = materialize_table(
-        members.groupBy("block")
-        .agg(F.count("*").alias("members"), load.alias("load"), F.ceil(load).alias("slices"))
-        .where("members > 1")
+def _connect(members: DataFrame, multiply: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
+    """Forests with the components of the whole product, though not with all of its links."""
+    sizes = materialize_table(members.groupBy("block").count())
+    members = join_skewed(members, sizes, ["block"], "count")
+    is_large = F.col("count") > PIVOTED_BLOCK
+    forests = multiply(members, ~is_large | (F.pmod(F.hash("doc_id"), "count") < PIVOTS))
+    if sizes.where(is_large).isEmpty():
+        return forests
+    placed = materialize_table(members.where(is_large).join(_join_trees(forests), "doc_id", "left"))
+    largest = materialize_table(
+        placed.groupBy("block", "count", "component")
+        .agg(F.count("component").alias("size"))
+        .groupBy("block", "count")
+        .agg(F.max_by("component", "size").alias("largest"))
     )
+    placed = join_skewed(placed.drop("count"), largest, ["block"], "count")
+    return forests.union(multiply(placed, F.expr("component IS NULL OR component != largest")))
+
+
+def _multiply(
+    texts: DataFrame, width: int, threshold: Fraction, members: DataFrame, is_open: Column
+) -> DataFrame:
+    """The ``root`` and number of ``links`` of each ``doc_id``, in every tile where it has any.
+
+    The open members of a block, which fill its first slices, are compared with all its members.
+    """
+    blocks = materialize_table(_slice_blocks(members, is_open))
+    draw, n_open, n_closed = F.xxhash64("doc_id"), F.ceil("open_load"), F.ceil("closed_load")
+    slice_no = F.when(is_open, F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_closed))
+    partners = F.when(is_open, n_open + n_closed).otherwise(n_open)
+    seat = F.struct("block", slice_no.alias("slice"), partners.alias("partners"))
     seats = small_side(
         join_skewed(members, blocks, ["block"], "members")
+        .where(partners > 0)
         .groupBy("doc_id", "copies")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "slices"))).alias("seats")),
-        extra_bytes=40 * F.size("seats"),
+        .agg(F.sort_array(F.collect_list(seat)).alias("seats")),
+        extra_bytes=48 * F.size("seats"),
     )
     tiles = (
         texts.join(seats, "doc_id")
@@ -119,17 +157,18 @@ def _multiply(texts: DataFrame, members: DataFrame, width: int, threshold: Fract
             "text",
             "copies",
             "seat.block",
+            "seat.slice",
             F.slice("seats.block", 1, "seat_no").alias("earlier_blocks"),
-            F.pmod(F.xxhash64("doc_id"), "seat.slices").alias("slice"),
-            F.explode(F.sequence(F.lit(0), F.col("seat.slices") - 1)).alias("partner"),
+            F.explode(F.sequence(F.lit(0), F.col("seat.partners") - 1)).alias("partner"),
         )
         .withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
     )
     # Most tiles are tiny, so a call takes as many as add up to about one slice.
-    work = blocks.agg(F.sum(F.col("load") * F.col("slices"))).first()[0] or 0
+    loads = F.col("open_load") * (n_open + n_closed) + F.col("closed_load") * n_open
+    work = blocks.agg(F.sum(loads)).first()[0] or 0
     n_tasks = shuffle_partitions(texts.sparkSession)
     lot = F.pmod(F.hash(*_TILE), F.lit(max(n_tasks, round(work))))
-    return (
+    return materialize_table(
         tiles.withColumn("lot", lot)
         .repartitionById(n_tasks, "lot")
         .groupBy("lot")
@@ -139,6 +178,24 @@ def _multiply(texts: DataFrame, members: DataFrame, width: int, threshold: Fract
     )
 
 
+def _slice_blocks(members: DataFrame, is_open: Column) -> DataFrame:
+    """The blocks with several ``members``, and how many slices their open and closed ones fill."""
+
+    def load(chosen: Column) -> Column:
+        shingles = F.sum(F.when(chosen, F.col("n_shingles")))
+        return F.greatest(F.count_if(chosen) / SLICE_DOCUMENTS, shingles / SLICE_SHINGLES)
+
+    return (
+        members.groupBy("block")
+        .agg(
+            F.count("*").alias("members"),
+            load(is_open).alias("open_load"),
+            load(~is_open).alias("closed_load"),
+        )
+        .where("members > 1")
+    )
+
+
 def _link_tiles(rows: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     rows = rows.sort_by([(name, "ascending") for name in (*_TILE, "doc_id")])
     doc_ids, copies, slices, blocks, lows, highs = (

@@ -53,9 +53,11 @@ def families() -> list[str]:
 
 @pytest.fixture
 def small_tiles(monkeypatch, configure, many_slices):
-    """Sizes at which a small corpus has hot n-grams, sliced blocks and shuffled joins."""
+    """Sizes at which a small corpus has hot n-grams, sliced blocks, pivots and shuffled joins."""
     configure(BROADCAST_SETTING, "0")
     monkeypatch.setattr(join, "SLICE_DOCUMENTS", 8)
+    monkeypatch.setattr(join, "PIVOTED_BLOCK", 12)
+    monkeypatch.setattr(join, "PIVOTS", 2)
     monkeypatch.setattr(blocking, "BUCKET_ENTRIES", 1_000)
     monkeypatch.setattr(blocking, "HOT_IN_CORPUS", 30)
 
