@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 from array import array
 
 import numpy as np
@@ -11,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from methylgrid.llm.arrays import joined_bytes
+from methylgrid.llm.arrays import joined_bytes, split_bytes
 from methylgrid.llm.words import Words
 
 # The steps of a tokenizer that ignores case and white space, and parts letters from punctuation.
@@ -47,10 +46,7 @@ _WORDWISE_STEPS = {
 # Plain words are Latin-1 letters, which normalise one by one, and perhaps closing marks.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = ".,;:!?"
-_STEM = re.compile(f"[{_LETTERS}]+")
-_MEMORY_BYTES = 64 << 20
-# What a remembered word takes besides its own bytes and those of its ids.
-_ENTRY_BYTES = 110
+_MEMORY_BYTES = 32 << 20
 
 
 class TextEncoder:
@@ -64,48 +60,59 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
         self._wordwise = _is_wordwise(json.loads(definition))
         self._spellings = {ord(letter): self._spell(letter) for letter in _LETTERS if self._wordwise}
-        self._known: dict[str, bytes] = {}
-        self._room = _MEMORY_BYTES
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, and the bounds of each."""
         if not self._wordwise:
-            data, bounds = joined_bytes(pa.array(map(self._ask, texts.to_pylist()), pa.binary()))
+            data, bounds = joined_bytes(self._ask(texts))
             return data.view(np.uint32), bounds // 4
-        words = Words.split(texts)
+        words = Words.split(texts.cast(pa.string()))
         data, bounds = joined_bytes(self._encode_words(words.distinct).take(words.codes))
         return data.view(np.uint32), bounds[words.bounds] // 4
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Plain words share the ids of their lower-case letters, and of their closing marks."""
-        is_plain = pc.match_substring_regex(words, f"^{_STEM.pattern}[{_MARKS}]*$")
+        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
         stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, _MARKS)), words)
-        marks = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
-        return pc.binary_join_element_wise(self._recall(stems), self._recall(marks), b"")
-
-    def _recall(self, strings: pa.Array) -> pa.Array:
-        coded, known = strings.dictionary_encode(), self._known.get
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = [known(word) or self._learn(word) for word in distinct]
-        return pa.array(ids, pa.binary()).take(coded.indices)
-
-    def _learn(self, word: str) -> bytes:
-        if _STEM.fullmatch(word):
-            # Skipping the general steps, whose outcome is known, makes this six times faster.
-            tokens = self._model.tokenize(word.translate(self._spellings))
-            ids = array("I", [token.id for token in tokens]).tobytes()
-        else:
-            ids = self._ask(word)
-        if self._room > 0:
-            self._known[word] = ids
-            self._room -= len(word) + len(ids) + _ENTRY_BYTES
-        return ids
-
-    def _ask(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "").dictionary_encode()
+        stems = stems.dictionary_encode()
+        stem_ids = self._recall(stems.dictionary).take(stems.indices)
+        mark_ids = self._ask(marks.dictionary).take(marks.indices)
+        return pc.binary_join_element_wise(stem_ids, mark_ids, b"")
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The new ones are remembered while there is room."""
+        places = pc.index_in(self._known["word"], words).fill_null(len(words)).to_numpy()
+        rows = np.full(len(words) + 1, -1)
+        rows[places] = np.arange(len(places))
+        is_new = rows[:-1] < 0
+        ids = self._known["ids"].take(pa.array(rows[:-1], mask=is_new)).combine_chunks()
+
+        new_words = words.filter(is_new)
+        is_stem = pc.match_substring_regex(new_words, f"^[{_LETTERS}]+$")
+        new_ids = self._ask_model(pc.if_else(is_stem, new_words, ""))
+        is_other = pc.invert(is_stem)
+        new_ids = pc.replace_with_mask(new_ids, is_other, self._ask(new_words.filter(is_other)))
+        if self._known.nbytes < _MEMORY_BYTES:
+            learnt = pa.table({"word": new_words, "ids": new_ids})
+            self._known = pa.concat_tables([self._known, learnt]).combine_chunks()
+        return pc.replace_with_mask(ids, pa.array(is_new), new_ids)
+
+    def _ask(self, texts: pa.Array) -> pa.Array:
+        found = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([array("I", encoding.ids).tobytes() for encoding in found], pa.binary())
+
+    def _ask_model(self, stems: pa.Array) -> pa.Array:
+        """:meth:`_ask` for runs of letters, six times faster for skipping the general steps."""
+        lines = "\n".join([*stems.to_numpy(zero_copy_only=False), ""]).translate(self._spellings)
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        for stem in lines.split("\n")[:-1]:
+            ids += [token.id for token in tokenize(stem)]
+            bounds.append(len(ids))
+        return split_bytes(np.array(ids, np.uint32), np.array(bounds))
 
     def _spell(self, letter: str) -> str:
         """How a letter reaches the model."""

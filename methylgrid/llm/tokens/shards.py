@@ -30,6 +30,7 @@ from methylgrid.sources.files import Files, escape_glob
 SHARD_TOKENS = 1 << 17
 # A part is one task's work. Large parts pay less for learning the ids of the common words.
 PART_BYTES = 256 << 20
+_SLICE_BYTES = 12 << 20
 _SHARD = (
     "offset long, doc_ids array<long>, doc_lengths array<long>, symbol_bytes long,"
     " terminals binary, rules binary, lengths binary, sequence binary"
@@ -65,7 +66,7 @@ def write_token_shards(
 
     def make_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, offset = None, 0
-        for batch in bounded_batches(batches):
+        for batch in bounded_batches(batches, limit=_SLICE_BYTES):
             encoder = encoder or TextEncoder(definition)
             ids, bounds = encoder.encode(batch["text"])
             ids, lengths = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
