@@ -13,6 +13,7 @@ from methylgrid.options import MODES
 from methylgrid.session import build_session
 from methylgrid.workflows.cohort import run_cohort
 from methylgrid.workflows.heatmap import DEFAULT_OPTIONS, HeatmapOptions, run_heatmap
+from methylgrid.workflows.inspection import inspect_site_files
 from methylgrid.workflows.matrix import run_matrix
 from methylgrid.workflows.rates import run_region_rates
 
@@ -42,6 +43,8 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> None:
             run_matrix(spark, given.manifest, given.bed, given.output)
         case "heatmap":
             run_heatmap(spark, given.matrix, given.output, _options(given), given.marker_bed)
+        case "inspect":
+            inspect_site_files(spark, given.files).show(len(given.files), truncate=False)
 
 
 def _options(given: argparse.Namespace) -> HeatmapOptions:
@@ -89,8 +92,10 @@ def _parser() -> argparse.ArgumentParser:
     rates = add("rates", parents=[output, mode], help="matched sites to region rates")
     rates.add_argument("--matched", required=True, nargs="+", help="files of sites with regions")
     matrix = add("matrix", parents=[bed, output], help="region rates to matrix")
-    matrix.add_argument("--manifest", required=True, help=_SHEET_HELP)
+    matrix.add_argument("--manifest", required=True, nargs="+", help=_SHEET_HELP)
     heatmap = add("heatmap", parents=[output, drawing], help="matrix to heatmap")
     heatmap.add_argument("--matrix", required=True, help="tab-separated matrix, or its folder")
     heatmap.add_argument("--marker-bed", help="where to write the markers, given a threshold")
+    inspect = add("inspect", help="tell the compression, layout and scale of site files")
+    inspect.add_argument("files", nargs="+", help="bedGraph files of unknown make")
     return parser

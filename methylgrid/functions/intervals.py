@@ -13,7 +13,7 @@ REGION_SCHEMA = "chrom string, region_start bigint, region_end bigint"
 
 AUTOSOMES = tuple(f"chr{number}" for number in range(1, 23))
 
-_REGION_ID = r"(?s)^(.*)-([0-9]+)-([0-9]+)\z"
+_REGION_ID = r"(?s)^(.*?)-(-?[0-9]+)-(-?[0-9]+)\z"
 
 
 def is_valid(interval: Sequence[str]) -> Column:
@@ -38,7 +38,8 @@ def region_id(interval: Sequence[str] = REGION) -> Column:
 def parse_region_id(name: Column) -> Column:
     """The region that :func:`region_id` named, as a struct; null for any other text.
 
-    The name is split at its last two hyphens, so a contig such as ``HLA-A`` survives.
+    The last two numbers are the coordinates, so a contig such as ``HLA-A`` survives, as does a
+    minus sign.
     """
     chrom, start, end = (F.regexp_extract(name, _REGION_ID, group) for group in (1, 2, 3))
     region = F.struct(

@@ -91,7 +91,7 @@ def export_marker_bed(
     markers = select_markers(read_atlas(spark, data_dir), rule).rows
     named = markers.select(*REGION, region_id().alias("region_id"))
     lines, _ = number_rows(named, REGION, "line_pos")
-    write_bed(lines, output_dir or fresh_folder(spark, "markers"))
+    write_bed(lines.select("region_id"), output_dir or fresh_folder(spark, "markers"))
     return lines
 
 

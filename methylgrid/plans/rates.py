@@ -33,7 +33,7 @@ def extract_region_sites(
 ) -> DataFrame:
     """Every pair of a site row and a region row that share a base, also written per sample."""
     sites, regions = read_sites_and_regions(spark, data_dir)
-    matched = overlap_join(sites.withColumn("meth_rate", finite()), regions)
+    matched = materialize_table(overlap_join(sites.withColumn("meth_rate", finite()), regions))
     # A table may mix samples in every file. Rebalancing gathers each and still splits large ones.
     by_sample = matched.hint("rebalance", "sample_id")
     write_matched_sites(by_sample, output_dir or fresh_folder(spark, "matched-sites"))

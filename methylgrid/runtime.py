@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -57,12 +57,24 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     Readers skip the columns they don't need, and the optimizer sees the true size. A checkpoint
     keeps the estimate instead, whose very digits multiply in a loop of joins until planning stalls.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    written = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return ScratchTable(rows).rows
+
+
+class ScratchTable:
+    """A table as :func:`materialize_table` makes it, which can also be released early."""
+
+    def __init__(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> None:
+        spark = rows.sparkSession
+        folder = fresh_folder(spark, "scratch")
+        rows.write.options(**(options or {})).parquet(folder)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system.deleteOnExit(self._path)
+        self.rows = spark.read.schema(rows.schema).parquet(folder)
+
+    def release(self) -> None:
+        """Remove the folder that this table wrote. Nothing may read ``rows`` afterwards."""
+        self._system.delete(self._path, True)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -5,17 +5,25 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from contextlib import closing
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_MAGIC_BYTES = 4
+
 
 class DataFile(NamedTuple):
-    """A file to scan. ``uri`` is how Spark's ``_metadata.file_path`` spells ``path``."""
+    """A file to scan. ``uri`` is how Spark's ``_metadata.file_path`` spells ``path``.
+
+    ``magic`` is its first few bytes, or None if it cannot be opened.
+    """
 
     path: str
     uri: str
     size: int
+    magic: bytes | None
 
 
 def escape_glob(path: str) -> str:
@@ -68,7 +76,7 @@ class Files:
             child_path = child.toString()
             if not _is_hidden(child_path) and status.isFile():
                 uri = self._path(child_path).toUri().toString()
-                found.append(DataFile(child_path, uri, status.getLen()))
+                found.append(DataFile(child_path, uri, status.getLen(), _magic(system, child)))
         return sorted(found)
 
     def children(self, folder: str) -> set[str]:
@@ -104,5 +112,13 @@ class Files:
         self.write_bytes(path, json.dumps(value, indent=2, ensure_ascii=False).encode())
 
 
+def _magic(system, location) -> bytes | None:
+    try:
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readNBytes(_MAGIC_BYTES))
+    except Py4JJavaError:
+        return None
+
+
 def _is_hidden(path: str) -> bool:
     return path.rsplit("/", 1)[-1].startswith(("_", "."))

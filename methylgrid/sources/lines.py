@@ -1,14 +1,15 @@
-"""Scan many text files, plain or compressed, as one table of lines."""
+"""Scan many text files, plain or compressed under any name, as one table of lines."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from methylgrid.runtime import local_table
+from methylgrid.sources.compression import is_misnamed, unpack_lines
 from methylgrid.sources.files import DataFile, Files, escape_glob
 
 Listing = Mapping[str, list[DataFile]]
@@ -28,18 +29,23 @@ def list_files(spark: SparkSession, paths: Iterable[str]) -> Listing:
     return {path: files for path, files in zip(paths, found, strict=True) if files is not None}
 
 
-def read_lines(spark: SparkSession, paths: Iterable[str], what: str = "file") -> DataFrame:
-    """``line_text`` of all the files, each line tagged with the ``file_path`` it was listed as.
-
-    An absent file is an error; an empty one simply has no lines.
-    """
+def require_files(spark: SparkSession, paths: Iterable[str], what: str) -> Listing:
+    """:func:`list_files`, but an absent path is an error."""
     paths = list(paths)
     listing = list_files(spark, paths)
     absent = [path for path in paths if path not in listing]
     if absent:
         more = f" (and {len(absent) - 1} more)" if len(absent) > 1 else ""
         raise FileNotFoundError(f"The {what} does not exist: {absent[0]}{more}")
-    return scan_lines(spark, listing)
+    return listing
+
+
+def read_lines(spark: SparkSession, paths: Iterable[str], what: str = "file") -> DataFrame:
+    """``line_text`` of all the files, each line tagged with the ``file_path`` it was listed as.
+
+    An absent file is an error; an empty one simply has no lines.
+    """
+    return scan_lines(spark, require_files(spark, paths, what))
 
 
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,10 +60,11 @@ def scan_lines(spark: SparkSession, listing: Listing) -> DataFrame:
     if not files:
         return local_table(spark, [], "file_path string, line_text string")
 
-    # A gzip file is read by one task. One that would hold up the job is spread before parsing.
+    # One task reads a gzip or misnamed file. If that would hold up the job, its lines are spread.
     cores = spark.sparkContext.defaultParallelism
     too_large = max(_LARGE_GZIP_BYTES, 2 * sum(file.size for file in files) / cores)
-    stragglers = {file for file in files if file.path.endswith(".gz") and file.size > too_large}
+    large = [file for file in files if file.size > too_large]
+    stragglers = {file for file in large if file.path.endswith(".gz") or is_misnamed(file)}
     lines = _scan(spark, [file for file in files if file not in stragglers])
     if stragglers:
         lines = lines.union(_scan(spark, stragglers).repartition(cores))
@@ -69,7 +76,15 @@ def scan_lines(spark: SparkSession, listing: Listing) -> DataFrame:
     return lines.join(owner_table, "uri").select("file_path", "line_text")
 
 
-def _scan(spark: SparkSession, files: Iterable[DataFile]) -> DataFrame:
-    paths = [escape_glob(file.path) for file in files]
+def first_line(spark: SparkSession, file: DataFile) -> str | None:
+    """The first line of a file, or None if it has none."""
+    first = _scan(spark, [file]).first() if file.size else None
+    return first and first.line_text
+
+
+def _scan(spark: SparkSession, files: Collection[DataFile]) -> DataFrame:
+    paths = [escape_glob(file.path) for file in files if not is_misnamed(file)]
     text = spark.read.schema("line_text string").text(paths, lineSep="\n")
-    return text.select(F.col("_metadata.file_path").alias("uri"), "line_text")
+    lines = text.select(F.col("_metadata.file_path").alias("uri"), "line_text")
+    misnamed = [file for file in files if is_misnamed(file)]
+    return lines.union(unpack_lines(spark, misnamed)) if misnamed else lines

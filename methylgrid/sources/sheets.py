@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import string
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +19,12 @@ from methylgrid.sources.matrix_file import KEY_HEADER
 
 # The columns that a sample sheet or results manifest must have.
 SHEET_HEADER = ("sample", "bedgraph_file_path")
+# A path, less its folders, the usual suffixes, and the marks of a per-sample output folder.
+_FILE_NAME = re.compile(
+    r"(?:.*/(?=[^/]))?(name=)?(?P<name>.*?)"
+    r"(?i:\.(?:bedgraph|bed|bg|tsv|txt|gz|bgz|bz2))*(?(1)-[0-9A-F]+)/*",
+    re.DOTALL,
+)
 
 
 def read_sample_sheet(spark: SparkSession, path: str) -> DataFrame:
@@ -43,6 +51,13 @@ def write_sample_sheet(spark: SparkSession, paths: Mapping[str, str], path: str)
     Files(spark).write_bytes(path, text.getvalue().encode())
 
 
+def name_after_files(paths: Iterable[str]) -> dict[str, str]:
+    """A sample name for each path: its bare file name, or the whole path if that is not unique."""
+    bare = {path: _FILE_NAME.fullmatch(path)["name"] for path in paths}
+    uses = Counter(bare.values())
+    return {path: name if name and uses[name] == 1 else path for path, name in bare.items()}
+
+
 def with_status(sheets: DataFrame) -> DataFrame:
     """Add ``status``: ``no_name``, ``no_path``, ``repeated_name`` or, if usable, ``ok``."""
     has_name, has_path = (
@@ -112,6 +127,13 @@ class SampleSheet:
         """From a CSV file."""
         return cls.from_rows(read_sample_sheet(spark, path))
 
+    def followed_by(self, other: SampleSheet) -> SampleSheet:
+        """The samples of both sheets. A name that this one has is repeated in the other."""
+        repeats = [name for name in other.paths if name in self.paths]
+        added = {name: path for name, path in other.paths.items() if name not in self.paths}
+        unusable = ({"sample_id": name, "status": "repeated_name"} for name in repeats)
+        return SampleSheet({**self.paths, **added}, (*self.unusable, *other.unusable, *unusable))
+
     @property
     def samples(self) -> list[str]:
         """The usable names, in sheet order."""

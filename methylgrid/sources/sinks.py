@@ -6,18 +6,21 @@ range lets a large sample span several tasks. No writer replaces an existing fol
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from methylgrid.functions.intervals import REGION, SITE, parse_region_id
+from methylgrid.functions.intervals import REGION, SITE, is_valid, parse_region_id, region_id
 from methylgrid.functions.labels import folder_name
 from methylgrid.functions.text import line_content, tab_line
 from methylgrid.runtime import local_table
 from methylgrid.sources.files import Files
 from methylgrid.sources.sheets import SampleSheet, write_sample_sheet
 
+logger = logging.getLogger(__name__)
+
 # Per-sample outputs are partitioned by this column, which holds a safe form of the sample's name.
 FOLDER_COLUMN = "name"
 _SITE_VALUES = ("meth_rate", "meth_count", "unmeth_count")
@@ -26,12 +29,18 @@ _SITE_VALUES = ("meth_rate", "meth_count", "unmeth_count")
 def write_bed(regions: DataFrame, folder: str) -> None:
     """Write each region of a table once, as headerless three-column BED in region order.
 
-    The table may give its regions by coordinates or only by ``region_id``.
+    The table may give its regions by coordinates or only by ``region_id``. Regions with negative or
+    inverted coordinates are written too, with a warning, because a later run would ignore them.
     """
     if not set(REGION) <= set(regions.columns):
         regions = regions.select(F.inline(F.array(parse_region_id(F.col("region_id"))))).dropna()
+    written, invalid = Observation(), F.when(~is_valid(REGION), region_id())
     in_order = regions.select(*REGION).distinct().orderBy(*REGION)
+    in_order = in_order.observe(written, F.count(invalid).alias("n"), F.min(invalid).alias("first"))
     in_order.select(F.concat_ws("\t", *REGION)).write.text(folder)
+    if written.get["n"]:
+        message = "%d regions in %s, such as %s, are invalid, and a later run would ignore them"
+        logger.warning(message, written.get["n"], folder, written.get["first"])
 
 
 def write_matched_sites(matched: DataFrame, folder: str) -> None:
@@ -54,13 +63,7 @@ def write_matched_sites(matched: DataFrame, folder: str) -> None:
 
 def write_region_rates(rates: DataFrame, folder: str, source: str = "sample_id") -> None:
     """Write each source's rates as four-column bedGraph in region order; missing is empty."""
-    lines = rates.select(
-        folder_name(source).alias(FOLDER_COLUMN),
-        *REGION,
-        tab_line(*REGION, "meth_rate", missing="").alias("line"),
-    )
-    in_order = lines.orderBy(FOLDER_COLUMN, *REGION).select(FOLDER_COLUMN, "line")
-    in_order.write.partitionBy(FOLDER_COLUMN).text(folder)
+    _write_sorted(rates, source, REGION, tab_line(*REGION, "meth_rate", missing=""), folder)
 
 
 def subfolders(spark: SparkSession, sources: Sequence[str]) -> dict[str, str]:
@@ -83,3 +86,19 @@ def publish_rates(rates: DataFrame, samples: Sequence[str], folder: str) -> Samp
     paths = output_paths(spark, f"{folder}/region_rates", samples)
     write_sample_sheet(spark, paths, f"{folder}/manifest.csv")
     return SampleSheet(paths)
+
+
+def publish_sites(sites: DataFrame, samples: Sequence[str], folder: str) -> None:
+    """Write ``sites/`` as six-column bedGraph, and the ``samples.csv`` that lists them."""
+    spark, line = sites.sparkSession, tab_line(*SITE, *_SITE_VALUES, missing="NA")
+    _write_sorted(sites, "sample_id", SITE, line, f"{folder}/sites")
+    paths = output_paths(spark, f"{folder}/sites", samples)
+    write_sample_sheet(spark, paths, f"{folder}/samples.csv")
+
+
+def _write_sorted(
+    rows: DataFrame, source: str, interval: Sequence[str], line: Column, folder: str
+) -> None:
+    lines = rows.select(folder_name(source).alias(FOLDER_COLUMN), *interval, line.alias("line"))
+    in_order = lines.orderBy(FOLDER_COLUMN, *interval).select(FOLDER_COLUMN, "line")
+    in_order.write.partitionBy(FOLDER_COLUMN).text(folder)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 import pytest
 
 from methylgrid.cli import main
@@ -16,16 +14,14 @@ def test_each_step_takes_the_output_of_the_one_before(tmp_path):
     bed = write_lines(tmp_path / "regions.bed", ["chr1\t0\t9", "chr2\t0\t9"])
     inputs = {
         sample: write_lines(
-            tmp_path / sample,
+            tmp_path / f"{sample}.bedGraph.gz",
             [f"chr1\t1\t2\t{rate}\tchr1\t0\t9", "chr2\t1\t2\t0.5\tchr2\t0\t9"],
         )
         for sample, rate in {"liver_1": 0.9, "fetal_lung_1": 0.1}.items()
     }
     assert main(["rates", "--matched", *inputs.values(), "--output", f"{tmp_path}/rates"]) == 0
 
-    outputs = json.loads((tmp_path / "rates/outputs.json").read_text())
-    rows = [f"{sample},{outputs[path]}" for sample, path in inputs.items()]
-    manifest = write_lines(tmp_path / "manifest.csv", ["sample,bedgraph_file_path", *rows])
+    manifest = f"{tmp_path}/rates/manifest.csv"
     assert main(["matrix", "--manifest", manifest, "--bed", bed, "--output", f"{tmp_path}/m"]) == 0
 
     paths = ["--matrix", f"{tmp_path}/m/matrix", "--output", f"{tmp_path}/heatmap"]
@@ -33,6 +29,13 @@ def test_each_step_takes_the_output_of_the_one_before(tmp_path):
     assert written_lines(tmp_path / "heatmap/markers.bed") == ["chr1\t0\t9"]
 
 
+def test_inspection_shows_a_line_for_each_file(tmp_path, capsys):
+    counted = write_lines(tmp_path / "six.gz", ["track", "chr1\t1\t2\t75\t3\t1"])
+    assert main(["inspect", counted, write_lines(tmp_path / "empty", [])]) == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "six.gz|gzip|count|2|1|1|1|75.0|" in shown and "empty|none|rate|0|0|0|0|NULL|" in shown
+
+
 def test_bad_input_gives_one_line_and_a_failing_status(tmp_path, capsys):
     arguments = ["--sheet", "/absent.csv", "--bed", "/absent.bed", "--output", str(tmp_path)]
     assert main(["cohort", *arguments]) == 1

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from methylgrid.functions.intervals import REGION
 from methylgrid.operators.matrix import RegionMatrix
 from methylgrid.plans import markers, rates
 from methylgrid.plans.sql import load_sql
 from methylgrid.runtime import local_table
-from methylgrid.sources import lines
+from methylgrid.sources import lines, rate_files
 from methylgrid.sources.matrix_file import read_matrix, write_matrix
 from methylgrid.sources.rate_files import read_region_rates
 from methylgrid.sources.records import (
@@ -78,6 +82,30 @@ def test_a_dominant_gzip_file_is_spread_over_tasks(spark, tmp_path, monkeypatch)
     assert_same_rows(found.select("line_text"), zip(text))
 
 
+def test_compression_is_recognised_by_content(spark, tmp_path):
+    text = "\ufeffchr1\t1\t2\t0.5\r\nchré\t3\t4\t1".encode()
+    contents = {
+        "blocks.bedGraph.bgz": b"".join(map(gzip.compress, (text[:9], text[9:], b""))),
+        "packed [1].bedGraph": gzip.compress(text),
+        "plain 1%.gz": text,
+        "other.gz": bz2.compress(text),
+        "honest.gz": gzip.compress(text),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    paths = [str(tmp_path / name) for name in contents]
+    sites = [("chr1", 1, 2, 0.5), ("chré", 3, 4, 1.0)]
+    assert_same_rows(read_sites(spark, paths), [(path, *site) for path in paths for site in sites])
+
+
+@pytest.mark.parametrize("name", ["cut.bgz", "cut.gz"])
+def test_a_damaged_site_file_fails_the_scan_by_name(spark, tmp_path, name):
+    # Truncated on purpose.
+    (tmp_path / name).write_bytes(gzip.compress(b"chr1\t1\t2\t0.5\n" * 999)[:-12])
+    with pytest.raises((PySparkException, Py4JJavaError), match=name):
+        read_sites(spark, [str(tmp_path / name)]).count()
+
+
 def test_files_that_would_silently_read_as_empty_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="gone.bg"):
         read_sites(spark, [str(tmp_path / "gone.bg")])
@@ -107,12 +135,14 @@ def test_a_sheet_keeps_names_and_order_and_ignores_other_columns(spark, tmp_path
     assert statuses == {2: "no_path", 3: "repeated_name"}
 
 
-def test_unusable_rate_files_skip_their_samples_whole(spark, tmp_path):
+def test_unusable_rate_files_skip_their_samples_whole_in_one_scan(spark, tmp_path, monkeypatch):
+    scan = Mock(wraps=rate_files.scan_lines)
+    monkeypatch.setattr(rate_files, "scan_lines", scan)
     # A truncated and a false gzip file, made up for this test.
     chance = random.Random(0)
     long_text = "".join(f"chr1\t{at}\t{at + 1}\t{chance.random()}\n" for at in range(20_000))
     (tmp_path / "cut off.gz").write_bytes(gzip.compress(long_text.encode())[:-5000])
-    (tmp_path / "false.gz").write_bytes(b"not compressed")
+    (tmp_path / "false.gz").write_bytes(b"\x1f\x8b but not compressed")
     manifest = {
         "good": write_lines(tmp_path / "good", ["chr1\t1\t2\t0.5"] * 2 + ["chr1\t3\t4\t", "junk"]),
         "gone": str(tmp_path / "gone"),
@@ -122,7 +152,8 @@ def test_unusable_rate_files_skip_their_samples_whole(spark, tmp_path):
         "cut": str(tmp_path / "cut off.gz"),
         "false": str(tmp_path / "false.gz"),
     }
-    found, skipped, dropped = read_region_rates(spark, SampleSheet(manifest))
+    found, skipped, dropped, conflicts = read_region_rates(spark, SampleSheet(manifest))
+    assert scan.call_count == 1 and not conflicts
     assert dropped == {manifest[name]: {"too_few_fields": 1} for name in ("good", "commas")}
     assert_same_rows(found, [("good", "chr1", 1, 2, 0.5), ("good", "chr1", 3, 4, None)])
     assert skipped == {"gone": "missing", "empty": "empty", "comments": "empty"} | dict.fromkeys(
@@ -130,6 +161,17 @@ def test_unusable_rate_files_skip_their_samples_whole(spark, tmp_path):
     )
 
 
+def test_a_rate_file_needs_one_line_with_coordinates_and_its_conflicts_are_counted(spark, tmp_path):
+    texts = {
+        "names": ["chrom\tstart\tend\trate", "junk"],
+        "inverted": ["chrom\tstart\tend\trate", "chr1\t9\t1\t0.5"],
+        "torn": ["chr1\t1\t2\t0.1", "chr1\t1\t2\t0.9", "chr2\t1\t2\tNA", "chr2\t1\t2\t0.5"],
+    }
+    manifest = {name: write_lines(tmp_path / name, text) for name, text in texts.items()}
+    found = read_region_rates(spark, SampleSheet(manifest))
+    assert (found.skipped, found.conflicts) == ({"names": "unreadable"}, {manifest["torn"]: 2})
+
+
 def test_a_matrix_survives_its_file_exactly(spark, many_slices, tmp_path):
     values = np.random.default_rng(1).random((40, len(ODD_NAMES))) ** 20
     values[values > 0.2] = np.nan
@@ -141,18 +183,29 @@ def test_a_matrix_survives_its_file_exactly(spark, many_slices, tmp_path):
     assert [int(line.split("\t")[1]) for line in body] == list(range(0, 400, 10))
     for path in (str(tmp_path / "matrix"), write_lines(tmp_path / "one.tsv.gz", [header, *body])):
         found = read_matrix(spark, path)
-        assert found.samples == matrix.samples
-        assert sorted(rows_of(found.rows)) == rows_of(matrix.rows)
+        assert found.samples == matrix.samples and not found.faults()
+        assert sorted(rows_of(found.matrix().rows)) == rows_of(matrix.rows)
 
 
 def test_a_hand_edited_matrix_is_read_by_its_header(spark, tmp_path):
     short = "x\t9\tchr2\t1"
     text = ["a\tend\tchr\tstart\tb\r", "inf\t2e1\tchr1\t10.0\t.5\r", short, "", short]
-    found = read_matrix(spark, write_lines(tmp_path / "matrix.tsv", text))
+    found = read_matrix(spark, write_lines(tmp_path / "matrix.tsv", text)).matrix()
     assert found.samples == ("a", "b")
     assert_same_rows(found.rows, [("chr1", 10, 20, [None, 0.5]), ("chr2", 1, 9, [None, None])])
 
 
+def test_every_line_of_a_quoted_and_damaged_matrix_is_accounted_for(spark, tmp_path):
+    # Damaged on purpose.
+    text = ['"chr" "start" "end" "a" "b"', '"chr1" "0" "9" "0.5" "NA"', "chr1 0.0 9 .5 NA"]
+    text += ["chr2 1x 9 1 1", "chr3 0 9 0,1 1", "chr4 0 9 1", "chr5 0 9 1 1", "chr5 0 9 NA 1"]
+    path = write_lines(tmp_path / "matrix.tsv", [line.replace(" ", "\t") for line in text])
+    found = read_matrix(spark, path)
+    assert found.faults() == {"bad_coordinate": 1, "conflict": 2, "short_row": 1, "junk_cell": 1}
+    expected = [("chr1", [0.5, None]), ("chr3", [None, 1.0]), ("chr4", [1.0, None])]
+    assert_same_rows(found.matrix().rows.select("chrom", "rates"), expected)
+
+
 @pytest.mark.parametrize("text", [[], ["chrom\tstart\tend\ta"], ["chr\tstart\tend\ta\ta"]])
 def test_a_matrix_needs_a_sound_header(spark, tmp_path, text):
     with pytest.raises(ValueError):
@@ -189,13 +242,14 @@ def test_published_rates_are_sorted_and_rebuild_the_same_rates(spark, awkward, t
         fields = [line.split("\t") for line in written_lines(path)]
         regions = [(chrom, int(start), int(end)) for chrom, start, end, _ in fields]
         assert regions and regions == sorted(regions)
-    found, skipped, dropped = read_region_rates(spark, manifest)
-    assert not skipped and not dropped
+    found, *faults = read_region_rates(spark, manifest)
+    assert not any(faults)
     assert_same_rows(found, means.select("* EXCLUDE (n_sites)").fetchall())
 
 
 def test_written_matches_are_valid_matched_site_files(spark, awkward, tmp_path):
     matched = rates.extract_region_sites(spark, awkward, str(tmp_path / "out"))
+    assert not any("site_calls" in file for file in matched.inputFiles()), "sites are scanned again"
     folders = [str(folder) for folder in (tmp_path / "out").glob("name=*")]
     assert len(folders) == matched.select("sample_id").distinct().count()
     columns = [*REGION, "double(site_start)", "double(meth_count)", "double(unmeth_count)"]
@@ -205,12 +259,12 @@ def test_written_matches_are_valid_matched_site_files(spark, awkward, tmp_path):
 
 
 @pytest.mark.usefixtures("many_slices")
-def test_exported_markers_are_a_valid_region_list_in_line_order(spark, awkward, tmp_path):
+def test_exported_markers_are_a_valid_region_list_in_line_order(spark, awkward, tmp_path, caplog):
     exported = markers.export_marker_bed(spark, awkward, output_dir=str(tmp_path / "bed"))
     in_order = rows_of(exported.orderBy("line_pos").select(*REGION))
     assert written_lines(tmp_path / "bed") == ["\t".join(map(str, region)) for region in in_order]
     # One marker of this atlas starts below 0. It is exported as it is, and is no valid region.
-    assert in_order[0] == ("chr1", -5, 950)
+    assert in_order[0] == ("chr1", -5, 950) and "such as chr1--5-950, are invalid" in caplog.text
     assert_same_rows(read_regions(spark, str(tmp_path / "bed")).drop("extra"), in_order[1:])
 
 

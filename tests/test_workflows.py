@@ -5,8 +5,11 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from methylgrid.runtime import shared_folder
+from methylgrid.sources.sheets import name_after_files
 from methylgrid.stores.sites import SiteStore
 from methylgrid.workflows.cohort import run_cohort, run_sites_to_matrix
 from methylgrid.workflows.heatmap import HeatmapOptions, run_heatmap
@@ -215,6 +218,39 @@ def test_bad_inputs_fail_before_anything_is_written(spark, inputs, tmp_path):
     assert not Path(out).exists()
 
 
+def test_a_sheet_without_the_target_fails_before_anything_is_written(spark, inputs, tmp_path):
+    with pytest.raises(ValueError, match="no sample has the target label 'lung'"):
+        run_cohort(spark, *inputs, str(tmp_path), options=HeatmapOptions(target="lung"))
+    assert not snapshot(tmp_path)
+
+
+def test_the_copy_of_the_matched_lines_is_freed_after_use(spark, configure, inputs, tmp_path):
+    shared_folder(spark)
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    configure("spark.checkpoint.dir", str(tmp_path / "shared"))
+    run_sites_to_matrix(spark, *inputs, str(tmp_path / "out"))
+    left = [pq.read_schema(file).names for file in (tmp_path / "shared").rglob("*.parquet")]
+    assert left and not any("line_text" in columns for columns in left)
+
+
+def test_the_heatmap_reports_the_faulty_lines_of_its_matrix(spark, tmp_path):
+    path = write_lines(tmp_path / "matrix.tsv", tabbed([*MATRIX, "chr9 1x 5 1 1 1 1"]))
+    assert run_heatmap(spark, path, str(tmp_path / "out")).n_regions == 2
+    report = json.loads((tmp_path / "out/report.json").read_text())
+    assert report == {"faulty_matrix_lines": {"bad_coordinate": 1}}
+
+
+def test_samples_are_named_after_their_files_and_kept_apart():
+    names = {
+        "/in/liver_1.bedGraph.gz": "liver_1",
+        "out/name=lung_2.v1-0A9F/": "lung_2.v1",
+        "/a/twin.bed": "/a/twin.bed",
+        "twin": "twin",
+        "/in/.gz": "/in/.gz",
+    }
+    assert name_after_files(names) == names
+
+
 def test_earlier_results_are_never_overwritten(spark, inputs, output):
     before = snapshot(output)
     with pytest.raises(FileExistsError):
