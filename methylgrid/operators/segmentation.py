@@ -8,23 +8,20 @@ from pyspark.sql import functions as F
 from methylgrid.functions.labels import label_of, tissue_label
 from methylgrid.operators.ordering import SlicedWindow
 from methylgrid.operators.overlap import valid_sites
-from methylgrid.runtime import materialize, sample_names
+from methylgrid.operators.repairs import as_fractions, percent_scales
+from methylgrid.runtime import materialize
 
-# What a call without read counts is worth, and the most that any one call is, in reads.
-_ASSUMED_DEPTH = 10
-_MAX_DEPTH = 50
 
-
-def tissue_patterns(sites: DataFrame, min_tissues: float) -> DataFrame:
+def tissue_patterns(sites: DataFrame, min_tissues: float, assumed_depth: float) -> DataFrame:
     """The ``pattern`` of each position that enough tissues cover: each label's rate and reads.
 
-    Read counts are used where a call has them, because they do not depend on its rate scale.
+    Read counts are used where a call has them, and otherwise its rate, which must be a fraction.
     """
     meth, unmeth = F.col("meth_count").cast("double"), F.col("unmeth_count")
     has_reads = (meth >= 0) & (unmeth >= 0) & (meth + unmeth > 0)
     only_rate = meth.isNull() & unmeth.isNull() & F.col("meth_rate").between(0, 1)
     rate = F.when(has_reads, meth / (meth + unmeth)).when(only_rate, F.col("meth_rate"))
-    reads = F.when(has_reads, F.least(meth + unmeth, F.lit(_MAX_DEPTH))).otherwise(_ASSUMED_DEPTH)
+    reads = F.when(has_reads, meth + unmeth).otherwise(assumed_depth)
     return (
         valid_sites(sites)
         .where(rate.isNotNull())
@@ -42,18 +39,21 @@ def segment_sites(
     min_change: float = 0.2,
     min_positions: int = 2,
     min_tissue_share: float = 0.5,
+    assumed_depth: float = 10,
 ) -> DataFrame:
     """Stretches of positions with a common pattern across tissues, as a region list.
 
     Only positions that ``min_tissue_share`` of the tissues cover are used. A stretch ends where the
     next position is more than ``max_gap`` bases away, or where any tissue's rate changes by
-    ``min_change`` more than its read depth can explain. Stretches never overlap.
+    ``min_change`` more than its read depth can explain. Stretches never overlap. A call without
+    counts is worth ``assumed_depth`` reads, and is in percent if its sample has any rate above 1.
 
     Each has its ``n_positions``, ``n_tissues``, the tissues' ``mean_rate``, the ``lowest_label``
     and ``highest_label``, and the ``spread`` between those two, by which to pick candidates.
     """
-    n_tissues = len({label_of(sample) for sample in sample_names(sites)})
-    patterns = materialize(tissue_patterns(sites, min_tissue_share * n_tissues))
+    scales = percent_scales(sites)
+    min_tissues = min_tissue_share * len({label_of(sample) for sample in scales})
+    patterns = materialize(tissue_patterns(as_fractions(sites, scales), min_tissues, assumed_depth))
     position = F.col("site_start")
 
     def unexplained(_: Column, here: Column, before: Column) -> Column:

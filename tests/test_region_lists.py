@@ -72,6 +72,19 @@ def test_planted_stretches_are_found_at_their_borders(spark, many_slices):
     assert_same_rows(distinctive.select(*REGION, "n_positions", "n_tissues"), expected)
 
 
+def test_deep_calls_show_a_small_step(spark):
+    reads = [("liver_1", "chr1", at, at + 1, None, 300 if at < 3 else 650) for at in range(6)]
+    sites = local_table(spark, [(*row, 1_000 - row[-1]) for row in reads], SCHEMAS["site_calls"])
+    found = segment_sites(sites)
+    assert_same_rows(found.select("region_start", "mean_rate"), [(0, 0.3), (3, 0.65)])
+
+
+def test_a_sample_in_percent_without_counts_is_read_in_full(spark):
+    rows = [("liver_1", "chr1", at, at + 1, 0.9 if at < 3 else 95.0, None, None) for at in range(6)]
+    found = segment_sites(local_table(spark, rows, SCHEMAS["site_calls"]))
+    assert_same_rows(found.select("region_start", "mean_rate"), [(0, 0.009), (3, 0.95)])
+
+
 def test_discovered_regions_are_disjoint_and_recover_known_markers(spark, realistic):
     found = sorted(rates.discover_candidate_regions(spark, realistic).collect())
     assert all(a.chrom != b.chrom or a.region_end <= b.region_start for a, b in pairwise(found))
