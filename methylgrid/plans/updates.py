@@ -17,7 +17,7 @@ from methylgrid.sources.rate_files import distinct_records
 from methylgrid.sources.sheets import SampleSheet
 from methylgrid.sources.tables import read_atlas, read_sheet, read_sites_and_regions, read_table
 from methylgrid.stores.matrix import MatrixStore
-from methylgrid.stores.rates import ReadTotalStore, RegionRateStore
+from methylgrid.stores.rates import TOP_UP, ReadTotalStore, RegionRateStore
 from methylgrid.workflows.resume import ResumableRun
 
 
@@ -63,11 +63,10 @@ def merge_top_up_counts(
     sites, regions = read_sites_and_regions(spark, data_dir)
     store = ReadTotalStore(spark, output_dir or fresh_folder(spark, "read-totals"))
     store.add(sites, regions, "cohort")
-    calls = read_table(spark, data_dir, "call_feed").drop("called_at", "sent_at")
-    store.add(calls.distinct(), regions, "top-up")
+    store.add_calls(read_table(spark, data_dir, "call_feed"), regions)
     change = (
-        F.when(F.col("last_delivery") != "top-up", "kept")
-        .when(F.col("first_delivery") == "top-up", "inserted")
+        F.when(F.col("last_delivery") != TOP_UP, "kept")
+        .when(F.col("first_delivery") == TOP_UP, "inserted")
         .otherwise("updated")
     )
     return store.read().select(

@@ -12,7 +12,13 @@ from methylgrid.operators.rates import match_sites, pooled_rates, region_rates
 from methylgrid.runtime import materialize
 from methylgrid.stores.tables import Change, StoredTable
 
+# The name under which calls of further sequencing count as a delivery.
+TOP_UP = "top-up"
 _CELL = ["sample_id", *REGION]
+_CALL_SCHEMA = (
+    "call_id bigint, sample_id string, chrom string, site_start bigint, site_end bigint,"
+    " meth_count bigint, unmeth_count bigint, top_up int"
+)
 
 
 class RegionRateStore:
@@ -29,17 +35,23 @@ class RegionRateStore:
         return self._table.exists()
 
     def refresh(self, sites: DataFrame, regions: DataFrame) -> None:
-        """Switch to ``regions``: compute new regions, drop withdrawn ones and keep the rest."""
+        """Switch to ``regions``: compute new regions, drop withdrawn ones and keep the rest.
+
+        The list that is in force already changes nothing, so a refresh can be repeated.
+        """
         stored, listed = self._table.read(), materialize(distinct_regions(regions))
         old_list = stored.where("sample_id IS NULL")
         added = materialize(listed.join(old_list, list(REGION), "left_anti"))
+        is_revision = self.exists()
+        if is_revision and added.isEmpty() and listed.count() == old_list.count():
+            return
         rates = region_rates(sites, added, self._mode)
         computed = rates.unionByName(added, allowMissingColumns=True)
         kept = stored.join(listed, list(REGION), "left_semi").withColumn("is_new", F.lit(False))
-        self._table.replace(kept.unionByName(computed.withColumn("is_new", F.lit(True))))
+        self._table.replace(kept.unionByName(computed.withColumn("is_new", F.lit(is_revision))))
 
     def read(self) -> DataFrame:
-        """The rates; ``is_new`` marks the regions that the last refresh computed."""
+        """The rates; ``is_new`` marks the regions that the list before the present one lacked."""
         return self._table.read().where("sample_id IS NOT NULL")
 
 
@@ -52,13 +64,36 @@ class ReadTotalStore:
             " first_delivery string, last_delivery string"
         )
         self._table = StoredTable(spark, folder, schema, keys=_CELL)
+        self._calls = StoredTable(spark, f"{folder}/calls", _CALL_SCHEMA)
 
     def add(self, sites: DataFrame, regions: DataFrame, delivery: str) -> None:
         """Add the reads of ``sites``, unless a delivery of that name is already in.
 
         Only the cells that the delivery covers are written, and earlier sites are not needed.
         """
-        if self._table.has_applied(Change(delivery)):
+        self._merge(sites, regions, Change(delivery))
+
+    def add_calls(self, calls: DataFrame, regions: DataFrame) -> None:
+        """Add the reads of every ``call_id`` that is not in yet, as the delivery ``TOP_UP``.
+
+        New calls are logged first, and the totals then catch up with the log. So each counts once,
+        however the deliveries overlap and wherever one was stopped.
+        """
+        logged, number = self._calls.read(), self._calls.last_applied(TOP_UP) + 1
+        numbered = calls.withColumn("top_up", F.lit(number)).select(logged.columns).distinct()
+        fresh = materialize(numbered.join(logged, "call_id", "left_anti"))
+        if not fresh.isEmpty():
+            self._calls.add(fresh, Change(TOP_UP, number))
+        pending = self._calls.read().where(F.col("top_up") > self._table.last_applied(TOP_UP))
+        self._merge(pending, regions, Change(TOP_UP, self._calls.last_applied(TOP_UP)))
+
+    def read(self) -> DataFrame:
+        """The totals with their pooled ``meth_rate``, and the first and last delivery of each."""
+        rate = methylated_share(F.col("meth_total"), F.col("unmeth_total"))
+        return self._table.read().withColumn("meth_rate", rate)
+
+    def _merge(self, sites: DataFrame, regions: DataFrame, delivery: Change) -> None:
+        if self._table.has_applied(delivery):
             return
         stored = self._table.read().select(
             *_CELL, F.struct("meth_total", "unmeth_total", "first_delivery").alias("stored")
@@ -69,12 +104,7 @@ class ReadTotalStore:
                 (F.col(name) + F.coalesce(f"stored.{name}", F.lit(0))).cast("bigint").alias(name)
                 for name in ("meth_total", "unmeth_total")
             ),
-            F.coalesce("stored.first_delivery", F.lit(delivery)).alias("first_delivery"),
-            F.lit(delivery).alias("last_delivery"),
+            F.coalesce("stored.first_delivery", F.lit(delivery.source)).alias("first_delivery"),
+            F.lit(delivery.source).alias("last_delivery"),
         )
-        self._table.add(merged, Change(delivery))
-
-    def read(self) -> DataFrame:
-        """The totals with their pooled ``meth_rate``, and the first and last delivery of each."""
-        rate = methylated_share(F.col("meth_total"), F.col("unmeth_total"))
-        return self._table.read().withColumn("meth_rate", rate)
+        self._table.add(merged, delivery)

@@ -11,10 +11,11 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +24,7 @@ from methylgrid.runtime import local_table
 from methylgrid.sources.files import Files, escape_glob
 from methylgrid.sources.sinks import FOLDER_COLUMN, subfolders
 
-# A table with this many folders is rewritten as one by its next change.
+# A bucket, or a table without any, is rewritten as one folder once it has more than this.
 MAX_PARTS = 24
 
 
@@ -78,44 +79,66 @@ class _CommittedFolders:
 
 
 class StoredTable(_CommittedFolders):
-    """A table that is added to or replaced. Given ``keys``, the newest row of a key counts."""
+    """A table that is added to or replaced. Given ``keys``, the newest row of a key counts.
+
+    Given ``bucket``, a number computed from a row's key, every write is partitioned by it, and
+    single buckets can be read or replaced without touching the others.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        bucket: Column | None = None,
     ) -> None:
         super().__init__(spark, folder, schema)
-        self.keys = list(keys)
+        self.keys, self._bucket = list(keys), bucket
+
+    def read(self, buckets: Collection[str] | None = None) -> DataFrame:
+        """The table, or some buckets, as of the newest commit, whatever changes later."""
+        parts = [part for part in self._latest()["parts"] if _is_in(part, buckets)]
+        rows, overlap = self._scan(parts), len(parts) > len(set(map(_bucket_of, parts)))
+        return (self._newest(rows) if overlap else rows).select(self._columns)
 
-    def read(self) -> DataFrame:
-        """The table as of its newest commit; later changes do not affect the result."""
-        parts = self._latest()["parts"]
-        rows = self._scan(parts)
-        return (self._newest(rows) if len(parts) > 1 else rows).select(self._columns)
+    def buckets_of(self, rows: DataFrame) -> set[str]:
+        """The buckets that ``rows`` belong to."""
+        return {str(row[0]) for row in rows.select(self._bucket).distinct().collect()}
+
+    def last_applied(self, source: str) -> int:
+        """The sequence number of the source's latest committed change, or -1."""
+        return self._latest()["applied"].get(source, -1)
 
     def has_applied(self, change: Change) -> bool:
         """Whether this change, or a later one from its source, is committed."""
-        return self._latest()["applied"].get(change.source, -1) >= change.sequence
+        return self.last_applied(change.source) >= change.sequence
 
     def add(self, rows: DataFrame, change: Change | None = None) -> None:
         """Append ``rows``, or in a table with keys insert or update one row per key."""
-        state = self._latest()
-        if len(state["parts"]) < MAX_PARTS:
-            self._write(state, rows, state["parts"], change)
-        else:
-            added = rows.select(*self._columns, F.lit(self._new_part(state)).alias("part"))
-            self._write(state, self._newest(self._scan(state["parts"]).union(added)), [], change)
-
-    def replace(self, rows: DataFrame, change: Change | None = None) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._write(self._latest(), rows, [], change)
+        self.replace(rows, change, buckets=())
+        n_parts = Counter(map(_bucket_of, self._latest()["parts"]))
+        if scattered := {bucket for bucket, n in n_parts.items() if n > MAX_PARTS}:
+            self.replace(self.read(scattered), buckets=scattered)
 
-    def _write(self, state: dict, rows: DataFrame, kept: list[str], change: Change | None) -> None:
+    def replace(
+        self, rows: DataFrame, change: Change | None = None, buckets: Collection[str] | None = None
+    ) -> None:
+        """Put ``rows`` in place of the table, or of some buckets. They may be computed from it."""
         if change and self.has_applied(change):
             return
-        part = self._new_part(state)
-        rows.select(self._columns).write.parquet(f"{self.folder}/{part}")
+        state, rows = self._latest(), rows.select(self._columns)
+        written = [part := self._new_part(state)]
+        if self._bucket is None:
+            rows.write.parquet(f"{self.folder}/{part}")
+        else:
+            rows = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+            rows.write.partitionBy("bucket").parquet(f"{self.folder}/{part}")
+            written = [f"{part}/{name}" for name in self._files.children(f"{self.folder}/{part}")]
+            written = sorted(filter(_bucket_of, written))
+        kept = [old for old in state["parts"] if not _is_in(old, buckets)]
         applied = state["applied"] | (dict([change]) if change else {})
-        self._commit(state, parts=[*kept, part], applied=applied)
+        self._commit(state, parts=kept + written, applied=applied)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         if not self.keys:
@@ -153,3 +176,11 @@ class SampleTable(_CommittedFolders):
             for sample, name in subfolders(self.spark, samples).items()
         }
         self._commit(state, samples=state["samples"] | placed)
+
+
+def _bucket_of(part: str) -> str:
+    return part.partition("/bucket=")[2]
+
+
+def _is_in(part: str, buckets: Collection[str] | None) -> bool:
+    return buckets is None or _bucket_of(part) in buckets

@@ -14,10 +14,17 @@ from methylgrid.functions.intervals import REGION, REGION_SCHEMA, SITE, is_valid
 from methylgrid.functions.rates import depth, pooled_rate, total
 from methylgrid.operators.ordering import SlicedWindow
 from methylgrid.operators.overlap import distinct_regions, overlap_join
-from methylgrid.runtime import materialize, run_together, sample_names
+from methylgrid.runtime import materialize, run_together
 from methylgrid.sources.tables import SCHEMAS
 from methylgrid.stores.tables import StoredTable
-from methylgrid.streaming.jobs import LiveJob, batch_change, drop_copies, keep_aggregate, start
+from methylgrid.streaming.jobs import (
+    LiveJob,
+    batch_change,
+    drop_copies,
+    keep_aggregate,
+    region_bucket,
+    start,
+)
 
 _CELL = ["sample_id", *REGION]
 _CELL_SCHEMA = f"sample_id string, {REGION_SCHEMA}"
@@ -112,16 +119,23 @@ def start_marker_scores(
 
 
 def start_depth_reached(
-    calls: DataFrame, regions: DataFrame, folder: str, every: str | None = None, min_reads: int = 30
+    calls: DataFrame,
+    regions: DataFrame,
+    folder: str,
+    every: str | None = None,
+    min_reads: int = 30,
+    buckets_per_sample: int = 8,
 ) -> LiveJob:
     """Keep the instrument time at which each sample first had ``min_reads`` reads in a region.
 
     A late call can move that time, and a negative count can even undo it. So reads are logged by
-    time, and the cells that a micro-batch touches are worked out again from their logs.
+    time, and the cells that a micro-batch touches are worked out again from their logs. Only their
+    buckets are read or written. A folder must keep the ``buckets_per_sample`` it began with.
     """
     spark = calls.sparkSession
-    log = StoredTable(spark, f"{folder}/reads", _LOG_SCHEMA)
-    reached = StoredTable(spark, f"{folder}/table", _REACHED_SCHEMA, _CELL)
+    bucket = F.xxhash64("sample_id", region_bucket(buckets_per_sample))
+    log = StoredTable(spark, f"{folder}/reads", _LOG_SCHEMA, bucket=bucket)
+    reached = StoredTable(spark, f"{folder}/table", _REACHED_SCHEMA, _CELL, bucket)
 
     def revise(matched: DataFrame, batch_id: int) -> None:
         arrived = materialize(
@@ -129,9 +143,7 @@ def start_depth_reached(
             .agg(total("meth_count").alias("methylated"), F.sum(depth()).alias("reads"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        # Naming the samples lets the scan skip the logs of all that are no longer sequenced.
-        is_active = F.col("sample_id").isin(sample_names(arrived))
-        earlier = log.read().where(is_active & (F.col("batch_id") < batch_id))
+        earlier = log.read(log.buckets_of(arrived)).where(F.col("batch_id") < batch_id)
         touched = earlier.join(arrived.select(_CELL).distinct(), _CELL, "left_semi").union(arrived)
         change = batch_change(batch_id)
         run_together(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from methylgrid.functions.intervals import REGION, REGION_SCHEMA, is_autosome
 from methylgrid.functions.rates import finite
@@ -11,11 +12,21 @@ from methylgrid.operators.matrix import with_sample_columns
 from methylgrid.operators.overlap import distinct_regions, overlap_join
 from methylgrid.operators.rates import mean_rates, tally
 from methylgrid.options import DEFAULT_RULE, MarkerRule
-from methylgrid.runtime import materialize
+from methylgrid.runtime import materialize, sample_names
 from methylgrid.sources.records import SITES, accepted, parse_lines
 from methylgrid.sources.sheets import SampleSheet
 from methylgrid.stores.tables import Change, StoredTable
-from methylgrid.streaming.jobs import LiveJob, drop_copies, keep_aggregate
+from methylgrid.streaming.jobs import (
+    LiveJob,
+    batch_change,
+    drop_copies,
+    keep_aggregate,
+    region_bucket,
+    schema_of,
+    start,
+)
+
+_SAMPLES_BUCKET = -1
 
 
 def start_file_rates(
@@ -33,16 +44,20 @@ def start_marker_set(
     folder: str,
     every: str | None = None,
     rule: MarkerRule = DEFAULT_RULE,
+    n_buckets: int = 24,
 ) -> LiveJob:
     """Keep the list of markers current as the rate records of a manifest's files arrive.
 
-    Each region's means are updated incrementally. The list is then derived from them afresh,
-    because a new target sample can withdraw markers in regions for which it has no record at all.
+    Each region's means are updated incrementally, and markers are selected again in the buckets
+    that changed. Only a new target sample reaches all buckets, because it can withdraw markers in
+    regions for which it has no record at all. A folder must keep the ``n_buckets`` it began with.
     """
+    spark = records.sparkSession
     markers = StoredTable(
-        records.sparkSession,
+        spark,
         f"{folder}/markers",
         f"{REGION_SCHEMA}, target_mean double, other_mean double, abs_diff double",
+        bucket=region_bucket(n_buckets),
     )
     distinct = drop_copies(records, ["file_path", *REGION]).withColumn("meth_rate", finite())
     rates = with_sample_columns(manifest.tag(distinct), rule.kept(manifest.samples))
@@ -53,12 +68,18 @@ def start_marker_set(
         "meth_rate",
         f"stack(2, {', '.join(REGION)}, NULL, NULL, NULL, NULL, sample_id) AS ({', '.join(keys)})",
     )
+    aggregate = side_means(both_keys, keys, rule)
+    bucket = F.when(F.isnull("sample_id"), region_bucket(n_buckets)).otherwise(_SAMPLES_BUCKET)
+    means = StoredTable(spark, f"{folder}/table", schema_of(aggregate), keys, bucket)
 
-    def select(means: DataFrame, change: Change) -> None:
-        arrived = means.where("sample_id IS NOT NULL").select("sample_id").collect()
-        n_targets = len(rule.targets(row.sample_id for row in arrived))
-        contrasts = with_covered_difference(means.where(is_autosome()), n_targets, rule)
-        markers.replace(contrasts.where("is_marker"), change)
+    def revise(changed: DataFrame, batch_id: int) -> None:
+        changed = materialize(changed)
+        means.add(changed, batch_change(batch_id))
+        n_targets = len(rule.targets(sample_names(means.read({str(_SAMPLES_BUCKET)}))))
+        change = Change(f"{n_targets} target samples", batch_id)
+        stale = means.buckets_of(changed) if markers.last_applied(change.source) >= 0 else None
+        contrasts = with_covered_difference(means.read(stale).where(is_autosome()), n_targets, rule)
+        markers.replace(contrasts.where("is_marker"), change, stale)
 
-    job = keep_aggregate(side_means(both_keys, keys, rule), keys, folder, every, select)
-    return LiveJob(job.query, markers.read)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(revise)
+    return LiveJob(start(spark, writer, folder, every), markers.read)

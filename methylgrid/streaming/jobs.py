@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from methylgrid.runtime import is_local
@@ -77,20 +78,22 @@ def batch_change(batch_id: int) -> Change:
     return Change("stream", batch_id)
 
 
+def region_bucket(n_buckets: int) -> Column:
+    """Deals regions over buckets by the megabase, so that neighbouring ones change together."""
+    return F.expr(f"pmod(xxhash64(chrom, shiftright(region_start, 20)), {n_buckets:d})")
+
+
+def schema_of(rows: DataFrame) -> str:
+    """The schema of a table that can store ``rows``."""
+    return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+
+
 def keep_aggregate(
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    folder: str,
-    every: str | None,
-    after_update: Callable[[DataFrame, Change], None] | None = None,
+    aggregate: DataFrame, keys: Sequence[str], folder: str, every: str | None
 ) -> LiveJob:
-    """Upsert the changed rows of a streaming aggregate into ``folder/table``.
-
-    ``after_update`` gets the whole table after each micro-batch, and again if that is replayed.
-    """
+    """Upsert the changed rows of a streaming aggregate into ``folder/table``."""
     spark = aggregate.sparkSession
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in aggregate.dtypes)
-    table = StoredTable(spark, f"{folder}/table", schema, keys)
+    table = StoredTable(spark, f"{folder}/table", schema_of(aggregate), keys)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         change = batch_change(batch_id)
@@ -99,8 +102,6 @@ def keep_aggregate(
             changed.write.format("noop").mode("append").save()
         else:
             table.add(changed, change)
-        if after_update:
-            after_update(table.read(), change)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
     return LiveJob(start(spark, writer, folder, every), table.read)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -58,6 +59,17 @@ def test_changes_apply_once_through_any_number_of_compactions(spark, tmp_path, m
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
+def test_many_changes_to_one_bucket_never_rewrite_another(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "key int, value int", ["key"], F.col("key") % 3)
+    table.add(local_table(spark, [(key, 0) for key in range(6)], table.schema))
+    resting = table.read({"0", "2"}).inputFiles()
+    for value in range(1, tables.MAX_PARTS + 3):
+        table.add(local_table(spark, [(4, value)], table.schema))
+    assert_same_rows(table.read({"1"}), [(1, 0), (4, tables.MAX_PARTS + 2)])
+    assert len(table.read({"1"}).inputFiles()) == 3
+    assert table.read({"0", "2"}).inputFiles() == resting and table.read().count() == 6
+
+
 def test_a_stopped_merge_changes_nothing_and_a_repeated_one_nothing_more(spark, tmp_path):
     store = MatrixStore(spark, str(tmp_path))
     first = matrix_of(spark, [[0.1, 0.2], [0.3, 0.4]], ["kept", "redone"])
@@ -79,9 +91,30 @@ def test_a_refresh_computes_only_regions_that_were_not_listed(spark, sites, tmp_
     store.refresh(sites.where("sample_id = 'a'"), regions_at(spark, 0, 10))
     # Different rates reveal which regions are computed from the sites again.
     changed = sites.where("sample_id = 'a'").withColumn("meth_rate", F.lit(1.0))
-    store.refresh(changed, regions_at(spark, 10, 20))
     expected = [("a", "chr1", 10, 20, 0.25, False), ("a", "chr1", 20, 30, 1.0, True)]
-    assert_same_rows(store.read(), expected)
+    for _ in range(2):
+        store.refresh(changed, regions_at(spark, 10, 20))
+        assert_same_rows(store.read(), expected)
+    store.refresh(changed, regions_at(spark, 20))
+    assert_same_rows(store.read(), [("a", "chr1", 20, 30, 1.0, False)])
+
+
+def test_overlapping_top_ups_add_each_call_once_despite_a_stop_between_commits(
+    spark, sites, tmp_path, monkeypatch
+):
+    store, regions = ReadTotalStore(spark, str(tmp_path)), regions_at(spark, 0)
+    store.add(sites.where("sample_id = 'a'"), regions, "cohort")
+
+    def top_up(*call_ids: int) -> list[tuple]:
+        rows = [(number, "a", "chr1", 5, 6, 10**number, 0, None, None) for number in call_ids]
+        store.add_calls(local_table(spark, rows, SCHEMAS["call_feed"]), regions)
+        return rows_of(store.read().select("meth_total"))
+
+    assert top_up(1, 1) == [(11,)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ReadTotalStore, "_merge", Mock(side_effect=InterruptedError))
+        top_up(1, 2)
+    assert top_up(1, 2, 3) == top_up(1, 2, 3) == [(1_111,)]
 
 
 def test_a_delivery_adds_its_reads_once_despite_a_stop_and_a_replay(spark, sites, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from datetime import datetime
 from pathlib import Path
@@ -16,10 +17,11 @@ from methylgrid.plans import live
 from methylgrid.plans.sql import load_sql
 from methylgrid.sources.lines import watch_lines
 from methylgrid.sources.tables import read_table
+from methylgrid.stores import tables
 from methylgrid.stores.tables import StoredTable
 from methylgrid.streaming.calls import read_intake
 from methylgrid.streaming.files import start_file_rates
-from tests.helpers import assert_matches_sql, assert_same_rows, write_lines
+from tests.helpers import assert_matches_sql, assert_same_rows, snapshot, write_lines
 
 FEEDS = {
     "stream_region_rates": "call_feed",
@@ -118,6 +120,35 @@ def test_a_new_target_sample_withdraws_markers_it_does_not_cover(spark, awkward,
     assert n_markers() == 1
 
 
+@pytest.mark.parametrize("name", ["stream_depth_reached", "stream_marker_set"])
+def test_a_late_batch_touches_only_its_own_buckets(spark, awkward, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    feed, job = Feed(awkward, FEEDS[name], tmp_path), getattr(live, name)
+
+    def deliver_late_row(number: int) -> None:
+        call = (-number, "a", "chrX", 150, 151, 20, 0, *[datetime(2025, 1, number)] * 2)
+        record = ("/r/heart", "chr1", number, 7, 0.5)
+        feed.deliver_rows(call if name == "stream_depth_reached" else record)
+
+    def buckets(paths) -> set[str]:
+        return set(re.findall(r"bucket=(-?\d+)", str(paths))) - {"-1"}
+
+    feed.deliver(feed.rows)
+    for number in (3, 2):
+        deliver_late_row(number)
+        job(spark, feed.study, feed.output)
+    before, scanned, scan = snapshot(tmp_path), [], StoredTable._scan
+    deliver_late_row(1)
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "_scan", lambda *given: scanned.append(given[1]) or scan(*given))
+        result = job(spark, feed.study, feed.output)
+
+    # This batch also compacts its bucket. The last scan is that of the result.
+    written = buckets(snapshot(tmp_path).keys() - before.keys())
+    assert len(written) == 1 < len(buckets(before)) and buckets(scanned[:-1]) == written
+    assert_matches_sql(result, feed.study, load_sql(name))
+
+
 def test_a_running_job_picks_up_text_files_as_they_arrive(spark, awkward, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
