@@ -35,7 +35,9 @@ def with_contrast(matrix: RegionMatrix, rule: MarkerRule = DEFAULT_RULE) -> Regi
         "_target": matrix.values_of(rule.targets(kept)),
         "_other": matrix.values_of(rule.others(kept)),
     }
-    means = matrix.rows.withColumns(sides).withColumns(
+    # Generating the sides keeps later filters above them; pushed down, each would pick them again.
+    picked = F.struct(*(values.alias(name) for name, values in sides.items()))
+    means = matrix.rows.select("*", F.inline(F.array(picked))).withColumns(
         {
             "n_target": F.size("_target").cast("bigint"),
             "n_other": F.size("_other").cast("bigint"),

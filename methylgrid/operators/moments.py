@@ -10,11 +10,13 @@ import numpy as np
 
 from methylgrid.operators.vectors import CANCELLATION, slabs
 
+Sums = dict[str, np.ndarray]
+
 # Values whose deviation is this small against their mean differ only by rounding.
 CONSTANT_WITHIN = 1e-12
 
 
-def centred_sums(x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+def centred_sums(x: np.ndarray, y: np.ndarray) -> Sums:
     """``n``, both means, both sums of squared deviations and the sum of their products."""
     (x_seen, x_values), (y_seen, y_values) = _split(x), _split(y)
     n = x_seen @ y_seen.T
@@ -43,7 +45,24 @@ def centred_sums(x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def squared_differences(x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+def merge_centred(one: Sums, other: Sums) -> Sums:
+    """The :func:`centred_sums` of two sets of columns together (Chan, Golub and LeVeque 1979)."""
+    merged = add_sums(one, other)
+    share = other["n"] / merged["n"].clip(1)
+    drift = {side: other[f"mean_{side}"] - one[f"mean_{side}"] for side in "ab"}
+    for side in "ab":
+        merged[f"mean_{side}"] = one[f"mean_{side}"] + share * drift[side]
+        merged[f"spread_{side}"] += one["n"] * share * drift[side] ** 2
+    merged["product"] += one["n"] * share * drift["a"] * drift["b"]
+    return merged
+
+
+def add_sums(one: Sums, other: Sums) -> Sums:
+    """Plain sums over two sets of columns together."""
+    return {name: one[name] + other[name] for name in one}
+
+
+def squared_differences(x: np.ndarray, y: np.ndarray) -> Sums:
     """``n`` and the sum of ``squares`` of the differences, exactly 0 for equal vectors."""
     (x_seen, x_values), (y_seen, y_values) = _split(x), _split(y)
     sizes = x_values**2 @ y_seen.T + x_seen @ (y_values**2).T

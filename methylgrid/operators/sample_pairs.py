@@ -1,37 +1,47 @@
 """Compare every sample with every other, over sites or regions.
 
 Joining samples on position would make a row per pair of samples at every position. Instead the
-positions are dealt into slices and the samples into chunks. A task turns one slice of two chunks
-into a small matrix, and returns one row of sums per pair for Spark to add up.
+positions are dealt into slices and the samples into chunks. A task turns slice after slice of two
+chunks into a small matrix and merges their sums, so it returns one row per pair however many
+positions there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import combinations
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from methylgrid.functions.arrays import fill_with_mean, literal_array
+from methylgrid.functions.arrays import array_sum, bind, fill_with_mean, literal_array
 from methylgrid.functions.intervals import REGION
 from methylgrid.functions.labels import tissue_label
 from methylgrid.operators.matrix import RegionMatrix, with_sample_columns
-from methylgrid.operators.moments import CONSTANT_WITHIN, centred_sums, squared_differences
+from methylgrid.operators.moments import (
+    CONSTANT_WITHIN,
+    Sums,
+    add_sums,
+    centred_sums,
+    merge_centred,
+    squared_differences,
+)
 from methylgrid.operators.tiles import (
     TILE,
     all_chunks,
     copy_to_tiles,
     count_chunks,
     deal,
-    group_tiles,
+    deal_tiles,
 )
 from methylgrid.options import DEFAULT_RULE, THRESHOLD_MARGIN, MarkerRule
-from methylgrid.runtime import MAX_SAMPLES, collect_bounded, local_table
+from methylgrid.runtime import MAX_SAMPLES, collect_bounded
 
-Kernel = Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
+Kernel = Callable[[np.ndarray, np.ndarray], Sums]
 
 # The largest matrix of a task, two chunks by one slice, takes about 32 MiB.
 SAMPLES_PER_CHUNK = 512
@@ -53,8 +63,9 @@ def pair_sums(
     n_features: int,
     kernel: Kernel,
     chunk_size: int = SAMPLES_PER_CHUNK,
+    merge: Callable[[Sums, Sums], Sums] = add_sums,
 ) -> DataFrame:
-    """The kernel's figures for samples ``a < b``, one row per slice in which they share a value.
+    """The kernel's figures for samples ``a < b``, one row per task in which they share a value.
 
     ``values`` has one ``meth_rate`` per ``sample_ord`` and distinct ``keys``.
     """
@@ -65,16 +76,20 @@ def pair_sums(
         count_chunks(values.sparkSession.sparkContext.defaultParallelism, n_chunks**2),
     )
 
-    def sum_tile(tile: pa.Table) -> pa.Table:
-        samples, row = np.unique(tile["sample_ord"].to_numpy(), return_inverse=True)
-        column = _number_distinct(tile.select(list(keys)))
+    def sum_slice(rows: pa.Table, a: np.ndarray, b: np.ndarray) -> Sums:
+        samples, column = np.union1d(a, b), _number_distinct(rows.select(list(keys)))
         dense = np.full((len(samples), column.max() + 1), np.nan)
-        dense[row, column] = tile["meth_rate"].to_numpy()
-        in_a, in_b = (samples // chunk_size == tile[side][0].as_py() for side in TILE)
-        sums = kernel(dense[in_a], dense[in_b])
-        i, j = np.nonzero((samples[in_a, None] < samples[in_b]) & (sums["n"] > 0))
-        pairs = {"a": samples[in_a][i], "b": samples[in_b][j]}
-        return pa.table(pairs | {name: sums[name][i, j] for name in figures})
+        dense[samples.searchsorted(rows["sample_ord"]), column] = rows["meth_rate"].to_numpy()
+        return kernel(dense[: len(a)], dense[-len(b) :])
+
+    def sum_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        samples = np.arange(n_samples, dtype=np.int32)
+        for tile, slices in groupby(_slices(batches), itemgetter(0)):
+            a, b = (samples[chunk * chunk_size :][:chunk_size] for chunk in tile)
+            sums = reduce(merge, (sum_slice(rows, a, b) for _, rows in slices))
+            i, j = np.nonzero((a[:, None] < b) & (sums["n"] > 0))
+            pairs = {"a": a[i], "b": b[j]}
+            yield pa.record_batch(pairs | {name: sums[name][i, j] for name in figures})
 
     sliced = values.where(F.col("meth_rate").isNotNull()).select(
         *keys,
@@ -85,7 +100,8 @@ def pair_sums(
     )
     schema = "a int, b int, " + ", ".join(f"{name} double" for name in figures)
     tiles = copy_to_tiles(sliced, all_chunks(n_chunks)).drop("chunk")
-    return group_tiles(tiles, n_chunks, n_slices).applyInArrow(sum_tile, schema)
+    in_order = deal_tiles(tiles, n_chunks, n_slices).sortWithinPartitions(*TILE, "slice")
+    return in_order.mapInArrow(sum_tiles, schema)
 
 
 def correlate_samples(
@@ -97,28 +113,33 @@ def correlate_samples(
 ) -> DataFrame:
     """``n_shared`` and Pearson ``correlation`` of each pair; null if either side is constant."""
     values = with_sample_columns(rates, samples)
-    parts = pair_sums(values, keys, len(samples), n_features, centred_sums, chunk_size)
-    # Slices are combined around the pair's overall means (Chan, Golub and LeVeque 1979).
-    n, pair = F.col("n"), Window.partitionBy("a", "b")
-    drifts = {
-        f"drift_{side}": F.col(f"mean_{side}")
-        - F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair)
-        for side in "ab"
-    }
-
-    def spread(side: str) -> Column:
-        summed = F.sum(F.col(f"spread_{side}") + n * F.col(f"drift_{side}") ** 2)
-        return F.when(summed > F.sum(n * (F.col(f"mean_{side}") * CONSTANT_WITHIN) ** 2), summed)
-
-    product = F.sum(F.col("product") + n * F.col("drift_a") * F.col("drift_b"))
-    correlation = product / F.sqrt(spread("a")) / F.sqrt(spread("b"))
-    pairs = (
-        parts.withColumns(drifts)
-        .groupBy("a", "b")
-        .agg(F.sum(n).cast("bigint").alias("n_shared"), correlation.alias("correlation"))
+    sums = pair_sums(
+        values, keys, len(samples), n_features, centred_sums, chunk_size, merge_centred
     )
-    bounded = F.expr("IF(abs(correlation) > 1, sign(correlation), correlation)")
-    return pairs.select(*_names(samples, "sample"), "n_shared", bounded.alias("correlation"))
+    # A pair has one part for each task that shares its tile, and just one if tiles outnumber tasks.
+    pairs = sums.groupBy("a", "b").agg(F.collect_list(F.struct(*sums.columns[2:])).alias("parts"))
+
+    def total(term: Callable[[Column], Column]) -> Column:
+        return array_sum(F.transform("parts", term))
+
+    def around_means(figure: str, x: str, y: str) -> Column:
+        """The parts' sums of products of deviations, taken from the overall means instead."""
+        sums = F.array(total(lambda part: part.n * part[x]), total(lambda part: part.n * part[y]))
+        return bind(
+            F.transform(sums, lambda summed: summed / total(lambda part: part.n)),
+            lambda means: total(lambda p: p[figure] + p.n * (p[x] - means[0]) * (p[y] - means[1])),
+        )
+
+    def deviation(side: str) -> Column:
+        mean = f"mean_{side}"
+        noise = total(lambda part: part.n * (part[mean] * CONSTANT_WITHIN) ** 2)
+        spread = around_means(f"spread_{side}", mean, mean)
+        return bind(spread, lambda summed: F.when(summed > noise, F.sqrt(summed)))
+
+    correlation = around_means("product", "mean_a", "mean_b") / deviation("a") / deviation("b")
+    n_shared = total(lambda part: part.n).cast("bigint").alias("n_shared")
+    bounded = bind(correlation, lambda r: F.when(F.abs(r) > 1, F.sign(r)).otherwise(r))
+    return pairs.select(*_names(samples, "sample"), n_shared, bounded.alias("correlation"))
 
 
 def nearest_samples(rates: DataFrame) -> DataFrame:
@@ -164,7 +185,7 @@ def contrast_tissue_pairs(matrix: RegionMatrix, rule: MarkerRule = DEFAULT_RULE)
     limit = rule.threshold + THRESHOLD_MARGIN
     figures = ("n", "n_a_higher", "n_b_higher", "abs_diff")
 
-    def compare(x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+    def compare(x: np.ndarray, y: np.ndarray) -> Sums:
         sums = np.zeros((len(figures), len(x), len(y)))
         for at, row in enumerate(x):
             diff = row - y
@@ -174,9 +195,8 @@ def contrast_tissue_pairs(matrix: RegionMatrix, rule: MarkerRule = DEFAULT_RULE)
 
     tissues = matrix.tissue_means()
     # Tissues that share no region are reported too.
-    every_pair = local_table(
-        matrix.rows.sparkSession, combinations(range(len(tissues.samples)), 2), "a int, b int"
-    )
+    later = matrix.rows.sparkSession.range(1, len(tissues.samples))
+    every_pair = later.selectExpr("explode(sequence(0, int(id) - 1)) AS a", "int(id) AS b")
     parts = _column_sums(tissues, compare).unionByName(every_pair, allowMissingColumns=True)
     return (
         parts.fillna(0.0)
@@ -200,6 +220,20 @@ def _names(names: Sequence[str], prefix: str) -> list[Column]:
     return [lookup[F.col(side)].alias(f"{prefix}_{side}") for side in "ab"]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.Table]]:
+    """The tile and the rows of each slice, from batches that are sorted by both."""
+
+    def runs() -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
+        for batch in batches:
+            places = np.column_stack([batch[name] for name in (*TILE, "slice")])
+            starts = np.flatnonzero(np.diff(places, axis=0, prepend=-1).any(axis=1)).tolist()
+            for start, stop in pairwise([*starts, len(batch)]):
+                yield tuple(places[start].tolist()), batch[start:stop]
+
+    for place, pieces in groupby(runs(), itemgetter(0)):
+        yield place[:2], pa.Table.from_batches(rows for _, rows in pieces)
+
+
 def _number_distinct(keys: pa.Table) -> np.ndarray:
     """For each row, a number from 0 that only rows with equal keys share."""
     numbers = np.zeros(len(keys), np.int64)

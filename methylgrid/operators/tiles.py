@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 TILE = ("chunk_a", "chunk_b")
@@ -49,16 +49,26 @@ def copy_to_tiles(rows: DataFrame, partners: Column) -> DataFrame:
     )
 
 
-def group_tiles(tiles: DataFrame, n_chunks: int, n_slices: int = 1) -> GroupedData:
-    """Group rows by tile, and by their ``slice`` if there are several, and deal out the groups.
+def count_tasks(spark: SparkSession) -> int:
+    """How many tasks share the tiles of a job."""
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, n_partitions)
+
+
+def deal_tiles(tiles: DataFrame, n_chunks: int, n_slices: int = 1) -> DataFrame:
+    """Deal tiles out to tasks. If there are more tasks than tiles, they share one by ``slice``.
 
     A tile is little data and much arithmetic, so Spark's own sizing of tasks by bytes would put
     many in one task, and hashing a few of them would leave cores idle.
     """
-    number = F.expr("chunk_b * (chunk_b + 1L) div 2 + chunk_a") * n_slices
-    group = (number + F.col("slice") if n_slices > 1 else number).cast("int")
-    spark = tiles.sparkSession
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_groups = n_chunks * (n_chunks + 1) // 2 * n_slices
-    n_tasks = min(n_groups, max(spark.sparkContext.defaultParallelism, n_partitions))
-    return tiles.withColumn("_group", group).repartitionById(n_tasks, "_group").groupBy("_group")
+    n_tiles, n_tasks = n_chunks * (n_chunks + 1) // 2, count_tasks(tiles.sparkSession)
+    n_lanes = min(n_slices, max(1, n_tasks // n_tiles))
+    number = F.expr("chunk_b * (chunk_b + 1L) div 2 + chunk_a") * n_lanes
+    group = (number + F.col("slice") % n_lanes if n_lanes > 1 else number).cast("int")
+    n_tasks = min(n_tiles * n_lanes, n_tasks)
+    return tiles.withColumn("_group", group).repartitionById(n_tasks, "_group")
+
+
+def group_tiles(tiles: DataFrame, n_chunks: int) -> GroupedData:
+    """The rows of each tile as a group, dealt out by :func:`deal_tiles`."""
+    return deal_tiles(tiles, n_chunks).groupBy("_group")

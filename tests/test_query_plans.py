@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from methylgrid.plans import inputs, markers, rates
+from methylgrid.plans import inputs, markers, quality, rates
 from methylgrid.runtime import BROADCAST_SETTING
 
 
@@ -43,6 +43,11 @@ def test_a_contrast_shuffles_only_to_drop_repeated_rows(spark, awkward, plan_of)
     assert "PushedFilters: [In(chrom" in plan and "Join" not in plan
 
 
+def test_pairs_are_neither_windowed_nor_listed_by_the_application(spark, awkward, plan_of):
+    assert "Window" not in plan_of(quality.sample_correlations(spark, awkward))
+    assert "LocalTableScan" not in plan_of(markers.tissue_pair_contrasts(spark, awkward))
+
+
 def test_the_marker_panel_is_limited_before_its_shuffle(spark, awkward, plan_of):
     assert "row_number(), 25, Partial" in plan_of(markers.top_markers_per_tissue(spark, awkward))
 

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from methylgrid.functions.intervals import REGION
-from methylgrid.operators.sample_pairs import correlate_samples, nearest_samples
+from methylgrid.operators.moments import squared_differences
+from methylgrid.operators.sample_pairs import correlate_samples, nearest_samples, pair_sums
 from methylgrid.operators.sketches import distinct_positions, shared_positions
 from methylgrid.plans import quality
 from tests.helpers import assert_same_rows, connect, label, matrix_of, rows_of
@@ -38,7 +39,8 @@ def many_positions(spark):
     )
 
 
-def test_correlations_across_tiles_with_gaps_constants_and_offsets(spark):
+@pytest.mark.parametrize(("n_features", "chunk_size"), [(80, 3), (90_000, 3), (90_000, 7)])
+def test_correlations_across_tiles_with_gaps_constants_and_offsets(spark, n_features, chunk_size):
     chance = np.random.default_rng(8)
     values = chance.random((80, 7))
     values[:, 1], values[:, 4], values[:, 6] = 0.1, 100 * values[:, 0], 99 + values[:, 2] / 1000
@@ -49,10 +51,16 @@ def test_correlations_across_tiles_with_gaps_constants_and_offsets(spark):
         shared = values[~np.isnan(values[:, a] + values[:, b])]
         correlation = None if 1 in (a, b) else np.corrcoef(shared[:, a], shared[:, b])[0, 1]
         expected.append((matrix.samples[a], matrix.samples[b], len(shared), correlation))
-    found = correlate_samples(long_rates(matrix), REGION, matrix.samples, 80, chunk_size=3)
+    found = correlate_samples(long_rates(matrix), REGION, matrix.samples, n_features, chunk_size)
     assert_same_rows(found, expected)
 
 
+def test_a_task_returns_one_row_per_pair_however_many_slices_it_sums(spark):
+    cells = matrix_of(spark, np.ones((300, 6))).cells()
+    sums = pair_sums(cells, REGION, 6, 200_000, squared_differences, chunk_size=2)
+    assert_same_rows(sums, [(*pair, 300.0, 0.0) for pair in combinations(range(6), 2)])
+
+
 def test_identical_samples_are_at_distance_zero_and_ties_go_by_name(spark):
     twin = np.random.default_rng(9).random(50)
     columns = np.column_stack([twin, twin, twin + 0.25])
