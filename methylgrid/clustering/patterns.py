@@ -6,21 +6,27 @@ import logging
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from methylgrid.clustering.cells import draw_profiles, home_cell, sample_size
+from methylgrid.clustering.cells import home_cell
 from methylgrid.functions.arrays import literal_array, sum_of_squares
 from methylgrid.functions.intervals import REGION, REGION_SCHEMA
 from methylgrid.operators.matrix import RegionMatrix
-from methylgrid.operators.vectors import closest
+from methylgrid.operators.tiles import count_chunks, deal, fit_to_task
+from methylgrid.operators.vectors import closest, to_arrays, to_matrix
 from methylgrid.runtime import local_table, materialize
 
 logger = logging.getLogger(__name__)
 
+# A task condenses a chunk of profiles to this many weighted ones for each group.
+_CHUNK_PROFILES = 4096
+_KEPT_PER_GROUP = 8
 _RESTARTS = 8
 _SEED_STEPS = 15
 _MAX_PASSES = 100
+_SUMMARY = "key bigint, weight double, profile array<double>"
 _MEANS_SCHEMA = "group_id int, sample_id string, mean_rate double"
 
 
@@ -42,18 +48,19 @@ def group_patterns(
 ) -> PatternGroups:
     """``n_groups`` non-empty groups, or one per distinct profile if there are fewer.
 
-    Starting centres are tried out on a small sample. Passes over all regions then move them until
-    at most the share ``tolerance`` of regions is closer to another group's mean. Spark's own
+    Starting centres are tried out on a weighted summary of all regions. Passes over the regions
+    then move them until at most the share ``tolerance`` is closer to another group's mean. Spark's
     ``KMeans`` promises neither that nor a full number of groups.
     """
     spark = matrix.rows.sparkSession
     points = materialize(matrix.profiles().select(*REGION, "profile"))
-    sample = draw_profiles(points, REGION, sample_size(2 * n_groups, 1, len(matrix.samples)))
-    if not sample.size:
+    summary = _summarise(points, _KEPT_PER_GROUP * n_groups, len(matrix.samples))
+    if not (len(summary) and matrix.samples):
         regions = local_table(spark, [], f"{REGION_SCHEMA}, group_id int, distance double")
         return PatternGroups(regions, local_table(spark, [], _MEANS_SCHEMA))
 
-    centres = _add_missing_centres(points, _seed_centres(sample, n_groups), n_groups)
+    seeds = to_matrix(_condense(summary, n_groups, _RESTARTS)["profile"])
+    centres = _add_missing_centres(points, seeds, n_groups)
     means, _ = _group_means(points, centres, centres)
     for _ in range(_MAX_PASSES):
         proposed = _add_missing_centres(points, means, n_groups)
@@ -109,21 +116,38 @@ def _add_missing_centres(points: DataFrame, centres: np.ndarray, n_groups: int)
     return centres
 
 
-def _seed_centres(sample: np.ndarray, n_groups: int) -> np.ndarray:
-    """The best of several k-means++ starts (Arthur and Vassilvitskii 2007) on the sample."""
+def _summarise(points: DataFrame, n_kept: int, width: int) -> pa.Table:
+    """At most one chunk of profiles, each with the ``weight`` of the regions that it stands for."""
+    chunk_size = max(fit_to_task(_CHUNK_PROFILES, width, 4), 4 * n_kept)
+    rows = points.select(F.xxhash64(*REGION).alias("key"), F.lit(1.0).alias("weight"), "profile")
+    while (n_chunks := count_chunks(rows.count(), chunk_size)) > 1:
+        chunks = rows.groupBy(deal(["key"], n_chunks))
+        rows = materialize(chunks.applyInArrow(lambda chunk: _condense(chunk, n_kept), _SUMMARY))
+    return rows.toArrow()
 
-    def attempt(seed: int) -> np.ndarray:
-        generator = np.random.default_rng(seed)
-        centres = sample[[generator.integers(len(sample))]]
-        while len(centres) < n_groups and (reach := errors(centres)).any():
-            chosen = generator.choice(len(sample), p=reach / reach.sum())
-            centres = np.vstack([centres, sample[chosen]])
-        for _ in range(_SEED_STEPS):
-            home = closest(sample, centres, 1)[0].ravel()
-            centres = np.array([sample[home == group].mean(axis=0) for group in np.unique(home)])
-        return centres
+
+def _condense(rows: pa.Table, n_centres: int, restarts: int = 1) -> pa.Table:
+    """Weighted centres for weighted rows, by k-means++ (Arthur and Vassilvitskii 2007)."""
+    rows = rows.sort_by("key")
+    profiles, weights = to_matrix(rows["profile"]), rows["weight"].to_numpy()
 
     def errors(centres: np.ndarray) -> np.ndarray:
-        return np.square(closest(sample, centres, 1)[1].ravel())
+        return weights * np.square(closest(profiles, centres, 1)[1].ravel())
 
-    return min(map(attempt, range(_RESTARTS)), key=lambda centres: errors(centres).sum())
+    def attempt(seed: int) -> tuple[np.ndarray, np.ndarray]:
+        generator = np.random.default_rng(seed)
+        chosen = [generator.choice(len(rows), p=weights / weights.sum())]
+        reach = errors(profiles[chosen])
+        while len(chosen) < n_centres and reach.any():
+            chosen.append(generator.choice(len(rows), p=reach / reach.sum()))
+            reach = np.minimum(reach, errors(profiles[chosen[-1:]]))
+        centres = profiles[chosen]
+        for _ in range(_SEED_STEPS):
+            home = closest(profiles, centres, 1)[0].ravel()
+            shares = (np.unique(home)[:, None] == home) * weights
+            centres = shares @ profiles / shares.sum(axis=1, keepdims=True)
+        return centres, shares.sum(axis=1)
+
+    centres, totals = min(map(attempt, range(restarts)), key=lambda found: errors(found[0]).sum())
+    keys = rows["key"][: len(centres)]
+    return pa.table({"key": keys, "weight": totals, "profile": to_arrays(centres)})

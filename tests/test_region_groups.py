@@ -7,6 +7,8 @@ import random
 import numpy as np
 import pytest
 
+from methylgrid.clustering import cell_tree
+from methylgrid.clustering.cell_tree import CellTree
 from methylgrid.clustering.comethylation import group_comethylated
 from methylgrid.clustering.components import connected_components
 from methylgrid.clustering.neighbours import order_regions, similar_regions
@@ -97,6 +99,21 @@ def test_order_over_many_cells_is_short_and_ignores_partitioning(spark, crowded)
     assert length_against_exact_order([row[-1] for row in first], crowded) <= 1.25
 
 
+def test_cells_keep_splitting_and_both_bounds_hold_on_a_very_wide_matrix(spark, monkeypatch):
+    monkeypatch.setattr(cell_tree, "FAN_OUT", 2)
+    chance = np.random.default_rng(6)
+    points = chance.random((400, 3)) @ chance.random((3, 2_000)) / 3
+    matrix = matrix_of(spark, points)
+    tree = CellTree.grow(matrix.profiles(), REGION, 2_000, cell_size=40)
+    assert len(tree.splits) > 1
+    assert max(size for _, size in tree.rows.groupBy("cell").count().collect()) <= 80
+
+    names = [f"chr1-{10 * at}-{10 * at + 5}" for at in range(len(points))]
+    assert neighbour_recall(similar_regions(matrix, cell_size=40), points, names) >= 0.95
+    col_pos = rows_of(order_regions(matrix, 40).rows.orderBy(*REGION).select("col_pos"))
+    assert length_against_exact_order(np.ravel(col_pos), points) <= 1.25
+
+
 def test_twelve_patterns_explain_most_variation(spark, study, tmp_path):
     points = clean_frame(atlas_frame(study)).fillna(0)
     groups = clusters.region_pattern_groups(spark, study, output_dir=str(tmp_path / "means"))
@@ -113,7 +130,7 @@ def test_twelve_patterns_explain_most_variation(spark, study, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "means")), written)
 
 
-def test_rare_profiles_that_the_sample_misses_still_get_their_groups(spark):
+def test_rare_profiles_among_many_copies_still_get_their_groups(spark):
     points = np.full((20_000, 2), 0.1)
     points[:4, 0] = [0.2, 0.4, 0.6, 0.8]
     sizes = group_patterns(matrix_of(spark, points)).regions.groupBy("group_id").count().collect()
