@@ -50,9 +50,11 @@ def shapes():
 @pytest.mark.parametrize("shape", shapes())
 def test_small_blocks_give_the_exact_tree(spark, caplog, shape):
     points, block_size = shapes()[shape]
-    with caplog.at_level(logging.INFO, linkage.__name__):
+    with caplog.at_level(logging.DEBUG, linkage.__name__):
         _, tree = cluster_regions(matrix_of(spark, points), block_size)
-    assert len(caplog.records) > 1, "the case should need several passes"
+    *passes, sweeps = caplog.records
+    assert len(passes) > 1, "the case should need several passes"
+    assert sweeps.args[0] <= 3, "later passes must not return to the profiles"
     assert_is_the_naive_tree(tree, points)
     size_estimate = tree.joins._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     assert size_estimate < 1 << 30, "estimates must not compound from pass to pass"
