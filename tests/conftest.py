@@ -13,6 +13,13 @@ from tests.awkward_study import write_awkward_study
 STUDIES = os.environ.get("TEST_STUDIES", "awkward,sf0.01").split(",")
 
 
+def given_study(name: str) -> str:
+    """The folder of a study in TEST_DATA_DIR. Without that variable, the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"Set TEST_DATA_DIR to the folder that holds {name}.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(4, {"spark.sql.shuffle.partitions": "3"})
@@ -31,7 +38,7 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def realistic() -> str:
     """A study that is large enough to judge estimates by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], STUDIES[-1])
+    return given_study(STUDIES[-1])
 
 
 @pytest.fixture(scope="session", params=STUDIES)
@@ -39,7 +46,7 @@ def study(request, awkward) -> str:
     """Each study in turn."""
     if request.param == "awkward":
         return awkward
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return given_study(request.param)
 
 
 @pytest.fixture
