@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from array import array
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,8 @@ _WORDWISE_STEPS = {
 }
 # Plain words are Latin-1 letters, which normalise one by one, and perhaps closing marks.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_MARKS = ".,;:!?"
+_MARKS = '.,;:!?")*#$%&'
+_WORD_END = "</w>"
 _MEMORY_BYTES = 32 << 20
 
 
@@ -60,8 +62,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        vocabulary = self._tokenizer.get_vocab()
+        self._last_ids = [no for token, no in vocabulary.items() if token.endswith(_WORD_END)]
         self._wordwise = _is_wordwise(json.loads(definition))
-        self._spellings = {ord(letter): self._spell(letter) for letter in _LETTERS if self._wordwise}
+        self._spellings = [self._spell(chr(code)) for code in range(256) if self._wordwise]
         self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,29 +97,29 @@ class TextEncoder:
 
         new_words = words.filter(is_new)
         is_stem = pc.match_substring_regex(new_words, f"^[{_LETTERS}]+$")
-        new_ids = self._ask_model(pc.if_else(is_stem, new_words, ""))
-        is_other = pc.invert(is_stem)
-        new_ids = pc.replace_with_mask(new_ids, is_other, self._ask(new_words.filter(is_other)))
+        new_ids = pa.nulls(len(new_words), pa.binary())
+        for chosen, ask in ((is_stem, self._ask_model), (pc.invert(is_stem), self._ask)):
+            new_ids = pc.replace_with_mask(new_ids, chosen, ask(new_words.filter(chosen)))
         if self._known.nbytes < _MEMORY_BYTES:
             learnt = pa.table({"word": new_words, "ids": new_ids})
             self._known = pa.concat_tables([self._known, learnt]).combine_chunks()
         return pc.replace_with_mask(ids, pa.array(is_new), new_ids)
 
     def _ask(self, texts: pa.Array) -> pa.Array:
-        found = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        found = map(partial(self._tokenizer.encode, add_special_tokens=False), texts.to_pylist())
         return pa.array([array("I", encoding.ids).tobytes() for encoding in found], pa.binary())
 
     def _ask_model(self, stems: pa.Array) -> pa.Array:
-        """:meth:`_ask` for runs of letters, six times faster for skipping the general steps."""
-        lines = "\n".join([*stems.to_numpy(zero_copy_only=False), ""]).translate(self._spellings)
-        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
-        for stem in lines.split("\n")[:-1]:
-            ids += [token.id for token in tokenize(stem)]
-            bounds.append(len(ids))
-        return split_bytes(np.array(ids, np.uint32), np.array(bounds))
+        """:meth:`_ask` for runs of letters, several times faster for skipping the general steps."""
+        lines = "\n".join(stems.to_numpy(zero_copy_only=False)).translate(self._spellings)
+        tokenize = self._tokenizer.model.tokenize
+        ids = np.array([token.id for stem in lines.split() for token in tokenize(stem)], np.uint32)
+        return split_bytes(ids, np.flatnonzero(np.append(True, np.isin(ids, self._last_ids))))
 
     def _spell(self, letter: str) -> str:
-        """How a letter reaches the model."""
+        """How a letter reaches the model. Other characters stay."""
+        if letter not in _LETTERS:
+            return letter
         normal = self._tokenizer.normalizer.normalize_str(letter)
         ((spelling, _),) = self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)
         return spelling
@@ -127,4 +131,5 @@ def _is_wordwise(definition: dict) -> bool:
         return content.startswith("<") and content.split() == [content] and not token["normalized"]
 
     same_steps = all(definition[name] == step for name, step in _WORDWISE_STEPS.items())
-    return same_steps and all(map(stands_alone, definition["added_tokens"]))
+    marks_ends = definition["model"].get("end_of_word_suffix") == _WORD_END
+    return same_steps and marks_ends and all(map(stands_alone, definition["added_tokens"]))

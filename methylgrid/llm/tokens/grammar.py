@@ -10,8 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
-from methylgrid.llm.arrays import bounds_of, owners, run_bounds
+from methylgrid.llm.arrays import bounds_of, run_bounds
 
 # A rule is stored as three numbers and saves one for each use, so fewer uses gain nothing.
 MIN_USES = 4
@@ -54,7 +55,7 @@ def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
     """A grammar for non-empty ``ids`` in which no pair is left that occurs ``min_uses`` times."""
     occurs = np.bincount(ids) > 0
     terminals = np.flatnonzero(occurs)
-    symbols = (np.cumsum(occurs) - 1)[ids]
+    symbols = (np.cumsum(occurs) - 1).take(ids)
     lengths = np.ones(len(terminals), np.int64)
     rules = [np.zeros((0, 2), np.int64)]
     # A symbol stays at the position of its first id. Pairs too rare to replace are never looked
@@ -62,39 +63,22 @@ def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
     lefts = np.arange(len(ids) - 1)
     rights = lefts + 1
     while len(lefts):
-        pairs, pair_nos = _number_pairs(symbols[lefts], symbols[rights], len(lengths))
+        pair_nos, pairs = pd.factorize(symbols[lefts] * len(lengths) + symbols[rights])
         chosen, frequent = _choose(pair_nos, rights[:-1] == lefts[1:], min_uses)
         is_rule = np.bincount(pair_nos[chosen], minlength=len(pairs)) >= min_uses
-        chosen = chosen[is_rule[pair_nos[chosen]]]
+        chosen = chosen.compress(is_rule[pair_nos[chosen]])
 
         symbols[lefts[chosen]] = (len(lengths) - 1 + np.cumsum(is_rule))[pair_nos[chosen]]
         symbols[rights[chosen]] = -1
         rules.append(np.column_stack(np.divmod(pairs[is_rule], len(lengths))))
         lengths = np.concatenate([lengths, lengths[rules[-1]].sum(axis=1)])
 
-        followed = chosen[rights[chosen] == lefts.take(chosen + 1, mode="clip")]
+        followed = chosen.compress(rights[chosen] == lefts.take(chosen + 1, mode="clip"))
         lefts[followed + 1] = lefts[followed]
         frequent[chosen] = False
         remaining = np.flatnonzero(frequent)
         lefts, rights = lefts[remaining], rights[remaining]
-    return Grammar(terminals, np.concatenate(rules), lengths, symbols[symbols >= 0])
-
-
-def _number_pairs(
-    lefts: np.ndarray, rights: np.ndarray, n_symbols: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs, as ``left * n_symbols + right``, and which of them each occurrence is."""
-    keys = lefts * n_symbols + rights
-    place_bits = len(keys).bit_length()
-    if (n_symbols**2).bit_length() + place_bits > 63:
-        return np.unique(keys, return_inverse=True)
-    # Sorting keys that carry their own place is several times faster than an indirect sort.
-    packed = np.sort(keys << place_bits | np.arange(len(keys)))
-    keys = packed >> place_bits
-    bounds = run_bounds(keys)
-    pair_nos = np.empty(len(keys), np.int64)
-    pair_nos[packed & ((1 << place_bits) - 1)] = owners(np.diff(bounds))
-    return keys[bounds[:-1]], pair_nos
+    return Grammar(terminals, np.concatenate(rules), lengths, symbols.compress(symbols >= 0))
 
 
 def _choose(

@@ -80,7 +80,8 @@ def write_token_shards(
     texts = ids_and_texts(docs)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = max(spark.sparkContext.defaultParallelism, -(-size // part_bytes))
-    ordered = texts.repartitionByRange(n_parts, "doc_id", "text")
+    # Sampled boundaries reach the application, so they hold only the first letters of a text.
+    ordered = texts.repartitionByRange(n_parts, "doc_id", F.substring("text", 1, 16))
     shards = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(make_shards, _SHARD)
     shards.withColumns(
         {
