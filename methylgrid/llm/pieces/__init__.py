@@ -1 +1 @@
-"""Unigram models over a SentencePiece vocabulary: the best segmentation, and the sum of them all."""
+"""Unigram models over a SentencePiece vocabulary: the best segmentation, and the sum of all."""

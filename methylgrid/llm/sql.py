@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of what the ready-made jobs return, against which the tests check them."""
+"""Plain DuckDB statements of what the ready-made jobs return, for the tests to compare with."""
 
 EXACT_COPY_GROUPS = r"""
 WITH texts AS (

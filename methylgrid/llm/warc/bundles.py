@@ -84,7 +84,7 @@ def write_bundles(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Each record's ``record_id``, ``page_id``, ``bundle``, ``frame``, ``offset`` and ``length``."""
+    """Per record: ``record_id``, ``page_id``, ``bundle``, ``frame``, ``offset`` and ``length``."""
     return spark.read.schema(_INDEX).parquet(escape_glob(f"{folder}/index"))
 
 
@@ -162,8 +162,8 @@ def _write_bundle(location: str, frames: Iterable[Frame], limit: int) -> Iterato
             frame_no = writer.write(b"".join(record for _, _, record in frame))
             entries, offset = [], 0
             for record_id, page_id, record in frame:
-                place = {"bundle": bundle, "frame": frame_no, "offset": offset}
-                entries.append(dict(place, record_id=record_id, page_id=page_id, length=len(record)))
+                named = {"record_id": record_id, "page_id": page_id, "bundle": bundle}
+                entries.append(named | {"frame": frame_no, "offset": offset, "length": len(record)})
                 offset += len(record)
             yield entries
             if stream.tell() >= limit:

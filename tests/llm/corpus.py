@@ -60,7 +60,7 @@ def documents(spark, texts, partitions: int = 3) -> DataFrame:
 
 def odd_documents() -> list[tuple]:
     """Nulls in every column, blank and very long texts, repeated rows and ids, and copies."""
-    texts = [prose(seed, 30 + 7 * seed) + "\nAll rights reserved." * (seed % 2) for seed in range(24)]
+    texts = [prose(no, 30 + 7 * no) + "\nAll rights reserved." * (no % 2) for no in range(24)]
     texts += [None, "", " \t\n\x0b\x0c\r", "\n", "one", "ONE", "É é x y\x1cz\x85", "\0 a\0b"]
     texts += ["▁mark ▁ 😀 漢字かな 𐍈 é  two  spaces ", "<|endoftext|> <s> it's İ ΟΔΟΣ END"]
     texts += [texts[3], texts[3].replace(" ", "  "), texts[4].upper(), edited(texts[20], 1, 0)]

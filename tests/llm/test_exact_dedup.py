@@ -23,7 +23,8 @@ def test_the_filter_keeps_one_whole_row_of_each_text(spark, corpus):
 
     worst_first = sorted(stored_rows(corpus), key=merit, reverse=True)
     best = {"".join(words_of(row[1])): row for row in worst_first}
-    assert_same_rows(drop_exact_copies(read_corpus_table(spark, corpus, "documents")), best.values())
+    docs = read_corpus_table(spark, corpus, "documents")
+    assert_same_rows(drop_exact_copies(docs), best.values())
 
 
 @pytest.mark.parametrize("fan_in", [2, 3])

@@ -12,7 +12,7 @@ from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import physical_plan
 
 
-@pytest.mark.parametrize(("budget", "join"), [("0", "SortMergeJoin"), ("9999", "BroadcastHashJoin")])
+@pytest.mark.parametrize(("budget", "join"), [("0", "SortMergeJoin"), ("9999", "BroadcastHash")])
 def test_ids_are_broadcast_only_within_the_budget(spark, configure, budget, join):
     configure(BROADCAST_SETTING, budget)
     docs = local_table(spark, [(1,), (1,), (2,), (None,)], "doc_id long")

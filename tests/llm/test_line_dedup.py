@@ -30,7 +30,8 @@ def test_sites_count_and_occurrences_do_not(spark, configure):
 
 def test_exact_counts_settle_what_coarse_sketches_cannot(spark):
     spreads = [20, *range(290, 311), 1_500]
-    texts = ["\n".join(f"on {n}" for n in spreads if (no + 37 * n) % 1_500 < n) for no in range(1_500)]
+    lines = [[f"on {n}" for n in spreads if (no + 37 * n) % 1_500 < n] for no in range(1_500)]
+    texts = map("\n".join, lines)
     cleaned = remove_boilerplate(documents(spark, texts), F.col("doc_id"), 300, sketch_bits=6)
     left = {line for (text,) in rows_of(cleaned.select("text")) for line in text.splitlines()}
     assert left == {f"on {n}" for n in spreads if n < 300}

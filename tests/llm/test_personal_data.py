@@ -118,7 +118,8 @@ def test_held_out_accuracy_rests_on_the_skip_edges(spark, tagger):
 
 def test_hundreds_of_mentions_follow_one_cue_and_prove_nothing_without_it(spark, tagger):
     mentions = " ka lo Quimby mi." * 300
-    cued, uncued = tagged(spark, tagger, [f"{mentions} su Dr. Quimby ta", mentions + " Quimby" * 50])
+    texts = [f"{mentions} su Dr. Quimby ta", mentions + " Quimby" * 50]
+    cued, uncued = tagged(spark, tagger, texts)
     assert len(cued) == 301 and uncued == []
 
 

@@ -58,7 +58,7 @@ def test_one_record_is_fetched_by_its_identifier(spark, archive):
     assert {(row.record_id, row.page_id) for row in found.collect()} == {wanted[:2]}
 
 
-def test_a_failed_attempts_bundle_is_ignored_and_nothing_is_overwritten(spark, odd_corpus, tmp_path):
+def test_a_stray_bundle_is_ignored_and_nothing_is_overwritten(spark, odd_corpus, tmp_path):
     pages = read_corpus_table(spark, odd_corpus, "pages")
     write_bundles(pages, str(tmp_path))
     (tmp_path / "bundles" / "unfinished.warc.zst").write_bytes(b"half a frame")
