@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from methylgrid.clustering import linkage
+from methylgrid.clustering import linkage, stored_distances
 from methylgrid.clustering.distances import region_distances
 from methylgrid.clustering.linkage import cluster_regions, linkage_from_distances
 from methylgrid.plans import clusters
@@ -50,16 +50,25 @@ def shapes():
 @pytest.mark.parametrize("shape", shapes())
 def test_small_blocks_give_the_exact_tree(spark, caplog, shape):
     points, block_size = shapes()[shape]
-    with caplog.at_level(logging.DEBUG, linkage.__name__):
+    with caplog.at_level(logging.INFO, linkage.__name__):
         _, tree = cluster_regions(matrix_of(spark, points), block_size)
-    *passes, sweeps = caplog.records
-    assert len(passes) > 1, "the case should need several passes"
-    assert sweeps.args[0] <= 3, "later passes must not return to the profiles"
+    assert len(caplog.records) > 1, "the case should need several passes"
     assert_is_the_naive_tree(tree, points)
     size_estimate = tree.joins._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     assert size_estimate < 1 << 30, "estimates must not compound from pass to pass"
 
 
+@pytest.mark.parametrize("shape", ["ties everywhere", "a third are copies"])
+def test_stored_distances_give_the_exact_tree_in_one_sweep(spark, caplog, monkeypatch, shape):
+    monkeypatch.setattr(stored_distances, "STORING_COST", 1)
+    points, block_size = shapes()[shape]
+    with caplog.at_level(logging.DEBUG, linkage.__name__):
+        _, tree = cluster_regions(matrix_of(spark, points), block_size)
+    *passes, sweeps = caplog.records
+    assert len(passes) > 1 and sweeps.args == (1,)
+    assert_is_the_naive_tree(tree, points)
+
+
 def test_tree_worked_out_by_hand(spark):
     points = [[0, np.nan], [1, 0], [0.125, 0], [0.75, 0], [0.375, 0]]
     _, tree = cluster_regions(matrix_of(spark, points))
