@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -87,7 +88,7 @@ def _schedule(
 ) -> DataFrame:
     """Each whole ``row`` and its place. A ``lane`` is the number of a source with a weight."""
     if min(block_size, period) < 1 or not all(0 <= w < math.inf for w in weights.values()):
-        raise ValueError("Blocks and periods must be positive, and weights finite and not negative.")
+        raise ValueError("Sizes must be positive, and weights finite and not negative.")
     sources = sorted((s for s in weights if weights[s] > 0), key=lambda s: (s is None, s))
     quotas = _whole_quotas([weights[source] for source in sources], period)
     rows = _assign_lanes(docs, sources, seed)
@@ -123,13 +124,12 @@ def _deadline(block: Column, quota: Column, period: int) -> Column:
 
 
 def _assign_lanes(docs: DataFrame, sources: Sequence[str | None], seed: int) -> DataFrame:
-    """Each ``row`` with its ``lane`` and a random ``draw``. The lane after the last has no weight."""
+    """Each ``row`` with its ``lane`` and a 63-bit ``draw``. One last lane has no weight."""
     named = [source for source in sources if source is not OTHER_SOURCES]
     names = F.from_json(F.lit(json.dumps(named)), "array<string>")
     lanes = docs.sparkSession.range(1).select(F.posexplode(names).alias("lane", "source"))
-    rows = docs.select(
-        F.struct("*").alias("row"), "source", F.xxhash64(F.lit(seed), "doc_id").alias("draw")
-    )
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
+    rows = docs.select(F.struct("*").alias("row"), "source", draw.alias("draw"))
     return rows.join(F.broadcast(lanes), "source", "left").select(
         "row", "draw", F.coalesce("lane", F.lit(len(named))).alias("lane")
     )
@@ -138,24 +138,27 @@ def _assign_lanes(docs: DataFrame, sources: Sequence[str | None], seed: int) ->
 def _rank_in_lanes(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Number each lane's rows from 0 along ``draw``, in slices of equal size across all lanes."""
     n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    per_lane = literal_array([1 + n_slices * size // (1 + sum(sizes)) for size in sizes], "bigint")
-    slice_no = F.shiftright(F.shiftright("draw", 32) * per_lane[F.col("lane")], 32)
-    sliced = rows.withColumn("slice", slice_no)
-    up_to_here = F.sum("count").over(Window.partitionBy("lane").orderBy("slice"))
-    offsets = (
-        sliced.groupBy("lane", "slice")
-        .count()
-        .select("lane", "slice", (up_to_here - F.col("count")).alias("offset"))
-    )
-    in_slice = F.row_number().over(Window.partitionBy("lane", "slice").orderBy("draw"))
-    # There are only as many offsets as slices, whatever the size of the corpus.
-    return sliced.join(F.broadcast(offsets), ["lane", "slice"]).select(
-        "row", "lane", (F.col("offset") + in_slice - 1).alias("rank")
-    )
+    per_lane = [1 + n_slices * size // (1 + sum(sizes)) for size in sizes]
+    place = F.shiftright(F.shiftright("draw", 31) * _look_up(per_lane, "lane"), 32)
+    sliced = rows.withColumn("slice", (_look_up(_starts(per_lane), "lane") + place).cast("int"))
+    # There are only as many counts as slices, whatever the size of the corpus.
+    counts = dict(sliced.groupBy("slice").count().collect())
+    slice_starts = _starts(counts.get(slice_no, 0) for slice_no in range(sum(per_lane)))
+    before = _look_up(slice_starts, "slice") - _look_up(_starts(sizes), "lane")
+    in_slice = F.row_number().over(Window.partitionBy("slice").orderBy("draw"))
+    return sliced.select("row", "lane", (before + in_slice - 1).alias("rank"))
+
+
+def _look_up(values: Iterable[int], place: str) -> Column:
+    return F.get(literal_array(values, "bigint"), place)
+
+
+def _starts(lengths: Iterable[int]) -> list[int]:
+    return list(accumulate(lengths, initial=0))
 
 
 def _turns(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
-    """One period by earliest deadline first: the ``phase`` at which a ``lane`` has each ``turn``."""
+    """One period by earliest deadline first: the ``phase`` of each ``turn`` of a ``lane``."""
     period, quota = sum(quotas), literal_array(quotas, "bigint")
 
     def serve_next(state: Column, phase: Column) -> Column:
@@ -165,7 +168,7 @@ def _turns(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
             return F.when(_release(turn, quota[lane], period) <= phase, offer)
 
         def advance(winner: Column) -> Column:
-            served = F.transform(state.served, lambda n, lane: n + (lane == winner.lane).cast("int"))
+            served = F.transform(state.served, lambda n, no: n + (no == winner.lane).cast("int"))
             winners = F.array_append(state.winners, winner)
             return F.struct(served.alias("served"), winners.alias("winners"))
 
@@ -182,7 +185,7 @@ def _turns(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
 
 def _place_blocks(blocks: DataFrame, turns: DataFrame, quotas: Sequence[int]) -> DataFrame:
     """Add ``quota`` and ``slot`` to rows with a ``lane`` and a ``block``."""
-    quota = F.get(literal_array(quotas, "bigint"), "lane")
+    quota = _look_up(quotas, "lane")
     return (
         blocks.withColumns({"quota": quota, "turn": F.col("block") % quota})
         .join(F.broadcast(turns), ["lane", "turn"], "left")
