@@ -76,8 +76,8 @@ def assign_blocks(
     def count(bucket: pa.Table) -> pa.Table:
         return _shares(bucket, hot.value, n_buckets)
 
-    shares = _by_bucket(texts.mapInArrow(post, _POSTINGS)).applyInArrow(count, _SHARES)
-    options = _by_bucket(shares).applyInArrow(
+    shares = _by_bucket(texts.mapInArrow(post, _POSTINGS), n_buckets).applyInArrow(count, _SHARES)
+    options = _by_bucket(shares, n_buckets).applyInArrow(
         lambda bucket: _options(bucket, threshold), "doc_id long, block long, to_go long"
     )
     is_early = F.col("to_go") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
@@ -182,6 +182,6 @@ def _unpack(bucket: pa.Table, name: str) -> np.ndarray:
     return pc.list_flatten(bucket[name]).to_numpy()
 
 
-def _by_bucket(packed: DataFrame) -> GroupedData:
+def _by_bucket(packed: DataFrame, n_buckets: int) -> GroupedData:
     rows = packed.withColumn("bucket", F.col("bucket").cast("int"))
-    return rows.repartitionById(shuffle_partitions(packed.sparkSession), "bucket").groupBy("bucket")
+    return rows.repartitionById(n_buckets, "bucket").groupBy("bucket")
