@@ -14,6 +14,7 @@ family is compared only with a few pivots.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
@@ -38,6 +39,7 @@ MIN_SIMILARITY = 0.8
 # A slice of a block has about this many documents, or n-grams, at most.
 SLICE_DOCUMENTS = 1 << 10
 SLICE_SHINGLES = 1 << 19
+_SMALLEST_SLICE = 64
 # Beyond this many documents, pivots save more than their second pass over the texts costs.
 PIVOTED_BLOCK = 1 << 13
 PIVOTS = 1 << 8
@@ -137,7 +139,7 @@ def _multiply(
 
     The open members of a block, which fill its first slices, are compared with all its members.
     """
-    blocks = materialize_table(_slice_blocks(members, is_open))
+    blocks = _slice_blocks(members, is_open)
     draw, n_open, n_closed = F.xxhash64("doc_id"), F.ceil("open_load"), F.ceil("closed_load")
     slice_no = F.when(is_open, F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_closed))
     partners = F.when(is_open, n_open + n_closed).otherwise(n_open)
@@ -179,21 +181,32 @@ def _multiply(
 
 
 def _slice_blocks(members: DataFrame, is_open: Column) -> DataFrame:
-    """The blocks with several ``members``, and how many slices their open and closed ones fill."""
+    """The blocks with several ``members``, and how many slices their open and closed ones fill.
 
-    def load(chosen: Column) -> Column:
+    Slices are made small enough that no tile has more than one task's share of the pairs.
+    """
+
+    def size(chosen: Column) -> Column:
         shingles = F.sum(F.when(chosen, F.col("n_shingles")))
-        return F.greatest(F.count_if(chosen) / SLICE_DOCUMENTS, shingles / SLICE_SHINGLES)
+        return F.struct(F.count_if(chosen).alias("documents"), shingles.alias("shingles"))
 
-    return (
+    blocks = materialize_table(
         members.groupBy("block")
         .agg(
             F.count("*").alias("members"),
-            load(is_open).alias("open_load"),
-            load(~is_open).alias("closed_load"),
+            size(is_open).alias("open"),
+            size(~is_open).alias("closed"),
         )
         .where("members > 1")
     )
+    pairs = blocks.agg(F.sum(F.col("open.documents") * (F.col("members") / 2))).first()[0] or 0
+    fair = math.sqrt(pairs / shuffle_partitions(members.sparkSession))
+    side = min(SLICE_DOCUMENTS, max(_SMALLEST_SLICE, fair))
+
+    def load(kind: str) -> Column:
+        return F.greatest(F.col(kind)["documents"] / side, F.col(kind)["shingles"] / SLICE_SHINGLES)
+
+    return blocks.withColumns({"open_load": load("open"), "closed_load": load("closed")})
 
 
 def _link_tiles(rows: pa.Table, width: int, threshold: Fraction) -> pa.Table:
