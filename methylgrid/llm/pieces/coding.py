@@ -28,12 +28,13 @@ _SLICE_IDS = 1 << 20
 _ENCODED = "doc_id long, ids array<int>, n_tokens long, n_byte_tokens long, text_crc32 long"
 
 
-def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """For each row ``doc_id``, ``ids``, ``n_tokens``, ``n_byte_tokens`` and ``text_crc32``.
 
     The ids are the most probable segmentation of the text with a space put before it. A character
     that is no piece becomes its UTF-8 bytes, so every text decodes exactly; the checksum of the
-    text lets a reader confirm that.
+    text lets a reader confirm that. With ``verify``, the task decodes its own ids at once and adds
+    ``round_trip``, true where that gave the text.
 
     A null or empty text has no ids, and long texts are encoded whole. Where segmentations tie, the
     one that ends in the longer piece wins. Null ids and repeated rows are each encoded, an empty
@@ -44,18 +45,20 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         is_byte = np.isin(np.arange(len(vocabulary.scores)), vocabulary.byte_ids)
         for batch in bounded_batches(batches):
             ids, bounds = _encode(vocabulary, batch["text"])
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "ids": lists_of(ids, bounds),
-                    "n_tokens": np.diff(bounds),
-                    "n_byte_tokens": sums_between(is_byte[ids], bounds),
-                    "text_crc32": batch["text_crc32"],
-                }
-            )
+            columns = {
+                "doc_id": batch["doc_id"],
+                "ids": lists_of(ids, bounds),
+                "n_tokens": np.diff(bounds),
+                "n_byte_tokens": sums_between(is_byte[ids], bounds),
+                "text_crc32": batch["text_crc32"],
+            }
+            if verify:
+                decoded = _decode(vocabulary, columns["ids"], columns["n_tokens"])
+                columns["round_trip"] = pc.equal(decoded, batch["text"])
+            yield pa.record_batch(columns)
 
     texts = ids_and_texts(docs).withColumn("text_crc32", F.crc32("text"))
-    return texts.mapInArrow(encode, _ENCODED)
+    return texts.mapInArrow(encode, f"{_ENCODED}, round_trip boolean" if verify else _ENCODED)
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

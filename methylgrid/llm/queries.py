@@ -41,7 +41,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data, with counts and a digest of what the patterns alone find."""
 
     def listed(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("pattern_spans", lambda span: span.kind == kind)).cast("long")
@@ -94,7 +95,9 @@ def piece_round_trip(
     spark: SparkSession, data_dir: str, tokenizers: str | None = None
 ) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
-    return encode_and_verify(_documents(spark, data_dir), piece_vocabulary(tokenizers))
+    vocabulary = piece_vocabulary(tokenizers)
+    decoded = decode_pieces(encode_pieces(_documents(spark, data_dir), vocabulary), vocabulary)
+    return decoded.withColumn("round_trip", F.crc32("text") == F.col("text_crc32")).drop("text")
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +116,5 @@ def piece_vocabulary(tokenizers: str | None = None) -> Vocabulary:
     return Vocabulary.load(tokenizer_file(PIECE_MODEL, tokenizers))
 
 
-def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The encoded documents, with ``round_trip`` true where the decoded text has the checksum."""
-    decoded = decode_pieces(encode_pieces(docs, vocabulary), vocabulary)
-    return decoded.withColumn("round_trip", F.crc32("text") == F.col("text_crc32")).drop("text")
-
-
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
