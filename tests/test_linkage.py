@@ -6,11 +6,13 @@ import logging
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from methylgrid.clustering import linkage, stored_distances
+from methylgrid.clustering import close_pairs, linkage, stored_distances
 from methylgrid.clustering.distances import region_distances
 from methylgrid.clustering.linkage import cluster_regions, linkage_from_distances
+from methylgrid.operators.vectors import to_arrays
 from methylgrid.plans import clusters
 from methylgrid.runtime import local_table
 from tests.helpers import (
@@ -69,6 +71,42 @@ def test_stored_distances_give_the_exact_tree_in_one_sweep(spark, caplog, monkey
     assert_is_the_naive_tree(tree, points)
 
 
+@pytest.mark.parametrize("shape", ["ties everywhere", "all equally far", "a third are copies"])
+def test_lists_of_close_pairs_give_the_exact_tree(spark, caplog, monkeypatch, shape):
+    points, _ = shapes()[shape]
+    monkeypatch.setattr(stored_distances, "MAX_STORED_CLUSTERS", len(points) // 3)
+    monkeypatch.setattr(close_pairs, "NEIGHBOURS", 8)
+    with caplog.at_level(logging.INFO, close_pairs.__name__):
+        _, tree = cluster_regions(matrix_of(spark, points))
+    assert caplog.records, "the case should begin with close pairs"
+    assert_is_the_naive_tree(tree, points)
+
+
+def test_shapeless_profiles_are_compared_at_most_three_times(spark, caplog, monkeypatch):
+    points = np.random.default_rng(8).random((400, 30))
+    monkeypatch.setattr(stored_distances, "MAX_STORED_CLUSTERS", 250)
+    monkeypatch.setattr(stored_distances, "STORING_COST", 1)
+    monkeypatch.setattr(close_pairs, "NEIGHBOURS", 16)
+    monkeypatch.setattr(close_pairs, "CHUNK_POINTS", 80)
+    with caplog.at_level(logging.DEBUG, linkage.__name__):
+        _, tree = cluster_regions(matrix_of(spark, points), block_size=200)
+    assert caplog.records[-1].args[0] <= 3
+    assert_is_the_naive_tree(tree, points)
+
+
+def test_clusters_that_span_slabs_get_their_mean_distances(spark):
+    chance = np.random.default_rng(3)
+    points, weights = chance.random((700, 4)), chance.integers(1, 4, 700)
+    names = np.where(np.arange(700) < 450, 7, chance.integers(20, size=700))
+    members = pa.table({"cluster": names, "weight": weights, "profile": to_arrays(points)})
+    shares = (names == np.arange(20)[:, None]) * weights / np.bincount(names, weights)[:, None]
+    expected = shares @ all_distances(points) @ shares.T
+
+    held = close_pairs._Clusters(members, spark.sparkContext.accumulator(0))
+    np.testing.assert_allclose(np.vstack([means for _, means in held.measure_all(held)]), expected)
+    np.testing.assert_allclose(held.measure(*np.divmod(np.arange(400), 20)), expected.ravel())
+
+
 def test_tree_worked_out_by_hand(spark):
     points = [[0, np.nan], [1, 0], [0.125, 0], [0.75, 0], [0.375, 0]]
     _, tree = cluster_regions(matrix_of(spark, points))
