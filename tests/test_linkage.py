@@ -84,8 +84,9 @@ def test_lists_of_close_pairs_give_the_exact_tree(spark, caplog, monkeypatch, sh
 
 def test_shapeless_profiles_are_compared_at_most_three_times(spark, caplog, monkeypatch):
     points = np.random.default_rng(8).random((400, 30))
-    monkeypatch.setattr(stored_distances, "MAX_STORED_CLUSTERS", 250)
-    monkeypatch.setattr(stored_distances, "STORING_COST", 1)
+    # Storing pays only from 219 clusters down, so the list has to last well below the maximum.
+    monkeypatch.setattr(stored_distances, "MAX_STORED_CLUSTERS", 390)
+    monkeypatch.setattr(stored_distances, "STORING_COST", 100)
     monkeypatch.setattr(close_pairs, "NEIGHBOURS", 16)
     monkeypatch.setattr(close_pairs, "CHUNK_POINTS", 80)
     with caplog.at_level(logging.DEBUG, linkage.__name__):
