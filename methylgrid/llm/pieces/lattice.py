@@ -1,107 +1,180 @@
-"""All ways to cut strings into pieces, and the two recursions over them (Kudo 2018)."""
+"""All ways to cut strings into pieces, and the two recursions over them (Kudo 2018).
+
+The strings lie end to end, each followed by a STOP. Every path passes the *cuts*, the positions
+that no piece crosses. The segments between them are independent, so a recursion takes one step in
+all of them at a time. Only one window of the lattice exists at once, however long a string is: a
+segment that outlasts its window hands its last scores on to the next.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from methylgrid.llm.arrays import byte_lengths, cut_by_size, joined_bytes, lists_of, ranges
+from methylgrid.llm.arrays import byte_lengths, joined_bytes, lists_of, ranges
 from methylgrid.llm.pieces.trie import STOP
 from methylgrid.llm.pieces.vocabulary import Vocabulary
 
-_LATTICE_BYTES = 1 << 17
+WINDOW_BYTES = 1 << 17
+# With this few segments left, a step over arrays costs more than a loop over their pieces.
+FEW_SEGMENTS = 4
+_LONGEST_LETTER = 4
+
+
+class _Recursion(NamedTuple):
+    """How paths that end at the same position are joined.
+
+    ``of_rows`` takes positions and, for each, a row of last pieces and one of their paths' scores.
+    ``of_two`` does the same for just two scores.
+    """
+
+    of_rows: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    of_two: Callable[[float, float], float]
 
 
 def best_pieces(vocabulary: Vocabulary, strings: pa.Array) -> pa.ListArray:
-    """The ids of each string's most probable segmentation, by the Viterbi recursion."""
-    paths = [lattice.best_paths() for lattice in _lattices(vocabulary, strings)]
-    return pa.chunked_array(paths, pa.list_(pa.int32())).combine_chunks()
+    """The ids of each string's most probable segmentation, by the Viterbi recursion.
+
+    Of equally good pieces that end at a position, the longest is taken.
+    """
+    labels, bounds = _end_to_end(strings)
+    no_piece = len(vocabulary.scores)
+    last_pieces = np.full(len(labels) + 1, no_piece, np.min_scalar_type(no_piece))
+    on_path = np.zeros(len(last_pieces), bool)
+
+    def keep_best(ends: np.ndarray, pieces: np.ndarray, paths: np.ndarray) -> np.ndarray:
+        best = np.arange(0, paths.size, paths.shape[1]) + paths.argmax(axis=1)
+        last_pieces[ends] = pieces.take(best)
+        return paths.take(best)
+
+    for cuts, _ in _sweep(vocabulary, labels, _Recursion(keep_best, max)):
+        on_path[cuts] = True
+    _trace_back(on_path, last_pieces, np.append(byte_lengths(vocabulary.surfaces), 0))
+    ends = np.flatnonzero(on_path & (last_pieces != no_piece))
+    return lists_of(last_pieces[ends].astype(np.int32), np.searchsorted(ends, bounds))
 
 
 def log_marginals(vocabulary: Vocabulary, strings: pa.Array) -> np.ndarray:
-    """The log of each string's probability over all segmentations, by the forward recursion."""
-    sums = [lattice.log_marginals() for lattice in _lattices(vocabulary, strings)]
-    return np.concatenate([np.zeros(0), *sums])
+    """The log of each string's probability over all segmentations, by the forward recursion.
+
+    The empty string has probability 1.
+    """
+    labels, bounds = _end_to_end(strings)
+    add_up = _Recursion(lambda ends, pieces, paths: np.logaddexp.reduce(paths, axis=1), _log_add)
+    sums = np.zeros(len(strings))
+    for cuts, scores in _sweep(vocabulary, labels, add_up):
+        np.add.at(sums, np.searchsorted(bounds, cuts) - 1, scores)
+    return sums
 
 
-def _lattices(vocabulary: Vocabulary, strings: pa.Array) -> Iterator[_Lattice]:
-    for rows in cut_by_size(byte_lengths(strings) + 1, _LATTICE_BYTES):
-        yield _Lattice(vocabulary, strings[rows])
+def _end_to_end(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = joined_bytes(strings)
+    return np.insert(data.astype(np.int16), bounds[1:], STOP), bounds + np.arange(len(bounds))
 
 
-class _Lattice:
-    """The pieces found in strings that lie end to end, each followed by a STOP.
+def _log_add(one: float, other: float) -> float:
+    return max(one, other) + math.log1p(math.exp(-abs(one - other)))
 
-    ``pieces[end, -length]`` is the piece that covers ``length`` bytes up to position ``end``. Every
-    path passes the positions that no piece crosses. The segments between them are independent, so
-    the recursions take one step in all segments at a time.
-    """
 
-    def __init__(self, vocabulary: Vocabulary, strings: pa.Array) -> None:
-        data, bounds = joined_bytes(strings)
-        labels = np.insert(data.astype(np.int32), bounds[1:], STOP)
-        self.bounds = bounds + np.arange(len(bounds))
-        self.scores = np.append(vocabulary.scores, -np.inf)
-        no_piece = len(vocabulary.scores)
-
-        matches = list(vocabulary.trie.matches(labels))
-        self.width = max([4, *(length for length, _, _ in matches)])
-        self.pieces = np.full((len(labels) + 1, self.width), no_piece, np.min_scalar_type(no_piece))
-        reach = np.arange(1, len(labels) + 1)
-        for length, starts, piece_ids in matches:
-            self.pieces[starts + length, -length] = piece_ids
-            reach[starts] = starts + length
-
-        letters = np.flatnonzero(labels & 0xC0 != 0x80)
-        sizes = np.diff(letters, append=len(labels))
-        unknown = (self.pieces[letters + sizes, -sizes] == no_piece) & (labels[letters] != STOP)
-        loose = ranges(letters[unknown], sizes[unknown])
-        self.pieces[loose + 1, -1] = vocabulary.byte_ids[labels[loose]]
-
-        stops = 1 + np.flatnonzero(np.maximum.accumulate(reach) == np.arange(1, len(labels) + 1))
-        starts = np.concatenate([[0], stops[:-1]])
-        in_string = labels[starts] != STOP
-        self.starts, self.stops = starts[in_string], stops[in_string]
-
-    def best_paths(self) -> pa.ListArray:
-        """Of equally good pieces that end at a position, the longest is taken."""
-        choice = np.zeros(len(self.pieces), np.int64)
-
-        def keep_best(ends: np.ndarray, paths: np.ndarray) -> np.ndarray:
-            choice[ends] = best = paths.argmax(axis=1)
-            return paths[np.arange(len(ends)), best]
-
-        self._sweep(keep_best)
-        on_path = np.zeros(len(self.pieces), bool)
-        starts, ends = self.starts, self.stops
+def _trace_back(on_path: np.ndarray, last_pieces: np.ndarray, piece_sizes: np.ndarray) -> None:
+    """Mark the positions that the best paths to those already marked pass."""
+    for start in reversed(range(0, len(on_path), WINDOW_BYTES)):
+        ends = start + np.flatnonzero(on_path[start : start + WINDOW_BYTES])
         while len(ends):
+            ends = ends - piece_sizes[last_pieces[ends]]
+            ends = ends[~on_path[ends]]
             on_path[ends] = True
-            ends = ends - self.width + choice[ends]
-            unfinished = ends > starts
-            starts, ends = starts[unfinished], ends[unfinished]
-        ends = np.flatnonzero(on_path)
-        piece_ids = self.pieces[ends, choice[ends]].astype(np.int32)
-        return lists_of(piece_ids, np.searchsorted(ends, self.bounds))
-
-    def log_marginals(self) -> np.ndarray:
-        """The empty string has probability 1."""
-        totals = self._sweep(lambda _, paths: np.logaddexp.reduce(paths, axis=1))
-        string_nos = np.searchsorted(self.bounds, self.starts, "right") - 1
-        return np.bincount(string_nos, totals, len(self.bounds) - 1)
-
-    def _sweep(self, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """Each segment's score, where ``combine`` joins the paths that end at one position."""
-        reached = np.zeros(self.width + len(self.pieces))
-        before = sliding_window_view(reached, self.width)
-        totals = np.zeros(len(self.starts))
-        segments, ends = np.arange(len(self.starts)), self.starts
-        while len(segments):
-            ends = ends + 1
-            totals[segments] = combine(ends, before[ends] + self.scores.take(self.pieces[ends]))
-            unfinished = ends < self.stops[segments]
-            segments, ends = segments[unfinished], ends[unfinished]
-            reached[ends + self.width] = totals[segments]
-        return totals
+            ends = ends[ends >= start]
+
+
+def _sweep(
+    vocabulary: Vocabulary, labels: np.ndarray, recursion: _Recursion
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each window, its cuts and the scores of the segments that end there."""
+    margin = max(_LONGEST_LETTER, int(byte_lengths(vocabulary.surfaces).max()))
+    padded = np.pad(labels, margin, constant_values=STOP)
+    frontier = np.zeros(margin + 1)
+    for start in range(0, len(labels), WINDOW_BYTES):
+        window = _Window(vocabulary, padded[start : start + WINDOW_BYTES + 2 * margin], frontier)
+        yield window.sweep(recursion, offset=start - margin)
+        frontier = window.frontier()
+
+
+class _Window:
+    """The positions after ``first`` up to ``last``, among labels with a margin on either side.
+
+    ``pieces[end, -length]`` is the piece that covers ``length`` bytes up to position ``end``, and
+    ``reached[end]`` the score of the paths from the last cut to there. The ``frontier`` gives that
+    score for the left margin.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, labels: np.ndarray, frontier: np.ndarray) -> None:
+        self.first = len(frontier) - 1
+        self.last = len(labels) - self.first
+        self.labels = np.append(labels, np.int32(STOP))
+        self.scores = np.append(vocabulary.scores, -np.inf)
+        self.pieces, self.is_cut = _find_pieces(vocabulary, self.labels)
+        self.width = self.pieces.shape[1]
+        self.reached = np.zeros(len(self.pieces))
+        self.reached[: len(frontier)] = frontier
+
+    def frontier(self) -> np.ndarray:
+        """What the next window starts from, once this one is swept."""
+        return self.reached[self.last - self.first : self.last + 1]
+
+    def sweep(self, recursion: _Recursion, offset: int) -> tuple[np.ndarray, np.ndarray]:
+        """The cuts and their segments' scores. Outside, positions count ``offset`` further."""
+        before = sliding_window_view(self.reached, self.width)
+        totals = np.zeros(len(self.reached))
+
+        def arrive(ends: np.ndarray) -> None:
+            pieces = self.pieces.take(ends, axis=0)
+            paths = before[ends - self.width] + self.scores.take(pieces)
+            totals[ends] = joined = recursion.of_rows(ends + offset, pieces, paths)
+            self.reached[ends] = np.where(self.is_cut[ends], 0, joined)
+
+        cuts = self.first + 1 + np.flatnonzero(self.is_cut[self.first + 1 : self.last + 1])
+        ends, stops = np.append(self.first, cuts), np.append(cuts, self.last)
+        unfinished = (ends < stops) & (self.labels[ends] != STOP)
+        while np.count_nonzero(unfinished) > FEW_SEGMENTS:
+            ends, stops = ends[unfinished] + 1, stops[unfinished]
+            arrive(ends)
+            unfinished = ends < stops
+        for end, stop in zip(ends[unfinished], stops[unfinished], strict=True):
+            self._walk(end + 1, stop, recursion.of_two)
+            arrive(np.arange(end + 1, stop + 1))
+        return cuts + offset, totals[cuts]
+
+    def _walk(self, start: int, stop: int, join: Callable[[float, float], float]) -> None:
+        """Fill ``reached[start:stop]``, where there is no cut, one piece at a time."""
+        scores = self.scores.take(self.pieces[start:stop])
+        rows, columns = np.nonzero(np.isfinite(scores))
+        reached = self.reached[start - self.width : start].tolist() + [-math.inf] * len(scores)
+        steps = rows + columns, rows + self.width, scores[rows, columns]
+        for origin, end, score in zip(*map(memoryview, steps), strict=True):
+            reached[end] = join(reached[end], reached[origin] + score)
+        self.reached[start:stop] = reached[self.width :]
+
+
+def _find_pieces(vocabulary: Vocabulary, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces by end and length, with bytes for letters that are none, and where cuts are."""
+    no_piece = len(vocabulary.scores)
+    matches = list(vocabulary.trie.matches(labels))
+    width = max([_LONGEST_LETTER, *(length for length, _, _ in matches)])
+    pieces = np.full((len(labels) + 1, width), no_piece, np.min_scalar_type(no_piece))
+    reach = np.arange(len(pieces))
+    for length, starts, piece_ids in matches:
+        pieces[starts + length, -length] = piece_ids
+        reach[starts + 1] = starts + length
+
+    letters = np.flatnonzero(labels & 0xC0 != 0x80)
+    sizes = np.diff(letters, append=len(labels))
+    unknown = (pieces[letters + sizes, -sizes] == no_piece) & (labels[letters] != STOP)
+    loose = ranges(letters[unknown], sizes[unknown])
+    pieces[loose + 1, -1] = vocabulary.byte_ids[labels[loose]]
+    return pieces, np.maximum.accumulate(reach) == np.arange(len(pieces))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from dataclasses import replace
 from functools import cache
+from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +19,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from methylgrid.llm.inputs import tokenizer_file
+from methylgrid.llm.pieces import lattice
 from methylgrid.llm.pieces.coding import decode_pieces, encode_pieces
 from methylgrid.llm.pieces.lattice import best_pieces, log_marginals
 from methylgrid.llm.pieces.likelihood import score_documents
@@ -81,6 +85,51 @@ def test_the_recursions_agree_with_listing_all_segmentations(vocabulary, naive,
     assert log_marginals(vocabulary, strings).tolist() == pytest.approx(sums)
 
 
+stretches = st.sampled_from(["a" * 45, "-" * 70, " " * 20, " the", "r", "é", "語", "𐍈", "\n"])
+
+
+@settings(deadline=None, max_examples=60)
+@given(
+    texts=st.lists(st.lists(stretches, max_size=6).map("".join), max_size=4),
+    window=st.integers(1, 80),
+    few=st.sampled_from([0, 2, 99]),
+)
+def test_results_do_not_depend_on_where_windows_end(vocabulary, texts, window, few):
+    strings = pa.array(texts, pa.string())
+    best, sums = best_pieces(vocabulary, strings), log_marginals(vocabulary, strings)
+    with patch.multiple(lattice, WINDOW_BYTES=window, FEW_SEGMENTS=few):
+        assert best_pieces(vocabulary, strings) == best
+        assert log_marginals(vocabulary, strings) == pytest.approx(sums, rel=1e-12)
+
+
+@pytest.mark.parametrize("letters", ["a", "-", "acgt"])
+def test_a_segment_may_outlast_many_windows(vocabulary, naive, monkeypatch, letters):
+    monkeypatch.setattr(lattice, "WINDOW_BYTES", 700)
+    text = "".join(Random(0).choices(letters, k=5_003))
+    (ids,) = best_pieces(vocabulary, pa.array([text])).to_pylist()
+    assert b"".join(vocabulary.surfaces.take(ids).to_pylist()).decode() == text
+    assert vocabulary.scores[ids].sum() == pytest.approx(naive.fold(text, max))
+    (marginal,) = log_marginals(vocabulary, pa.array([text]))
+    assert marginal == pytest.approx(naive.fold(text, np.logaddexp.reduce))
+
+
+@pytest.mark.parametrize("recursion", [best_pieces, log_marginals])
+def test_a_long_text_without_spaces_takes_little_memory(vocabulary, recursion):
+    strings = pa.array(["漢字かな𐍈語。" * 200_000])
+    tracemalloc.start()
+    try:
+        recursion(vocabulary, strings)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 25 * strings.nbytes
+
+
+def test_a_batch_of_only_empty_texts_has_no_ids(spark, vocabulary):
+    encoded = encode_pieces(documents(spark, ["", None], 1), vocabulary, verify=True)
+    assert_same_rows(encoded.select("ids", "round_trip"), [([], True)] * 2)
+
+
 def test_ranks_become_a_probability_distribution(vocabulary):
     assert 0.999 < np.exp(vocabulary.scores).sum() + math.exp(vocabulary.end_score) <= 1
 
