@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -21,6 +23,8 @@ _MAX_BROADCAST_BYTES = 2 << 30
 # Sample names are held by the application, like the header of a matrix file.
 MAX_SAMPLES = 1_000_000
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
@@ -71,12 +75,25 @@ class ScratchTable:
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._system.deleteOnExit(self._path)
         self.rows = spark.read.schema(rows.schema).parquet(folder)
+        if scope := _scope.get():
+            scope.callback(self.release)
 
     def release(self) -> None:
         """Remove the folder that this table wrote. Nothing may read ``rows`` afterwards."""
         self._system.delete(self._path, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, release the scratch tables that this thread has made within.
+
+    Results that rest on them must have been written by then.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """The results of independent actions whose jobs run side by side, so no cores wait."""
     with ThreadPoolExecutor(len(actions)) as pool:
