@@ -26,7 +26,7 @@ from methylgrid.llm.inputs import whole_text
 from methylgrid.llm.joins import join_skewed, small_side
 from methylgrid.llm.warc.records import format_record, parse_record
 from methylgrid.llm.warc.seekable import FrameReader, FrameWriter
-from methylgrid.runtime import materialize_table
+from methylgrid.runtime import materialize_table, scratch_scope
 from methylgrid.sources.files import Files, escape_glob
 
 MIN_REVISIT_BYTES = 1_000
@@ -79,8 +79,9 @@ def write_bundles(
     rows = pages.select(
         F.col("page_id").cast("long"), "url", whole_text("html").cast("binary").alias("payload")
     )
-    index = _with_originals(rows, min_revisit_bytes).mapInArrow(write, _INDEX)
-    index.write.parquet(f"{folder}/index")
+    with scratch_scope():
+        index = _with_originals(rows, min_revisit_bytes).mapInArrow(write, _INDEX)
+        index.write.parquet(f"{folder}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
