@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from methylgrid.functions.arrays import literal_array
 from methylgrid.llm.inputs import shuffle_partitions
+from methylgrid.llm.joins import small_side
+from methylgrid.runtime import materialize_table
 
 BLOCK_SIZE = 8
 PERIOD = 1_000
@@ -65,9 +68,19 @@ def schedule_sources(
     are not in the mix. Texts are never read. Rows with equal or null ids take neighbouring places
     in their source, an empty table gives no rows, and further columns are ignored.
     """
-    rows = docs.select("doc_id", "source")
-    scheduled = _schedule(rows, weights, block_size, period, minor_share, seed)
-    return scheduled.select("row.*", *scheduled.columns[1:])
+    ids = docs.select("doc_id", "source")
+    rows, timetable = _prepare(ids, weights, block_size, period, minor_share, seed)
+    block, quota, slots = F.col("block"), F.col("quota"), sum(timetable.quotas)
+    return timetable.place(rows, "slice").select(
+        "row.*",
+        (quota / slots).alias("weight"),
+        F.when(F.isnotnull("slot"), block).alias("block"),
+        _release(block, quota, slots).alias("release"),
+        _deadline(block, quota, slots).alias("deadline"),
+        "slot",
+        "position",
+        "in_mix",
+    )
 
 
 def mix_sources(
@@ -78,15 +91,53 @@ def mix_sources(
     minor_share: float = MINOR_SHARE,
     seed: int = 0,
 ) -> DataFrame:
-    """The rows that :func:`schedule_sources` puts in the mix, unchanged and in stream order."""
-    scheduled = _schedule(docs, weights, block_size, period, minor_share, seed)
-    return scheduled.where("in_mix").orderBy("position").select("row.*")
+    """The rows that :func:`schedule_sources` puts in the mix, unchanged and in stream order.
+
+    The schedule is worked out on ids alone. It tells which range of each source's draws belongs to
+    each part of the stream, so a text is shuffled once, to its part, and a surplus text not at all.
+    Only if rows with one id lie on both sides of a border does a sort of all rows take its place.
+    """
+    rows, timetable = _prepare(docs, weights, block_size, period, minor_share, seed)
+    n_parts = shuffle_partitions(docs.sparkSession)
+    routes = materialize_table(_routes(rows.drop("row"), timetable, n_parts))
+    if _overlap(routes):
+        return timetable.place(rows, "slice").where("in_mix").orderBy("position").select("row.*")
+    routed = (
+        rows.drop("before")
+        .join(small_side(routes), "slice")
+        .where("draw BETWEEN first_draw AND last_draw")
+        .repartitionById(n_parts, "part")
+    )
+    mixed = timetable.place(routed, "part", "slice").where("in_mix")
+    return mixed.sortWithinPartitions("position").select("row.*")
+
+
+@dataclass(frozen=True)
+class _Timetable:
+    """When the blocks of each lane come, and the slot at which the mix ends."""
+
+    turns: DataFrame
+    quotas: Sequence[int]
+    block_size: int
+    end: int
 
+    def place(self, rows: DataFrame, *group: str) -> DataFrame:
+        """Add the places of rows whose ``group`` follows ``before`` others in their lane."""
+        rank = F.col("before") + F.row_number().over(Window.partitionBy(*group).orderBy("draw")) - 1
+        ranked = rows.withColumn("rank", rank)
+        blocks = ranked.withColumn("block", F.expr(f"rank div {self.block_size}"))
+        return _place_blocks(blocks, self.turns, self.quotas).withColumns(
+            {
+                "position": F.col("slot") * self.block_size + F.col("rank") % self.block_size,
+                "in_mix": F.coalesce(F.col("slot") < self.end, F.lit(False)),
+            }
+        )
 
-def _schedule(
+
+def _prepare(
     docs: DataFrame, weights: Weights, block_size: int, period: int, minor_share: float, seed: int
-) -> DataFrame:
-    """Each whole ``row`` and its place. A ``lane`` is the number of a source with a weight."""
+) -> tuple[DataFrame, _Timetable]:
+    """Each whole ``row`` in a slice of its ``lane``, the number of a source with a weight."""
     if min(block_size, period) < 1 or not all(0 <= w < math.inf for w in weights.values()):
         raise ValueError("Sizes must be positive, and weights finite and not negative.")
     sources = sorted((s for s in weights if weights[s] > 0), key=lambda s: (s is None, s))
@@ -96,20 +147,29 @@ def _schedule(
     sizes = [sizes.get(lane, 0) for lane in range(len(sources) + 1)]
     turns = _turns(docs.sparkSession, quotas)
     end = _end_of_mix(turns, quotas, sizes, block_size, minor_share)
+    return _slice_lanes(rows, sizes), _Timetable(turns, quotas, block_size, end)
 
-    ranked = _rank_in_lanes(rows, sizes).withColumn("block", F.expr(f"rank div {block_size}"))
-    return _place_blocks(ranked, turns, quotas).select(
-        "row",
-        (F.col("quota") / sum(quotas)).alias("weight"),
-        F.when(F.isnotnull("slot"), F.col("block")).alias("block"),
-        _release(F.col("block"), F.col("quota"), sum(quotas)).alias("release"),
-        _deadline(F.col("block"), F.col("quota"), sum(quotas)).alias("deadline"),
-        "slot",
-        (F.col("slot") * block_size + F.col("rank") % block_size).alias("position"),
-        F.coalesce(F.col("slot") < end, F.lit(False)).alias("in_mix"),
+
+def _routes(rows: DataFrame, timetable: _Timetable, n_parts: int) -> DataFrame:
+    """The range of draws that each ``slice`` gives to each ``part`` of the stream."""
+    part = F.expr(f"slot * {n_parts} div {max(timetable.end, 1)}").cast("int")
+    return (
+        timetable.place(rows, "slice")
+        .where("in_mix")
+        .groupBy("slice", part.alias("part"))
+        .agg(
+            F.min("draw").alias("first_draw"),
+            F.max("draw").alias("last_draw"),
+            F.min("rank").alias("before"),
+        )
     )
 
 
+def _overlap(routes: DataFrame) -> bool:
+    previous = F.lag("last_draw").over(Window.partitionBy("slice").orderBy("part"))
+    return routes.withColumn("previous", previous).where("previous = first_draw").count() > 0
+
+
 def _whole_quotas(weights: Sequence[float], period: int) -> list[int]:
     total = sum(weights)
     return [max(1, round(period * weight / total)) for weight in weights]
@@ -135,8 +195,8 @@ def _assign_lanes(docs: DataFrame, sources: Sequence[str | None], seed: int) ->
     )
 
 
-def _rank_in_lanes(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Number each lane's rows from 0 along ``draw``, in slices of equal size across all lanes."""
+def _slice_lanes(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Cut the lanes along ``draw`` into equal slices, each after ``before`` rows of its lane."""
     n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     per_lane = [1 + n_slices * size // (1 + sum(sizes)) for size in sizes]
     place = F.shiftright(F.shiftright("draw", 31) * _look_up(per_lane, "lane"), 32)
@@ -145,8 +205,7 @@ def _rank_in_lanes(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     counts = dict(sliced.groupBy("slice").count().collect())
     slice_starts = _starts(counts.get(slice_no, 0) for slice_no in range(sum(per_lane)))
     before = _look_up(slice_starts, "slice") - _look_up(_starts(sizes), "lane")
-    in_slice = F.row_number().over(Window.partitionBy("slice").orderBy("draw"))
-    return sliced.select("row", "lane", (before + in_slice - 1).alias("rank"))
+    return sliced.withColumn("before", before)
 
 
 def _look_up(values: Iterable[int], place: str) -> Column:

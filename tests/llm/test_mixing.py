@@ -7,11 +7,14 @@ import re
 from collections import Counter
 from fractions import Fraction
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from methylgrid.llm.inputs import read_corpus_table
 from methylgrid.llm.mixing import OTHER_SOURCES, mix_sources, schedule_sources, temperature_weights
 from methylgrid.llm.queries import source_mix_schedule
+from methylgrid.runtime import BROADCAST_SETTING, materialize_table
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import documents, physical_plan, stored_rows
 
@@ -86,6 +89,29 @@ def test_every_row_has_a_place_within_its_window(spark, corpus):
     assert Counter(mixed) <= Counter(stored_rows(corpus))
 
 
+def test_texts_are_shuffled_once_into_even_parts(spark, many_slices):
+    docs = materialize_table(from_sources(spark, {"hot": 1_500, "rare": 200}))
+    mixed = mix_sources(docs, {"hot": 4, "rare": 1}, block_size=1)
+    plan = physical_plan(mixed)
+    assert len(re.findall(r"\bExchange", plan)) == 1 and not re.search("Python|Arrow|Pandas", plan)
+    sizes = Counter(rows_of(mixed.select(F.spark_partition_id())))
+    assert len(sizes) == 5 and max(sizes.values()) - min(sizes.values()) <= 1
+
+
+@pytest.mark.parametrize(("copies", "budget"), [(1, "99999"), (1, "0"), (7, "99999")])
+def test_part_files_in_name_order_are_the_stream(
+    spark, many_slices, configure, tmp_path, copies, budget
+):
+    configure(BROADCAST_SETTING, budget)
+    docs = documents(spark, [(no, "", "aabac"[no % 5]) for no in range(200)] * copies)
+    weights = {"a": 1, "b": 2, "c": 1}
+    mix_sources(docs, weights, block_size=3).write.parquet(str(tmp_path / "mix"))
+    parts = [pq.read_table(path) for path in sorted((tmp_path / "mix").glob("part-*"))]
+    scheduled = schedule_sources(docs, weights, block_size=3).where("in_mix").orderBy("position")
+    written = [doc_id for part in parts for doc_id in part["doc_id"].to_pylist()]
+    assert len(parts) == 5 and written == [row.doc_id for row in scheduled.collect()]
+
+
 @pytest.mark.parametrize("weight", [-1, math.nan, math.inf])
 def test_senseless_weights_are_refused(spark, weight):
     with pytest.raises(ValueError, match="weights"):
