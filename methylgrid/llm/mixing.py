@@ -3,80 +3,78 @@
 Each source's documents are shuffled and cut into blocks. With weight ``w``, block ``k`` is released
 at slot ``floor(k / w)`` and is due before slot ``ceil((k + 1) / w)``. Every slot goes to the
 released block with the earliest deadline, which meets all deadlines. So after any ``t`` slots, each
-source is less than one block away from its share ``w * t``.
+source that has not run out is less than one block away from its share ``w * t``.
 
-Weights are whole quotas of a period, and the schedule repeats every period. It is therefore worked
-out for one period only, and each block finds its slot by arithmetic, in parallel.
+Sources and blocks are rows of tables, so there may be any number of them.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from methylgrid.functions.arrays import literal_array
+from methylgrid.llm.deadlines import assign_slots, running_total
 from methylgrid.llm.inputs import shuffle_partitions
 from methylgrid.llm.joins import small_side
-from methylgrid.runtime import materialize_table
+from methylgrid.runtime import local_table, materialize_table
 
 BLOCK_SIZE = 8
-PERIOD = 1_000
 MINOR_SHARE = 0.02
 # The key of a weight that all sources without one of their own share, the null source included.
 OTHER_SOURCES = None
+_OTHER_LANE = -1
 _SLICES_PER_PARTITION = 8
+_SLICE = ["lane", "slice"]
+# A quotient within this relative distance of a whole number is one, but for floating-point error.
+_TOLERANCE = 2.0**-50
+# Up to this slot, such errors add up to less than one slot, so all deadlines can be met.
+_MAX_SLOT = 2**47
 
-Weights = Mapping[str | None, float]
+# By source, or as a table with a row of ``source`` and ``weight`` for each.
+Weights = Mapping[str | None, float] | DataFrame
 
 
-def temperature_weights(docs: DataFrame, exponent: float = 0.5, max_sources: int = 200) -> Weights:
-    """Weights of each source's size to the power ``exponent``, which tames dominant sources.
+def temperature_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Each ``source`` with a ``weight`` of its size to the power ``exponent``.
 
-    Sources with less than one part in ``max_sources`` of the documents share ``OTHER_SOURCES``,
-    so there are at most that many weights however many sources there are.
+    That tames dominant sources. The null source counts as one more.
     """
-    is_named = F.col("count") * max_sources >= docs.count()
-    sizes = docs.groupBy("source").count().groupBy(F.when(is_named, F.col("source"))).sum("count")
-    return {source: size**exponent for source, size in sizes.collect()}
+    return docs.groupBy("source").agg(F.pow(F.count("*"), F.lit(exponent)).alias("weight"))
 
 
 def schedule_sources(
     docs: DataFrame,
     weights: Weights,
     block_size: int = BLOCK_SIZE,
-    period: int = PERIOD,
+    *,
     minor_share: float = MINOR_SHARE,
     seed: int = 0,
 ) -> DataFrame:
     """For each row ``doc_id``, ``source`` and its place in the mixed stream.
 
-    - ``weight``: the source's target, rounded to whole parts of ``period`` and at least one part.
+    - ``weight``: the source's target, as a share of all weights.
     - ``block``, ``release``, ``deadline``, ``slot``: its block of ``block_size`` documents, and
       when that may, must and does come. Equal deadlines go by source name.
     - ``position``: the document's own place in the stream.
     - ``in_mix``: whether it comes before a source runs out and the weights can hold no longer.
       The first sources to run out end nothing while they hold at most ``minor_share`` of the
-      documents together; their further slots stay empty.
+      documents together; their share of the further slots stays empty.
 
     Rows whose source has no positive weight, neither its own nor ``OTHER_SOURCES``, get nulls and
     are not in the mix. Texts are never read. Rows with equal or null ids take neighbouring places
     in their source, an empty table gives no rows, and further columns are ignored.
     """
     ids = docs.select("doc_id", "source")
-    rows, timetable = _prepare(ids, weights, block_size, period, minor_share, seed)
-    block, quota, slots = F.col("block"), F.col("quota"), sum(timetable.quotas)
-    return timetable.place(rows, "slice").select(
+    rows, timetable = _prepare(ids, weights, block_size, minor_share, seed)
+    return timetable.place(rows).select(
         "row.*",
-        (quota / slots).alias("weight"),
-        F.when(F.isnotnull("slot"), block).alias("block"),
-        _release(block, quota, slots).alias("release"),
-        _deadline(block, quota, slots).alias("deadline"),
+        "weight",
+        F.when(F.isnotnull("slot"), F.col("block")).alias("block"),
+        "release",
+        "deadline",
         "slot",
         "position",
         "in_mix",
@@ -87,7 +85,7 @@ def mix_sources(
     docs: DataFrame,
     weights: Weights,
     block_size: int = BLOCK_SIZE,
-    period: int = PERIOD,
+    *,
     minor_share: float = MINOR_SHARE,
     seed: int = 0,
 ) -> DataFrame:
@@ -97,178 +95,170 @@ def mix_sources(
     each part of the stream, so a text is shuffled once, to its part, and a surplus text not at all.
     Only if rows with one id lie on both sides of a border does a sort of all rows take its place.
     """
-    rows, timetable = _prepare(docs, weights, block_size, period, minor_share, seed)
+    rows, timetable = _prepare(docs, weights, block_size, minor_share, seed)
     n_parts = shuffle_partitions(docs.sparkSession)
-    routes = materialize_table(_routes(rows.drop("row"), timetable, n_parts))
+    part = F.expr(f"int(cast(slot AS decimal(19)) * {n_parts} div {max(timetable.end, 1)}) AS part")
+    routes = materialize_table(_routes(timetable.place(rows.drop("row")), part))
     if _overlap(routes):
-        return timetable.place(rows, "slice").where("in_mix").orderBy("position").select("row.*")
-    routed = (
-        rows.drop("before")
-        .join(small_side(routes), "slice")
-        .where("draw BETWEEN first_draw AND last_draw")
+        return timetable.place(rows).where("in_mix").orderBy("position").select("row.*")
+    routed = rows.join(small_side(routes), _SLICE).where("draw BETWEEN first_draw AND last_draw")
+    # Each block's slot travels to its part beside the texts, which a join would shuffle again.
+    slots = timetable.blocks.where(f"slot < {timetable.end}").select("lane", "block", "slot", part)
+    return (
+        routed.unionByName(slots, allowMissingColumns=True)
         .repartitionById(n_parts, "part")
+        .withColumn("rank", _rank("part", *_SLICE))
+        .withColumn("block", F.expr(f"coalesce(block, rank div {block_size})"))
+        .withColumn("slot", F.max("slot").over(Window.partitionBy("part", "lane", "block")))
+        .where("rank IS NOT NULL AND slot IS NOT NULL")
+        .sortWithinPartitions("slot", "rank")
+        .select("row.*")
     )
-    mixed = timetable.place(routed, "part", "slice").where("in_mix")
-    return mixed.sortWithinPartitions("position").select("row.*")
 
 
 @dataclass(frozen=True)
 class _Timetable:
-    """When the blocks of each lane come, and the slot at which the mix ends."""
+    """When the blocks of each lane come, where its slices begin, and the slot that ends the mix."""
 
-    turns: DataFrame
-    quotas: Sequence[int]
+    blocks: DataFrame
+    slices: DataFrame
     block_size: int
     end: int
 
-    def place(self, rows: DataFrame, *group: str) -> DataFrame:
-        """Add the places of rows whose ``group`` follows ``before`` others in their lane."""
-        rank = F.col("before") + F.row_number().over(Window.partitionBy(*group).orderBy("draw")) - 1
-        ranked = rows.withColumn("rank", rank)
-        blocks = ranked.withColumn("block", F.expr(f"rank div {self.block_size}"))
-        return _place_blocks(blocks, self.turns, self.quotas).withColumns(
-            {
-                "position": F.col("slot") * self.block_size + F.col("rank") % self.block_size,
-                "in_mix": F.coalesce(F.col("slot") < self.end, F.lit(False)),
-            }
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add each row's block and its place in the stream."""
+        return (
+            rows.join(self.slices, _SLICE)
+            .withColumn("rank", _rank(*_SLICE))
+            .withColumn("block", F.expr(f"rank div {self.block_size}"))
+            .join(self.blocks, ["lane", "block"], "left")
+            .withColumn("position", F.expr(f"slot * {self.block_size} + rank % {self.block_size}"))
+            .withColumn("in_mix", F.coalesce(F.col("slot") < self.end, F.lit(False)))
         )
 
 
 def _prepare(
-    docs: DataFrame, weights: Weights, block_size: int, period: int, minor_share: float, seed: int
+    docs: DataFrame, weights: Weights, block_size: int, minor_share: float, seed: int
 ) -> tuple[DataFrame, _Timetable]:
     """Each whole ``row`` in a slice of its ``lane``, the number of a source with a weight."""
-    if min(block_size, period) < 1 or not all(0 <= w < math.inf for w in weights.values()):
+    if not isinstance(weights, DataFrame):
+        given = [(source, float(weight)) for source, weight in weights.items()]
+        weights = local_table(docs.sparkSession, given, "source string, weight double")
+    lanes = materialize_table(_lanes(docs, weights))
+    totals = lanes.selectExpr(
+        "count_if(weight < 0 OR weight >= double('inf')) AS n_senseless",
+        "coalesce(max(weight), 1) AS top_weight",
+        "coalesce(sum(size), 0) AS n_rows",
+        "coalesce(sum(size) FILTER (WHERE weight > 0), 0) AS n_weighted",
+        "coalesce(sum(size) FILTER (WHERE source IS NULL), 0) AS n_other",
+    ).first()
+    if block_size < 1 or totals.n_senseless:
         raise ValueError("Sizes must be positive, and weights finite and not negative.")
-    sources = sorted((s for s in weights if weights[s] > 0), key=lambda s: (s is None, s))
-    quotas = _whole_quotas([weights[source] for source in sources], period)
-    rows = _assign_lanes(docs, sources, seed)
-    sizes = dict(rows.groupBy("lane").count().collect())
-    sizes = [sizes.get(lane, 0) for lane in range(len(sources) + 1)]
-    turns = _turns(docs.sparkSession, quotas)
-    end = _end_of_mix(turns, quotas, sizes, block_size, minor_share)
-    return _slice_lanes(rows, sizes), _Timetable(turns, quotas, block_size, end)
-
-
-def _routes(rows: DataFrame, timetable: _Timetable, n_parts: int) -> DataFrame:
-    """The range of draws that each ``slice`` gives to each ``part`` of the stream."""
-    part = F.expr(f"slot * {n_parts} div {max(timetable.end, 1)}").cast("int")
+    paced = _with_strides(lanes.where("weight > 0"), totals.top_weight)
+    blocks, end = _schedule_blocks(paced, block_size, minor_share * totals.n_weighted)
+    rows = _slice_lanes(docs, lanes, totals, seed)
+    before = F.sum("count").over(Window.partitionBy("lane").orderBy("slice")) - F.col("count")
+    slices = small_side(rows.groupBy(_SLICE).count().select(*_SLICE, before.alias("before")))
+    return rows, _Timetable(blocks, slices, block_size, end)
+
+
+def _lanes(docs: DataFrame, weights: DataFrame) -> DataFrame:
+    """The ``size`` and ``lane`` of each source with a ``weight``, and of all others together."""
+    weights = weights.select("source", F.col("weight").cast("double")).where("weight != 0")
+    lane = F.when(F.isnull("source"), _OTHER_LANE).otherwise(F.monotonically_increasing_id())
     return (
-        timetable.place(rows, "slice")
-        .where("in_mix")
-        .groupBy("slice", part.alias("part"))
-        .agg(
-            F.min("draw").alias("first_draw"),
-            F.max("draw").alias("last_draw"),
-            F.min("rank").alias("before"),
-        )
+        docs.groupBy("source")
+        .count()
+        .join(weights, "source", "full")
+        .groupBy(F.when(F.isnotnull("weight"), F.col("source")).alias("source"))
+        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("size"), F.max("weight").alias("weight"))
+        .withColumn("lane", lane)
     )
 
 
-def _overlap(routes: DataFrame) -> bool:
-    previous = F.lag("last_draw").over(Window.partitionBy("slice").orderBy("part"))
-    return routes.withColumn("previous", previous).where("previous = first_draw").count() > 0
-
-
-def _whole_quotas(weights: Sequence[float], period: int) -> list[int]:
-    total = sum(weights)
-    return [max(1, round(period * weight / total)) for weight in weights]
+def _with_strides(lanes: DataFrame, top_weight: float) -> DataFrame:
+    """Make each ``weight`` a share, and add its inverse: the ``stride`` from block to block."""
+    relative = F.col("weight") / top_weight
+    # Unlike a sum of doubles, one of decimals does not depend on the order of the rows.
+    total = float(lanes.agg(F.sum(relative.cast("decimal(38, 26)"))).first()[0] or 1)
+    return lanes.withColumns({"weight": relative / total, "stride": total / relative})
+
+
+def _schedule_blocks(lanes: DataFrame, block_size: int, minor_rows: float) -> tuple[DataFrame, int]:
+    """Each block's window and ``slot``, and the first slot that a major source cannot fill."""
+    by_name, n_blocks, block = F.asc_nulls_last("source"), F.col("n_blocks"), F.col("block")
+    lanes = lanes.withColumn("n_blocks", F.expr(f"(size + {block_size - 1}) div {block_size}"))
+    running_out = [_release(n_blocks), _deadline(n_blocks), by_name]
+    lanes = running_total(lanes, "run_out", F.col("size"), running_out)
+    is_major = F.col("run_out") > minor_rows
+    shortage, horizon = lanes.agg(
+        F.min(F.when(is_major, _release(n_blocks))), F.max(_release(n_blocks))
+    ).first()
+    if (horizon or 0) > _MAX_SLOT:
+        raise ValueError(f"These weights spread the blocks over more than {_MAX_SLOT:,} slots.")
+    # Each lane also bids for one block that it lacks, from the time when a major one runs short.
+    lacking = F.greatest(n_blocks, F.floor((shortage or 0) * F.col("weight") * (1 + _TOLERANCE)))
+    bids = _list_blocks(lanes).unionByName(lanes.withColumn("block", lacking))
+    windows = bids.withColumns({"release": _release(block), "deadline": _deadline(block)})
+    placed = materialize_table(assign_slots(windows, [by_name]))
+    end = placed.where(is_major & (block >= n_blocks)).agg(F.min("slot")).first()[0] or 0
+    blocks = placed.where(block < n_blocks)
+    return blocks.select("lane", "block", "weight", "release", "deadline", "slot"), end
+
+
+def _list_blocks(lanes: DataFrame, step: int = 1_024) -> DataFrame:
+    """A row for each ``block`` of each lane. Tasks share a long lane, ``step`` blocks at a time."""
+    stretch = F.expr(f"sequence(start, least(start + {step}, n_blocks) - 1)")
+    return (
+        lanes.where("n_blocks > 0")
+        .withColumn("start", F.expr(f"explode(sequence(0L, n_blocks - 1, {step}L))"))
+        .repartition("lane", "start")
+        .withColumn("block", F.explode(stretch))
+        .drop("start")
+    )
 
 
-def _release(block: Column, quota: Column, period: int) -> Column:
-    return F.call_function("div", block * period, quota)
+def _release(block: Column) -> Column:
+    return F.floor(block * F.col("stride") * (1 + _TOLERANCE))
 
 
-def _deadline(block: Column, quota: Column, period: int) -> Column:
-    return F.call_function("div", (block + 1) * period + quota - 1, quota)
+def _deadline(block: Column) -> Column:
+    return F.ceil((block + 1) * F.col("stride") * (1 - _TOLERANCE))
 
 
-def _assign_lanes(docs: DataFrame, sources: Sequence[str | None], seed: int) -> DataFrame:
-    """Each ``row`` with its ``lane`` and a 63-bit ``draw``. One last lane has no weight."""
-    named = [source for source in sources if source is not OTHER_SOURCES]
-    names = F.from_json(F.lit(json.dumps(named)), "array<string>")
-    lanes = docs.sparkSession.range(1).select(F.posexplode(names).alias("lane", "source"))
+def _slice_lanes(docs: DataFrame, lanes: DataFrame, totals: Row, seed: int) -> DataFrame:
+    """Each ``row`` with its ``lane``, a 63-bit ``draw``, and that draw's ``slice`` of the lane."""
+    named = small_side(lanes.select("source", "lane", "size"), F.octet_length("source"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
     rows = docs.select(F.struct("*").alias("row"), "source", draw.alias("draw"))
-    return rows.join(F.broadcast(lanes), "source", "left").select(
-        "row", "draw", F.coalesce("lane", F.lit(len(named))).alias("lane")
+    n_slices = _SLICES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    per_lane = F.expr(f"1 + {n_slices} * coalesce(size, {totals.n_other}) div {1 + totals.n_rows}")
+    return rows.join(named, "source", "left").select(
+        "row",
+        "draw",
+        F.coalesce("lane", F.lit(_OTHER_LANE)).alias("lane"),
+        F.shiftright(F.shiftright("draw", 31) * per_lane, 32).alias("slice"),
     )
 
 
-def _slice_lanes(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Cut the lanes along ``draw`` into equal slices, each after ``before`` rows of its lane."""
-    n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    per_lane = [1 + n_slices * size // (1 + sum(sizes)) for size in sizes]
-    place = F.shiftright(F.shiftright("draw", 31) * _look_up(per_lane, "lane"), 32)
-    sliced = rows.withColumn("slice", (_look_up(_starts(per_lane), "lane") + place).cast("int"))
-    # There are only as many counts as slices, whatever the size of the corpus.
-    counts = dict(sliced.groupBy("slice").count().collect())
-    slice_starts = _starts(counts.get(slice_no, 0) for slice_no in range(sum(per_lane)))
-    before = _look_up(slice_starts, "slice") - _look_up(_starts(sizes), "lane")
-    return sliced.withColumn("before", before)
-
-
-def _look_up(values: Iterable[int], place: str) -> Column:
-    return F.get(literal_array(values, "bigint"), place)
-
+def _rank(*group: str) -> Column:
+    """The place in its lane of a row whose ``group`` follows ``before`` others there."""
+    return F.col("before") + F.row_number().over(Window.partitionBy(*group).orderBy("draw")) - 1
 
-def _starts(lengths: Iterable[int]) -> list[int]:
-    return list(accumulate(lengths, initial=0))
 
-
-def _turns(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
-    """One period by earliest deadline first: the ``phase`` of each ``turn`` of a ``lane``."""
-    period, quota = sum(quotas), literal_array(quotas, "bigint")
-
-    def serve_next(state: Column, phase: Column) -> Column:
-        def bid(turn: Column, lane: Column) -> Column:
-            due = _deadline(turn, quota[lane], period)
-            offer = F.struct(due.alias("due"), lane.alias("lane"), turn.alias("turn"))
-            return F.when(_release(turn, quota[lane], period) <= phase, offer)
-
-        def advance(winner: Column) -> Column:
-            served = F.transform(state.served, lambda n, no: n + (no == winner.lane).cast("int"))
-            winners = F.array_append(state.winners, winner)
-            return F.struct(served.alias("served"), winners.alias("winners"))
-
-        return F.transform(F.array(F.array_min(F.transform(state.served, bid))), advance)[0]
-
-    start = F.struct(
-        F.array_repeat(F.lit(0).cast("long"), len(quotas)).alias("served"),
-        F.array().cast("array<struct<due: long, lane: int, turn: long>>").alias("winners"),
-    )
-    winners = F.aggregate(literal_array(range(period), "bigint"), start, serve_next)["winners"]
-    phases = spark.range(1).select(F.posexplode(winners).alias("phase", "winner"))
-    return phases.select("winner.lane", "winner.turn", "phase")
-
-
-def _place_blocks(blocks: DataFrame, turns: DataFrame, quotas: Sequence[int]) -> DataFrame:
-    """Add ``quota`` and ``slot`` to rows with a ``lane`` and a ``block``."""
-    quota = _look_up(quotas, "lane")
+def _routes(placed: DataFrame, part: Column) -> DataFrame:
+    """The range of draws that each ``slice`` gives to each ``part`` of the stream."""
     return (
-        blocks.withColumns({"quota": quota, "turn": F.col("block") % quota})
-        .join(F.broadcast(turns), ["lane", "turn"], "left")
-        .withColumn("slot", F.expr(f"block div quota * {sum(quotas)} + phase"))
+        placed.where("in_mix")
+        .groupBy(*_SLICE, part)
+        .agg(
+            F.min("draw").alias("first_draw"),
+            F.max("draw").alias("last_draw"),
+            F.min("rank").alias("before"),
+        )
     )
 
 
-def _end_of_mix(
-    turns: DataFrame,
-    quotas: Sequence[int],
-    sizes: Sequence[int],
-    block_size: int,
-    minor_share: float,
-) -> int:
-    """The first slot that stays empty, other than those of minor sources."""
-    sizes = sizes[: len(quotas)]
-    first_missing = (
-        turns.sparkSession.range(1)
-        .select(F.posexplode(literal_array(sizes, "bigint")).alias("lane", "size"))
-        .withColumn("block", F.expr(f"(size + {block_size - 1}) div {block_size}"))
-    )
-    run_out = 0
-    for slot, size in sorted(_place_blocks(first_missing, turns, quotas)["slot", "size"].collect()):
-        run_out += size
-        if run_out > minor_share * sum(sizes):
-            return slot
-    return 0
+def _overlap(routes: DataFrame) -> bool:
+    previous = F.lag("last_draw").over(Window.partitionBy(_SLICE).orderBy("part"))
+    return routes.withColumn("previous", previous).where("previous = first_draw").count() > 0

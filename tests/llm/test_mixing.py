@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from methylgrid.llm import deadlines
 from methylgrid.llm.inputs import read_corpus_table
 from methylgrid.llm.mixing import OTHER_SOURCES, mix_sources, schedule_sources, temperature_weights
 from methylgrid.llm.queries import source_mix_schedule
@@ -42,7 +43,7 @@ def test_blocks_follow_earliest_deadline_first(spark, many_slices, quotas):
     weights = {f"s{no}": quota for no, quota in enumerate(quotas)}
     shares = {source: Fraction(quota, sum(quotas)) for source, quota in weights.items()}
     docs = from_sources(spark, {source: 12 * quota for source, quota in weights.items()})
-    scheduled = schedule_sources(docs, weights, block_size=3, period=sum(quotas))
+    scheduled = schedule_sources(docs, weights, block_size=3)
     rows = scheduled.orderBy("position").collect()
     assert [row.position for row in rows if row.in_mix] == list(range(12 * sum(quotas)))
     blocks = [(row.source, row.block, row.release, row.deadline, row.slot) for row in rows[::3]]
@@ -61,9 +62,32 @@ def test_the_mix_ends_with_the_first_major_source(spark):
     assert Counter(row.source for row in left_out.collect()) == {"unlisted": 5, "off": 5}
 
 
-def test_small_and_null_sources_share_one_weight(spark):
-    docs = from_sources(spark, {"a": 64, None: 20, **{f"blog{no}": 1 for no in range(16)}})
-    assert temperature_weights(docs, max_sources=10) == {"a": 8, OTHER_SOURCES: 6}
+def test_small_and_null_sources_have_their_own_weights(spark):
+    blogs = {f"blog{no}": 1 for no in range(16)}
+    docs = from_sources(spark, {"a": 64, None: 25, **blogs})
+    assert dict(rows_of(temperature_weights(docs))) == {"a": 8, None: 5, **blogs}
+
+
+def test_unlisted_and_null_sources_share_a_weight_on_request(spark):
+    docs = from_sources(spark, {"a": 8, None: 2, "b": 1, "c": 1})
+    rows = schedule_sources(docs, {"a": 2, OTHER_SOURCES: 1}, block_size=1).collect()
+    assert sorted(row.slot for row in rows if row.in_mix and row.source != "a") == [2, 5, 8, 11]
+
+
+def test_a_hot_third_is_tamed_beside_a_thousand_small_sources(spark, many_slices, monkeypatch):
+    monkeypatch.setattr(deadlines, "LOCAL_BITS", 10)
+    sizes = {"hot": 1_000, **{f"blog{no}": 1 + 2 * (no % 2) for no in range(1_000)}}
+    total = math.fsum(map(math.sqrt, sizes.values()))
+    docs = from_sources(spark, sizes)
+    rows = schedule_sources(docs, temperature_weights(docs), block_size=1).collect()
+    assert len({row.slot for row in rows}) == len(rows) == 3_000
+    for row in rows:
+        share = math.sqrt(sizes[row.source]) / total
+        assert row.weight == pytest.approx(share) and row.block < sizes[row.source]
+        assert math.floor(row.block / share) <= row.slot < math.ceil((row.block + 1) / share)
+    n_hot = sum(row.in_mix for row in rows if row.source == "hot")
+    n_slots = 1 + max(row.slot for row in rows if row.in_mix)
+    assert n_slots > total and abs(n_hot - n_slots * math.sqrt(1_000) / total) < 1
 
 
 def test_the_order_depends_on_the_seed_and_not_on_partitions(spark, configure):
