@@ -90,6 +90,20 @@ def test_a_hot_third_is_tamed_beside_a_thousand_small_sources(spark, many_slices
     assert n_slots > total and abs(n_hot - n_slots * math.sqrt(1_000) / total) < 1
 
 
+def test_the_requested_weights_hold_over_thousands_of_slots(spark):
+    weights = {"hot": "0.1396", "rare": "0.0001", "rest": "0.8603"}
+    shares = {source: Fraction(weight) for source, weight in weights.items()}
+    docs = from_sources(spark, {"hot": 1_000, "rare": 10, "rest": 6_500})
+    scheduled = schedule_sources(docs, {s: float(w) for s, w in weights.items()}, block_size=1)
+    rows, served = scheduled.where("in_mix").orderBy("slot").collect(), Counter()
+    for length, row in enumerate(rows, 1):
+        served[row.source] += 1
+        assert math.isclose(row.weight, shares[row.source])
+        assert all(abs(served[source] - share * length) < 1 for source, share in shares.items())
+    blocks = [(row.source, row.block, row.release, row.deadline, row.slot) for row in rows]
+    assert len(blocks) > 7_000 and blocks == earliest_deadline_first(shares, len(blocks))
+
+
 def test_the_order_depends_on_the_seed_and_not_on_partitions(spark, configure):
     def stream(partitions: int, seed: int) -> list[tuple]:
         configure("spark.sql.shuffle.partitions", str(partitions))
