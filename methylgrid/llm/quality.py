@@ -28,9 +28,22 @@ from methylgrid.llm.arrays import (
 from methylgrid.llm.inputs import whole_text
 from methylgrid.llm.words import Words, combine_hashes, window_hashes
 
-# Bytes of text, and the lowest and highest compressed share at that length. The bands leave room
-# for scripts of two and three bytes a letter; random Base64 lies above them from 1 KiB on.
+# Bytes of text, and the lowest and highest compressed share of ASCII prose at that length. Up to
+# 16 KiB the floors are two thirds of the median document's share. Random Base64 words lie above the
+# ceilings from about 200 bytes on; much shorter prose does not compress either.
 PROSE_BANDS = (
+    (64, 0.47, 1.00),
+    (128, 0.47, 0.92),
+    (256, 0.42, 0.84),
+    (512, 0.39, 0.76),
+    (1_024, 0.35, 0.72),
+    (4_096, 0.31, 0.70),
+    (16_384, 0.28, 0.66),
+    (65_536, 0.22, 0.62),
+    (262_144, 0.18, 0.62),
+)
+# The same for scripts of several bytes a letter: Cyrillic compresses better, and Chinese worse.
+MULTIBYTE_BANDS = (
     (64, 0.35, 1.00),
     (256, 0.30, 1.00),
     (1_024, 0.24, 0.78),
@@ -42,6 +55,7 @@ PROSE_BANDS = (
 _LEVEL = 3
 # The frame and block headers, which would dominate the ratio of a short text.
 _HEADER_BYTES = 9
+_ASCII = bytes(range(128))
 _SYMBOLS = b"#*$%&|<>"
 _REPORT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
@@ -52,7 +66,10 @@ _REPORT = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits a document must keep. Between the lengths of ``bands`` they are interpolated."""
+    """The limits a document must keep. Between the lengths of ``bands`` they are interpolated.
+
+    A text's band moves towards ``multibyte_bands`` with its share of bytes beyond ASCII.
+    """
 
     min_words: int = 20
     repeat_window: int = 8
@@ -60,12 +77,20 @@ class QualityRules:
     bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
     chunk_bytes: int = 2_048
     max_odd_chunk_share: float = 0.3
+    multibyte_bands: tuple[tuple[int, float, float], ...] = MULTIBYTE_BANDS
+
+    def band(self, contents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and highest ratio for each of these texts."""
+        sizes = np.maximum(np.fromiter(map(len, contents), np.int64), 1)
+        multibyte = np.array([len(text.translate(None, _ASCII)) for text in contents]) / sizes
+
+        def limits(bands: tuple[tuple[int, float, float], ...]) -> np.ndarray:
+            knots, *edges = zip(*bands, strict=True)
+            return np.array([np.interp(np.log(sizes), np.log(knots), edge) for edge in edges])
 
-    def band(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest and highest ratio for texts of these sizes."""
-        knots, lowest, highest = zip(*self.bands, strict=True)
-        scale, knots = np.log(np.maximum(sizes, 1)), np.log(knots)
-        return np.interp(scale, knots, lowest), np.interp(scale, knots, highest)
+        narrow = limits(self.bands)
+        lowest, highest = narrow + multibyte * (limits(self.multibyte_bands) - narrow)
+        return lowest, highest
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -106,7 +131,7 @@ def _judge(texts: pa.Array, rules: QualityRules) -> pa.StructArray:
     contents = texts.cast(pa.binary()).to_pylist()
     repeats = _repeated_words(words, rules.repeat_window)
     ratios = _ratios(contents)
-    lowest, highest = rules.band(byte_lengths(texts))
+    lowest, highest = rules.band(contents)
     odd_shares = _odd_chunk_shares(contents, rules)
     faults = {
         "too_short": words.counts < rules.min_words,
@@ -162,7 +187,7 @@ def _odd_chunk_shares(contents: list[bytes], rules: QualityRules) -> np.ndarray:
     text_sizes = np.fromiter(map(len, contents), np.int64)
     sizes = np.fromiter(map(len, chunks), np.int64)
     ratios = _ratios(chunks)
-    lowest, highest = rules.band(sizes)
+    lowest, highest = rules.band(chunks)
     odd_bytes = sizes * ((ratios < lowest) | (ratios > highest))
     per_text = np.bincount(owners(-(-text_sizes // step)), odd_bytes, len(contents))
     return per_text / np.maximum(text_sizes, 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import string
 from collections import Counter
 from pydoc_data.topics import topics
 from random import Random
@@ -60,6 +61,24 @@ def test_each_fault_has_its_reason(spark):
     assert [row.reason for row in report.collect()] == [reason for _, reason in cases]
 
 
+def test_short_noise_and_stutter_fail_but_a_dense_script_passes(spark):
+    # The noise, the stutter and the Chinese sentences are made up for the test.
+    def random_words(letters: str, size: int) -> str:
+        random = Random(size)
+        return " ".join("".join(random.choices(letters, k=7)) for _ in range(size // 8))
+
+    alphabets = string.printable[:94], f"{string.ascii_letters}{string.digits}+/"
+    texts = [random_words(letters, size) for letters in alphabets for size in (256, 512, 1_024)]
+    stutter = " ".join(word for word in words_of(prose(6, 6)) for _ in range(7))
+    chinese = (
+        "清晨 我们 沿着 河边 散步， 看见 几位 老人 正在 钓鱼。 远处 山坡 开满 野花， 孩子 追逐 蝴蝶，"
+        " 笑声 传遍 整个 村庄。 午后 突然 下雨， 大家 只好 回屋 喝茶 聊天。"
+    )
+    report = assess_quality(documents(spark, [*texts, f"{prose(7, 14)} {stutter}", chinese]))
+    reasons = [row.reason for row in report.orderBy("doc_id").collect()]
+    assert reasons == [*["incompressible"] * 6, "repetitive", None]
+
+
 def test_one_ratio_passes_at_one_length_and_fails_at_another(spark):
     rules = QualityRules(bands=((1_000, 0.0, 1.0), (8_000, 0.0, 0.7)), max_odd_chunk_share=1)
     report = assess_quality(documents(spark, [noise(1_500), noise(9_000)]), rules)
