@@ -1,7 +1,8 @@
 """The graph of a batch of texts for the random field.
 
-A word can be personal data only if it is capitalised or has a digit or an at-sign. All other words
-are fixed to the label "other": they cut the chain and serve as context, but need no node.
+A word is a candidate for personal data if it is capitalised or has a digit or an at-sign. Candidates
+are nodes, and so are their other mentions in the same text, in whatever case. All other words are
+fixed to the label "other": they cut the chain and serve as context, but need no node.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from methylgrid.llm.arrays import byte_lengths
+from methylgrid.llm.arrays import byte_lengths, owners
 from methylgrid.llm.inputs import WHITE_SPACE
 from methylgrid.llm.personal_data.crf import Graph
 from methylgrid.llm.personal_data.patterns import PATTERN_KINDS, Span, match_patterns
@@ -40,7 +41,8 @@ def build_graph(texts: Sequence[str]) -> tuple[Graph, np.ndarray]:
     words = Words.split(pa.array(texts, pa.string()))
     cores = pc.utf8_trim(words.distinct, _PUNCTUATION)
     classes, shapes = _classify(cores)
-    places = np.flatnonzero(classes[words.codes])
+    identities = _identities(cores)
+    places = _mentions(words, identities, classes > 0)
     text_nos = np.searchsorted(words.bounds, places, "right") - 1
     first, stop = words.bounds[text_nos], words.bounds[text_nos + 1]
 
@@ -66,7 +68,7 @@ def build_graph(texts: Sequence[str]) -> tuple[Graph, np.ndarray]:
     )
     features = [combine_hashes(*parts, np.uint64(no)) for no, parts in enumerate(observations)]
     neighbours = np.flatnonzero((np.diff(places) == 1) & (np.diff(text_nos) == 0))
-    chain, identities = np.stack([neighbours, neighbours + 1]), _identities(cores, classes > 0)
+    chain = np.stack([neighbours, neighbours + 1])
     return Graph(np.stack(features), text_nos, near(identities, 0), chain), places - first
 
 
@@ -106,11 +108,16 @@ def _describe(core: str) -> tuple[str, str]:
     return "mixed" if "a" in shape else "number", shape[:_SHAPE_LENGTH]
 
 
-def _identities(cores: pa.Array, wanted: np.ndarray) -> np.ndarray:
+def _mentions(words: Words, identities: np.ndarray, is_candidate: np.ndarray) -> np.ndarray:
+    """The places of the words that have the identity of a candidate in their own text."""
+    keys = combine_hashes(owners(words.counts), identities[words.codes])
+    found = pc.is_in(keys, pa.array(keys[is_candidate[words.codes]]))
+    return np.flatnonzero(found.to_numpy(zero_copy_only=False))
+
+
+def _identities(cores: pa.Array) -> np.ndarray:
     """A hash that similar words share: it ignores case, separators, possessives and area codes."""
-    lowered = pc.utf8_lower(cores.filter(wanted))
+    lowered = pc.utf8_lower(cores)
     bare = pc.replace_substring_regex(lowered, r"['’]s$|[-+.()/]", "")
     bare = pc.replace_substring_regex(bare, r"^[0-9]+([0-9]{7})$", r"\1")
-    identities = np.zeros(len(cores), np.uint64)
-    identities[wanted] = hash_strings(bare)
-    return identities
+    return hash_strings(bare)

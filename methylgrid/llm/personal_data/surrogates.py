@@ -76,7 +76,10 @@ def _repeats(
 ) -> list[tuple[str, str, str | None]]:
     """Further mentions. Those of a name or a phone number give its last part alone."""
     short = value.split()[-1] if kind in ("name", "phone") else value
-    return [(random.choice(_NEUTRAL), short, label) for _ in range(random.randint(0, _MAX_REPEATS))]
+    # Every third is in lower case, so the field learns to follow a skip edge there as well.
+    n_repeats = random.randint(0, _MAX_REPEATS)
+    spellings = [short.lower() if no % 3 == 2 else short for no in range(n_repeats)]
+    return [(random.choice(_NEUTRAL), spelling, label) for spelling in spellings]
 
 
 def _invent(kind: str, random: Random) -> str:

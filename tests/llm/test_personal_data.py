@@ -17,6 +17,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from methylgrid.llm.personal_data.crf import Beliefs, SkipChainCrf
+from methylgrid.llm.personal_data.graph import build_graph
 from methylgrid.llm.personal_data.patterns import PATTERN_KINDS, match_patterns
 from methylgrid.llm.personal_data.surrogates import with_surrogates
 from methylgrid.llm.personal_data.tagging import bootstrap_tagger, find_personal_data
@@ -103,6 +104,16 @@ def test_a_skip_edge_carries_a_label_to_distant_mentions(spark, tagger):
     assert all(end < 40 for _, _, end in without_skips)
 
 
+def test_a_lower_case_repeat_follows_a_name_of_its_own_text_only(spark, tagger):
+    later = f"{prose(1)} ka lo quimby mi ne"
+    texts = [f"su Dr. Quimby ta {later}", later, f"su Quimby ta {later}"]
+    spans, *strangers = tagged(spark, tagger, texts)
+    found = [(kind, texts[0][start:end]) for kind, start, end in spans]
+    assert found == [("name", "Quimby"), ("name", "quimby")] and strangers == [[], []]
+    graph, word_nos = build_graph(["Quimby met quimby", "only quimby"])
+    assert (graph.text_nos.tolist(), word_nos.tolist()) == ([0, 0], [0, 2])
+
+
 def test_held_out_accuracy_rests_on_the_skip_edges(spark, tagger):
     def letters(span_lists) -> set[tuple]:
         spans = [(no, *span) for no, spans in enumerate(span_lists) for span in spans]
