@@ -1,5 +1,9 @@
 """Score documents by their marginal probability under a unigram model of pieces.
 
+The model is learnt from the training rows in two stages (Goldwater et al. 2006). A word that they
+hold is a piece of its own, weighted by its discounted count. The rest of the mass goes to the paths
+through the vocabulary's pieces, whose probabilities are fitted to the distinct training words.
+
 Each word is segmented by itself, so a document's sum over all segmentations is the product of its
 words' sums. The forward recursion therefore runs once for each distinct word of the corpus, and
 its result is stored beside that word's counts. The most frequent words, up to a fixed size, are
@@ -10,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +24,15 @@ from pyspark.sql import functions as F
 
 from methylgrid.llm.arrays import bounded_batches, bounds_of, lists_of, owners
 from methylgrid.llm.inputs import whole_text
-from methylgrid.llm.pieces.lattice import log_marginals
+from methylgrid.llm.pieces.lattice import best_pieces, log_marginals
 from methylgrid.llm.pieces.vocabulary import Vocabulary
 from methylgrid.llm.words import Words
-from methylgrid.runtime import materialize_table
+from methylgrid.runtime import ScratchTable, materialize_table
 
 FREQUENT_WORD_BYTES = 16 << 20
+FITTING_STEPS = 2
+# What each training word gives up of its count, for the paths through smaller pieces.
+DISCOUNT = 0.75
 # The token after a document's last word. No word equals it once A-Z are in lower case.
 _END = "END"
 _SLICE_BYTES = 8 << 20
@@ -41,12 +49,13 @@ def score_documents(
 ) -> DataFrame:
     """For each row ``doc_id``, ``held_out``, token counts and two log10 probabilities.
 
-    The tokens are the words, with A-Z in lower case, and one end token.
+    The tokens are the words, with A-Z in lower case, and one end token. Both models learn from all
+    rows but those where ``held_out`` is true.
 
-    - ``score`` adds up all ways to cut the words into pieces, weighted by the vocabulary's scores.
-    - ``base_score``, the yardstick, is by an add-one model of whole tokens that is counted from all
-      rows but those where ``held_out`` is true. ``train_tokens`` is the size of that count, and
-      ``n_known`` of the row's ``n_tokens`` occur in it.
+    - ``score`` adds up all ways to cut the words into pieces, of which a known word is one. Fitting
+      starts from the vocabulary's scores, which stay as they are if there are no training rows.
+    - ``base_score``, the yardstick, is by an add-one model of whole tokens. ``train_tokens`` is the
+      size of its count, and ``n_known`` of the row's ``n_tokens`` occur in it.
 
     A null or empty text is the end token alone, and long texts are scored whole without underflow.
     A null ``held_out`` is false. Null ids and repeated rows are each counted and scored, an empty
@@ -57,9 +66,14 @@ def score_documents(
         F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out"),
         whole_text().alias("text"),
     )
-    words = materialize_table(_word_terms(rows, vocabulary))
-    train_tokens, train_words = words.agg(F.sum("in_training"), F.sum("n_known")).first()
-    train_tokens, train_words = train_tokens or 0, train_words or 0
+    counts = ScratchTable(_count_words(rows))
+    training = counts.rows.where("in_training > 0")
+    train_tokens, train_words = training.agg(F.sum("in_training"), F.count("*")).first()
+    train_tokens = train_tokens or 0
+    for _ in range(FITTING_STEPS):
+        vocabulary = _refit(vocabulary, training)
+    words = materialize_table(_word_terms(counts.rows, vocabulary, train_tokens, train_words))
+    counts.release()
 
     partial = materialize_table(_add_frequent(rows, _most_frequent(words, frequent_word_bytes)))
     rare = (
@@ -99,29 +113,62 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _word_terms(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct ``word`` of the corpus with its counts and terms."""
-
-    @F.arrow_udf("double")
-    def log_marginal(words: pa.Array) -> pa.Array:
-        return pa.array(log_marginals(vocabulary, words))
-
-    word = F.col("word")
-    log_probability = F.when(word == _END, vocabulary.end_score).otherwise(
-        log_marginal(F.concat(F.lit(" "), word))
-    )
+def _count_words(rows: DataFrame) -> DataFrame:
+    """Each distinct ``word`` of the corpus with its counts."""
     return (
         rows.select("held_out", "text")
         .mapInArrow(_count_tokens, "word string, in_corpus long, in_training long")
         .groupBy("word")
         .agg(F.sum("in_corpus").alias("in_corpus"), F.sum("in_training").alias("in_training"))
-        .withColumns(
-            {
-                "n_known": (F.col("in_training") > 0).cast("double"),
-                "log_count": F.log10(F.col("in_training") + 1),
-                "score": log_probability / math.log(10),
-            }
-        )
+    )
+
+
+def _spaced_word() -> Column:
+    return F.concat(F.lit(" "), "word")
+
+
+def _refit(vocabulary: Vocabulary, words: DataFrame) -> Vocabulary:
+    """One step of Viterbi training. The old scores count as one use, so no piece is ruled out."""
+
+    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(len(vocabulary.scores), np.int64)
+        for batch in bounded_batches(batches):
+            ids = best_pieces(vocabulary, batch["text"]).flatten().to_numpy()
+            uses += np.bincount(ids, minlength=len(uses))
+        yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
+
+    counted = (
+        words.where(F.col("word") != _END)
+        .select(_spaced_word().alias("text"))
+        .mapInArrow(count_pieces, "piece long, uses long")
+        .groupBy("piece")
+        .agg(F.sum("uses").alias("uses"))
+        .toArrow()
+    )
+    uses = np.zeros(len(vocabulary.scores))
+    uses[counted["piece"].to_numpy()] = counted["uses"].to_numpy()
+    return replace(vocabulary, scores=np.log((uses + np.exp(vocabulary.scores)) / (uses.sum() + 1)))
+
+
+def _word_terms(
+    counts: DataFrame, vocabulary: Vocabulary, train_tokens: int, train_words: int
+) -> DataFrame:
+    """The counted words with their terms."""
+
+    @F.arrow_udf("double")
+    def log_marginal(words: pa.Array) -> pa.Array:
+        return pa.array(log_marginals(vocabulary, words))
+
+    count = F.col("in_training")
+    paths = F.when(F.col("word") == _END, vocabulary.end_score)
+    in_pieces = paths.otherwise(log_marginal(_spaced_word())) + math.log(DISCOUNT * train_words + 1)
+    weight = F.when(count > 0, F.log(count - DISCOUNT + F.exp(in_pieces))).otherwise(in_pieces)
+    return counts.withColumns(
+        {
+            "n_known": (count > 0).cast("double"),
+            "log_count": F.log10(count + 1),
+            "score": weight / math.log(10) - math.log10(train_tokens + 1),
+        }
     )
 
 

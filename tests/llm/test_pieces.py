@@ -17,6 +17,7 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from methylgrid.llm.inputs import tokenizer_file
 from methylgrid.llm.pieces import lattice
@@ -172,18 +173,26 @@ def test_any_ids_decode(spark, vocabulary):
     assert_same_rows(decode_pieces(rows, vocabulary), cases)
 
 
-def test_likelihoods_equal_sums_over_each_token(spark, corpus, vocabulary, naive):
+def test_likelihoods_equal_sums_over_each_token(spark, corpus, vocabulary):
     def is_held_out(doc_id: int | None) -> bool:
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2
 
-    @cache
-    def marginal(word: str | None) -> float:
-        return naive.fold(f" {word}", np.logaddexp.reduce) if word else vocabulary.end_score
-
     rows = stored_rows(corpus, "doc_id", "text")
     docs = [(no, [*words_of(ascii_lower(text)), None]) for no, text in rows]
     counts = Counter(token for no, tokens in docs if not is_held_out(no) for token in tokens)
-    total, expected = counts.total(), []
+    fitted, spaced = vocabulary, pa.array([f" {word}" for word in counts if word], pa.string())
+    for _ in range(2):
+        uses = Counter(best_pieces(fitted, spaced).flatten().to_pylist())
+        weights = [uses[no] + math.exp(score) for no, score in enumerate(fitted.scores)]
+        fitted = replace(fitted, scores=np.log(np.array(weights) / (uses.total() + 1)))
+    model, total, expected = NaiveModel(fitted), counts.total(), []
+
+    @cache
+    def marginal(word: str | None) -> float:
+        paths = model.fold(f" {word}", np.logaddexp.reduce) if word else vocabulary.end_score
+        whole = math.log(counts[word] - 0.75) if word in counts else -math.inf
+        return np.logaddexp(whole, paths + math.log(0.75 * len(counts) + 1)) - math.log(total + 1)
+
     for no, tokens in docs:
         known = sum(token in counts for token in tokens)
         base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens)
@@ -197,3 +206,17 @@ def test_joined_words_score_like_broadcast_ones(spark, many_slices, vocabulary,
     docs = documents(spark, [(seed % 9, prose(seed % 12), "web") for seed in range(40)])
     expected = rows_of(score_documents(docs, vocabulary))
     assert_same_rows(score_documents(docs, vocabulary, frequent_word_bytes=room), expected)
+
+
+def test_the_model_learns_from_the_training_rows_and_no_others(spark, vocabulary):
+    # Words made up for the test, which the vocabulary's own scores find improbable.
+    words, chance = [a + b for a in ("zu", "qo", "xi") for b in ("vrak", "plif", "gnu")], Random(0)
+    texts = [" ".join(chance.choices(words, k=30)) for _ in range(20)]
+    first, second = (
+        score_documents(documents(spark, [other, *texts]), vocabulary, F.col("doc_id") < 2)
+        .where("doc_id = 1")
+        .first()
+        for other in ("", "zuvrak unseen " * 99)
+    )
+    assert first.held_out and first.score == pytest.approx(first.base_score, rel=0.02)
+    assert first.score == pytest.approx(second.score, rel=1e-12)
