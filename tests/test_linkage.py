@@ -12,7 +12,7 @@ import pytest
 from methylgrid.clustering import close_pairs, linkage, stored_distances
 from methylgrid.clustering.distances import region_distances
 from methylgrid.clustering.linkage import cluster_regions, linkage_from_distances
-from methylgrid.operators.vectors import to_arrays
+from methylgrid.operators.vectors import pairs_within, to_arrays
 from methylgrid.plans import clusters
 from methylgrid.runtime import local_table
 from tests.helpers import (
@@ -82,6 +82,39 @@ def test_lists_of_close_pairs_give_the_exact_tree(spark, caplog, monkeypatch, sh
     assert_is_the_naive_tree(tree, points)
 
 
+def test_one_list_serves_merges_upon_merges(spark, caplog, monkeypatch):
+    points = np.random.default_rng(9).random((300, 3))
+    monkeypatch.setattr(stored_distances, "MAX_STORED_CLUSTERS", 100)
+    monkeypatch.setattr(stored_distances, "STORING_COST", 1)
+    with caplog.at_level(logging.INFO, close_pairs.__name__):
+        _, tree = cluster_regions(matrix_of(spark, points))
+    assert len(caplog.records) == 1
+    assert_is_the_naive_tree(tree, points)
+
+
+@pytest.mark.parametrize("shape", ["a core with a halo", "a grid"])
+def test_lists_used_up_in_several_blocks_give_the_exact_tree(spark, monkeypatch, shape):
+    chance = np.random.default_rng(10)
+    points = chance.normal(size=(900, 12)) * chance.lognormal(size=(900, 1), sigma=0.4)
+    if shape == "a grid":
+        points = chance.integers(7, size=(400, 3)) / 8
+    monkeypatch.setattr(stored_distances, "MAX_STORED_CLUSTERS", 40)
+    monkeypatch.setattr(close_pairs, "MIN_BLOCK_CLUSTERS", 150)
+    assert_is_the_naive_tree(cluster_regions(matrix_of(spark, points))[1], points)
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1, 1e30])
+def test_screening_keeps_every_pair_within_reach_and_few_others(scale):
+    points = (np.random.default_rng(12).random((1_500, 5)) + 1_000) * scale
+    between = all_distances(points)
+    reaches = np.sort(between)[:, 5] * (1 + 1e-12)
+    is_close = np.triu(between < np.maximum.outer(reaches, reaches), 1)
+    found = np.zeros(between.shape, int)
+    for ones, others, _ in pairs_within(points, reaches, np.arange(len(points))):
+        np.add.at(found, (np.minimum(ones, others), np.maximum(ones, others)), 1)
+    assert (found[is_close] == 1).all() and found.sum() < 1.1 * is_close.sum()
+
+
 def test_shapeless_profiles_are_compared_at_most_three_times(spark, caplog, monkeypatch):
     points = np.random.default_rng(8).random((400, 30))
     # Storing pays only from 219 clusters down, so the list has to last well below the maximum.
