@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 
+from methylgrid.clustering.distances import region_distances
 from methylgrid.plans import inputs, markers, quality, rates
 from methylgrid.runtime import BROADCAST_SETTING
+from tests.helpers import matrix_of
 
 
 @pytest.fixture
@@ -55,3 +58,9 @@ def test_the_marker_panel_is_limited_before_its_shuffle(spark, awkward, plan_of)
 def test_a_line_is_split_once_and_never_shuffled(spark, awkward, plan_of):
     plan = plan_of(inputs.read_count_sites(spark, awkward).where("site_start > 5"))
     assert plan.count("split(") == 1 and "Exchange" not in plan
+
+
+def test_a_longer_list_of_regions_is_not_copied_to_more_tiles(spark, plan_of):
+    plans = (plan_of(region_distances(matrix_of(spark, np.ones((n, 1))))) for n in (2_000, 8_000))
+    short, long = (re.search(r"explode\((.*?)\)", plan)[1] for plan in plans)
+    assert short == long
