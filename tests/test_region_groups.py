@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from methylgrid.clustering import cell_tree
+from methylgrid.clustering.cell_index import CellIndex
 from methylgrid.clustering.cell_tree import CellTree
 from methylgrid.clustering.comethylation import group_comethylated
 from methylgrid.clustering.components import connected_components
@@ -18,7 +19,7 @@ from methylgrid.operators.cleaning import clean
 from methylgrid.operators.matrix import RegionMatrix
 from methylgrid.plans import clusters
 from methylgrid.plans.sql import load_sql
-from methylgrid.runtime import local_table
+from methylgrid.runtime import BROADCAST_SETTING, local_table
 from methylgrid.sources.tables import read_atlas
 from tests.helpers import (
     all_distances,
@@ -78,6 +79,22 @@ def test_search_over_many_cells_reaches_the_recall_asked_for(spark, crowded, rec
     assert neighbour_recall(found, crowded, names) >= least
 
 
+def test_a_query_travels_once_to_a_shard_however_many_cells_it_visits(spark):
+    points = matrix_of(spark, np.random.default_rng(2).random((600, 4))).profiles()
+    tree = CellTree.grow(points, REGION, 4, cell_size=20)
+    visits = CellIndex.of(tree).probe(points.limit(1), beam=600).collect()
+    assert len(visits) <= 2 * spark.sparkContext.defaultParallelism
+    assert sum(len(visit.leaves) for visit in visits) >= 30
+
+
+def test_broadcast_and_joined_centres_find_the_same_neighbours(spark, configure, monkeypatch):
+    monkeypatch.setattr(cell_tree, "FAN_OUT", 2)
+    matrix = matrix_of(spark, np.random.default_rng(3).random((200, 4)))
+    expected = rows_of(similar_regions(matrix, recall=0.9, cell_size=20))
+    configure(BROADCAST_SETTING, "0")
+    assert_same_rows(similar_regions(matrix, recall=0.9, cell_size=20), expected)
+
+
 @pytest.mark.parametrize("n_regions", [0, 1, 3])
 def test_few_regions_get_all_the_others_as_neighbours(spark, n_regions):
     matrix = matrix_of(spark, np.eye(3)[:n_regions])
