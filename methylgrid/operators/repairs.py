@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from methylgrid.functions.intervals import REGION, SITE, is_valid
 from methylgrid.functions.rates import finite
 from methylgrid.operators.overlap import distinct_regions, overlap_join, valid_sites
-from methylgrid.runtime import MAX_SAMPLES, collect_bounded, local_table
+from methylgrid.runtime import MAX_SAMPLES, collect_bounded, count_partitions, local_table
 
 _COUNTS = ("meth_count", "unmeth_count")
+# The sites of this many bases stay together, because neighbouring rows compress well.
+_STRETCH = 1 << 14
 
 
 def percent_scales(sites: DataFrame) -> dict[str, bool]:
@@ -34,10 +36,13 @@ def harmonise_sites(sites: DataFrame) -> DataFrame:
     are merged: counts add up and rates are averaged. ``n_rows`` counts all of them.
     """
     counts = {name: F.when(F.col(name) >= 0, F.col(name)) for name in _COUNTS}
-    key = ["sample_id", *SITE, "rescaled"]
+    key = ["sample_id", *SITE, "stretch", "rescaled"]
+    # Few rows merge, so both groupings follow one shuffle into partitions of bounded size.
     return (
         as_fractions(valid_sites(sites), percent_scales(sites))
         .withColumns({"chrom": _usual_chrom(), **counts})
+        .withColumn("stretch", F.expr(f"site_start div {_STRETCH}"))
+        .repartition(count_partitions(sites), "sample_id", "chrom", "stretch")
         .groupBy(*key, "meth_rate", *_COUNTS)
         .count()
         .groupBy(*key)

@@ -13,7 +13,9 @@ from methylgrid.operators.repairs import (
     transferable,
 )
 from methylgrid.runtime import (
+    COMPACT,
     MAX_SAMPLES,
+    ScratchTable,
     collect_bounded,
     fresh_folder,
     materialize_table,
@@ -32,7 +34,7 @@ def harmonise_site_calls(
     """The cohort with one spelling, one rate scale and one row per site, also written for a run."""
     folder = output_dir or fresh_folder(spark, "harmonised")
     sites = read_table(spark, data_dir, "site_calls")
-    harmonised = materialize_table(harmonise_sites(sites))
+    harmonised = ScratchTable(harmonise_sites(sites), COMPACT).rows
     publish_sites(harmonised, sample_names(harmonised), folder)
     repairs = collect_bounded(count_repairs(sites, harmonised), MAX_SAMPLES, "samples")
     Files(spark).write_json(f"{folder}/report.json", [row.asDict() for row in sorted(repairs)])

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from methylgrid.clustering.distances import region_distances
+from methylgrid.operators.repairs import harmonise_sites
 from methylgrid.plans import inputs, markers, quality, rates
 from methylgrid.runtime import BROADCAST_SETTING
+from methylgrid.sources.tables import read_table
 from tests.helpers import matrix_of
 
 
@@ -64,3 +66,8 @@ def test_a_longer_list_of_regions_is_not_copied_to_more_tiles(spark, plan_of):
     plans = (plan_of(region_distances(matrix_of(spark, np.ones((n, 1))))) for n in (2_000, 8_000))
     short, long = (re.search(r"explode\((.*?)\)", plan)[1] for plan in plans)
     assert short == long
+
+
+def test_repaired_sites_are_shuffled_once(spark, awkward, plan_of):
+    plan = plan_of(harmonise_sites(read_table(spark, awkward, "site_calls")))
+    assert len(shuffled_columns(plan)) == 1
