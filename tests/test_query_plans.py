@@ -71,3 +71,12 @@ def test_a_longer_list_of_regions_is_not_copied_to_more_tiles(spark, plan_of):
 def test_repaired_sites_are_shuffled_once(spark, awkward, plan_of):
     plan = plan_of(harmonise_sites(read_table(spark, awkward, "site_calls")))
     assert len(shuffled_columns(plan)) == 1
+
+
+def test_positions_are_grouped_in_partitions_of_bounded_size(spark, awkward, plan_of, monkeypatch):
+    monkeypatch.setattr("methylgrid.runtime.ROWS_PER_PARTITION", 1)
+    n_sites = read_table(spark, awkward, "site_calls").count()
+    plan = plan_of(markers.site_level_markers(spark, awkward))
+    (columns,) = shuffled_columns(plan)
+    assert "meth_rate" in columns
+    assert re.search(rf"hashpartitioning\(chrom#\d+, site_start#\d+L, {n_sites}\)", plan)
