@@ -21,16 +21,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from methylgrid.functions.arrays import literal_array
-from methylgrid.llm.arrays import bounded_batches, bounds_of, cut_by_size, lists_of, split_bytes
+from methylgrid.llm.arrays import (
+    SLICE_BYTES,
+    bounded_batches,
+    bounds_of,
+    cut_by_size,
+    lists_of,
+    split_bytes,
+)
 from methylgrid.llm.inputs import ids_and_texts
 from methylgrid.llm.tokens.encoder import TextEncoder
 from methylgrid.llm.tokens.grammar import Grammar, compress
+from methylgrid.runtime import arrow_batch_limit
 from methylgrid.sources.files import Files, escape_glob
 
 SHARD_TOKENS = 1 << 17
 # A part is one task's work. Large parts pay less for learning the ids of the common words.
 PART_BYTES = 256 << 20
-_SLICE_BYTES = 12 << 20
 _SHARD = (
     "offset long, doc_ids array<long>, doc_lengths array<long>, symbol_bytes long,"
     " terminals binary, rules binary, lengths binary, sequence binary"
@@ -66,9 +73,11 @@ def write_token_shards(
 
     def make_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, offset = None, 0
-        for batch in bounded_batches(batches, limit=_SLICE_BYTES):
+        for batch in bounded_batches(batches):
             encoder = encoder or TextEncoder(definition)
             ids, bounds = encoder.encode(batch["text"])
+            # Arrow would keep the memory of the split words, which NumPy cannot use.
+            pa.default_memory_pool().release_unused()
             ids, lengths = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             bounds = bounds_of(lengths)
             for rows in cut_by_size(lengths, shard_tokens):
@@ -83,13 +92,16 @@ def write_token_shards(
     # Sampled boundaries reach the application, so they hold only the first letters of a text.
     ordered = texts.repartitionByRange(n_parts, "doc_id", F.substring("text", 1, 16))
     shards = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(make_shards, _SHARD)
-    shards.withColumns(
+    stored = shards.withColumns(
         {
             "part": F.spark_partition_id(),
             "first_id": F.array_min("doc_ids"),
             "last_id": F.array_max("doc_ids"),
         }
-    ).write.options(**_PARQUET).parquet(f"{folder}/shards")
+    )
+    # A batch exists several times over outside the heap, in the executor and in its worker.
+    with arrow_batch_limit(spark, SLICE_BYTES):
+        stored.write.options(**_PARQUET).parquet(f"{folder}/shards")
 
     lengths = _read_shards(spark, folder).select("part", F.explode("doc_lengths").alias("length"))
     sizes = dict(lengths.groupBy("part").sum("length").collect())
