@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from methylgrid.runtime import shared_folder
+from methylgrid.runtime import ScratchTable, shared_folder
 from methylgrid.sources.sheets import name_after_files
 from methylgrid.stores.sites import SiteStore
 from methylgrid.workflows.cohort import run_cohort, run_sites_to_matrix
@@ -286,3 +286,17 @@ def test_read_counts_can_be_loaded_too(spark, tmp_path):
     assert ingest_sites(spark, sheet, str(tmp_path), "count").first().mean_rate == 0.2
     stored = SiteStore(spark, str(tmp_path), "count").sites(["liver_1"])
     assert_same_rows(stored.select("meth_count", "unmeth_count"), [(0.0, 4), (1.0, 3), (1.0, 1)])
+
+
+def test_the_scanned_sites_are_stored_compactly(spark, inputs, tmp_path, monkeypatch):
+    codecs, release = set(), ScratchTable.release
+
+    def note_codecs(table: ScratchTable) -> None:
+        for stored in map(pq.read_metadata, table.rows.inputFiles()):
+            groups = map(stored.row_group, range(stored.num_row_groups))
+            codecs.update(group.column(0).compression for group in groups)
+        release(table)
+
+    monkeypatch.setattr(ScratchTable, "release", note_codecs)
+    run_sites_to_matrix(spark, *inputs, str(tmp_path / "out"), "count")
+    assert codecs == {"ZSTD"}
