@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import pytest
 
 from methylgrid.cli import main
@@ -10,6 +12,15 @@ from tests.helpers import write_lines, written_lines
 pytestmark = pytest.mark.usefixtures("spark")
 
 
+@pytest.fixture(autouse=True)
+def restore_log_level():
+    """The command line turns on the library's progress messages; later tests must not see them."""
+    logger = logging.getLogger("methylgrid")
+    level = logger.level
+    yield
+    logger.setLevel(level)
+
+
 def test_each_step_takes_the_output_of_the_one_before(tmp_path):
     bed = write_lines(tmp_path / "regions.bed", ["chr1\t0\t9", "chr2\t0\t9"])
     inputs = {

@@ -8,9 +8,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from methylgrid.clustering import close_pairs, linkage, stored_distances
+from methylgrid.clustering import cells, close_pairs, linkage, listed_block, stored_distances
 from methylgrid.clustering.distances import region_distances
+from methylgrid.clustering.forest import Forest
 from methylgrid.clustering.linkage import cluster_regions, linkage_from_distances
 from methylgrid.operators.vectors import pairs_within, to_arrays
 from methylgrid.plans import clusters
@@ -103,6 +105,81 @@ def test_lists_used_up_in_several_blocks_give_the_exact_tree(spark, monkeypatch,
     assert_is_the_naive_tree(cluster_regions(matrix_of(spark, points))[1], points)
 
 
+def one_block(points, names, reach):
+    """A tile with all the points of clusters that share one reach, and the clusters themselves."""
+    zeros = dict.fromkeys(["block", "chunk", "chunk_a", "chunk_b"], np.zeros(len(names), np.int32))
+    members = {"cluster": names, "weight": np.ones_like(names), "profile": to_arrays(points)}
+    tile = pa.table({**members, **zeros, "reach": np.full(len(names), float(reach))})
+    heads, sizes = np.unique(names, return_counts=True)
+    described = {"cluster": heads, "size": sizes, "n_points": sizes, "height": 0.0 * sizes}
+    return tile, pa.table({**described, "profile": to_arrays(points[heads])})
+
+
+def merge_distances(tile, heads, measured):
+    """The distances of the merges that one list gives, in order."""
+    listed = close_pairs._sweep_tile(measured, tile)
+    rows = pa.concat_tables([heads, listed], promote_options="default")
+    distances = close_pairs._merge_block(measured, tile, rows)["distance"].to_numpy()
+    return np.sort(distances[np.isfinite(distances)])
+
+
+def tight_groups(n_groups, size):
+    chance = np.random.default_rng(13)
+    points = chance.random((n_groups, 8)).repeat(size, axis=0)
+    return points + chance.normal(0, 0.01, points.shape), np.arange(len(points)) // size * size
+
+
+def test_clusters_far_apart_are_listed_unmeasured_and_merged_exactly(spark):
+    points, names = tight_groups(20, 25)
+    (tile, heads), measured = one_block(points, names, reach=5), spark.sparkContext.accumulator(0)
+    close_pairs._sweep_tile(measured, tile)
+    assert measured.value <= 20 * 20, "only the centres should be compared"
+    expected = [merge[3] for merge in naive_linkage(all_distances(points))[-19:]]
+    np.testing.assert_allclose(merge_distances(tile, heads, measured), expected, rtol=1e-12)
+
+
+def test_a_task_leaves_costly_pairs_beyond_its_budget(spark, monkeypatch):
+    monkeypatch.setattr(listed_block, "MEASURING_BUDGET", 50_000)
+    monkeypatch.setattr(listed_block, "COSTLY_PAIRS", 100)
+    points, names = tight_groups(20, 25)
+    made = merge_distances(*one_block(points, names, reach=5), spark.sparkContext.accumulator(0))
+    expected = [merge[3] for merge in naive_linkage(all_distances(points))[-19:]]
+    assert 0 < len(made) < 19
+    assert np.isclose(made[:, None], expected, rtol=1e-12, atol=0).any(axis=1).all()
+
+
+def test_tight_groups_give_the_exact_tree_over_several_lists(spark, caplog, monkeypatch):
+    points, _ = tight_groups(40, 15)
+    monkeypatch.setattr(stored_distances, "MAX_STORED_CLUSTERS", 20)
+    monkeypatch.setattr(close_pairs, "NEIGHBOURS", 9)
+    with caplog.at_level(logging.INFO, close_pairs.__name__):
+        _, tree = cluster_regions(matrix_of(spark, points))
+    assert len(caplog.records) > 1
+    assert_is_the_naive_tree(tree, points)
+
+
+def test_blocks_cut_through_a_dense_group_only_if_it_would_overfill_a_task():
+    cloud = np.random.default_rng(14).normal(0, 0.01, (400, 8))
+    sample = np.vstack([cloud, tight_groups(20, 30)[0]])
+    numbers = cells.fit_islands(sample, share=0.15, max_share=0.5)
+    assert set(numbers[:400]) == {numbers[0]} and numbers[0] not in numbers[400:]
+    assert np.bincount(numbers[400:]).max() <= 150
+    assert np.bincount(cells.fit_islands(sample, share=0.15, max_share=0.2)).max() <= 200
+
+
+@pytest.mark.parametrize("block_points", [2_200, 300])
+def test_a_group_with_most_clusters_stays_whole_if_its_points_fit(spark, monkeypatch, block_points):
+    monkeypatch.setattr(close_pairs, "_BLOCK_POINTS", block_points)
+    cloud = np.random.default_rng(14).normal(0, 0.01, (400, 8))
+    profiles = np.vstack([cloud, tight_groups(20, 1)[0]]).tolist()
+    points = local_table(spark, enumerate(profiles), "point bigint, profile array<double>")
+    forest = Forest(points.withColumn("weight", F.lit(1)), F.col("profile"))
+    forest.clusters = forest.clusters.withColumn("n_points", F.expr("IF(cluster < 400, 1, 100)"))
+    _, placed = close_pairs.ClosePairs(forest, 8)._place(n_blocks=2)
+    n_blocks = placed.where("cluster < 400").select("block").distinct().count()
+    assert (n_blocks == 1) == (block_points >= 400)
+
+
 @pytest.mark.parametrize("scale", [1e-30, 1, 1e30])
 def test_screening_keeps_every_pair_within_reach_and_few_others(scale):
     points = (np.random.default_rng(12).random((1_500, 5)) + 1_000) * scale
