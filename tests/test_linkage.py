@@ -105,6 +105,18 @@ def test_lists_used_up_in_several_blocks_give_the_exact_tree(spark, monkeypatch,
     assert_is_the_naive_tree(cluster_regions(matrix_of(spark, points))[1], points)
 
 
+def test_a_list_that_falls_short_hands_over_to_stored_distances(spark, caplog, monkeypatch):
+    points, block_size = shapes()["separate groups"]
+    monkeypatch.setattr(stored_distances, "MAX_STORED_CLUSTERS", len(points) // 3)
+    monkeypatch.setattr(stored_distances, "STORING_COST", 1)
+    monkeypatch.setattr(close_pairs.ClosePairs, "_use_list", lambda *_: None)
+    with caplog.at_level(logging.DEBUG, "methylgrid.clustering"):
+        _, tree = cluster_regions(matrix_of(spark, points), block_size)
+    assert [record.name for record in caplog.records].count(close_pairs.__name__) == 1
+    assert caplog.records[-1].args == (1,), "the profiles should be compared only once"
+    assert_is_the_naive_tree(tree, points)
+
+
 def one_block(points, names, reach):
     """A tile with all the points of clusters that share one reach, and the clusters themselves."""
     zeros = dict.fromkeys(["block", "chunk", "chunk_a", "chunk_b"], np.zeros(len(names), np.int32))
