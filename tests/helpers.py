@@ -5,13 +5,14 @@ from __future__ import annotations
 import gzip
 import math
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from methylgrid.functions.intervals import REGION, REGION_SCHEMA
 from methylgrid.operators.matrix import RegionMatrix
@@ -155,3 +156,16 @@ def leaf_positions(points) -> list[int]:
     """Each row's position in the leaf order of the average-linkage tree."""
     (order,) = leaves_below(naive_linkage(all_distances(points)))
     return np.argsort(order).tolist()
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the jobs of ``action`` write to shuffle files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
