@@ -141,6 +141,15 @@ def tight_groups(n_groups, size):
     return points + chance.normal(0, 0.01, points.shape), np.arange(len(points)) // size * size
 
 
+def test_a_listed_pair_takes_little_more_room_than_its_distance(spark):
+    points = np.random.default_rng(14).random((300, 8))
+    tile, heads = one_block(points, np.arange(len(points)), reach=5)
+    measured = spark.sparkContext.accumulator(0)
+    assert close_pairs._sweep_tile(measured, tile)["pairs"].nbytes < 10 * (300 * 299 // 2)
+    expected = [merge[3] for merge in naive_linkage(all_distances(points))]
+    np.testing.assert_allclose(merge_distances(tile, heads, measured), expected, rtol=1e-12)
+
+
 def test_clusters_far_apart_are_listed_unmeasured_and_merged_exactly(spark):
     points, names = tight_groups(20, 25)
     (tile, heads), measured = one_block(points, names, reach=5), spark.sparkContext.accumulator(0)
