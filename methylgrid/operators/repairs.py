@@ -13,12 +13,29 @@ from methylgrid.runtime import MAX_SAMPLES, collect_bounded, count_partitions, l
 _COUNTS = ("meth_count", "unmeth_count")
 # The sites of this many bases stay together, because neighbouring rows compress well.
 _STRETCH = 1 << 14
+_TALLY_SCHEMA = (
+    "sample_id string, n_rows bigint, set_aside bigint, renamed bigint, in_percent boolean"
+)
 
 
-def percent_scales(sites: DataFrame) -> dict[str, bool]:
+def tally_samples(sites: DataFrame) -> DataFrame:
+    """Per sample, its ``n_rows``, those ``set_aside`` and ``renamed``, and if it is ``in_percent``.
+
+    This scans the sites once. Given the result as ``tallies``, later steps need no such scan.
+    """
+    found = collect_bounded(_tally(sites), MAX_SAMPLES, "samples")
+    return local_table(sites.sparkSession, found, _TALLY_SCHEMA)
+
+
+def count_tallied(tallies: DataFrame) -> int:
+    """How many rows :func:`tally_samples` saw."""
+    return sum(sample.n_rows for sample in tallies.collect())
+
+
+def percent_scales(sites: DataFrame, tallies: DataFrame | None = None) -> dict[str, bool]:
     """For every sample, whether a rate above 1 at a valid site shows it to be in percent."""
-    above_one = F.count_if(is_valid(SITE) & (finite() > 1)) > 0
-    return dict(collect_bounded(sites.groupBy("sample_id").agg(above_one), MAX_SAMPLES, "samples"))
+    tallies = _tally(sites) if tallies is None else tallies
+    return dict(collect_bounded(tallies.select("sample_id", "in_percent"), MAX_SAMPLES, "samples"))
 
 
 def as_fractions(sites: DataFrame, in_percent: dict[str, bool]) -> DataFrame:
@@ -29,20 +46,22 @@ def as_fractions(sites: DataFrame, in_percent: dict[str, bool]) -> DataFrame:
     return sites.join(F.broadcast(scales), "sample_id").withColumn("meth_rate", rate)
 
 
-def harmonise_sites(sites: DataFrame) -> DataFrame:
+def harmonise_sites(sites: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """One row per sample and valid site, with one spelling of chromosomes and one scale of rates.
 
     Negative counts become null. Rows that are then copies count once, and other reports of a site
     are merged: counts add up and rates are averaged. ``n_rows`` counts all of them.
     """
+    tallies = tally_samples(sites) if tallies is None else tallies
+    n_partitions = count_partitions(sites, count_tallied(tallies))
     counts = {name: F.when(F.col(name) >= 0, F.col(name)) for name in _COUNTS}
     key = ["sample_id", *SITE, "stretch", "rescaled"]
     # Few rows merge, so both groupings follow one shuffle into partitions of bounded size.
     return (
-        as_fractions(valid_sites(sites), percent_scales(sites))
+        as_fractions(valid_sites(sites), percent_scales(sites, tallies))
         .withColumns({"chrom": _usual_chrom(), **counts})
         .withColumn("stretch", F.expr(f"site_start div {_STRETCH}"))
-        .repartition(count_partitions(sites), "sample_id", "chrom", "stretch")
+        .repartition(n_partitions, "sample_id", "chrom", "stretch")
         .groupBy(*key, "meth_rate", *_COUNTS)
         .count()
         .groupBy(*key)
@@ -55,12 +74,12 @@ def harmonise_sites(sites: DataFrame) -> DataFrame:
     )
 
 
-def count_repairs(sites: DataFrame, harmonised: DataFrame) -> DataFrame:
+def count_repairs(
+    sites: DataFrame, harmonised: DataFrame, tallies: DataFrame | None = None
+) -> DataFrame:
     """Per sample, the rows ``set_aside``, ``renamed``, ``rescaled`` and ``merged`` into others."""
-    before = sites.groupBy("sample_id").agg(
-        F.count_if(~is_valid(SITE)).alias("set_aside"),
-        F.count_if(is_valid(SITE) & (F.col("chrom") != _usual_chrom())).alias("renamed"),
-    )
+    tallies = _tally(sites) if tallies is None else tallies
+    before = tallies.select("sample_id", "set_aside", "renamed")
     after = harmonised.groupBy("sample_id").agg(
         F.sum(F.when(F.col("rescaled"), F.col("n_rows"))).alias("rescaled"),
         F.sum(F.col("n_rows") - 1).alias("merged"),
@@ -100,6 +119,15 @@ def best_fits(fits: DataFrame) -> DataFrame:
     )
 
 
+def _tally(sites: DataFrame) -> DataFrame:
+    return sites.groupBy("sample_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(~is_valid(SITE)).alias("set_aside"),
+        F.count_if(is_valid(SITE) & (F.col("chrom") != _usual_chrom())).alias("renamed"),
+        (F.count_if(is_valid(SITE) & (finite() > 1)) > 0).alias("in_percent"),
+    )
+
+
 def _usual_chrom() -> Column:
     return F.concat(F.lit("chr"), F.regexp_replace(F.trim("chrom"), "^[Cc][Hh][Rr]", ""))
 

@@ -8,8 +8,10 @@ from methylgrid.functions.intervals import SITE
 from methylgrid.operators.repairs import (
     best_fits,
     count_repairs,
+    count_tallied,
     fit_records,
     harmonise_sites,
+    tally_samples,
     transferable,
 )
 from methylgrid.runtime import (
@@ -34,9 +36,12 @@ def harmonise_site_calls(
     """The cohort with one spelling, one rate scale and one row per site, also written for a run."""
     folder = output_dir or fresh_folder(spark, "harmonised")
     sites = read_table(spark, data_dir, "site_calls")
-    harmonised = ScratchTable(harmonise_sites(sites), COMPACT).rows
-    publish_sites(harmonised, sample_names(harmonised), folder)
-    repairs = collect_bounded(count_repairs(sites, harmonised), MAX_SAMPLES, "samples")
+    tallies = tally_samples(sites)
+    harmonised = ScratchTable(harmonise_sites(sites, tallies), COMPACT).rows
+    repairs = collect_bounded(count_repairs(sites, harmonised, tallies), MAX_SAMPLES, "samples")
+    with_sites = tallies.where("sample_id IS NOT NULL AND n_rows > set_aside")
+    n_sites = count_tallied(tallies) - sum(row.set_aside + row.merged for row in repairs)
+    publish_sites(harmonised, sample_names(with_sites), folder, n_sites)
     Files(spark).write_json(f"{folder}/report.json", [row.asDict() for row in sorted(repairs)])
     return harmonised
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from methylgrid.functions.intervals import REGION, REGION_SCHEMA, SITE
 from methylgrid.operators.repairs import (
     best_fits,
@@ -44,6 +46,58 @@ def test_the_written_sheet_leads_to_the_repaired_sites(spark, awkward, tmp_path)
     assert any(sample["merged"] for sample in json.loads((tmp_path / "report.json").read_text()))
 
 
+def test_sites_are_not_scanned_again_for_names_or_counts(spark, awkward, tmp_path, monkeypatch):
+    given, stored = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted(rows, n_read):
+        def count(batches):
+            for batch in batches:
+                n_read.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema)
+
+    class CountedTable(repairs.ScratchTable):
+        def __init__(self, *arguments):
+            super().__init__(*arguments)
+            self.rows = counted(self.rows, stored)
+
+    sites = repairs.read_table(spark, awkward, "site_calls")
+    monkeypatch.setattr(repairs, "read_table", lambda *_: counted(sites, given))
+    monkeypatch.setattr(repairs, "ScratchTable", CountedTable)
+    repairs.harmonise_site_calls(spark, awkward, str(tmp_path))
+    assert given.value <= 2 * sites.count()
+    assert stored.value <= 3 * harmonise_sites(sites).count()
+
+
+@pytest.mark.parametrize("samples", ["", "b", "abc"])
+def test_samples_without_valid_sites_are_reported_but_not_listed(spark, tmp_path, samples):
+    rows = [
+        *[("a", "1", 5, 6, 50.0, 1, 1)] * 2,
+        ("b", None, 5, 6, 50.0, 1, 1),
+        ("c", "chr1", None, 6, 50.0, 1, 1),
+        ("c", "", 5, 5, None, None, None),
+    ]
+    sites = local_table(spark, [row for row in rows if row[0] in samples], SCHEMAS["site_calls"])
+    sites.write.parquet(str(tmp_path / "site_calls.parquet"))
+    repairs.harmonise_site_calls(spark, str(tmp_path), str(tmp_path / "out"))
+
+    report = json.loads((tmp_path / "out" / "report.json").read_text())
+    figures = {"a": (0, 2, 2, 1), "b": (1, 0, 0, 0), "c": (1, 1, 0, 0)}
+    names = ("sample_id", "set_aside", "renamed", "rescaled", "merged")
+    assert report == [dict(zip(names, (name, *figures[name]), strict=True)) for name in samples]
+    _, *listed = (tmp_path / "out" / "samples.csv").read_text().splitlines()
+    assert [line.split(",")[0] for line in listed] == [name for name in samples if name != "b"]
+
+
+def test_rows_without_a_sample_are_counted_but_not_repaired(spark):
+    rows = [(None, "1", 5, 6, 50.0, 1, 1), ("a", "chr1", 5, 6, 0.5, 1, 1)]
+    sites = local_table(spark, rows, SCHEMAS["site_calls"])
+    repaired = harmonise_sites(sites)
+    assert_same_rows(repaired, [(*rows[1], 1, False)])
+    assert_same_rows(count_repairs(sites, repaired), [(None, 0, 1, 0, 0), ("a", 0, 0, 0, 0)])
+
+
 def test_a_region_takes_the_record_that_fits_best(spark):
     borders = [(0, 20, 0.1), (2, 12, 0.2), (4, 14, 0.3), (100, 121, 0.4), (3, 13, None)]
     records = local_table(spark, [("f", "chr1", *row) for row in borders], SCHEMAS["rate_records"])
