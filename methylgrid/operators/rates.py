Shuffle the rates of sample_correlations once

Symptom: sample_correlations shuffled 262 MB for 0.07 GB of input.
Evidence: the profiler showed every rate shuffled twice: 107 MB to average repeats by position, then 154 MB to deal the same rows to the cohort's only tile.
Fix: With up to 256 samples, pairs are summed in the bounded partitions that already hold each position. Larger cohorts still go to tiles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1130 -> 870 s, shuffle 3.00 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5055 -> 3785 s, shuffle 19.54 -> 8.47 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 5.03 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 998 -> 791 s, shuffle 3.00 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -124,7 +124,7 @@ def window_rates(sites: DataFrame, width: int = 10_000) -> DataFrame:
     return rates_in_both_modes(tally(matched))
 
 
-def position_rates(sites: DataFrame) -> DataFrame:
+def position_rates(sites: DataFrame, n_partitions: int | None = None) -> DataFrame:
     """Each sample's mean finite rate at every position (``chrom``, ``site_start``) it measured.
 
     Nearly every row is a group of its own, so grouping before the shuffle would only fill memory.
@@ -133,7 +133,7 @@ def position_rates(sites: DataFrame) -> DataFrame:
     return (
         valid_sites(sites)
         .where(finite().isNotNull())
-        .repartition(count_partitions(sites), "chrom", "site_start")
+        .repartition(n_partitions or count_partitions(sites), "chrom", "site_start")
         .groupBy("sample_id", "chrom", "site_start")
         .agg(F.avg("meth_rate").alias("meth_rate"))
     )

@@ -32,6 +32,7 @@ from methylgrid.operators.moments import (
 )
 from methylgrid.operators.tiles import (
     TILE,
+    Partitioning,
     all_chunks,
     copy_to_tiles,
     count_chunks,
@@ -46,6 +47,8 @@ Kernel = Callable[[np.ndarray, np.ndarray], Sums]
 # The largest matrix of a task, two chunks by one slice, takes about 32 MiB.
 SAMPLES_PER_CHUNK = 512
 _FEATURES_PER_SLICE = 4096
+# This many samples make about 32,000 pairs, whose sums are less to move than a partition's values.
+_FEW_SAMPLES = 256
 
 
 def measure_extent(rows: DataFrame, keys: Sequence[str]) -> tuple[list[str], int]:
@@ -64,17 +67,24 @@ def pair_sums(
     kernel: Kernel,
     chunk_size: int = SAMPLES_PER_CHUNK,
     merge: Callable[[Sums, Sums], Sums] = add_sums,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """The kernel's figures for samples ``a < b``, one row per task in which they share a value.
 
-    ``values`` has one ``meth_rate`` per ``sample_ord`` and distinct ``keys``.
+    ``values`` has one ``meth_rate`` per ``sample_ord`` and distinct ``keys``. If they already lie
+    in ``n_partitions`` by ``keys`` and the samples are few, they are summed where they are. A task
+    then holds its partition, which must be of bounded size, as ``count_partitions`` makes it.
     """
     figures = list(kernel(np.zeros((1, 1)), np.zeros((1, 1))))
     n_chunks = count_chunks(n_samples, chunk_size)
-    n_slices = max(
-        count_chunks(n_features, _FEATURES_PER_SLICE),
-        count_chunks(values.sparkSession.sparkContext.defaultParallelism, n_chunks**2),
-    )
+    keep = Partitioning(n_partitions, keys) if n_partitions and n_samples <= _FEW_SAMPLES else None
+    if keep:
+        n_slices = count_chunks(n_features / keep.n_partitions, _FEATURES_PER_SLICE)
+    else:
+        n_slices = max(
+            count_chunks(n_features, _FEATURES_PER_SLICE),
+            count_chunks(values.sparkSession.sparkContext.defaultParallelism, n_chunks**2),
+        )
 
     def sum_slice(rows: pa.Table, a: np.ndarray, b: np.ndarray) -> Sums:
         samples, column = np.union1d(a, b), _number_distinct(rows.select(list(keys)))
@@ -84,7 +94,7 @@ def pair_sums(
 
     def sum_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         samples = np.arange(n_samples, dtype=np.int32)
-        for tile, slices in groupby(_slices(batches), itemgetter(0)):
+        for tile, slices in groupby(_slices(batches, is_sorted=not keep), itemgetter(0)):
             a, b = (samples[chunk * chunk_size :][:chunk_size] for chunk in tile)
             sums = reduce(merge, (sum_slice(rows, a, b) for _, rows in slices))
             i, j = np.nonzero((a[:, None] < b) & (sums["n"] > 0))
@@ -100,8 +110,10 @@ def pair_sums(
     )
     schema = "a int, b int, " + ", ".join(f"{name} double" for name in figures)
     tiles = copy_to_tiles(sliced, all_chunks(n_chunks)).drop("chunk")
-    in_order = deal_tiles(tiles, n_chunks, n_slices).sortWithinPartitions(*TILE, "slice")
-    return in_order.mapInArrow(sum_tiles, schema)
+    dealt = deal_tiles(tiles, n_chunks, n_slices, keep)
+    if not keep:
+        dealt = dealt.sortWithinPartitions(*TILE, "slice")
+    return dealt.mapInArrow(sum_tiles, schema)
 
 
 def correlate_samples(
@@ -110,11 +122,15 @@ def correlate_samples(
     samples: Sequence[str],
     n_features: int,
     chunk_size: int = SAMPLES_PER_CHUNK,
+    n_partitions: int | None = None,
 ) -> DataFrame:
-    """``n_shared`` and Pearson ``correlation`` of each pair; null if either side is constant."""
-    values = with_sample_columns(rates, samples)
+    """``n_shared`` and Pearson ``correlation`` of each pair; null if either side is constant.
+
+    ``n_partitions`` is as in :func:`pair_sums`.
+    """
+    values, n_samples = with_sample_columns(rates, samples), len(samples)
     sums = pair_sums(
-        values, keys, len(samples), n_features, centred_sums, chunk_size, merge_centred
+        values, keys, n_samples, n_features, centred_sums, chunk_size, merge_centred, n_partitions
     )
     # A pair has one part for each task that shares its tile, and just one if tiles outnumber tasks.
     pairs = sums.groupBy("a", "b").agg(F.collect_list(F.struct(*sums.columns[2:])).alias("parts"))
@@ -220,17 +236,22 @@ def _names(names: Sequence[str], prefix: str) -> list[Column]:
     return [lookup[F.col(side)].alias(f"{prefix}_{side}") for side in "ab"]
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.Table]]:
-    """The tile and the rows of each slice, from batches that are sorted by both."""
+def _slices(
+    batches: Iterator[pa.RecordBatch], is_sorted: bool
+) -> Iterator[tuple[tuple[int, int], pa.Table]]:
+    """The tile and the rows of each slice. Unless the batches are sorted by both, all are held."""
 
     def runs() -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
         for batch in batches:
+            if not is_sorted:
+                batch = batch.sort_by([(name, "ascending") for name in (*TILE, "slice")])
             places = np.column_stack([batch[name] for name in (*TILE, "slice")])
             starts = np.flatnonzero(np.diff(places, axis=0, prepend=-1).any(axis=1)).tolist()
             for start, stop in pairwise([*starts, len(batch)]):
                 yield tuple(places[start].tolist()), batch[start:stop]
 
-    for place, pieces in groupby(runs(), itemgetter(0)):
+    in_order = runs() if is_sorted else sorted(runs(), key=itemgetter(0))
+    for place, pieces in groupby(in_order, itemgetter(0)):
         yield place[:2], pa.Table.from_batches(rows for _, rows in pieces)
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -21,6 +22,13 @@ TILE = ("chunk_a", "chunk_b")
 _VALUES_PER_TASK = 1 << 25
 
 
+class Partitioning(NamedTuple):
+    """The layout that ``repartition(n_partitions, *keys)`` gives."""
+
+    n_partitions: int
+    keys: Sequence[str]
+
+
 def fit_to_task(chunk_size: int, width: int, n_chunks: int = 2) -> int:
     """``chunk_size``, or less if ``n_chunks`` of profiles this wide would overfill a task."""
     return max(1, min(chunk_size, _VALUES_PER_TASK // (n_chunks * max(width, 1))))
@@ -58,12 +66,19 @@ def count_tasks(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, n_partitions)
 
 
-def deal_tiles(tiles: DataFrame, n_chunks: int, n_slices: int = 1) -> DataFrame:
+def deal_tiles(
+    tiles: DataFrame, n_chunks: int, n_slices: int = 1, keep: Partitioning | None = None
+) -> DataFrame:
     """Deal tiles out to tasks. If there are more tasks than tiles, they share one by ``slice``.
 
     A tile is little data and much arithmetic, so Spark's own sizing of tasks by bytes would put
     many in one task, and hashing a few of them would leave cores idle.
+
+    Given a partitioning to ``keep``, its tasks share every tile instead. Spark leaves out that
+    shuffle if the rows already lie that way.
     """
+    if keep:
+        return tiles.repartition(keep.n_partitions, *keep.keys)
     n_tiles, n_tasks = n_chunks * (n_chunks + 1) // 2, count_tasks(tiles.sparkSession)
     n_lanes = min(n_slices, max(1, n_tasks // n_tiles))
     number = F.expr("chunk_b * (chunk_b + 1L) div 2 + chunk_a") * n_lanes

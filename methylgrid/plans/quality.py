@@ -14,7 +14,7 @@ from methylgrid.operators.quality import (
 from methylgrid.operators.rates import position_rates, region_rates
 from methylgrid.operators.sample_pairs import correlate_samples, measure_extent, nearest_samples
 from methylgrid.operators.sketches import distinct_positions, rate_quantiles, shared_positions
-from methylgrid.runtime import materialize_table
+from methylgrid.runtime import count_partitions, materialize_table
 from methylgrid.sources.tables import read_sites_and_regions, read_table
 
 
@@ -46,7 +46,10 @@ def overlapping_region_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of samples over the positions that both measured."""
     sites, position = read_table(spark, data_dir, "site_calls"), ("chrom", "site_start")
-    return correlate_samples(position_rates(sites), position, *measure_extent(sites, position))
+    samples, n_positions = measure_extent(sites, position)
+    n_partitions = count_partitions(sites)
+    rates = position_rates(sites, n_partitions)
+    return correlate_samples(rates, position, samples, n_positions, n_partitions=n_partitions)
 
 
 def sample_swap_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,23 @@ def test_pairs_are_neither_windowed_nor_listed_by_the_application(spark, awkward
     assert "LocalTableScan" not in plan_of(markers.tissue_pair_contrasts(spark, awkward))
 
 
+def test_rates_are_correlated_in_the_partitions_that_group_them(
+    spark, awkward, plan_of, monkeypatch
+):
+    monkeypatch.setattr("methylgrid.runtime.ROWS_PER_PARTITION", 1)
+    n_sites = read_table(spark, awkward, "site_calls").count()
+    plan = plan_of(quality.sample_correlations(spark, awkward))
+    assert sum("meth_rate" in columns for columns in shuffled_columns(plan)) == 1
+    assert re.search(rf"hashpartitioning\(chrom#\d+, site_start#\d+L, {n_sites}\)", plan)
+    assert "Sort" not in plan
+
+
+def test_rates_of_many_samples_go_to_tiles(spark, awkward, plan_of, monkeypatch):
+    monkeypatch.setattr("methylgrid.operators.sample_pairs._FEW_SAMPLES", 2)
+    plan = plan_of(quality.sample_correlations(spark, awkward))
+    assert any("chunk_a" in columns for columns in shuffled_columns(plan))
+
+
 def test_the_marker_panel_is_limited_before_its_shuffle(spark, awkward, plan_of):
     assert "row_number(), 25, Partial" in plan_of(markers.top_markers_per_tissue(spark, awkward))
 

@@ -15,6 +15,8 @@ from methylgrid.operators.moments import squared_differences
 from methylgrid.operators.sample_pairs import correlate_samples, nearest_samples, pair_sums
 from methylgrid.operators.sketches import distinct_positions, shared_positions
 from methylgrid.plans import quality
+from methylgrid.runtime import local_table
+from methylgrid.sources.tables import SCHEMAS
 from tests.helpers import assert_same_rows, connect, label, matrix_of, rows_of
 
 
@@ -55,6 +57,40 @@ def test_correlations_across_tiles_with_gaps_constants_and_offsets(spark, n_feat
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("chunk_size", [2, 5])
+def test_correlations_do_not_depend_on_how_the_rates_are_partitioned(spark, chunk_size):
+    values = np.random.default_rng(3).random((200, 5))
+    matrix, exact = matrix_of(spark, values), np.corrcoef(values.T)
+    rates, names = long_rates(matrix).repartition(3, "sample_id"), matrix.samples
+    found = correlate_samples(rates, REGION, names, 90_000, chunk_size, n_partitions=3)
+    expected = [(names[a], names[b], 200, exact[a, b]) for a, b in combinations(range(5), 2)]
+    assert_same_rows(found, expected)
+
+
+def test_correlations_average_repeats_and_skip_odd_rows(spark, tmp_path):
+    def correlations(name: str, rows: list[tuple]):
+        sites = local_table(spark, [(*row, 1, 1) for row in rows], SCHEMAS["site_calls"])
+        sites.write.parquet(str(tmp_path / name / "site_calls.parquet"))
+        return quality.sample_correlations(spark, str(tmp_path / name))
+
+    repeats = [("a", "chr1", 1, 2, 0.0), ("a", "chr1", 1, 2, 0.0), ("a", "chr1", 1, 9, 0.9)]
+    plain = [("a", "chr1", 2, 3, 0.5), ("a", "", 3, 3, 0.4), ("c", "chr1", 1, 2, 0.1)]
+    percent = [("b", "chr1", 1, 2, 10.0), ("b", "chr1", 2, 3, 20.0), ("b", "", 3, 4, 90.0)]
+    odd = [
+        (None, "chr1", 1, 2, 0.5),
+        ("a", None, 1, 2, 0.5),
+        ("a", "chr1", None, 2, 0.5),
+        ("a", "chr1", 2, 1, 0.7),
+        ("a", "chr1", 2, 3, float("nan")),
+        ("c", "chr1", 2, 3, None),
+    ]
+    correlation = np.corrcoef([0.3, 0.5, 0.4], [10, 20, 90])[0, 1]
+    expected = [("a", "b", 3, correlation), ("a", "c", 1, None), ("b", "c", 1, None)]
+    assert_same_rows(correlations("all", repeats + plain + percent + odd), expected)
+    assert_same_rows(correlations("odd", odd), [])
+    assert_same_rows(correlations("empty", []), [])
+
+
 def test_a_task_returns_one_row_per_pair_however_many_slices_it_sums(spark):
     cells = matrix_of(spark, np.ones((300, 6))).cells()
     sums = pair_sums(cells, REGION, 6, 200_000, squared_differences, chunk_size=2)
