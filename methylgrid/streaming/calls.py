@@ -7,12 +7,12 @@ of arrival. Each job keeps its progress and tables in ``folder``; ``every`` is a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from methylgrid.functions.intervals import REGION, REGION_SCHEMA, SITE, is_valid
 from methylgrid.functions.rates import depth, pooled_rate, total
-from methylgrid.operators.ordering import SlicedWindow
+from methylgrid.operators.ordering import SlicedWindow, in_large_group
 from methylgrid.operators.overlap import distinct_regions, overlap_join
 from methylgrid.runtime import materialize, run_together
 from methylgrid.sources.tables import SCHEMAS
@@ -27,6 +27,7 @@ from methylgrid.streaming.jobs import (
 )
 
 _CELL = ["sample_id", *REGION]
+_MOMENT = [*_CELL, "called_at"]
 _CELL_SCHEMA = f"sample_id string, {REGION_SCHEMA}"
 _LOG_SCHEMA = (
     f"{_CELL_SCHEMA}, called_at timestamp_ntz, methylated bigint, reads bigint, batch_id bigint"
@@ -138,13 +139,10 @@ def start_depth_reached(
     reached = StoredTable(spark, f"{folder}/table", _REACHED_SCHEMA, _CELL, bucket)
 
     def revise(matched: DataFrame, batch_id: int) -> None:
-        arrived = materialize(
-            matched.groupBy(*_CELL, "called_at")
-            .agg(total("meth_count").alias("methylated"), F.sum(depth()).alias("reads"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        )
+        arrived = _log_entries(matched).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         earlier = log.read(log.buckets_of(arrived)).where(F.col("batch_id") < batch_id)
-        touched = earlier.join(arrived.select(_CELL).distinct(), _CELL, "left_semi").union(arrived)
+        history = earlier.join(arrived.select(_CELL).distinct(), _CELL, "left_semi")
+        touched = materialize(history).union(arrived)
         change = batch_change(batch_id)
         run_together(
             spark,
@@ -158,21 +156,64 @@ def start_depth_reached(
 
 
 def first_reach(log: DataFrame, min_reads: int) -> DataFrame:
-    """Per cell, the first time at which its logged reads add up to ``min_reads``; else nulls."""
-    moments = log.groupBy(*_CELL, "called_at").agg(
-        F.sum("methylated").alias("methylated"), F.sum("reads").alias("reads")
+    """Per cell, the first time at which its logged reads add up to ``min_reads``; else nulls.
+
+    Slices cost several shuffles, so only cells that would hold up a task are summed in slices.
+    ``log`` is read more than once.
+    """
+    log = log.dropna(subset=_CELL)
+    is_large = in_large_group(log, _CELL)
+    small = _first_total(_totals_by_cell(log.where(~is_large)), min_reads)
+    large = _first_total(_totals_in_slices(log.where(is_large)), min_reads)
+    return small.union(large)
+
+
+def _log_entries(matched: DataFrame) -> DataFrame:
+    """The reads of matched calls by cell and time, computed once.
+
+    Merging a cell's simultaneous calls takes a shuffle, so it is done only if it halves the rows.
+    """
+    methylated = F.coalesce("meth_count", F.lit(0)).alias("methylated")
+    entries = materialize(matched.select(*_MOMENT, methylated, depth().alias("reads")))
+    sizes = entries.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*_MOMENT)))
+    n_entries, n_moments = sizes.first()
+    return materialize(_merge_moments(entries)) if 2 * n_moments < n_entries else entries
+
+
+def _merge_moments(log: DataFrame) -> DataFrame:
+    return log.groupBy(_MOMENT).agg(*(total(name).alias(name) for name in ("methylated", "reads")))
+
+
+def _totals_by_cell(log: DataFrame) -> DataFrame:
+    """Add ``n_methylated`` and ``n_reads``, the cell's totals up to and including a row's time."""
+    by_time = Window.partitionBy(_CELL).orderBy("called_at")
+    so_far = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return log.withColumns(
+        {"n_methylated": F.sum("methylated").over(so_far), "n_reads": F.sum("reads").over(so_far)}
     )
-    running = SlicedWindow.over(moments, _CELL, ["called_at"]).sum_before(
+
+
+def _totals_in_slices(log: DataFrame) -> DataFrame:
+    """The totals of :func:`_totals_by_cell`, with each cell spread over many tasks."""
+    running = SlicedWindow.over(_merge_moments(log), _CELL, ["called_at"]).sum_before(
         earlier_methylated=F.col("methylated"), earlier_reads=F.col("reads")
     )
-    n_reads = F.col("earlier_reads") + F.col("reads")
+    return running.rows.withColumns(
+        {
+            "n_methylated": F.col("earlier_methylated") + F.col("methylated"),
+            "n_reads": F.col("earlier_reads") + F.col("reads"),
+        }
+    )
+
+
+def _first_total(totals: DataFrame, min_reads: int) -> DataFrame:
     moment = F.struct(
         F.col("called_at").alias("reached_at"),
-        n_reads.alias("n_reads"),
-        F.try_divide(F.col("earlier_methylated") + F.col("methylated"), n_reads).alias("meth_rate"),
+        "n_reads",
+        F.try_divide("n_methylated", "n_reads").alias("meth_rate"),
     )
-    first = F.min(F.when(n_reads >= min_reads, moment))
-    return running.rows.groupBy(_CELL).agg(first.alias("first")).select(*_CELL, "first.*")
+    first = F.min(F.when(F.col("n_reads") >= min_reads, moment))
+    return totals.groupBy(_CELL).agg(first.alias("first")).select(*_CELL, "first.*")
 
 
 def _timed(calls: DataFrame) -> DataFrame:

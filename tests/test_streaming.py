@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from methylgrid.operators.ordering import SlicedWindow
 from methylgrid.plans import live
 from methylgrid.plans.sql import load_sql
 from methylgrid.sources.lines import watch_lines
@@ -21,7 +22,13 @@ from methylgrid.stores import tables
 from methylgrid.stores.tables import StoredTable
 from methylgrid.streaming.calls import read_intake
 from methylgrid.streaming.files import start_file_rates
-from tests.helpers import assert_matches_sql, assert_same_rows, snapshot, write_lines
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    shuffled_bytes,
+    snapshot,
+    write_lines,
+)
 
 FEEDS = {
     "stream_region_rates": "call_feed",
@@ -54,6 +61,11 @@ class Feed:
         self.deliver(pa.Table.from_pylist(records, self.rows.schema))
 
 
+def timed_call(call_id, sample, second, meth, unmeth) -> tuple:
+    time = None if second is None else datetime(2025, 1, 1) + timedelta(seconds=second)
+    return (call_id, sample, "chrX", 150, 151, meth, unmeth, time, datetime(2025, 2, 1))
+
+
 @pytest.mark.parametrize("name", FEEDS)
 def test_a_job_that_fails_after_writing_resumes_to_the_batch_result(
     spark, configure, awkward, tmp_path, monkeypatch, name
@@ -106,6 +118,55 @@ def test_late_calls_move_or_undo_the_time_a_depth_was_reached(spark, awkward, tm
     assert_same_rows(reached(), [("a", 5, 33)])
 
 
+def test_calls_are_shuffled_once_to_drop_copies_and_once_to_sum_depths(spark, awkward, tmp_path):
+    feed, chance = Feed(awkward, "call_feed", tmp_path), np.random.default_rng(4)
+    drawn = chance.integers(0, [50, 1_000_000, 20, 20], (30_000, 4)).tolist()
+    feed.deliver_rows(*(timed_call(at, f"s{n}", *rest) for at, (n, *rest) in enumerate(drawn)))
+    calls = read_table(spark, feed.study, "call_feed").repartition("call_id")
+    one_shuffle = shuffled_bytes(spark, calls.write.format("noop").mode("append").save)
+    moved = shuffled_bytes(spark, lambda: live.stream_depth_reached(spark, feed.study, feed.output))
+    assert moved < 2.2 * one_shuffle
+
+
+def test_a_busy_cell_alone_is_summed_in_slices(spark, many_slices, awkward, tmp_path, monkeypatch):
+    feed, sliced, over = Feed(awkward, "call_feed", tmp_path), [], SlicedWindow.over
+    samples = ["busy" if at % 5 == 0 else f"s{at % 100}" for at in range(2_000)]
+    feed.deliver_rows(*(timed_call(at, name, at, at % 3, 1) for at, name in enumerate(samples)))
+    monkeypatch.setattr(SlicedWindow, "over", lambda *given: sliced.append(given) or over(*given))
+    found = live.stream_depth_reached(spark, feed.study, feed.output)
+    assert_matches_sql(found, feed.study, load_sql("stream_depth_reached"))
+    assert_same_rows(sliced[0][0].groupBy("sample_id").count(), [("busy", 400)])
+
+
+@pytest.mark.parametrize("n_others", [0, 2_000], ids=["large cells", "small cells"])
+def test_odd_calls_count_alike_in_cells_of_any_size(
+    spark, many_slices, awkward, tmp_path, n_others
+):
+    feed = Feed(awkward, "call_feed", tmp_path)
+    together = [("a", 1, 40, 0), ("a", 1, -20, 0), ("a", 2, None, 10), ("a", 2, 10, None)]
+    empty = [("b", 1, None, None), ("b", None, 50, 0), ("b", 3, None, 30), ("b", 4, -9, 0)]
+    unnamed = [(None, 1, 50, 0), (None, 2, 50, 0), ("", 5, 15, 0), ("", 6, 15, 0)]
+    others = [("other", second, 0, 0) for second in range(n_others)]
+    calls = [timed_call(at, *call) for at, call in enumerate(together + empty + unnamed + others)]
+    feed.deliver_rows()
+    assert live.stream_depth_reached(spark, feed.study, feed.output).isEmpty()
+    feed.deliver_rows(*calls, *calls)
+    found = live.stream_depth_reached(spark, feed.study, feed.output)
+    assert_same_rows(
+        found.selectExpr("sample_id", "second(reached_at)", "n_reads", "meth_rate"),
+        [("a", 2, 40, 0.75), ("b", 3, 30, 0.0), ("", 6, 30, 1.0)],
+    )
+
+
+def test_a_burst_of_simultaneous_calls_is_logged_as_one_row(spark, awkward, tmp_path):
+    feed = Feed(awkward, "call_feed", tmp_path)
+    feed.deliver_rows(*(timed_call(at, "a", at // 10, at % 2, 1) for at in range(50)))
+    found = live.stream_depth_reached(spark, feed.study, feed.output)
+    assert_matches_sql(found, feed.study, load_sql("stream_depth_reached"))
+    logged = (Path(feed.output) / "reads").rglob("*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in logged) == 5
+
+
 def test_a_new_target_sample_withdraws_markers_it_does_not_cover(spark, awkward, tmp_path):
     feed = Feed(awkward, "rate_records", tmp_path)
 
